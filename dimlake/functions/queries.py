@@ -1,0 +1,45 @@
+"""Each conversion shown beside its input, for every record of a feed archive.
+
+These answer "what did staging make of this value?"; see :mod:`dimlake.archive`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dimlake.archive import Archive
+from dimlake.functions import numbers, times
+from dimlake.model.plays import with_match_key
+from dimlake.operators.selection import require_keys
+from dimlake.sources.feeds import LOG_FEED
+
+
+def lenient_cast(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The log's numeric fields as logged and as typed."""
+    types = {"userid": "bigint", "iteminsession": "int", "status": "smallint", "length": "double"}
+    typed = {f"{name}_value": numbers.lenient_cast(F.col(name), to) for name, to in types.items()}
+    return Archive(spark, archive_dir).records(LOG_FEED).select(*types).withColumns(typed)
+
+
+def epoch_ms_to_time(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each event's time as logged, as a UTC timestamp and as text."""
+    time = times.epoch_ms_to_time(numbers.lenient_cast(F.col("ts"), "bigint"))
+    converted = Archive(spark, archive_dir).records(LOG_FEED).select("ts", time.alias("event_time"))
+    return converted.withColumn("time_text", F.col("event_time").cast("string"))
+
+
+def calendar_parts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The calendar attributes of each event that has a time."""
+    timed = require_keys(Archive(spark, archive_dir).events, "ts").select("ts", "page")
+    return timed.withColumns(times.calendar_parts(F.col("ts")))
+
+
+def normalize_case(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each catalog record's artist and title beside the match key made of them."""
+    names = Archive(spark, archive_dir).catalog.select("song_id", "artist_name", "title")
+    return with_match_key(names, "artist_name", "title")
+
+
+def sentinel_to_null(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each catalog record's year as delivered, and with 0 read as unknown."""
+    known_year = numbers.sentinel_to_null(F.col("year")).alias("known_year")
+    return Archive(spark, archive_dir).catalog.select("song_id", "year", known_year)

@@ -1,0 +1,121 @@
+"""Single operators and ad hoc SQL, for inspecting a feed archive; see :mod:`dimlake.archive`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimlake.archive import Archive
+from dimlake.operators import cleaning, selection
+from dimlake.operators.adhoc import run_sql
+from dimlake.operators.keys import with_sequential_key
+from dimlake.sources.feeds import LOG_FEED, SONG_FEED
+
+# Events are counted per artist before they meet the catalog, so a hit artist is a few rows.
+TRAFFIC_BY_PAGE = """
+    WITH traffic AS (
+        SELECT page, status, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
+               max(ts) AS last_ts
+        FROM stage
+        GROUP BY page, status
+    ),
+    by_artist AS (
+        SELECT page, status, upper(artist) AS artist_key, count(*) AS n_events
+        FROM stage
+        GROUP BY ALL
+    ),
+    known AS (
+        SELECT page, status, sum(n_events) AS n_known_artist
+        FROM by_artist
+        WHERE artist_key IN (SELECT DISTINCT upper(artist_name) FROM stage_song_data)
+        GROUP BY page, status
+    )
+    SELECT t.page, t.status, n_events, n_users, coalesce(n_known_artist, 0) AS n_known_artist,
+           last_ts
+    FROM traffic AS t
+    LEFT JOIN known AS k ON t.page <=> k.page AND t.status <=> k.status
+"""
+
+SONGS_BY_YEAR = """
+    WITH dated AS (SELECT * FROM stage WHERE year IS NOT NULL)
+    SELECT year, count(DISTINCT song_id) AS n_songs, max(duration) AS longest
+    FROM dated
+    GROUP BY 1
+"""
+
+
+def sql_over_staged_feeds(
+    spark: SparkSession,
+    archive_dir: str,
+    statement: str = TRAFFIC_BY_PAGE,
+    stage: DataFrame | None = None,
+) -> DataFrame:
+    """Register both staged feeds as ``stage_log_data`` and ``stage_song_data``, and run SQL.
+
+    In the statement, ``stage`` means the given table, or else the staged events.
+    """
+    archive = Archive(spark, archive_dir)
+    events = archive.events.drop("landed_at")
+    events.createOrReplaceTempView(LOG_FEED.view)
+    archive.catalog.drop("landed_at").createOrReplaceTempView(SONG_FEED.view)
+    return run_sql(events if stage is None else stage, statement)
+
+
+def sql_over_frame(
+    spark: SparkSession, archive_dir: str, statement: str = SONGS_BY_YEAR
+) -> DataFrame:
+    """Run SQL in which ``stage`` means the song dimension."""
+    return run_sql(Archive(spark, archive_dir).songs, statement)
+
+
+def preview_rows(spark: SparkSession, archive_dir: str, n: int = 20) -> DataFrame:
+    """The first rows of the song dimension in key order."""
+    return selection.preview_rows(Archive(spark, archive_dir).songs, ["song_id"], n)
+
+
+def trim_strings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The raw log without the spaces around its values."""
+    return cleaning.trim_strings(Archive(spark, archive_dir).records(LOG_FEED))
+
+
+def blank_to_null(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The raw log with null for its blank values."""
+    return cleaning.blanks_to_null(Archive(spark, archive_dir).records(LOG_FEED))
+
+
+def require_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The staged catalog records that have both a song id and an artist id."""
+    return selection.require_keys(Archive(spark, archive_dir).catalog, "song_id", "artist_id")
+
+
+def distinct_rows(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each combination of user, level and location in the log."""
+    events = Archive(spark, archive_dir).events
+    return selection.distinct_rows(events, "user_id", "level", "location")
+
+
+def group_max(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The time of each user's latest event."""
+    events = selection.require_keys(Archive(spark, archive_dir).events, "user_id")
+    return selection.group_max(events, ["user_id"], "ts")
+
+
+def rows_at_group_max(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The pages and levels that each user had in their last second."""
+    events = Archive(spark, archive_dir).events.select("user_id", "ts", "page", "level")
+    return selection.rows_at_group_max(events, ["user_id"], "ts")
+
+
+def latest_per_key(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each artist's newest release."""
+    catalog = selection.require_keys(Archive(spark, archive_dir).catalog, "artist_id")
+    releases = catalog.select("artist_id", "year", "song_id", "title")
+    return selection.latest_per_key(releases, ["artist_id"], ["year"], ["song_id", "title"])
+
+
+def sort_by_key(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The song dimension in key order."""
+    return selection.sort_by_key(Archive(spark, archive_dir).songs, "song_id")
+
+
+def surrogate_key(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The song dimension with a gap-free ``song_key``, which is unique where ``song_id`` is not."""
+    songs = Archive(spark, archive_dir).songs
+    return with_sequential_key(songs, "song_key", selection.ascending(*songs.columns))

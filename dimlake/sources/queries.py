@@ -1,0 +1,26 @@
+"""Exports of single dimensions from a feed archive to a lake; see :mod:`dimlake.archive`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimlake.archive import Archive
+from dimlake.model.tables import DIM_ARTISTS, DIM_TIME
+from dimlake.sources.lake import lake_at
+from dimlake.workspace import materialize
+
+
+def export_time_dimension(
+    spark: SparkSession, archive_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the time dimension in a folder per year and month, and read it back."""
+    lake = lake_at(spark, output_root)
+    lake.write(DIM_TIME, Archive(spark, archive_dir).times)
+    return lake.read(DIM_TIME)
+
+
+def export_artist_dimension(
+    spark: SparkSession, archive_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the artist dimension unpartitioned, in one file while it fits, and read it back."""
+    lake = lake_at(spark, output_root)
+    lake.write(DIM_ARTISTS, materialize(Archive(spark, archive_dir).artists))
+    return lake.read(DIM_ARTISTS)

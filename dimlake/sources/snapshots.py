@@ -1,0 +1,47 @@
+"""A table that each merge rewrites, while its previous version stays readable."""
+
+from pyspark.sql import DataFrame
+
+from dimlake.sources.lake import Lake, empty_frame
+from dimlake.sources.layout import Table
+
+_SLOTS = 3
+
+
+class Snapshots:
+    """Versions of an unpartitioned table, kept in a ring of three folders.
+
+    A new version overwrites the oldest folder and counts from the moment its number is recorded
+    there. So a stop leaves the current version alone, and a reader has two more writes' time to
+    finish with the version that it opened.
+    """
+
+    def __init__(self, lake: Lake, table: Table):
+        self._lake = lake
+        self._table = table
+
+    def version(self) -> int:
+        """How many versions have been completed."""
+        files = self._lake.files
+        markers = (f"{self._folder(slot)}/_VERSION" for slot in range(_SLOTS))
+        return max((int(files.read_text(m)) for m in markers if files.exists(m)), default=0)
+
+    def read(self) -> DataFrame:
+        """The latest complete version, which is empty before the first write."""
+        version = self.version()
+        if version == 0:
+            return empty_frame(self._lake.spark, self._table.schema)
+        return self._lake.spark.read.schema(self._table.columns).parquet(self._folder(version))
+
+    def write(self, rows: DataFrame) -> None:
+        """Store the next version; ``rows`` may be derived from :meth:`read`."""
+        version = self.version() + 1
+        folder = self._folder(version)
+        ordered = rows.select(*self._table.names).sortWithinPartitions(*self._table.key)
+        writer = ordered.write.option("maxRecordsPerFile", self._table.rows_per_file)
+        writer.mode("overwrite").parquet(folder)
+        self._lake.files.write_text(f"{folder}/_VERSION.new", str(version))
+        self._lake.files.move(f"{folder}/_VERSION.new", f"{folder}/_VERSION")
+
+    def _folder(self, version: int) -> str:
+        return f"{self._lake.path(self._table)}/slot-{version % _SLOTS}"
