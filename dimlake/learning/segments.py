@@ -29,7 +29,7 @@ def listener_segments(events: DataFrame, segments: int = 4, attempts: int = 3) -
     )
     plays = require_keys(filter_plays(events), "user_id")
     shares = materialize(plays.groupBy("user_id").agg(*habits))
-    if shares.isEmpty():
+    if len(shares.select(*DAY_PARTS).distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
 
     points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(shares)

@@ -27,7 +27,8 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches at all; with a constant group, no input gives no row.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

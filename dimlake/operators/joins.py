@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.selection import has_keys, require_keys
-from dimlake.workspace import materialize, shuffle_tasks
+from dimlake.workspace import shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
 _FILTERING_JOINS = ("semi", "anti")
 
+# Pieces of a hot key are hashed to tasks and can collide, so they are cut smaller than a task.
+_PIECES_PER_TASK = 4
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -29,8 +32,8 @@ def lookup_join(
     """Join ``rows`` to ``lookup`` on equally named key columns; null keys never match.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, after a
-    sample has found the keys that would overfill a task. The rows of such a key are split over as
-    many tasks as their share calls for, and only that key's lookup rows are copied to each. The
+    sample has found the keys that would overfill a task. The rows of such a key are split into as
+    many pieces as their share calls for, and only that key's lookup rows are copied to each. The
     sample decides where rows meet, never which rows come out.
 
     Args:
@@ -45,54 +48,62 @@ def lookup_join(
 
     lookup = require_keys(lookup, *keys)
     if how in _FILTERING_JOINS:
-        return _split_rows_join(rows, lookup.select(*keys).distinct(), keys, how)
-    if many_matches:
-        return _split_both_join(rows, lookup, keys, how)
+        lookup = lookup.select(*keys).distinct()
+    elif many_matches and (crowded := _hot_keys(lookup, keys)) is not None:
+        return _split_both_join(rows, lookup, crowded, keys, how)
     return _split_rows_join(rows, lookup, keys, how)
 
 
 def _split_rows_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, keys)
-    split = _with_ways(rows, hot, keys).withColumn("_salt", _one_way()).drop("_ways")
-    copied = _with_ways(lookup, hot, keys).withColumn("_salt", _every_way()).drop("_ways")
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _split_both_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = _hot_keys(lookup, keys)
-    split = _with_ways(lookup, hot, keys).withColumns({"_part": _one_way(), "_found": F.lit(True)})
-    copied = _with_ways(rows, hot, keys, keyless=1).withColumn("_part", _every_way())
-    joined = _split_rows_join(copied, split.drop("_ways"), [*keys, "_part"], how)
-    # A key that is hot in the lookup has matches, so a copy that met an empty part is no miss.
-    return joined.where(F.col("_found") | (F.col("_ways") == 1)).drop("_part", "_ways", "_found")
+    # Rows without a key match nothing, so they can go to any task.
+    piece = F.when(has_keys(*keys), _one_piece()).otherwise(F.spark_partition_id())
+    split = _with_pieces(rows, hot, keys).withColumn("_piece", piece).drop("_pieces")
+    copied = _with_pieces(lookup, hot, keys).withColumn("_piece", _every_piece()).drop("_pieces")
+    return split.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with over two tasks' share of the rows, and how many tasks each should get.
-
-    There are fewer of them than shuffle tasks, so the result is safe to broadcast. It is
-    materialized so that both sides of the join, and every retry, see the same list.
+def _split_both_join(
+    rows: DataFrame, lookup: DataFrame, crowded: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    split = _with_pieces(lookup, crowded, keys).select(
+        *lookup.columns, _one_piece().alias("_part"), F.lit(True).alias("_found")
+    )
+    copied = _with_pieces(rows, crowded, keys).select(
+        *rows.columns, _every_piece().alias("_part"), (F.col("_pieces") > 1).alias("_is_copy")
+    )
+    joined = _split_rows_join(copied, split, [*keys, "_part"], how)
+    # A key that crowds the lookup has matches, so a copy that met an empty piece is no miss.
+    return joined.where(F.col("_found") | ~F.col("_is_copy")).drop("_part", "_is_copy", "_found")
+
+
+def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with over half a task's share of the rows and their ``_pieces``, or None.
+
+    There are at most twice as many as shuffle tasks, so they are safe to collect and broadcast.
+    Collecting them lets both sides of the join, and every retry, see the same list.
     """
-    sample = require_keys(frame.select(*keys).sample(_SAMPLE_FRACTION, seed=0), *keys)
+    spark = frame.sparkSession
+    sample = frame.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    ways = F.least(F.ceil(share * shuffle_tasks(frame.sparkSession)), F.col("_rows")).cast("int")
-    return materialize(counts.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 2))
+    pieces = F.least(F.ceil(share * _PIECES_PER_TASK * shuffle_tasks(spark)), F.col("_rows"))
+    pieces = F.when(has_keys(*keys), pieces).cast("int").alias("_pieces")
+    hot = counts.select(*keys, pieces).where(F.col("_pieces") > 2)
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def _with_ways(
-    frame: DataFrame, hot: DataFrame, keys: list[str], keyless: int | None = None
-) -> DataFrame:
-    """Add ``_ways``. Rows without a key match nothing, so by default they may go to any task."""
-    usual = F.when(has_keys(*keys), 1).otherwise(keyless or shuffle_tasks(frame.sparkSession))
-    marked = frame.join(F.broadcast(hot), keys, "left")
-    return marked.withColumn("_ways", F.coalesce("_ways", usual))
+def _with_pieces(frame: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    if hot is None:
+        return frame.withColumn("_pieces", F.lit(1))
+    return frame.join(F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
 
 
-def _one_way() -> Column:
+def _one_piece() -> Column:
     # Unlike a hash of the row this parts identical copies, and unlike rand() it repeats on retry.
-    return F.pmod(F.spark_partition_id(), F.col("_ways"))
+    return F.pmod(F.spark_partition_id(), F.col("_pieces"))
 
 
-def _every_way() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))

@@ -1 +1 @@
-SELECT trim(COLUMNS(* EXCLUDE landed_at), ' ') AS '\0', landed_at FROM log_data
+SELECT trim(COLUMNS(* EXCLUDE landed_at), ' ') AS '\0', landed_at FROM log_records

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimlake.operators.joins import fits_broadcast
 from dimlake.workspace import shuffle_tasks
 
 ROWS_PER_FILE = 20_000_000
@@ -88,14 +89,14 @@ def arrange(
     columns = [*table.partition_by, *(order or table.key)]
     if files is None and not table.partition_by:
         files = max(1, math.ceil(rows.count() / table.rows_per_file))
-    elif files is None and table.text_partitions:
-        # With a folder for each text, opening files is the cost, however few bytes there are.
-        files = shuffle_tasks(rows.sparkSession)
 
-    if files is None:
-        dealt = rows.hint("rebalance", *table.partition_by)
-    else:
+    if files is not None:
         dealt = rows.repartitionByRange(files, *columns)
+    elif table.text_partitions and fits_broadcast(rows):
+        # By size this is work for one task, but with a folder for each text, files are the cost.
+        dealt = rows.repartition(shuffle_tasks(rows.sparkSession), *table.partition_by)
+    else:
+        dealt = rows.hint("rebalance", *table.partition_by)
     return dealt.sortWithinPartitions(*columns)
 
 
