@@ -17,8 +17,8 @@ from dimlake.model.facts import fact_rows, with_play_ids
 from dimlake.model.tables import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
 from dimlake.plans.fact_store import FactStore
 from dimlake.quality.keys import KeyCheck, check_key, matched_plays
-from dimlake.sources.feeds import LOG_FEED, SONG_FEED, stage
-from dimlake.sources.json_lines import scan_feed
+from dimlake.sources.feeds import LOG_FEED, SONG_FEED, Feed
+from dimlake.sources.json_lines import stage_feed
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 from dimlake.workspace import Scratch, materialize, run_together
@@ -43,6 +43,7 @@ class Refresh:
 
     Args:
         repeatable_ids: Number plays 1 to N in time order in place of sparse ids.
+        keep_blanks: Leave blank text as it is, in place of null.
         songs_table: The song dimension's layout. The default has a folder for each year and
             artist; a catalog with very many artists is better partitioned by year alone.
         on_written: Called with each table as soon as it is complete.
@@ -55,6 +56,7 @@ class Refresh:
         output_root: str,
         *,
         repeatable_ids: bool = False,
+        keep_blanks: bool = False,
         songs_table: Table = DIM_SONGS,
         on_written: Callable[[Table], None] = lambda table: None,
     ):
@@ -63,6 +65,7 @@ class Refresh:
         self._spark = spark
         self._input_root = input_root
         self._repeatable_ids = repeatable_ids
+        self._keep_blanks = keep_blanks
         self._songs_table = songs_table
         self._on_written = on_written
         self._scratch = Scratch(spark)
@@ -73,15 +76,17 @@ class Refresh:
     def __exit__(self, *error: object) -> None:
         self._scratch.close()
 
+    def staged(self, feed: Feed) -> DataFrame:
+        """A feed's staged records, parsed anew by each action."""
+        return stage_feed(self._spark, self._input_root, feed, keep_blanks=self._keep_blanks)
+
     def stage_catalog(self) -> DataFrame:
         """Parse the song feed, for both the catalog job and the log job to read."""
-        raw = scan_feed(self._spark, self._input_root, SONG_FEED)
-        return self._scratch.materialize(stage(raw, SONG_FEED))
+        return self._scratch.materialize(self.staged(SONG_FEED))
 
     def stage_events(self) -> DataFrame:
         """Parse the log feed, keeping the columns that the star schema needs."""
-        raw = scan_feed(self._spark, self._input_root, LOG_FEED)
-        return self._scratch.materialize(stage(raw, LOG_FEED).drop(*_UNUSED_LOG_COLUMNS))
+        return self._scratch.materialize(self.staged(LOG_FEED).drop(*_UNUSED_LOG_COLUMNS))
 
     def write_catalog_tables(self, catalog: DataFrame) -> None:
         """Check and write the song and artist dimensions."""
@@ -144,8 +149,8 @@ def load_song_feed(
 
     Also returns the staged catalog, which :func:`load_log_feed` can then use without parsing again.
     """
-    catalog = materialize(stage(scan_feed(spark, input_root, SONG_FEED), SONG_FEED))
     with Refresh(spark, input_root, output_root, **options) as run:
+        catalog = materialize(run.staged(SONG_FEED))
         run.write_catalog_tables(catalog)
     return run.report, catalog
 

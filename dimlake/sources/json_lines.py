@@ -38,6 +38,13 @@ def scan_feed(spark: SparkSession, input_root: str, feed: Feed) -> DataFrame:
     return read_records(spark, f"{input_root}/{feed.pattern}", feed)
 
 
+def stage_feed(
+    spark: SparkSession, input_root: str, feed: Feed, *, keep_blanks: bool = False
+) -> DataFrame:
+    """The cleaned and typed records of the feed's files under ``input_root``."""
+    return stage(scan_feed(spark, input_root, feed), feed, keep_blanks=keep_blanks)
+
+
 def stage_json(
     spark: SparkSession, paths: str | Sequence[str], feed: Feed, view: str | None = None
 ) -> DataFrame:
