@@ -12,7 +12,7 @@ from datetime import date
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.functions.times import time_literal
@@ -38,8 +38,7 @@ class Archive:
     """Lazy views of the archive in ``folder``, from raw records up to the star schema.
 
     Args:
-        since, before: See only the records that landed in this half-open period. The bounds reach
-            the Parquet scan, which skips what lies outside.
+        since, before: See only the records that landed in this half-open period.
     """
 
     def __init__(
@@ -62,8 +61,10 @@ class Archive:
     def records(self, feed: Feed) -> DataFrame:
         """A feed's raw records with ``landed_at``."""
         rows = self._read(feed.folder, record_columns(feed))
-        for bound in self._landing_bounds():
-            rows = rows.where(bound)
+        if self._since:
+            rows = rows.where(F.col("landed_at") >= time_literal(self._since))
+        if self._before:
+            rows = rows.where(F.col("landed_at") < time_literal(self._before))
         return rows
 
     def lines(self, feed: Feed) -> DataFrame:
@@ -114,13 +115,5 @@ class Archive:
             DIM_TIME: self.times,
         }
 
-    def _landing_bounds(self) -> list[Column]:
-        bounds = []
-        if self._since:
-            bounds.append(F.col("landed_at") >= time_literal(self._since))
-        if self._before:
-            bounds.append(F.col("landed_at") < time_literal(self._before))
-        return bounds
-
     def _read(self, name: str, columns: str) -> DataFrame:
         return self._spark.read.schema(columns).parquet(f"{self._folder}/{name}.parquet")

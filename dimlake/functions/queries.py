@@ -22,7 +22,7 @@ def lenient_cast(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def epoch_ms_to_time(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each event's time as logged, as a UTC timestamp and as text."""
-    time = times.epoch_ms_to_time(numbers.lenient_cast(F.col("ts"), "bigint"))
+    time = times.epoch_ms_to_time(F.col("ts"))
     converted = Archive(spark, archive_dir).records(LOG_FEED).select("ts", time.alias("event_time"))
     return converted.withColumn("time_text", F.col("event_time").cast("string"))
 

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dimlake.functions.numbers import quotient
+from dimlake.functions.numbers import lenient_cast, quotient
 
 HOUR = 3_600
 DAY = 86_400
@@ -39,12 +39,15 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
-def epoch_ms_to_time(milliseconds: Column) -> Column:
-    """Epoch milliseconds cut toward zero to a whole second; null outside the years 1 to 9999."""
-    return F.when(
-        milliseconds.between(_EARLIEST_MS, _LATEST_MS),
-        from_epoch_seconds(quotient(milliseconds, 1000)),
-    )
+def epoch_ms_to_time(text: Column) -> Column:
+    """Epoch milliseconds, given as text, cut toward zero to a whole second.
+
+    Null if the text is no integer, or the time lies outside the years 1 to 9999.
+    """
+    milliseconds = lenient_cast(text, "bigint")
+    # Spark parses anew for each use. Short text cannot be out of range, so it is parsed only once.
+    in_range = (F.octet_length(text) <= 14) | milliseconds.between(_EARLIEST_MS, _LATEST_MS)
+    return F.when(in_range, from_epoch_seconds(quotient(milliseconds, 1000)))
 
 
 def slot_number(time: Column, seconds: int) -> Column:

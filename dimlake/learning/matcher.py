@@ -50,19 +50,19 @@ def learned_song_matcher(reviews: DataFrame, catalog: DataFrame, cutoff: date) -
         **_text_differences("title"),
         "seconds_apart": finite_or_null(F.abs(_positive("length") - _positive("duration"))),
     }
+    # Edit distances cost far more than their bytes suggest, so the pairs are spread over all tasks.
+    tasks = shuffle_tasks(reviews.sparkSession)
     compared = materialize(
         lookup_join(logged, listed, ["song_key"], many_matches=True)
+        .repartition(tasks, "review_id", "listed_title", "duration")
         .groupBy("review_id", "song_id", "label")
         .agg(*(F.min(value).cast("double").alias(name) for name, value in differences.items()))
         .fillna(_UNKNOWN, list(differences))
     )
 
     # The forest samples rows by position, so their layout must depend on nothing but their ids.
-    training = (
-        require_keys(compared, "label")
-        .repartition(shuffle_tasks(reviews.sparkSession), "review_id")
-        .sortWithinPartitions("review_id")
-    )
+    training = require_keys(compared, "label")
+    training = training.repartition(tasks, "review_id").sortWithinPartitions("review_id")
     forest = RandomForestClassifier(
         numTrees=30,
         maxDepth=7,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimlake.analytics.measures import n_listeners, n_plays
 from dimlake.functions.text import normalize_case
 from dimlake.model.plays import MATCH_KEY, keyed_catalog, keyed_plays
-from dimlake.operators.joins import lookup_join
+from dimlake.operators.joins import lookup_join, without_keys
 from dimlake.operators.selection import distinct_rows, require_keys, top_per_key
 from dimlake.operators.similarity import MAX_EDITS, edit_distance_join
 from dimlake.workspace import materialize, shuffle_tasks
@@ -69,4 +69,4 @@ def fuzzy_match_songs(
 
 
 def _not_in(catalog: DataFrame, per_key: DataFrame) -> DataFrame:
-    return per_key.join(distinct_rows(keyed_catalog(catalog), *MATCH_KEY), list(MATCH_KEY), "anti")
+    return without_keys(per_key, distinct_rows(keyed_catalog(catalog), *MATCH_KEY))

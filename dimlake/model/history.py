@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.times import HOUR, slot_number
-from dimlake.operators.ordered import with_run_number
+from dimlake.operators.ordered import collapse_runs
 from dimlake.operators.selection import ascending, require_keys
 
 
@@ -15,18 +15,18 @@ def user_level_history(events: DataFrame) -> DataFrame:
     starts, so the versions of a user leave no gap, and only the last is current.
     """
     order = ["ts", "item_in_session", "level"]
-    steps = require_keys(events, "user_id", "ts", "level").groupBy("user_id", *order).count()
-    runs = with_run_number(
-        steps, ["user_id"], ascending(*order), slot_number(F.col("ts"), HOUR), "level"
-    )
-    versions = runs.groupBy("user_id", F.col("run").cast("int").alias("version"), "level").agg(
-        F.min("ts").alias("valid_from"), F.sum("count").alias("n_events")
+    steps = (
+        require_keys(events, "user_id", "ts", "level")
+        .groupBy("user_id", *order)
+        .agg(F.col("ts").alias("valid_from"), F.count("*").alias("n_events"))
     )
+    hour, measures = slot_number(F.col("ts"), HOUR), {"valid_from": F.min, "n_events": F.sum}
+    versions = collapse_runs(steps, ["user_id"], ascending(*order), hour, "level", measures)
 
     # Each version also visits the one before, to close it. A window would do the same, but with
     # all versions of an account that keeps switching in one task.
     visits = versions.withColumn("closing", F.explode(F.array(F.lit(False), F.lit(True))))
-    visits = visits.withColumn("version", F.col("version") - F.col("closing").cast("int"))
+    visits = visits.withColumn("version", (F.col("run") - F.col("closing").cast("int")).cast("int"))
     own, closing = ~F.col("closing"), F.col("closing")
     return (
         visits.where(F.col("version") > 0)

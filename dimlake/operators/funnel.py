@@ -1,6 +1,8 @@
 """Ordered funnels."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,14 @@ def funnel(events: DataFrame, user: str, time: str, steps: Mapping[str, Column])
     they reached the step before. Each step joins its own events to one row per remaining user and
     takes a minimum, so no user's events are ever gathered in one place.
     """
-    timed = require_keys(events, user, time)
+    flags = {f"_step{number}": condition for number, condition in enumerate(steps.values(), 1)}
+    relevant = require_keys(events, user, time).where(reduce(or_, steps.values()))
+    marks = materialize(
+        relevant.withColumns(flags).select(user, epoch_seconds(F.col(time)).alias("at"), *flags)
+    )
     reports, before = [], None
-    for number, (name, condition) in enumerate(steps.items(), 1):
-        tries = timed.where(condition).select(user, epoch_seconds(F.col(time)).alias("at"))
+    for number, (name, flag) in enumerate(zip(steps, flags), 1):
+        tries = marks.where(F.col(flag)).select(user, "at")
         reached = materialize(_earliest_in_turn(tries, before, user))
         entrants = F.lit(None) if before is None else before.agg(F.count("*")).scalar()
         totals = reached.agg(F.count("*").alias("n_users"), F.avg("wait").alias("mean_seconds"))

@@ -54,6 +54,17 @@ def lookup_join(
     return _split_rows_join(rows, lookup, keys, how)
 
 
+def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregation that equal no row of ``keys`` in its columns; nulls are equal.
+
+    Spark may move an anti join below the aggregation and so shuffle the rows of a hot key before
+    they are collapsed. It leaves an outer join where it is.
+    """
+    known = keys.toDF(*(f"_{name}" for name in keys.columns)).withColumn("_known", F.lit(True))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return aggregated.join(known, same, "left").where(F.isnull("_known")).drop(*known.columns)
+
+
 def _split_rows_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, keys)
     # Rows without a key match nothing, so they can go to any task.

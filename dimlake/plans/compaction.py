@@ -13,8 +13,11 @@ from dimlake.model.tables import FACT_SONGPLAYS
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 
-# A partition with up to this many times the fewest possible files is not worth rewriting.
-_TOLERATED_SURPLUS = 1.5
+# Key ranges are cut from a sample and vary in size, so files are aimed below their limit.
+_TARGET_FILL = 0.75
+
+# A partition with up to this many times its target number of files is not worth rewriting.
+_TOLERATED_SURPLUS = 1.2
 
 _FILE_COUNT_SCHEMA = pa.schema(
     {"partition": pa.string(), "files_before": pa.int64(), "files_after": pa.int64()}
@@ -43,14 +46,13 @@ def compact(lake: Lake, table: Table, rows_per_file: int = 1_000_000) -> list[Fi
     fragmented = [
         partition
         for partition, size in sizes.items()
-        if files[partition] > _TOLERATED_SURPLUS * math.ceil(size / rows_per_file)
+        if files[partition] > _TOLERATED_SURPLUS * _target_files(size, rows_per_file)
     ]
     if fragmented:
         stored = replace(lake.as_stored(table, fragmented), rows_per_file=rows_per_file)
-        # Each cut between tasks costs at most one extra file, so each task gets rows for two.
-        tasks = max(1, sum(sizes[partition] for partition in fragmented) // (2 * rows_per_file))
+        targets = {p: _target_files(sizes[p], rows_per_file) for p in fragmented}
         rows = lake.read_partitions(stored, fragmented)
-        lake.replace_partitions(stored, fragmented, rows, files=tasks)
+        lake.replace_partitions(stored, fragmented, rows, files=targets)
     return [
         FileCount(partition, before, len(lake.data_files(table, partition)))
         for partition, before in files.items()
@@ -73,3 +75,7 @@ def compaction_report(lake: Lake, counts: Sequence[FileCount]) -> DataFrame:
         .withColumn("partition", FACT_SONGPLAYS.partition_folder())
     )
     return months.join(files, "partition").drop("partition")
+
+
+def _target_files(rows: int, rows_per_file: int) -> int:
+    return 1 if rows <= rows_per_file else math.ceil(rows / (rows_per_file * _TARGET_FILL))

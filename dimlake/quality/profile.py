@@ -1,44 +1,39 @@
 """What each raw field of a feed holds, and what typing makes of it."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.numbers import FLOATING_TYPES, sum_where
 from dimlake.functions.text import has_content
-from dimlake.sources.feeds import Feed, Field, staged_column
-
-_MISSING, _BLANK, _PADDED, _PLAIN = range(4)
+from dimlake.sources.feeds import Feed, staged_value
 
 
 def field_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per field: values missing, blank, padded, lost in typing, valid and distinct.
 
-    The feed is read once. Its cells are counted per staged value, which both spreads the exact
-    distinct counts over the cluster and collapses frequent values before the shuffle.
+    The feed is read once, and its cells are counted per field and spelling before the shuffle. So
+    each spelling is typed once, and the exact distinct counts are spread over the cluster.
     """
-    numbered = list(enumerate(feed.fields))
-    described = raw.select(
-        *(_shape(field).alias(f"shape{i}") for i, field in numbered),
-        *(_staged_text(field).alias(f"value{i}") for i, field in numbered),
-    )
-    cells = (part for i, _ in numbered for part in (F.lit(i), f"shape{i}", f"value{i}"))
-    shape = F.col("shape")
-    per_value = (
-        described.select(F.stack(F.lit(len(numbered)), *cells).alias("pos", "shape", "value"))
+    text, value = F.col("text"), F.col("value")
+    kinds = {
+        "n_rows": F.lit(True),
+        "n_missing": text.isNull(),
+        "n_blank": ~has_content(text),
+        "n_padded": has_content(text) & (text.startswith(" ") | text.endswith(" ")),
+        "n_unreadable": has_content(text) & value.isNull(),
+        "n_valid": value.isNotNull(),
+    }
+    counts = (
+        raw.select(F.posexplode(F.array(*feed.raw_names)).alias("pos", "text"))
+        .groupBy("pos", "text")
+        .count()
+        .withColumn("value", _staged_text(feed, F.col("pos"), text))
         .groupBy("pos", "value")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(shape == _MISSING).alias("n_missing"),
-            F.count_if(shape == _BLANK).alias("n_blank"),
-            F.count_if(shape == _PADDED).alias("n_padded"),
-        )
-    )
-    with_content = F.col("n_rows") - F.col("n_missing") - F.col("n_blank")
-    counts = per_value.groupBy("pos").agg(
-        *(F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_blank", "n_padded")),
-        sum_where(F.col("value").isNull(), with_content).alias("n_unreadable"),
-        sum_where(F.col("value").isNotNull(), "n_rows").alias("n_valid"),
-        F.count("value").alias("n_distinct"),
+        .agg(*(sum_where(condition, "count").alias(name) for name, condition in kinds.items()))
+        .groupBy("pos")
+        .agg(*(F.sum(name).alias(name) for name in kinds), F.count(value).alias("n_distinct"))
     )
     fields = raw.sparkSession.tvf.posexplode(F.lit(feed.staged_names)).select(
         "pos", F.lit(feed.name).alias("feed"), F.col("col").alias("field")
@@ -46,18 +41,15 @@ def field_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     return fields.join(counts, "pos", "left").drop("pos").fillna(0)
 
 
-def _shape(field: Field) -> Column:
-    raw = F.col(field.raw_name)
-    return (
-        F.when(raw.isNull(), _MISSING)
-        .when(~has_content(raw), _BLANK)
-        .when(raw.startswith(" ") | raw.endswith(" "), _PADDED)
-        .otherwise(_PLAIN)
-    )
+def _staged_text(feed: Feed, position: Column, text: Column) -> Column:
+    """The staged value of the field at ``position``, as text that is equal where the values are."""
+    positions = defaultdict(list)
+    for number, field in enumerate(feed.fields):
+        positions[field.type].append(number)
 
+    def as_text(data_type: str) -> Column:
+        value = staged_value(text, data_type)
+        # Adding zero turns -0.0 into 0.0, which is the same number but would be other text.
+        return (value + 0 if data_type in FLOATING_TYPES else value).cast("string")
 
-def _staged_text(field: Field) -> Column:
-    """The staged value as text that is equal exactly where the values are."""
-    value = staged_column(field)
-    # Adding zero turns -0.0 into 0.0, which is the same number but would be other text.
-    return (value + 0 if field.type in FLOATING_TYPES else value).cast("string")
+    return F.coalesce(*(F.when(position.isin(at), as_text(kind)) for kind, at in positions.items()))

@@ -152,17 +152,18 @@ def stage(
         carry: Further columns of ``raw`` to pass on unchanged.
         keep_blanks: Leave blank text as it is after trimming, in place of null.
     """
-    return raw.select(*(staged_column(field, keep_blanks) for field in feed.fields), *carry)
+    return raw.select(*(_staged_column(field, keep_blanks) for field in feed.fields), *carry)
+
+
+def staged_value(text: Column, data_type: str, keep_blanks: bool = False) -> Column:
+    """What staging makes of the raw text of a field with this type."""
+    if data_type == "string":
+        return F.trim(text) if keep_blanks else clean_text(text)
+    if data_type == EPOCH_MS:
+        return epoch_ms_to_time(text)
+    return lenient_cast(text, data_type)
 
 
 @cache
-def staged_column(field: Field, keep_blanks: bool = False) -> Column:
-    """The expression that turns a field's raw text into its staged column."""
-    raw = F.col(field.raw_name)
-    if field.type == "string":
-        value = F.trim(raw) if keep_blanks else clean_text(raw)
-    elif field.type == EPOCH_MS:
-        value = epoch_ms_to_time(lenient_cast(raw, "bigint"))
-    else:
-        value = lenient_cast(raw, field.type)
-    return value.alias(field.name)
+def _staged_column(field: Field, keep_blanks: bool) -> Column:
+    return staged_value(F.col(field.raw_name), field.type, keep_blanks).alias(field.name)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dimlake.filesystem import FileSystem, OwnFolder
+from dimlake.operators.selection import union_all
 from dimlake.sources.layout import Table, arrange, exact_column, protect_folder_names
 from dimlake.workspace import new_folder
 
@@ -45,7 +46,7 @@ class _Change:
     columns: str
     rows_per_file: int
     replaces: list[str] | None
-    files: int | None
+    files: dict[str, int] | None
 
 
 class Lake:
@@ -167,13 +168,18 @@ class Lake:
         rows: DataFrame,
         *,
         name: str | None = None,
-        files: int | None = None,
+        files: dict[str, int] | None = None,
         on_staged: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Let ``rows`` take the place of the given partitions, and of any other they fall into.
 
         ``rows`` may be read from the table itself. The files of all other partitions stay
-        untouched. A change with a ``name`` takes effect only once.
+        untouched.
+
+        Args:
+            name: A change with a name takes effect only once.
+            files: For every partition, the number of key ranges, and so of files, to cut it into.
+            on_staged: Called with the rows as staged, just before the change takes effect.
         """
         self.recover(table)
         if table.text_partitions:
@@ -206,7 +212,7 @@ class Lake:
         rows: DataFrame,
         name: str,
         replaces: Sequence[str] | None = None,
-        files: int | None = None,
+        files: dict[str, int] | None = None,
         on_staged: Callable[[DataFrame], None] | None = None,
     ) -> None:
         if not name[:1].isalnum() or "/" in name or ":" in name:
@@ -247,12 +253,18 @@ class Lake:
 
     def _overwrite_partitions(self, table: Table, change: _Change) -> None:
         staged = self._staged_rows(change)
-        rows = arrange(self._scan(table, staged), table, files=change.files)
+        filled = self._partition_folders(table, staged)
+        if change.files and filled:
+            parts = {folder: self._scan(table, staged, [f"{staged}/{folder}"]) for folder in filled}
+            rows = union_all(arrange(parts[p], table, files=change.files[p]) for p in filled)
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.key)
+        else:
+            rows = arrange(self._scan(table, staged), table)
         writer = _writer(rows, table).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
         # A dynamic overwrite passes over partitions for which it has no rows.
-        for partition in set(change.replaces) - set(self._partition_folders(table, staged)):
+        for partition in set(change.replaces) - set(filled):
             if self.data_files(table, partition):
                 nothing = empty_frame(self.spark, table.schema).drop(*table.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dimlake.functions.times import DAY, week_start
 from dimlake.model.plays import filter_plays
+from dimlake.operators.joins import without_keys
 from dimlake.quality.deliveries import landed_later_than
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
@@ -61,6 +62,5 @@ class DedupePlays(StreamJob):
         self.lake.recover(DISTINCT_PLAYS)
         plays = plays.select(*IDENTITY, week_start(F.col("ts")).alias("week"))
         stored = self.lake.read_partitions(DISTINCT_PLAYS, DISTINCT_PLAYS.partitions_of(plays))
-        distinct = plays.distinct()
-        same_play = [distinct[name].eqNullSafe(stored[name]) for name in IDENTITY]
-        self.lake.append_once(DISTINCT_PLAYS, distinct.join(stored, same_play, "anti"), batch)
+        new = without_keys(plays.distinct(), stored.select(*IDENTITY))
+        self.lake.append_once(DISTINCT_PLAYS, new, batch)

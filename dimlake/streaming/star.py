@@ -7,6 +7,7 @@ from dimlake.model.dimensions import USER_PROFILE, dim_time, latest_profiles
 from dimlake.model.facts import fact_rows
 from dimlake.model.plays import filter_plays
 from dimlake.model.tables import DIM_TIME, DIM_USERS, FACT_SONGPLAYS
+from dimlake.operators.joins import without_keys
 from dimlake.plans.fact_store import FactStore
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
@@ -43,7 +44,7 @@ class LogToLake(StreamJob):
                 plays.select(F.year("ts").alias("year"), F.month("ts").alias("month"))
             )
             known = self.lake.read_partitions(DIM_TIME, months).select("start_time")
-            new_seconds = dim_time(plays).join(known, "start_time", "anti")
+            new_seconds = without_keys(dim_time(plays), known)
             # Seconds go first, so that no reader finds a fact without its time row.
             self.lake.append_once(DIM_TIME, new_seconds, batch)
             FactStore(self.lake).append_once(fact_rows(plays, self._catalog), batch)

@@ -73,7 +73,7 @@ def test_epoch_milliseconds_are_cut_toward_zero_and_bounded(check):
         -62135596800999: at("0001-01-01"),
     }
     outside = dict.fromkeys([253402300800000, -62135596801000, 2**63 - 1, -(2**63)])
-    check(times.epoch_ms_to_time, "bigint", cases | outside)
+    check(times.epoch_ms_to_time, "string", {str(ms): t for ms, t in (cases | outside).items()})
 
 
 def test_hours_and_weeks_ignore_clock_changes(check):

@@ -122,12 +122,12 @@ def test_running_total_continues_across_blocks(sequence):
 def test_runs_continue_across_blocks(sequence):
     rows, groups, block = sequence
     expected = [
-        number
+        (group[0][0], number, value, sum(row[1] for row in run))
         for group in groups
-        for number, (_, run) in enumerate(groupby(row[2] for row in group), 1)
-        for _ in run
+        for number, (value, run) in enumerate(groupby(group, key=lambda row: row[2]), 1)
     ]
-    assert in_order(ordered.with_run_number(rows, ["k"], ["t"], block, "v"), "run") == expected
+    runs = ordered.collapse_runs(rows, ["k"], ["t"], block, "v", {"t": F.sum})
+    assert sorted(runs.collect()) == expected
 
 
 def test_last_value_is_carried_across_blocks(sequence):
