@@ -38,17 +38,7 @@ from dimlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-QUERY_PACKAGES = (
-    "functions",
-    "operators",
-    "sources",
-    "model",
-    "plans",
-    "quality",
-    "matching",
-    "analytics",
-    "learning",
-)
+QUERY_PACKAGES = ("inspection", "model", "plans", "quality", "matching", "analytics", "learning")
 
 # Reports that need nothing but the star schema, each with the dimensions it takes after the facts.
 LAKE_REPORTS = {
@@ -159,7 +149,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the feeds' usable records and unusable lines apart, and list the latter."""
     lines = {feed: read_numbered_lines(spark, args.input, feed) for feed in FEEDS}
-    return quarantine(lines, args.lake)
+    return quarantine(lines, args.target)
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -205,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     places = {
         "input": "the folder that holds song_data/ and log_data/",
         "lake": "the folder of the Parquet tables",
+        "target": "a new folder for accepted/ and quarantine/",
         "archive": "the folder that holds log_data.parquet and song_data.parquet",
     }
 
@@ -242,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help='keep running at an interval such as "10 minutes"')
     sub.add_argument("--files-per-batch", type=int)
 
-    add(_quarantine, "input", "lake", shows=True)
+    add(_quarantine, "input", "target", shows=True)
     add(_files, "input", shows=True)
     add(_summary, "lake", shows=True)
     add(_sql, "lake", shows=True).add_argument("statement")

@@ -9,10 +9,16 @@ class FileSystem:
     """The Hadoop file system that holds ``uri``. Table data never passes through it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(uri).getFileSystem(settings)
 
+    def allows_unicode_names(self) -> bool:
+        """False on local disks if Java was started under a locale without UTF-8."""
+        encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return self._fs.getUri().getScheme() != "file" or encoding == "UTF-8"
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

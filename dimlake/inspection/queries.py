@@ -1,8 +1,14 @@
-"""Single operators and ad hoc SQL, for inspecting a feed archive; see :mod:`dimlake.archive`."""
+"""Ad hoc SQL and single steps of the load, run on a feed archive; see :mod:`dimlake.archive`.
+
+When a table looks wrong, these show what each operator or conversion made of the records.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimlake.archive import Archive
+from dimlake.functions import numbers, times
+from dimlake.model.plays import with_match_key
 from dimlake.operators import cleaning, selection
 from dimlake.operators.adhoc import run_sql
 from dimlake.operators.keys import with_sequential_key
@@ -24,7 +30,8 @@ TRAFFIC_BY_PAGE = """
     known AS (
         SELECT page, status, sum(n_events) AS n_known_artist
         FROM by_artist
-        WHERE artist_key IN (SELECT DISTINCT upper(artist_name) FROM stage_song_data)
+        JOIN (SELECT DISTINCT upper(artist_name) AS artist_key FROM stage_song_data)
+            USING (artist_key)
         GROUP BY page, status
     )
     SELECT t.page, t.status, n_events, n_users, coalesce(n_known_artist, 0) AS n_known_artist,
@@ -119,3 +126,35 @@ def surrogate_key(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The song dimension with a gap-free ``song_key``, which is unique where ``song_id`` is not."""
     songs = Archive(spark, archive_dir).songs
     return with_sequential_key(songs, "song_key", selection.ascending(*songs.columns))
+
+
+def lenient_cast(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The log's numeric fields as logged and as typed."""
+    types = {"userid": "bigint", "iteminsession": "int", "status": "smallint", "length": "double"}
+    typed = {f"{name}_value": numbers.lenient_cast(F.col(name), to) for name, to in types.items()}
+    return Archive(spark, archive_dir).records(LOG_FEED).select(*types).withColumns(typed)
+
+
+def epoch_ms_to_time(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each event's time as logged, as a UTC timestamp and as text."""
+    time = times.epoch_ms_to_time(F.col("ts"))
+    converted = Archive(spark, archive_dir).records(LOG_FEED).select("ts", time.alias("event_time"))
+    return converted.withColumn("time_text", F.col("event_time").cast("string"))
+
+
+def calendar_parts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The calendar attributes of each event that has a time."""
+    timed = selection.require_keys(Archive(spark, archive_dir).events, "ts").select("ts", "page")
+    return timed.withColumns(times.calendar_parts(F.col("ts")))
+
+
+def normalize_case(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each catalog record's artist and title beside the match key made of them."""
+    names = Archive(spark, archive_dir).catalog.select("song_id", "artist_name", "title")
+    return with_match_key(names, "artist_name", "title")
+
+
+def sentinel_to_null(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each catalog record's year as delivered, and with 0 read as unknown."""
+    known_year = numbers.sentinel_to_null(F.col("year")).alias("known_year")
+    return Archive(spark, archive_dir).catalog.select("song_id", "year", known_year)

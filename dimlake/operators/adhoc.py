@@ -2,7 +2,7 @@
 
 import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _binding = threading.Lock()
 
@@ -15,7 +15,7 @@ def run_sql(rows: DataFrame, statement: str, name: str = "stage") -> DataFrame:
     """
     spark = rows.sparkSession
     with _binding:
-        shadowed = spark.table(name) if _is_temporary_view(rows, name) else None
+        shadowed = spark.table(name) if _is_temporary_view(spark, name) else None
         # Dropping a view also drops its plan from the cache; the filter makes it another plan.
         rows.where("true").createOrReplaceTempView(name)
         try:
@@ -27,5 +27,5 @@ def run_sql(rows: DataFrame, statement: str, name: str = "stage") -> DataFrame:
                 shadowed.createOrReplaceTempView(name)
 
 
-def _is_temporary_view(rows: DataFrame, name: str) -> bool:
-    return rows.sparkSession._jsparkSession.sessionState().catalog().getTempView(name).isDefined()
+def _is_temporary_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary

@@ -1,152 +1,174 @@
 """Each item's nearest others by the exact Jaccard index of the groups that they appear in.
 
-Counting co-occurrences is cheap in narrow groups and quadratic in wide ones, so the two are treated
-apart, and neither is cut short:
-
-* The widest groups are never expanded. Each becomes one bit in a mask on its items, and the wide
-  groups that two items share are the common bits of their masks.
-* Items that meet in wide groups only are found through their masks. Among all items with one mask,
-  those in the fewest groups are everyone's best partners, so only the first few need be looked at.
-* In the other groups co-occurrences are counted tile by tile, and summed up before the shuffle.
+The pairs in a group grow with the square of its width, so groups are treated by width, and none is
+cut short:
+
+* The widest group becomes a flag on its items. Two items that meet only there share too little to
+  be listed, so it merely adds one to pairs that were found elsewhere.
+* Other wide groups never become pair rows. Items are hashed into blocks, and each pair of blocks is
+  a small sparse matrix product, from which only each item's best partners come out.
+* In narrow groups, which give each row a bounded number of partners, meetings are counted directly.
 """
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.joins import lookup_join
-from dimlake.operators.selection import distinct_rows, group_max, require_keys, top_per_key
+from dimlake.operators.selection import distinct_rows, require_keys, top_per_key
 from dimlake.workspace import materialize, shuffle_tasks
 
-_MASK_BITS = 63
+_ROWS_PER_CELL = 2_000_000
+_PRODUCTS_PER_STEP = 1_000_000
 
 
 def most_overlapping(
-    rows: DataFrame, item: str, group: str, k: int, min_shared: int = 2, tile: int = 256
+    rows: DataFrame, item: str, group: str, k: int, min_shared: int = 2, narrow: int = 256
 ) -> DataFrame:
     """The ``k`` best partners of each item, among those sharing at least ``min_shared`` groups.
 
     Returns ``item``, ``position``, ``other``, ``shared`` and ``jaccard``; ties go to the smaller
-    ``other``. A group counts as wide above ``tile`` items, which affects only the cost.
+    ``other``. Groups of up to ``narrow`` items count as narrow, which affects only the cost.
     """
-    members = materialize(
-        distinct_rows(
-            require_keys(rows, item, group), F.col(item).alias("item"), F.col(group).alias("group")
-        )
+    named = require_keys(rows, item, group).select(item, group).toDF("item", "group")
+    members = materialize(distinct_rows(named, "item", "group"))
+    wide = materialize(
+        members.groupBy("group").agg(F.count("*").alias("width")).where(F.col("width") > narrow)
     )
-    oversized = materialize(_oversized_groups(members, tile))
-    widest = oversized.orderBy(F.desc("tiles"), "group").limit(_MASK_BITS)
-    wide = [row.group for row in widest.collect()]
-    bit = F.array_position(F.lit(wide), F.col("group")).cast("int") - 1 if wide else F.lit(-1)
-
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or(_mask_of(bit)).alias("mask"))
-        .where(F.col("size") >= min_shared)
+    widest = wide.orderBy(F.desc("width"), "group").take(2)
+    flagged = widest[:1] if min_shared > 1 else []
+    in_flagged = F.col("group").isin([row.group for row in flagged])
+    in_wide = F.col("width").isNotNull() & ~in_flagged
+
+    members = lookup_join(members, wide, ["group"])
+    items = members.groupBy("item").agg(
+        F.count("*").alias("size"),
+        F.bool_or(in_flagged).alias("flag"),
+        F.bool_or(in_wide).alias("in_wide"),
     )
-    narrow = lookup_join(members.where(bit < 0), items, ["item"], "inner")
-    best = _ranked(_narrow_partners(narrow, oversized, min_shared), k)
-    if len(wide) >= min_shared:
-        # A pair found both ways has its full count from the narrow side, which is the greater.
-        found = _wide_partners(items, k, min_shared, tile)
-        found = found.unionByName(best.select(*found.columns))
-        best = _ranked(group_max(found, ["item", "other", "sizes"], "shared"), k)
+    items = materialize(items.where(F.col("size") >= min_shared))
+    members = lookup_join(members, items, ["item"], "inner")
+
+    meetings = _narrow_meetings(members.where(F.col("width").isNull()))
+    if widest == flagged:
+        partners = _complete_partners(meetings, min_shared)
+    else:
+        is_open = F.col("a_in_wide") & F.col("b_in_wide")
+        meetings = materialize(meetings.where(is_open | (F.col("shared") >= min_shared)))
+        partners = _complete_partners(meetings.where(~is_open), min_shared).unionByName(
+            _wide_partners(members.where(in_wide), meetings.where(is_open), k, min_shared)
+        )
+    best = top_per_key(partners, ["item"], [F.desc("jaccard"), "other"], k)
     return best.select("item", "position", "other", "shared", "jaccard")
 
 
-def _narrow_partners(members: DataFrame, oversized: DataFrame, min_shared: int) -> DataFrame:
-    """Both directions of each pair that meets in one of these groups and shares enough in all."""
-    described = members.select("group", F.struct("item", "size", "mask").alias("member"))
-    counts = (
-        _meetings(described, oversized)
-        .groupBy(
-            F.col("a.item").alias("one"),
-            F.col("b.item").alias("two"),
-            (F.col("a.size") + F.col("b.size")).alias("sizes"),
-            _common_bits(F.col("a.mask"), F.col("b.mask")).alias("wide"),
-        )
-        .count()
-        .withColumn("shared", F.col("count") + F.col("wide"))
-        .where(F.col("shared") >= min_shared)
-    )
-    both_ways = F.stack(F.lit(2), "one", "two", "two", "one").alias("item", "other")
-    return counts.select(both_ways, "sizes", "shared")
-
-
-def _wide_partners(items: DataFrame, k: int, min_shared: int, tile: int) -> DataFrame:
-    """Each item's best partners if only the wide groups counted."""
-    items = items.where(F.bit_count("mask") >= min_shared)
-    masks = items.select("mask").distinct()
-
-    # Masks with m common bits still have one once each has lost its m - 1 widest groups.
-    rare = masks.withColumn("bits", F.col("mask"))
-    for _ in range(min_shared - 1):
-        rare = rare.withColumn("bits", F.col("bits").bitwiseAND(F.col("bits") - 1))
-    by_bit = materialize(
-        rare.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        .where(F.bit_get("bits", "group") == 1)
-        .select("group", F.col("mask").alias("member"))
-    )
-    related = (
-        _meetings(by_bit, _oversized_groups(by_bit, tile))
-        .where(_common_bits(F.col("a"), F.col("b")) >= min_shared)
-        .distinct()
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("mask", "other_mask"))
-        .unionByName(masks.withColumn("other_mask", F.col("mask")))
-        .withColumn("shared", _common_bits(F.col("mask"), F.col("other_mask")))
-    )
-
-    # One more than k is kept, because an item may be among the leaders offered to it.
-    smallest = ["other_size", "other"]
-    others = items.toDF("other", "other_size", "other_mask")
-    leaders = top_per_key(others, ["other_mask"], smallest, k + 1).drop("position")
-    offers = lookup_join(related, leaders, ["other_mask"], "inner")
-    offers = materialize(top_per_key(offers, ["mask", "shared"], smallest, k + 1))
+def _narrow_meetings(members: DataFrame) -> DataFrame:
+    """In how many of these groups each two items meet, with columns "a_..." and "b_..." of each."""
+    fields = ["item", "size", "flag", "in_wide"]
+    # The task count is fixed because these rows grow after the shuffle, unseen by its statistics.
     return (
-        lookup_join(items, offers, ["mask"], "inner")
-        .where(F.col("item") != F.col("other"))
-        .select("item", "other", (F.col("size") + F.col("other_size")).alias("sizes"), "shared")
+        members.repartition(shuffle_tasks(members.sparkSession), "group")
+        .groupBy("group")
+        .agg(F.collect_list(F.struct(*fields)).alias("members"))
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where(F.col("a.item") < F.col("b.item"))
+        .groupBy(*(F.col(end)[field].alias(f"{end}_{field}") for end in "ab" for field in fields))
+        .count()
+        .withColumn("shared", F.col("count") + (F.col("a_flag") & F.col("b_flag")).cast("int"))
     )
 
 
-def _oversized_groups(members: DataFrame, tile: int) -> DataFrame:
-    tiles = F.ceil(F.count("*") / tile).cast("int").alias("tiles")
-    return members.groupBy("group").agg(tiles).where(F.col("tiles") > 1)
+def _complete_partners(meetings: DataFrame, min_shared: int) -> DataFrame:
+    """Both directions of pairs that can have no wide group in common but the flagged one."""
+    shared = F.col("shared")
+    return meetings.where(shared >= min_shared).select(
+        F.stack(F.lit(2), "a_item", "b_item", "b_item", "a_item").alias("item", "other"),
+        shared,
+        (shared / (F.col("a_size") + F.col("b_size") - shared)).alias("jaccard"),
+    )
 
 
-def _meetings(members: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Members ``a`` < ``b`` that meet in a group. No list holds much more than one tile of them."""
-    tiles, member = F.coalesce("tiles", F.lit(1)), F.col("member")
-    placed = (
-        lookup_join(members, oversized, ["group"])
-        .withColumn("own", F.pmod(F.hash(member), tiles))
-        .withColumn("visited", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"low": F.least("own", "visited"), "high": F.greatest("own", "visited")})
+def _wide_partners(members: DataFrame, meetings: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each item's best partners in each block, from wide groups and the narrow meetings between."""
+    members = materialize(members)
+    cells = max(shuffle_tasks(members.sparkSession), 4 * meetings.count() / _ROWS_PER_CELL)
+    blocks = math.ceil(max(math.sqrt(cells), 2 * members.count() / _ROWS_PER_CELL))
+
+    def block(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), blocks)
+
+    def entry(seeker: Column, partner: Column, seeks: bool, prefix: str = "") -> Column:
+        about = (F.col(prefix + name).alias(name) for name in ("item", "size", "flag"))
+        cell = seeker * blocks + partner
+        return F.struct(cell.alias("cell"), F.lit(seeks).alias("seeks"), *about)
+
+    # A member visits the blocks in which its group has members, once to seek and once to be found.
+    spread = materialize(members.groupBy("group").agg(F.collect_set(block("item")).alias("blocks")))
+    visits = lookup_join(members, spread, ["group"]).withColumn("there", F.explode("blocks"))
+    here, there = block("item"), F.col("there")
+    from_groups = visits.select(
+        F.inline(F.array(entry(here, there, True), entry(there, here, False))),
+        F.to_json(F.struct("group")).alias("link"),
+        F.lit(1).alias("count"),
     )
-    # The task count is fixed because these rows grow after the shuffle, unseen by its statistics.
-    cells = (
-        placed.repartition(shuffle_tasks(members.sparkSession), "group", "low", "high")
-        .groupBy("group", "low", "high")
-        .agg(
-            F.collect_list(F.when(F.col("own") == F.col("low"), member)).alias("lows"),
-            F.collect_list(F.when(F.col("own") == F.col("high"), member)).alias("highs"),
-        )
+
+    # The narrow meetings of two items act as one more group, of two members and with a weight.
+    a, b = block("a_item"), block("b_item")
+    ends = [entry(a, b, True, "a_"), entry(a, b, False, "b_")]
+    ends += [entry(b, a, True, "b_"), entry(b, a, False, "a_")]
+    from_meetings = meetings.select(
+        F.inline(F.array(*ends)), F.to_json(F.array("a_item", "b_item")).alias("link"), "count"
     )
+
+    kind = members.schema["item"].dataType.simpleString()
     return (
-        cells.withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode("highs"))
-        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        from_groups.unionByName(from_meetings)
+        .repartition(shuffle_tasks(members.sparkSession), "cell")
+        .groupBy("cell")
+        .applyInPandas(
+            _cell_product(k, min_shared, _PRODUCTS_PER_STEP),
+            f"item {kind}, other {kind}, shared bigint, jaccard double",
+        )
     )
 
 
-def _ranked(partners: DataFrame, k: int) -> DataFrame:
-    scored = partners.withColumn("jaccard", F.col("shared") / (F.col("sizes") - F.col("shared")))
-    return top_per_key(scored, ["item"], [F.desc("jaccard"), "other"], k)
-
-
-def _mask_of(bit: Column) -> Column:
-    return F.when(bit >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).otherwise(0)
-
-
-def _common_bits(mask: Column, other: Column) -> Column:
-    return F.bit_count(mask.bitwiseAND(other)).cast("bigint")
+def _cell_product(k: int, min_shared: int, step: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The work on one pair of blocks, as a closure that executors can run without this package."""
+
+    def count_meetings(seekers: pd.DataFrame, found: np.ndarray, n_items: int) -> tuple:
+        """The sorted pairs of a seeker and an item in its slice of ``found``, and their counts."""
+        ids, start, n, weight = (seekers[name].to_numpy() for name in ("id", "start", "n", "count"))
+        places = np.repeat(start - (n.cumsum() - n), n) + np.arange(n.sum())
+        pairs, which = np.unique(np.repeat(ids * n_items, n) + found[places], return_inverse=True)
+        return *np.divmod(pairs, n_items), np.bincount(which, np.repeat(weight, n)).astype("int64")
+
+    def best_partners(cell: pd.DataFrame) -> pd.DataFrame:
+        ids, names = pd.factorize(cell["item"], sort=True)
+        cell = cell.assign(id=ids, link=pd.factorize(cell["link"])[0])
+        about = cell.drop_duplicates("id").sort_values("id")
+        size, flag = about["size"].to_numpy(), about["flag"].to_numpy()
+
+        seekers, found = cell[cell.seeks].sort_values("id"), cell[~cell.seeks].sort_values("link")
+        start, end = (found.link.searchsorted(seekers.link, side) for side in ("left", "right"))
+        seekers = seekers.assign(start=start, n=end - start)
+        # A few seekers at a time are multiplied out, which bounds the memory needed.
+        steps = seekers.n.cumsum().groupby(seekers.id).transform("max") // step
+
+        best = []
+        for _, some in seekers.groupby(steps):
+            a, b, shared = count_meetings(some, found.id.to_numpy(), len(names))
+            shared += flag[a] & flag[b]
+            listed = (a != b) & (shared >= min_shared)
+            a, b, shared = a[listed], b[listed], shared[listed]
+            jaccard = shared / (size[a] + size[b] - shared)
+            top = np.lexsort((-jaccard, a))[np.arange(len(a)) - a.searchsorted(a) < k]
+            ends = {"item": names[a[top]], "other": names[b[top]]}
+            best.append(pd.DataFrame({**ends, "shared": shared[top], "jaccard": jaccard[top]}))
+        return pd.concat(best)
+
+    return best_partners

@@ -1,4 +1,4 @@
-"""The maintenance jobs, run over the deliveries of a feed archive.
+"""Exports and maintenance jobs, run over the deliveries of a feed archive.
 
 Each function builds a lake in a new folder under ``spark.checkpoint.dir``, applies one job to it
 and returns the outcome as read back. Use them to see what a job would do before running it on a
@@ -16,7 +16,7 @@ from dimlake.archive import Archive
 from dimlake.functions.times import day_of
 from dimlake.model.facts import fact_rows
 from dimlake.model.plays import MATCH_KEY
-from dimlake.model.tables import DIM_USERS, FACT_SONGPLAYS
+from dimlake.model.tables import DIM_ARTISTS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
 from dimlake.plans import incremental
 from dimlake.plans.erasure import closed_accounts, erase_users
 from dimlake.plans.fact_store import FactStore
@@ -30,6 +30,24 @@ from dimlake.workspace import materialize, run_together
 DELIVERY_CUTS = (date(2025, 1, 1), date(2025, 2, 1))
 
 
+def export_time_dimension(
+    spark: SparkSession, archive_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the time dimension in a folder per year and month, and read it back."""
+    lake = lake_at(spark, output_root)
+    lake.write(DIM_TIME, Archive(spark, archive_dir).times)
+    return lake.read(DIM_TIME)
+
+
+def export_artist_dimension(
+    spark: SparkSession, archive_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the artist dimension unpartitioned, in one file while it fits, and read it back."""
+    lake = lake_at(spark, output_root)
+    lake.write(DIM_ARTISTS, materialize(Archive(spark, archive_dir).artists))
+    return lake.read(DIM_ARTISTS)
+
+
 def recent_plays_read(
     spark: SparkSession,
     archive_dir: str,

@@ -32,7 +32,8 @@ def quarantine(lines: Mapping[Feed, DataFrame], output_root: str) -> DataFrame:
     """Split each feed's numbered lines into ``accepted/<feed>`` and ``quarantine/<feed>``.
 
     Accepted records are written staged; rejected lines are written unchanged, with their place and
-    reason, and returned as read back. Each line is parsed once.
+    reason, and returned as read back. Each line is parsed once. Earlier findings are never
+    overwritten, so each run needs an ``output_root`` of its own.
     """
     spark = next(iter(lines.values())).sparkSession
     jobs = (partial(_split, rows, feed, output_root) for feed, rows in lines.items())
@@ -45,9 +46,9 @@ def _split(lines: DataFrame, feed: Feed, output_root: str) -> DataFrame:
     with Scratch(spark) as scratch:
         judged = scratch.materialize(judge_lines(lines, feed))
         accepted = judged.where(F.col("reason").isNull()).select(*feed.staged_names)
-        accepted.write.mode("overwrite").parquet(f"{output_root}/accepted/{feed.name}")
+        accepted.write.parquet(f"{output_root}/accepted/{feed.name}")
         rejected = judged.where(F.col("reason").isNotNull()).select(
             F.lit(feed.name).alias("feed"), "file_path", "line_no", "reason", "line_text"
         )
-        rejected.write.mode("overwrite").parquet(folder)
+        rejected.write.parquet(folder)
     return spark.read.schema(rejected.schema).parquet(folder)

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dimlake.filesystem import FileSystem, OwnFolder
-from dimlake.operators.selection import union_all
-from dimlake.sources.layout import Table, arrange, exact_column, protect_folder_names
+from dimlake.sources.layout import Table, arrange, arrange_each, exact_column, protect_folder_names
 from dimlake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -128,7 +127,9 @@ class Lake:
             self.recover(table)
         elif mode == "ignore" and self.files.exists(self.path(table)):
             return
-        rows = protect_folder_names(rows.select(*table.names), table)
+        if mode == "append":
+            self._open_for_change(table)
+        rows = self._storable(table, rows)
         if not arranged:
             rows = arrange(rows, table, files=files)
         writer = _writer(rows, table).option("partitionOverwriteMode", "static")
@@ -157,7 +158,7 @@ class Lake:
         """
         self.recover(table)
         if not self.has_change(table, name):
-            rows = protect_folder_names(rows.select(*table.names), table)
+            rows = self._storable(table, rows)
             rows = rows if arranged else arrange(rows, table)
             self._commit(table, rows, name, on_staged=on_staged)
 
@@ -206,6 +207,17 @@ class Lake:
             logger.warning("finishing the interrupted change %s of %s", name, table.name)
             self._apply(table, name, change)
 
+    def _storable(self, table: Table, rows: DataFrame) -> DataFrame:
+        declared = rows.select(*table.names)
+        return protect_folder_names(declared, table, self.files.allows_unicode_names())
+
+    def _open_for_change(self, table: Table) -> None:
+        """Start an empty table if there is none, but never build on the remains of one."""
+        if not self.files.exists(self.path(table)):
+            self._mark_complete(table)
+        elif not self._is_complete(table):
+            raise UnfinishedTable(self.path(table))
+
     def _commit(
         self,
         table: Table,
@@ -217,6 +229,7 @@ class Lake:
     ) -> None:
         if not name[:1].isalnum() or "/" in name or ":" in name:
             raise ValueError(f"{name!r} cannot name a change, because it cannot name a file")
+        self._open_for_change(table)
         staging = OwnFolder(self.spark, f"{self.root}/_staging", table.name)
         staged_rows = f"{staging.path}/rows"
         try:
@@ -254,12 +267,8 @@ class Lake:
     def _overwrite_partitions(self, table: Table, change: _Change) -> None:
         staged = self._staged_rows(change)
         filled = self._partition_folders(table, staged)
-        if change.files and filled:
-            parts = {folder: self._scan(table, staged, [f"{staged}/{folder}"]) for folder in filled}
-            rows = union_all(arrange(parts[p], table, files=change.files[p]) for p in filled)
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.key)
-        else:
-            rows = arrange(self._scan(table, staged), table)
+        rows = self._scan(table, staged)
+        rows = arrange_each(rows, table, change.files) if change.files else arrange(rows, table)
         writer = _writer(rows, table).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
@@ -270,10 +279,10 @@ class Lake:
                 nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
     def _scan(self, table: Table, base: str, folders: Sequence[str] = ()) -> DataFrame:
-        schema = table.schema
-        columns = {name: F.col(name) for name in schema.names}
+        schema = StructType(list(table.schema))
+        columns = {name: F.col(name) for name in table.names}
         for name in table.text_partitions:
-            schema = schema.add(exact_column(name), StringType())
+            schema.add(exact_column(name), StringType())
             columns[name] = F.coalesce(exact_column(name), name).alias(name)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(folders or [base])).select(*columns.values())

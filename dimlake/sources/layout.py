@@ -1,14 +1,16 @@
 """What a stored table looks like, and how its rows are dealt out to files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.operators.joins import fits_broadcast
+from dimlake.operators.selection import union_all
 from dimlake.workspace import shuffle_tasks
 
 ROWS_PER_FILE = 20_000_000
@@ -36,7 +38,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rows_per_file: int = ROWS_PER_FILE
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
@@ -100,12 +102,23 @@ def arrange(
     return dealt.sortWithinPartitions(*columns)
 
 
+def arrange_each(rows: DataFrame, table: Table, files: Mapping[str, int]) -> DataFrame:
+    """Like :func:`arrange`, but each partition folder gets its own number of files, or else one."""
+    folder = table.partition_folder()
+    several = {partition: count for partition, count in files.items() if count > 1}
+    single = rows.where(~folder.isin(list(several)))
+    parts = [single.repartition(shuffle_tasks(rows.sparkSession), folder)]
+    for partition, count in several.items():
+        parts.append(rows.where(folder == partition).repartitionByRange(count, *table.key))
+    return union_all(parts).sortWithinPartitions(*table.partition_by, *table.key)
+
+
 def exact_column(name: str) -> str:
     """The data column that keeps a partition value which is unfit for a folder name."""
     return f"{name}_exact"
 
 
-def protect_folder_names(rows: DataFrame, table: Table) -> DataFrame:
+def protect_folder_names(rows: DataFrame, table: Table, allow_unicode: bool) -> DataFrame:
     """File text that cannot name a folder under its digest, and keep the text in a data column.
 
     Without this, one overlong name fails the whole write, and Spark's reserved names lose their
@@ -120,6 +133,8 @@ def protect_folder_names(rows: DataFrame, table: Table) -> DataFrame:
             | text.contains("\0")
             | text.endswith("._COPYING_")
         )
+        if not allow_unicode:
+            unfit |= F.octet_length(text) > F.length(text)
         if not rows.where(unfit).isEmpty():
             rows = rows.withColumns(
                 {

@@ -1,47 +1,63 @@
 """A table that each merge rewrites, while its previous version stays readable."""
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 
+from dimlake.filesystem import OwnFolder
 from dimlake.sources.lake import Lake, empty_frame
 from dimlake.sources.layout import Table
 
-_SLOTS = 3
+_COMPLETE = "_COMPLETE"
 
 
 class Snapshots:
-    """Versions of an unpartitioned table, kept in a ring of three folders.
+    """Numbered versions of an unpartitioned table, each in a folder of its own.
 
-    A new version overwrites the oldest folder and counts from the moment its number is recorded
-    there. So a stop leaves the current version alone, and a reader has two more writes' time to
-    finish with the version that it opened.
+    A version counts from the moment it is marked complete, so a stop leaves the current one alone.
+    Of the versions that this object writes, it keeps the last ``keep``, which gives readers time to
+    finish. It never removes those of earlier runs; :meth:`superseded` lists them.
     """
 
-    def __init__(self, lake: Lake, table: Table):
+    def __init__(self, lake: Lake, table: Table, keep: int = 3):
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
         self._lake = lake
         self._table = table
+        self._keep = keep
+        self._written: deque[OwnFolder] = deque()
+
+    def current(self) -> str | None:
+        """The folder of the latest complete version, if there is one."""
+        newest_first = reversed(self._folders())
+        return next((f for f in newest_first if self._lake.files.exists(f"{f}/{_COMPLETE}")), None)
 
-    def version(self) -> int:
-        """How many versions have been completed."""
-        files = self._lake.files
-        markers = (f"{self._folder(slot)}/_VERSION" for slot in range(_SLOTS))
-        return max((int(files.read_text(m)) for m in markers if files.exists(m)), default=0)
+    def superseded(self) -> list[str]:
+        """The folders of all earlier versions, which can be deleted once nobody reads them."""
+        current = self.current()
+        return [folder for folder in self._folders() if current and folder < current]
 
     def read(self) -> DataFrame:
         """The latest complete version, which is empty before the first write."""
-        version = self.version()
-        if version == 0:
-            return empty_frame(self._lake.spark, self._table.schema)
-        return self._lake.spark.read.schema(self._table.columns).parquet(self._folder(version))
+        spark, current = self._lake.spark, self.current()
+        if current is None:
+            return empty_frame(spark, self._table.schema)
+        return spark.read.schema(self._table.schema).parquet(current)
 
     def write(self, rows: DataFrame) -> None:
         """Store the next version; ``rows`` may be derived from :meth:`read`."""
-        version = self.version() + 1
-        folder = self._folder(version)
+        numbers = (int(folder.rsplit("-", 2)[1]) for folder in self._folders())
+        label = f"version-{max(numbers, default=0) + 1:010d}"
+        folder = OwnFolder(self._lake.spark, self._lake.path(self._table), label)
+
         ordered = rows.select(*self._table.names).sortWithinPartitions(*self._table.key)
-        writer = ordered.write.option("maxRecordsPerFile", self._table.rows_per_file)
-        writer.mode("overwrite").parquet(folder)
-        self._lake.files.write_text(f"{folder}/_VERSION.new", str(version))
-        self._lake.files.move(f"{folder}/_VERSION.new", f"{folder}/_VERSION")
+        ordered.write.option("maxRecordsPerFile", self._table.rows_per_file).parquet(folder.path)
+        folder.write_text(f"{folder.path}/{_COMPLETE}")
+
+        self._written.append(folder)
+        if len(self._written) > self._keep:
+            self._written.popleft().remove()
 
-    def _folder(self, version: int) -> str:
-        return f"{self._lake.path(self._table)}/slot-{version % _SLOTS}"
+    def _folders(self) -> list[str]:
+        path = self._lake.path(self._table)
+        return [f"{path}/{name}" for name in self._lake.files.names(path)]

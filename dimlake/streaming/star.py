@@ -62,12 +62,15 @@ class LiveUsers(StreamJob):
 
     name = "live_users"
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self._users = Snapshots(lake, LIVE_USERS)
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select("user_id", *USER_PROFILE, F.col("ts").alias("last_seen"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        merged = latest_profiles(self.read().unionByName(rows), "last_seen")
-        Snapshots(self.lake, LIVE_USERS).write(merged)
+        self._users.write(latest_profiles(self.read().unionByName(rows), "last_seen"))
 
     def read(self) -> DataFrame:
-        return Snapshots(self.lake, LIVE_USERS).read()
+        return self._users.read()

@@ -15,12 +15,13 @@ from dimlake.analytics.measures import n_listeners, n_plays
 from dimlake.functions.times import DAY, hour_start, week_start
 from dimlake.model.plays import MATCH_KEY, filter_plays, keyed_plays, match_catalog
 from dimlake.operators.joins import lookup_join
+from dimlake.operators.selection import distinct_rows
 from dimlake.quality.deliveries import landed_later_than
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 from dimlake.sources.snapshots import Snapshots
 from dimlake.streaming.job import StreamJob
-from dimlake.workspace import Scratch
+from dimlake.workspace import Scratch, run_together
 
 
 class TalliedJob(StreamJob):
@@ -30,6 +31,10 @@ class TalliedJob(StreamJob):
     tallies: Table
     result: Table
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self._results = Snapshots(lake, self.result)
+
     @abstractmethod
     def tally(self, rows: DataFrame) -> DataFrame:
         """One batch's partial counts."""
@@ -39,20 +44,22 @@ class TalliedJob(StreamJob):
         """The result rows of some periods, from all their partial counts."""
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        results = Snapshots(self.lake, self.result)
         with Scratch(self.lake.spark) as scratch:
             week = week_start(F.col(self.period))
             new = scratch.materialize(self.tally(rows).withColumn("week", week))
-            self.lake.append_once(self.tallies, new, batch)
-
-            touched = new.select(self.period).distinct()
-            weeks = self.lake.read_partitions(self.tallies, self.tallies.partitions_of(new))
-            recounted = self.summarize(lookup_join(weeks, touched, [self.period], "semi"))
-            unchanged = results.read().join(touched, self.period, "anti")
-            results.write(unchanged.unionByName(recounted.select(*self.result.names)))
+            _, touched = run_together(
+                self.lake.spark,
+                lambda: self.lake.append_once(self.tallies, new, batch),
+                lambda: scratch.materialize(distinct_rows(new, "week", self.period)),
+            )
+            weeks = self.lake.read_partitions(self.tallies, self.tallies.partitions_of(touched))
+            periods = touched.select(self.period)
+            recounted = self.summarize(lookup_join(weeks, periods, [self.period], "semi"))
+            unchanged = lookup_join(self._results.read(), periods, [self.period], "anti")
+            self._results.write(unchanged.unionByName(recounted.select(*self.result.names)))
 
     def read(self) -> DataFrame:
-        return Snapshots(self.lake, self.result).read()
+        return self._results.read()
 
 
 class HourlyPlays(TalliedJob):

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="dimlake-"))
             folder = context.getCheckpointDir()

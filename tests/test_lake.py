@@ -77,12 +77,22 @@ def test_any_text_survives_as_a_partition_value(spark, lake):
     assert lake.read(DIM_SONGS).schema == DIM_SONGS.schema
 
 
+def test_folder_names_stay_ascii_where_the_file_system_needs_it(spark, lake, monkeypatch):
+    monkeypatch.setattr(FileSystem, "allows_unicode_names", lambda self: False)
+    songs = [("S1", "Tune", "A", "Тише", 2001, 1.5), ("S2", "Tune", "B", "Echo", 2001, 1.5)]
+    lake.write(DIM_SONGS, frame(spark, DIM_SONGS.columns, songs))
+    assert all(folder.isascii() for folder in lake.partitions(DIM_SONGS))
+    assert bag(lake.read(DIM_SONGS)) == Counter(songs)
+
+
 def test_a_half_written_table_is_refused(lake, numbers):
     lake.write(PARTED, numbers(OLD))
     with pytest.raises(Exception, match="full"):
         lake.write(PARTED, failing_while_written(numbers(NEW)), arranged=True)
     with pytest.raises(UnfinishedTable):
         lake.read(PARTED)
+    with pytest.raises(UnfinishedTable):
+        lake.append_once(PARTED, numbers(NEW), "load")
     lake.write(PARTED, numbers(NEW))
     assert bag(lake.read(PARTED)) == Counter(NEW)
 
@@ -136,9 +146,20 @@ def test_the_previous_snapshot_outlives_a_failed_write(lake, numbers):
         snapshots.write(snapshots.read().union(numbers([row])))
     with pytest.raises(Exception, match="full"):
         snapshots.write(failing_while_written(numbers(NEW)))
-    with stopping_at(FileSystem, "move"):
+    with stopping_at(FileSystem, "write_text"):
         snapshots.write(numbers(NEW))
-    assert (snapshots.version(), bag(snapshots.read())) == (4, Counter(OLD))
+    assert bag(snapshots.read()) == Counter(OLD)
+    snapshots.write(numbers(NEW))
+    assert bag(snapshots.read()) == Counter(NEW)
+
+
+def test_a_run_removes_only_the_old_snapshots_that_it_wrote_itself(lake, numbers):
+    Snapshots(lake, FLAT).write(numbers(OLD))
+    later_run = Snapshots(lake, FLAT, keep=1)
+    earlier = later_run.current()
+    for _ in range(3):
+        later_run.write(numbers(NEW))
+    assert later_run.superseded() == [earlier]
 
 
 def test_intermediate_results_lie_in_the_shared_folder_and_scratch_is_removed(spark):

@@ -76,10 +76,11 @@ def test_best_match_is_the_same_when_keys_have_too_many_recordings_to_list(spark
 
 
 @pytest.mark.parametrize(
-    ("n_wide", "min_shared", "tile"),
+    ("n_wide", "min_shared", "narrow"),
     [(0, 2, 256), (1, 2, 8), (3, 2, 8), (3, 1, 8), (6, 3, 8), (70, 2, 4)],
 )
-def test_overlap_is_exact_however_many_groups_are_wide(spark, n_wide, min_shared, tile):
+def test_overlap_is_exact_with_any_wide_groups(spark, monkeypatch, n_wide, min_shared, narrow):
+    monkeypatch.setattr("dimlake.operators.overlap._PRODUCTS_PER_STEP", 200)
     chance = random.Random(n_wide)
     widths = [chance.randint(20, 60) for _ in range(n_wide)] + chance.choices(range(1, 5), k=150)
     data = [(item, group) for group, n in enumerate(widths) for item in chance.sample(range(60), n)]
@@ -101,4 +102,4 @@ def test_overlap_is_exact_however_many_groups_are_wide(spark, n_wide, min_shared
 
     rows = frame(spark, "i int, g bigint", [*data, *data[:50], (None, 0), (1, None)])
     assert expected
-    assert bag(most_overlapping(rows, "i", "g", 3, min_shared, tile)) == expected
+    assert bag(most_overlapping(rows, "i", "g", 3, min_shared, narrow)) == expected
