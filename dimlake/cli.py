@@ -19,6 +19,7 @@ from dimlake.model.tables import (
     FACT_SONGPLAYS,
     STAR_TABLES,
 )
+from dimlake.operators.selection import union_all
 from dimlake.plans import refresh
 from dimlake.plans.compaction import compact
 from dimlake.plans.erasure import closed_accounts, erase_users
@@ -154,7 +155,8 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the JSON files of both feeds, those that a load would miss first."""
-    return feed_files(spark, args.input).orderBy("in_pattern", "file_path")
+    files = union_all(feed_files(spark, args.input, feed, feed.folder) for feed in FEEDS)
+    return files.orderBy("in_pattern", "file_path")
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from dimlake.functions.numbers import sum_where
 from dimlake.model.tables import FACT_SONGPLAYS, STAR_TABLES
 from dimlake.operators.selection import has_keys, union_all
-from dimlake.sources.feeds import FEEDS, Feed
+from dimlake.sources.feeds import Feed
 from dimlake.sources.json_lines import scan_recursively
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 
 
-def feed_files(spark: SparkSession, input_root: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Every JSON file with records, at any depth, and whether its feed's pattern would find it.
+def feed_files(spark: SparkSession, input_root: str, feed: Feed, folder: str = "") -> DataFrame:
+    """Every JSON file with records, at any depth, and whether the feed's pattern would find it.
 
     ``n_keyed`` counts the records that carry the feed's essential field at all.
+
+    Args:
+        folder: Look only here, because the rest of the input root belongs to other feeds.
     """
-    return union_all(
-        scan_recursively(spark, input_root, feed)
+    return (
+        scan_recursively(spark, input_root, feed, folder)
         .groupBy(F.lit(feed.name).alias("feed"), "file_path")
         .agg(
             F.count("*").alias("n_records"),
             F.count(feed.field(feed.essential).raw_name).alias("n_keyed"),
         )
         .withColumn("in_pattern", feed.covers(F.col("file_path")))
-        for feed in feeds
     )
 
 

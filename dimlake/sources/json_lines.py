@@ -55,17 +55,17 @@ def stage_json(
 
 
 def scan_recursively(
-    spark: SparkSession, input_root: str, feed: Feed, extension: str = "json"
+    spark: SparkSession, root: str, feed: Feed, folder: str = "", extension: str = "json"
 ) -> DataFrame:
-    """Raw records of every file with the extension, at any depth in the feed's folder.
+    """Raw records of every file with the extension, at any depth in ``root`` or one folder of it.
 
-    ``file_path`` says where each record came from, relative to ``input_root``.
+    ``file_path`` says where each record came from, relative to ``root``.
     """
     records = spark.read.schema(feed.json_schema).json(
-        f"{input_root}/{feed.folder}", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
+        f"{root}/{folder}", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
     )
     return records.select(
-        _relative_path(spark, input_root, F.col("_metadata.file_path")).alias("file_path"),
+        _relative_path(spark, root, F.col("_metadata.file_path")).alias("file_path"),
         *(F.col(field.source).alias(field.raw_name) for field in feed.fields),
     )
 
