@@ -16,6 +16,7 @@ from dimlake.model.tables import (
     DIM_SONGS,
     DIM_TIME,
     DIM_USERS,
+    DIMENSIONS,
     FACT_SONGPLAYS,
     STAR_TABLES,
 )
@@ -24,6 +25,7 @@ from dimlake.plans import refresh
 from dimlake.plans.compaction import compact
 from dimlake.plans.erasure import closed_accounts, erase_users
 from dimlake.plans.incremental import backfill_month, load_delivery
+from dimlake.quality.drift import table_changes
 from dimlake.quality.inventory import feed_files, lake_summary
 from dimlake.quality.quarantine import quarantine
 from dimlake.sources.feeds import FEEDS, LOG_FEED, SONG_FEED, stage
@@ -164,6 +166,12 @@ def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake_summary(Lake(spark, args.lake))
 
 
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the dimension keys that were added, removed or changed since an older lake."""
+    lakes = Lake(spark, args.older), Lake(spark, args.lake)
+    return table_changes(*({table: lake.read(table) for table in DIMENSIONS} for lake in lakes))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the stored star schema."""
     lake = Lake(spark, args.lake)
@@ -197,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     places = {
         "input": "the folder that holds song_data/ and log_data/",
         "lake": "the folder of the Parquet tables",
+        "older": "the folder of the lake to compare with",
         "target": "a new folder for accepted/ and quarantine/",
         "archive": "the folder that holds log_data.parquet and song_data.parquet",
     }
@@ -238,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_quarantine, "input", "target", shows=True)
     add(_files, "input", shows=True)
     add(_summary, "lake", shows=True)
+    add(_diff, "older", "lake", shows=True)
     add(_sql, "lake", shows=True).add_argument("statement")
 
     for command, folder, names in (

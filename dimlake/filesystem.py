@@ -26,12 +26,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without those that Spark hides; empty if it does not exist."""
+    def names(self, folder: str, *, hidden: bool = False) -> list[str]:
+        """Sorted names in a folder that Spark sees, or those it hides; none if it is missing."""
         if not self.exists(folder):
             return []
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if name.startswith(("_", ".")) == hidden)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.archive import Archive
-from dimlake.model import history, plays
-from dimlake.model.facts import with_play_ids
+from dimlake.model import facts, history, plays
 
 
 def stage_events(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -52,12 +51,14 @@ def dim_time(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def fact_songplays(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The fact table, with unique but sparse play ids."""
-    return with_play_ids(Archive(spark, archive_dir).facts)
+    archive = Archive(spark, archive_dir)
+    return facts.fact_songplays(archive.events, archive.catalog)
 
 
 def repeatable_play_ids(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The fact table, with play ids 1 to N in time order that are the same on every run."""
-    return with_play_ids(Archive(spark, archive_dir).facts, repeatable=True)
+    archive = Archive(spark, archive_dir)
+    return facts.fact_songplays(archive.events, archive.catalog, repeatable_ids=True)
 
 
 def user_level_history(spark: SparkSession, archive_dir: str) -> DataFrame:

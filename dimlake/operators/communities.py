@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.graph import both_ways
-from dimlake.operators.joins import lookup_join
+from dimlake.operators.joins import RepeatedLookup, lookup_join
 from dimlake.workspace import Scratch, materialize
 
 # Each sweep, a changing fifth of the nodes stays put, or neighbours could chase each other forever.
@@ -50,20 +50,21 @@ def _settle(links: DataFrame, resolution: float, max_sweeps: int, scratch: Scrat
     ties = scratch.materialize(
         lookup_join(outward, state.drop("community"), ["node"]).unionByName(loops)
     )
-    for sweep in range(max_sweeps if size else 0):
-        state = scratch.materialize(_sweep(ties, state, resolution / total, sweep))
-        if state.where("restless").count() <= _SETTLED_SHARE * size:
-            break
+    with RepeatedLookup(ties, ["target"]) as neighbours:
+        for sweep in range(max_sweeps if size else 0):
+            state = scratch.materialize(_sweep(neighbours, state, resolution / total, sweep))
+            if state.where("restless").count() <= _SETTLED_SHARE * size:
+                break
     return state.select("node", "community")
 
 
-def _sweep(ties: DataFrame, state: DataFrame, penalty: float, sweep: int) -> DataFrame:
+def _sweep(neighbours: RepeatedLookup, state: DataFrame, penalty: float, sweep: int) -> DataFrame:
     labels = state.select(F.col("node").alias("target"), "community")
     volumes = state.groupBy("community").agg(
         F.sum("degree").alias("volume"), (F.count("*") == 1).alias("single")
     )
     choices = (
-        lookup_join(ties, labels, ["target"])
+        neighbours.join(labels)
         .groupBy("node", "degree", "community")
         .agg(
             F.sum("weight").alias("pull"),

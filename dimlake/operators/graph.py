@@ -7,7 +7,7 @@ executor costs at most one iteration. Hubs are aggregated before the shuffle and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.operators.joins import lookup_join
+from dimlake.operators.joins import RepeatedLookup, lookup_join
 from dimlake.operators.keys import with_unique_key
 from dimlake.workspace import Scratch, materialize
 
@@ -62,16 +62,17 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
         size = max(nodes.count(), 1)
         scores = nodes.select(F.col("id").alias("source"), F.lit(1 / size).alias("score"))
-        for _ in range(iterations):
-            inflows = scratch.materialize(
-                lookup_join(links, scores, ["source"], "inner")
-                .groupBy("target")
-                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-            )
-            # Whatever did not follow an edge, by damping or at a dead end, is spread evenly.
-            base = (1 - damping * (inflows.agg(F.sum("inflow")).first()[0] or 0)) / size
-            score = base + damping * F.col("inflow")
-            scores = inflows.select(F.col("target").alias("source"), score.alias("score"))
+        with RepeatedLookup(links, ["source"]) as flows:
+            for _ in range(iterations):
+                inflows = scratch.materialize(
+                    flows.join(scores)
+                    .groupBy("target")
+                    .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+                )
+                # Whatever did not follow an edge, by damping or at a dead end, is spread evenly.
+                base = (1 - damping * (inflows.agg(F.sum("inflow")).first()[0] or 0)) / size
+                score = base + damping * F.col("inflow")
+                scores = inflows.select(F.col("target").alias("source"), score.alias("score"))
         return materialize(nodes.join(scores.toDF("id", "score"), "id").select("node", "score"))
 
 

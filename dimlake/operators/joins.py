@@ -54,6 +54,37 @@ def lookup_join(
     return _split_rows_join(rows, lookup, keys, how)
 
 
+class RepeatedLookup:
+    """The inner :func:`lookup_join` of the same rows to a new lookup in each iteration.
+
+    If a lookup is too large to broadcast, the rows are split, shuffled, sorted and cached once,
+    and only the lookups move after that. Use it in a ``with`` block, which releases the cache.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        self._hot: DataFrame | None = None
+        self._placed: DataFrame | None = None
+
+    def __enter__(self) -> "RepeatedLookup":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        if fits_broadcast(lookup):
+            return self._rows.join(F.broadcast(lookup), self._keys)
+        keys, tasks = [*self._keys, "_piece"], shuffle_tasks(lookup.sparkSession)
+        if self._placed is None:
+            self._hot = _hot_keys(self._rows, self._keys)
+            split = _split(self._rows, self._hot, self._keys)
+            self._placed = split.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+        return self._placed.join(_copied(lookup, self._hot, self._keys), keys).drop("_piece")
+
+
 def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregation that equal no row of ``keys`` in its columns; nulls are equal.
 
@@ -67,11 +98,18 @@ def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _split_rows_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     hot = _hot_keys(rows, keys)
+    joined = _split(rows, hot, keys).join(_copied(lookup, hot, keys), [*keys, "_piece"], how)
+    return joined.drop("_piece")
+
+
+def _split(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
     # Rows without a key match nothing, so they can go to any task.
     piece = F.when(has_keys(*keys), _one_piece()).otherwise(F.spark_partition_id())
-    split = _with_pieces(rows, hot, keys).withColumn("_piece", piece).drop("_pieces")
-    copied = _with_pieces(lookup, hot, keys).withColumn("_piece", _every_piece()).drop("_pieces")
-    return split.join(copied, [*keys, "_piece"], how).drop("_piece")
+    return _with_pieces(rows, hot, keys).withColumn("_piece", piece).drop("_pieces")
+
+
+def _copied(lookup: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
+    return _with_pieces(lookup, hot, keys).withColumn("_piece", _every_piece()).drop("_pieces")
 
 
 def _split_both_join(

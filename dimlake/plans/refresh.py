@@ -107,8 +107,9 @@ class Refresh:
 
     def _write_dimension(self, table: Table, rows: DataFrame) -> None:
         rows = self._scratch.materialize(rows)
-        self.report.key_checks[table.name] = check_key(table, rows)
-        self.lake.write(table, rows)
+        self.report.key_checks[table.name], _ = run_together(
+            self._spark, lambda: check_key(table, rows), lambda: self.lake.write(table, rows)
+        )
         self._on_written(table)
 
     def _write_facts(self, facts: DataFrame) -> None:

@@ -8,7 +8,7 @@ from dimlake.archive import Archive
 from dimlake.model.facts import with_play_ids
 from dimlake.model.tables import FACT_SONGPLAYS
 from dimlake.operators.selection import union_all
-from dimlake.quality import deliveries, keys
+from dimlake.quality import deliveries, drift, keys
 from dimlake.quality.profile import field_profile
 from dimlake.quality.quarantine import quarantine
 from dimlake.sources.feeds import FEEDS
@@ -69,3 +69,22 @@ def late_arrival_report(spark: SparkSession, archive_dir: str) -> DataFrame:
 def session_sequence_gaps(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Lost events, seen as holes in each session's numbering."""
     return deliveries.session_sequence_gaps(Archive(spark, archive_dir).events)
+
+
+def feed_schema_drift(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Unknown, miscased and nested fields in the files of both feeds."""
+    archive = Archive(spark, archive_dir)
+    return union_all(drift.schema_drift(archive.lines(feed), feed) for feed in FEEDS)
+
+
+def daily_volume_anomalies(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each day's events against the usual for its weekday, to show outages and floods."""
+    return drift.volume_anomalies(Archive(spark, archive_dir).events)
+
+
+def dimension_changes(
+    spark: SparkSession, archive_dir: str, refreshed_on: date = date(2025, 2, 1)
+) -> DataFrame:
+    """What a refresh today would change in the dimensions built on ``refreshed_on``."""
+    older = Archive(spark, archive_dir, before=refreshed_on)
+    return drift.table_changes(older.dimensions, Archive(spark, archive_dir).dimensions)

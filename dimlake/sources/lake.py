@@ -28,6 +28,7 @@ from dimlake.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
+_SPARK_WORK_FOLDERS = ("_temporary", ".spark-staging-")
 
 
 class UnfinishedTable(RuntimeError):
@@ -84,9 +85,13 @@ class Lake:
         return rows
 
     def read_partitions(self, table: Table, partitions: Sequence[str]) -> DataFrame:
-        """Those of the given partitions that exist, without even listing the others."""
+        """Those of the given partitions that exist, without even listing the others.
+
+        A table that was never written has none; one that was left half-written is refused.
+        """
         if self._pending(table):
             return self.read(table).where(table.partition_folder().isin(list(partitions)))
+        self._refuse_remains(table)
         folders = [f"{self.path(table)}/{partition}" for partition in partitions]
         folders = [folder for folder in folders if self.files.exists(folder)]
         if not folders:
@@ -102,9 +107,22 @@ class Lake:
         return self.files.names(f"{self.path(table)}/{partition}")
 
     def leftovers(self) -> list[str]:
-        """Staged folders of stopped runs, which hold copies of rows until someone deletes them."""
-        staging = f"{self.root}/_staging"
-        return [f"{staging}/{name}" for name in self.files.names(staging)]
+        """Work folders of stopped runs, which hold copies of rows until someone deletes them.
+
+        The rows of a pending change are still needed, and are not listed.
+        """
+        notes, staging = f"{self.root}/_pending", f"{self.root}/_staging"
+        needed = {
+            change.folder
+            for name in self.files.names(notes)
+            for change in self._read_notes(f"{notes}/{name}").values()
+        }
+        return [f"{staging}/{name}" for name in self.files.names(staging) if name not in needed] + [
+            f"{self.root}/{table}/{name}"
+            for table in self.files.names(self.root)
+            for name in self.files.names(f"{self.root}/{table}", hidden=True)
+            if name.startswith(_SPARK_WORK_FOLDERS)
+        ]
 
     def write(
         self,
@@ -213,9 +231,11 @@ class Lake:
 
     def _open_for_change(self, table: Table) -> None:
         """Start an empty table if there is none, but never build on the remains of one."""
-        if not self.files.exists(self.path(table)):
-            self._mark_complete(table)
-        elif not self._is_complete(table):
+        self._refuse_remains(table)
+        self._mark_complete(table)
+
+    def _refuse_remains(self, table: Table) -> None:
+        if self.files.exists(self.path(table)) and not self._is_complete(table):
             raise UnfinishedTable(self.path(table))
 
     def _commit(
@@ -301,7 +321,9 @@ class Lake:
         return f"{self.root}/_pending/{table.name}"
 
     def _pending(self, table: Table) -> dict[str, _Change]:
-        notes = self._notes(table)
+        return self._read_notes(self._notes(table))
+
+    def _read_notes(self, notes: str) -> dict[str, _Change]:
         return {
             name: _Change(**json.loads(self.files.read_text(f"{notes}/{name}")))
             for name in self.files.names(notes)

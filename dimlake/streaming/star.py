@@ -21,7 +21,8 @@ LIVE_USERS = Table("live_users", f"{DIM_USERS.columns}, last_seen timestamp_ntz"
 class LogToLake(StreamJob):
     """Adds each play to the fact table, and each new second to the time dimension.
 
-    No play is dropped for lateness; it goes to the month in which it started.
+    No play is dropped for lateness; it goes to the month in which it started. The job adds all
+    that its stream delivers, so do not give it files that a refresh has already loaded.
 
     Args:
         catalog: The staged catalog. Every batch reads it, so pass a stored or materialized one.

@@ -144,6 +144,9 @@ def _lines(chance, feed, records):
     sizes, lines = dict.fromkeys(usual + astray, 0), []
     for record in records:
         fields = {f.source: record[f.raw_name] for f in feed.fields if f.raw_name in record}
+        if chance.random() < 0.05:
+            name = chance.choice(feed.fields).source
+            fields[chance.choice([name, name.upper(), "surplus"])] = [1]
         text = json.dumps(fields, ensure_ascii=chance.random() < 0.5)
         if chance.random() < 0.1:
             text = chance.choice(["", " \t", "{}", "null", "12", "no json", text[: len(text) // 2]])

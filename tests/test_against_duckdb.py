@@ -16,6 +16,7 @@ STATED = sorted(QUERIES.keys() & {f.stem for f in Path(dimlake.__file__).parent.
 ROWS_WITHOUT_INPUT = {
     "feed_field_profile": 28,
     "star_integrity_check": 4,
+    "dimension_changes": 4,
     "upgrade_funnel": 4,
     "erase_closed_accounts": 1,
 }
@@ -32,9 +33,11 @@ def test_on_the_sample_archive(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_in_an_unusual_session(spark, odd_archive, name):
+    expected = run_duckdb(odd_archive, duckdb_sql(name))
     with settings(spark, UNUSUAL_SESSION):
         result = QUERIES[name](spark, odd_archive)
-        assert_same_table(result, run_duckdb(odd_archive, duckdb_sql(name)))
+        assert_same_table(result, expected)
+    assert expected.num_rows
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

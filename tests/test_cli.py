@@ -54,6 +54,7 @@ def test_results_are_shown_or_stored(spark, feeds, refreshed, odd_archive, tmp_p
     for command, expected in [
         (["sql", refreshed, "SELECT max(title) FROM dim_songs"], "Twin"),
         (["summary", refreshed], "fact_songplays"),
+        (["diff", refreshed, refreshed], "n_unchanged"),
         (["files", feeds], "log_data/2019/01/events.json"),
         (["quarantine", feeds, str(tmp_path)], "no_song_id"),
     ]:

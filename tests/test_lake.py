@@ -114,6 +114,8 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others_alone(lake, nu
     untouched = data_files(f"{lake.path(PARTED)}/part={NULL_FOLDER}")
     lake.replace_partitions(PARTED, ["part=1", "part=2"], numbers(NEW))
     assert bag(lake.read(PARTED)) == Counter([(4, None), *NEW])
+    lake.replace_partitions(PARTED, ["part=2"], numbers([]))
+    assert bag(lake.read(PARTED)) == Counter([(4, None), (6, 3)])
     assert untouched and untouched.items() <= data_files(lake.root).items()
     assert not lake.leftovers()
 
@@ -128,7 +130,9 @@ def test_a_replacement_that_fails_while_overwriting_loses_nothing(lake, numbers,
 
     expected = Counter([(3, 1), (4, None)])
     assert bag(lake.read(table)) == expected
+    assert not lake.leftovers()
     lake.recover(table)
+    assert len(lake.leftovers()) == 1
     assert bag(lake.spark.read.parquet(lake.path(table))) == expected
 
 
