@@ -32,7 +32,7 @@ from dimlake.sources.feeds import FEEDS, LOG_FEED, SONG_FEED, stage
 from dimlake.sources.json_lines import read_numbered_lines, read_records, stage_feed
 from dimlake.sources.lake import Lake
 from dimlake.streaming.attribution import AdvertUpgrades
-from dimlake.streaming.dedupe import DedupePlays
+from dimlake.streaming.dedupe import DISTINCT_PLAYS, DedupePlays
 from dimlake.streaming.sources import stream_log_files
 from dimlake.streaming.spells import ListeningSpells
 from dimlake.streaming.star import LiveUsers, LogToLake
@@ -65,6 +65,15 @@ EVENT_STREAMS = {
     job.name: job for job in (LiveUsers, HourlyPlays, DedupePlays, ListeningSpells, AdvertUpgrades)
 }
 
+APPENDED_TABLES = (
+    FACT_SONGPLAYS,
+    DIM_TIME,
+    DISTINCT_PLAYS,
+    HourlyPlays.tallies,
+    DailyTopSongs.tallies,
+    AdvertUpgrades.tallies,
+)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -124,15 +133,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the small files of the fact table and the time dimension into few."""
+    """Rewrite the small files that loads and streams have left into few."""
     lake = Lake(spark, args.lake)
-    for table in filter(lake.exists, (FACT_SONGPLAYS, DIM_TIME)):
+    for table in filter(lake.exists, APPENDED_TABLES):
         for count in compact(lake, table, args.rows_per_file):
             logger.info("%s: %s", table.name, count)
 
 
 def _erase_closed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the users who closed their accounts from the lake."""
+    """Delete the users who closed their accounts from the user dimension and the facts."""
     closed = closed_accounts(stage_feed(spark, args.input, LOG_FEED))
     for table, counts in erase_users(Lake(spark, args.lake), closed).items():
         logger.info("%s: %d rows deleted", table, sum(counts.values()))

@@ -44,11 +44,11 @@ def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int =
     choices = materialize(listed.join(counted, list(MATCH_KEY)))
 
     plays = with_match_key(filter_plays(events))
-    offered = lookup_join(plays, choices, MATCH_KEY)
+    offered = lookup_join(plays, choices, MATCH_KEY, spread_by="ts")
     crowded = choices.where(F.size("options") > shortlist).select(*MATCH_KEY)
     if not crowded.isEmpty():
         nearest = _nearest_recordings(plays, recordings, crowded)
-        offered = lookup_join(offered, nearest, [*MATCH_KEY, "length"]).withColumn(
+        offered = lookup_join(offered, nearest, [*MATCH_KEY, "length"], spread_by="ts").withColumn(
             "options", F.concat("options", F.array_compact(F.array("below", "above")))
         )
 
@@ -64,7 +64,7 @@ def _nearest_recordings(plays: DataFrame, recordings: DataFrame, keys: DataFrame
     def under_keys(rows: DataFrame) -> DataFrame:
         return lookup_join(require_keys(rows, "length"), keys, MATCH_KEY, "semi")
 
-    lengths = distinct_rows(under_keys(plays), *MATCH_KEY, "length")
+    lengths = under_keys(distinct_rows(plays, *MATCH_KEY, "length"))
     nearest = with_nearest(lengths, under_keys(recordings), MATCH_KEY, "length", "recording")
     return materialize(nearest)
 

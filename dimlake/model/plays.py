@@ -41,19 +41,19 @@ def keyed_catalog(catalog: DataFrame) -> DataFrame:
     return with_match_key(require_keys(catalog, "artist_name", "title"), "artist_name", "title")
 
 
-def match_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_catalog(rows: DataFrame, catalog: DataFrame, time: str = "start_time") -> DataFrame:
     """Add ``song_id``, ``artist_id`` and a ``matched`` flag to rows that have match key columns.
 
     A row comes out once for each matching record, repeats and records without ids included, or
-    once with null ids if there is none.
+    once with null ids if there is none. A hit's plays are shared among tasks by their ``time``.
     """
     songs = keyed_catalog(catalog).select(
         *MATCH_KEY, "song_id", "artist_id", F.lit(True).alias("matched")
     )
-    joined = lookup_join(rows, songs, MATCH_KEY, many_matches=True)
+    joined = lookup_join(rows, songs, MATCH_KEY, many_matches=True, spread_by=time)
     return joined.withColumn("matched", F.col("matched").isNotNull())
 
 
 def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every play, looked up in the staged catalog by artist and title, ignoring case."""
-    return match_catalog(with_match_key(filter_plays(events)), catalog)
+    return match_catalog(with_match_key(filter_plays(events)), catalog, "ts")

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds much of a table."""
+"""Equi-joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ _SAMPLE_FRACTION = 0.01
 _FILTERING_JOINS = ("semi", "anti")
 
 # Pieces of a hot key are hashed to tasks and can collide, so they are cut smaller than a task.
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -28,17 +28,19 @@ def lookup_join(
     how: str = "left",
     *,
     many_matches: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equally named key columns; null keys never match.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, after a
-    sample has found the keys that would overfill a task. The rows of such a key are split into as
+    sample has found the keys that would overfill a task. The rows of such a key are salted into as
     many pieces as their share calls for, and only that key's lookup rows are copied to each. The
     sample decides where rows meet, never which rows come out.
 
     Args:
         how: "left", "inner", "semi" or "anti".
         many_matches: Set it if one key can also hold much of ``lookup``, to split that side too.
+        spread_by: A column that varies among the rows of a key; by default the first other one.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"unsupported join type: {how}")
@@ -49,22 +51,27 @@ def lookup_join(
     lookup = require_keys(lookup, *keys)
     if how in _FILTERING_JOINS:
         lookup = lookup.select(*keys).distinct()
-    elif many_matches and (crowded := _hot_keys(lookup, keys)) is not None:
-        return _split_both_join(rows, lookup, crowded, keys, how)
-    return _split_rows_join(rows, lookup, keys, how)
+    elif many_matches and (crowded := _HotKeys(lookup, keys)):
+        parts = crowded.split(lookup, "_part").withColumn("_found", F.lit(True))
+        copies = crowded.copied(rows, "_part", flag="_is_copy")
+        joined = _salted_join(copies, parts, [*keys, "_part"], how, spread_by)
+        # A key that crowds the lookup has matches, so a copy that met an empty part is no miss.
+        real = joined.where(F.col("_found") | ~F.col("_is_copy"))
+        return real.drop("_part", "_is_copy", "_found")
+    return _salted_join(rows, lookup, keys, how, spread_by)
 
 
 class RepeatedLookup:
     """The inner :func:`lookup_join` of the same rows to a new lookup in each iteration.
 
-    If a lookup is too large to broadcast, the rows are split, shuffled, sorted and cached once,
+    If a lookup is too large to broadcast, the rows are salted, shuffled, sorted and cached once,
     and only the lookups move after that. Use it in a ``with`` block, which releases the cache.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._hot: DataFrame | None = None
+        self._hot: _HotKeys | None = None
         self._placed: DataFrame | None = None
 
     def __enter__(self) -> "RepeatedLookup":
@@ -77,12 +84,12 @@ class RepeatedLookup:
     def join(self, lookup: DataFrame) -> DataFrame:
         if fits_broadcast(lookup):
             return self._rows.join(F.broadcast(lookup), self._keys)
-        keys, tasks = [*self._keys, "_piece"], shuffle_tasks(lookup.sparkSession)
+        keys, tasks = [*self._keys, "_salt"], shuffle_tasks(lookup.sparkSession)
         if self._placed is None:
-            self._hot = _hot_keys(self._rows, self._keys)
-            split = _split(self._rows, self._hot, self._keys)
-            self._placed = split.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-        return self._placed.join(_copied(lookup, self._hot, self._keys), keys).drop("_piece")
+            self._hot = _HotKeys(self._rows, self._keys)
+            salted = self._hot.split(self._rows, "_salt")
+            self._placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+        return self._placed.join(self._hot.copied(lookup, "_salt"), keys).drop("_salt")
 
 
 def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
@@ -96,63 +103,52 @@ def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
     return aggregated.join(known, same, "left").where(F.isnull("_known")).drop(*known.columns)
 
 
-def _split_rows_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = _hot_keys(rows, keys)
-    joined = _split(rows, hot, keys).join(_copied(lookup, hot, keys), [*keys, "_piece"], how)
-    return joined.drop("_piece")
-
-
-def _split(rows: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
-    # Rows without a key match nothing, so they can go to any task.
-    piece = F.when(has_keys(*keys), _one_piece()).otherwise(F.spark_partition_id())
-    return _with_pieces(rows, hot, keys).withColumn("_piece", piece).drop("_pieces")
-
-
-def _copied(lookup: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
-    return _with_pieces(lookup, hot, keys).withColumn("_piece", _every_piece()).drop("_pieces")
-
-
-def _split_both_join(
-    rows: DataFrame, lookup: DataFrame, crowded: DataFrame, keys: list[str], how: str
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None
 ) -> DataFrame:
-    split = _with_pieces(lookup, crowded, keys).select(
-        *lookup.columns, _one_piece().alias("_part"), F.lit(True).alias("_found")
-    )
-    copied = _with_pieces(rows, crowded, keys).select(
-        *rows.columns, _every_piece().alias("_part"), (F.col("_pieces") > 1).alias("_is_copy")
-    )
-    joined = _split_rows_join(copied, split, [*keys, "_part"], how)
-    # A key that crowds the lookup has matches, so a copy that met an empty piece is no miss.
-    return joined.where(F.col("_found") | ~F.col("_is_copy")).drop("_part", "_is_copy", "_found")
+    hot = _HotKeys(rows, keys)
+    salted = hot.split(rows, "_salt", spread_by)
+    return salted.join(hot.copied(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with over half a task's share of the rows and their ``_pieces``, or None.
+class _HotKeys:
+    """The keys that hold over half a task's share of a frame, and how many pieces each needs.
 
     There are at most twice as many as shuffle tasks, so they are safe to collect and broadcast.
-    Collecting them lets both sides of the join, and every retry, see the same list.
+    Collecting them lets both sides of a join, and every retry, see the same list.
     """
-    spark = frame.sparkSession
-    sample = frame.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    pieces = F.least(F.ceil(share * _PIECES_PER_TASK * shuffle_tasks(spark)), F.col("_rows"))
-    pieces = F.when(has_keys(*keys), pieces).cast("int").alias("_pieces")
-    hot = counts.select(*keys, pieces).where(F.col("_pieces") > 2)
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
-
-
-def _with_pieces(frame: DataFrame, hot: DataFrame | None, keys: list[str]) -> DataFrame:
-    if hot is None:
-        return frame.withColumn("_pieces", F.lit(1))
-    return frame.join(F.broadcast(hot), keys, "left").fillna(1, ["_pieces"])
-
-
-def _one_piece() -> Column:
-    # Unlike a hash of the row this parts identical copies, and unlike rand() it repeats on retry.
-    return F.pmod(F.spark_partition_id(), F.col("_pieces"))
-
 
-def _every_piece() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    def __init__(self, frame: DataFrame, keys: list[str]):
+        spark = frame.sparkSession
+        sample = frame.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+        pieces = F.least(F.ceil(share * _PIECES_PER_TASK * shuffle_tasks(spark)), F.col("_rows"))
+        hot = counts.select(*keys, F.when(has_keys(*keys), pieces).cast("int").alias("_pieces"))
+        found = hot.where(F.col("_pieces") > _PIECES_PER_TASK / 2).toArrow()
+
+        self._keys = keys
+        self._table = spark.createDataFrame(found, hot.schema) if found.num_rows else None
+
+    def __bool__(self) -> bool:
+        return self._table is not None
+
+    def split(self, rows: DataFrame, salt: str, spread_by: str | None = None) -> DataFrame:
+        """Put each row into one of its key's pieces; rows without a key go anywhere."""
+        others = [name for name in rows.columns if name not in self._keys]
+        # The source task parts even identical rows and, unlike rand(), repeats on a retry.
+        draw = F.hash(F.spark_partition_id(), *([spread_by] if spread_by else others[:1]))
+        piece = F.when(has_keys(*self._keys), F.pmod(draw, F.col("_pieces"))).otherwise(draw)
+        return self._with_pieces(rows).select(*rows.columns, piece.alias(salt))
+
+    def copied(self, rows: DataFrame, salt: str, flag: str | None = None) -> DataFrame:
+        """Put each row into all of its key's pieces; ``flag`` marks those that are in several."""
+        added: list[Column] = [F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias(salt)]
+        if flag:
+            added.append((F.col("_pieces") > 1).alias(flag))
+        return self._with_pieces(rows).select(*rows.columns, *added)
+
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        if self._table is None:
+            return rows.withColumn("_pieces", F.lit(1))
+        return rows.join(F.broadcast(self._table), self._keys, "left").fillna(1, ["_pieces"])

@@ -68,6 +68,7 @@ def test_lookup_join_spreads_hot_and_missing_keys_over_the_tasks(spark):
     with settings(spark, FIXED_TASKS):
         assert largest_task_share(hot.join(unique, "key", "left")) > 1 / 3
         assert largest_task_share(lookup_join(hot, unique, ["key"])) < 1 / 4
+        assert largest_task_share(lookup_join(hot.coalesce(1), unique, ["key"])) < 1 / 4
         assert largest_task_share(lookup_join(unique, hot, ["key"], many_matches=True)) < 1 / 4
 
 
