@@ -15,19 +15,19 @@ from dimlake.operators.communities import find_communities
 from dimlake.operators.graph import both_ways
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.keys import with_sequential_key
-from dimlake.operators.ordered import with_next
-from dimlake.operators.selection import distinct_rows, require_keys, top_per_key
+from dimlake.operators.ordered import distinct_in_blocks, with_next
+from dimlake.operators.selection import require_keys, top_per_key
 from dimlake.workspace import materialize, run_together
 
 
 def artist_links(facts: DataFrame) -> DataFrame:
     """Undirected edges between artists, weighted by the sessions that play them back to back."""
-    order = ["start_time", "artist_id"]
-    plays = distinct_rows(require_keys(facts, "session_id", "artist_id"), "session_id", *order)
-    hour = slot_number(F.col("start_time"), HOUR)
+    session, order = ["session_id"], ["start_time", "artist_id"]
+    plays = require_keys(facts, *session, "artist_id").select(*session, *order)
+    blocked = distinct_in_blocks(plays, session, order, slot_number(F.col("start_time"), HOUR))
     this, that = F.col("artist_id"), F.col("next.artist_id")
     return (
-        with_next(plays, ["session_id"], order, hour, ["artist_id"])
+        with_next(blocked, session, order, F.col("block"), ["artist_id"])
         .where(this != that)
         .groupBy(F.least(this, that).alias("source"), F.greatest(this, that).alias("target"))
         .agg(F.count_distinct("session_id").alias("weight"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.archive import Archive
 from dimlake.learning import artists, embeddings, forecast, lapse, matcher, segments
+from dimlake.workspace import materialize
 
 CUTOFF = date(2025, 2, 1)
 
@@ -13,12 +14,12 @@ CUTOFF = date(2025, 2, 1)
 def artist_communities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Scenes of artists who are heard together: a stand-in for the genres the catalog lacks."""
     archive = Archive(spark, archive_dir)
-    return artists.artist_communities(archive.facts, archive.artists)
+    return artists.artist_communities(_artist_plays(archive), archive.artists)
 
 
 def recommend_artists(spark: SparkSession, archive_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten unheard artists for each listener."""
-    return artists.recommend_artists(Archive(spark, archive_dir).facts, cutoff)
+    return artists.recommend_artists(_artist_plays(Archive(spark, archive_dir)), cutoff)
 
 
 def song_embeddings(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -47,3 +48,8 @@ def forecast_hourly_plays(
 ) -> DataFrame:
     """Hourly plays for four weeks ahead in each listener region."""
     return forecast.forecast_hourly_plays(Archive(spark, archive_dir).events, cutoff)
+
+
+def _artist_plays(archive: Archive) -> DataFrame:
+    """The fact columns that the artist models read several times, matched only once."""
+    return materialize(archive.facts.select("start_time", "user_id", "session_id", "artist_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.times import HOUR, slot_number
-from dimlake.operators.ordered import collapse_runs
+from dimlake.operators.ordered import collapse_runs, distinct_in_blocks
 from dimlake.operators.selection import ascending, require_keys
 
 
@@ -14,14 +14,12 @@ def user_level_history(events: DataFrame) -> DataFrame:
     A version is a run of consecutive events with one level. It is valid until the next version
     starts, so the versions of a user leave no gap, and only the last is current.
     """
-    order = ["ts", "item_in_session", "level"]
-    steps = (
-        require_keys(events, "user_id", "ts", "level")
-        .groupBy("user_id", *order)
-        .agg(F.col("ts").alias("valid_from"), F.count("*").alias("n_events"))
-    )
-    hour, measures = slot_number(F.col("ts"), HOUR), {"valid_from": F.min, "n_events": F.sum}
-    versions = collapse_runs(steps, ["user_id"], ascending(*order), hour, "level", measures)
+    position = ["ts", "item_in_session", "level"]
+    user, order = ["user_id"], ascending(*position)
+    steps = require_keys(events, *user, "ts", "level").select(*user, *position)
+    blocked = distinct_in_blocks(steps, user, order, slot_number(F.col("ts"), HOUR))
+    measures = {"ts": F.min, "count": F.sum}
+    versions = collapse_runs(blocked, user, order, F.col("block"), "level", measures)
 
     # Each version also visits the one before, to close it. A window would do the same, but with
     # all versions of an account that keeps switching in one task.
@@ -33,9 +31,9 @@ def user_level_history(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "version")
         .agg(
             F.min(F.when(own, F.col("level"))).alias("level"),
-            F.min(F.when(own, F.col("valid_from"))).alias("valid_from"),
-            F.min(F.when(closing, F.col("valid_from"))).alias("valid_to"),
+            F.min(F.when(own, F.col("ts"))).alias("valid_from"),
+            F.min(F.when(closing, F.col("ts"))).alias("valid_to"),
             F.bool_and(own).alias("is_current"),
-            F.min(F.when(own, F.col("n_events"))).alias("n_events"),
+            F.min(F.when(own, F.col("count"))).alias("n_events"),
         )
     )

@@ -21,6 +21,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a key with over half of one shuffle task's share of the rows."""
+    return bool(_HotKeys(frame, list(keys)))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

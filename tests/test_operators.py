@@ -4,6 +4,7 @@ from itertools import accumulate, groupby
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimlake.operators import ordered, selection
@@ -112,6 +113,18 @@ def test_next_row_is_found_across_blocks(sequence):
     assert in_order(ordered.with_next(rows, ["k"], ["t"], block, ["t"]), "next.t") == expected
 
 
+@pytest.mark.parametrize("stuck", [False, True], ids=["spread-over-time", "all-at-once"])
+def test_an_endless_group_is_ordered_by_many_tasks(spark, stuck):
+    rows = skewed(spark, 90_000, "t", 5).dropna()
+    natural = F.lit(0) if stuck else F.floor(F.col("t") / 1000)
+    with settings(spark, FIXED_TASKS):
+        blocked = ordered.distinct_in_blocks(rows.union(rows), ["key"], ["t"], natural)
+        linked = ordered.with_next(blocked, ["key"], ["t"], F.col("block"), ["t"])
+        assert largest_task_share(linked) < 1 / 4
+        plain = F.lead("t").over(Window.partitionBy("key").orderBy("t"))
+        assert bag(linked, "t", "next.t", "count") == bag(rows, "t", plain, F.lit(2))
+
+
 def test_running_total_continues_across_blocks(sequence):
     rows, groups, block = sequence
     totals = ordered.with_running_total(rows, ["k"], ["t"], block, "v")
