@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.archive import Archive
 from dimlake.learning import artists, embeddings, forecast, lapse, matcher, segments
+from dimlake.operators.selection import require_keys
 from dimlake.workspace import materialize
 
 CUTOFF = date(2025, 2, 1)
@@ -52,4 +53,5 @@ def forecast_hourly_plays(
 
 def _artist_plays(archive: Archive) -> DataFrame:
     """The fact columns that the artist models read several times, matched only once."""
-    return materialize(archive.facts.select("start_time", "user_id", "session_id", "artist_id"))
+    facts = require_keys(archive.facts, "artist_id")
+    return materialize(facts.select("start_time", "user_id", "session_id", "artist_id"))

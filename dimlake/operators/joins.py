@@ -21,11 +21,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows a key with over half of one shuffle task's share of the rows."""
-    return bool(_HotKeys(frame, list(keys)))
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -35,7 +30,7 @@ def lookup_join(
     many_matches: bool = False,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on equally named key columns; null keys never match.
+    """Join ``rows`` to ``lookup`` on key columns of equal name and type; null keys never match.
 
     A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, after a
     sample has found the keys that would overfill a task. The rows of such a key are salted into as
@@ -50,6 +45,9 @@ def lookup_join(
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"the key columns {keys} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -112,8 +110,12 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None
 ) -> DataFrame:
     hot = _HotKeys(rows, keys)
-    salted = hot.split(rows, "_salt", spread_by)
-    return salted.join(hot.copied(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    # With a hash as the first join column, the sorts compare numbers rather than similar texts.
+    salted, copies = (
+        side.withColumn("_hash", F.xxhash64(*keys, "_salt"))
+        for side in (hot.split(rows, "_salt", spread_by), hot.copied(lookup, "_salt"))
+    )
+    return salted.join(copies, ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
 class _HotKeys:

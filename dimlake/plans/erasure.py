@@ -32,7 +32,7 @@ def erase_users(
     deleted rows by table name and partition.
     """
     with Scratch(lake.spark) as scratch:
-        ids = scratch.materialize(distinct_rows(users, "user_id"))
+        ids = scratch.materialize(distinct_rows(users, F.col("user_id").cast("bigint")))
         removed = run_together(lake.spark, *(partial(_erase, lake, table, ids) for table in tables))
     for folder in lake.leftovers():
         logger.warning("%s was left by a stopped job and may hold rows of erased users", folder)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -73,9 +74,22 @@ def test_lookup_join_spreads_hot_and_missing_keys_over_the_tasks(spark):
         assert largest_task_share(lookup_join(unique, hot, ["key"], many_matches=True)) < 1 / 4
 
 
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [("10m", "BroadcastHashJoin"), ("200k", "SortMergeJoin")]
+)
+def test_a_lookup_is_held_in_memory_only_if_it_passes_the_size_check(spark, limit, strategy):
+    rows, lookup = spark.range(1000), spark.range(0, 200_000, 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup_join(rows, lookup, ["id"], "anti")
+        assert re.search(r"\w+Join", physical_plan(joined)).group() == strategy
+        assert joined.count() == 500
+
+
 def test_lookup_join_refuses_joins_that_splitting_would_break(spark):
     with pytest.raises(ValueError):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError):
+        lookup_join(spark.range(1), frame(spark, "id int", []), ["id"])
 
 
 @pytest.mark.parametrize("tasks", [1, 7])
@@ -113,10 +127,10 @@ def test_next_row_is_found_across_blocks(sequence):
     assert in_order(ordered.with_next(rows, ["k"], ["t"], block, ["t"]), "next.t") == expected
 
 
-@pytest.mark.parametrize("stuck", [False, True], ids=["spread-over-time", "all-at-once"])
-def test_an_endless_group_is_ordered_by_many_tasks(spark, stuck):
+@pytest.mark.parametrize("block", ["t div 1000", "0", "CAST(NULL AS int)"])
+def test_an_endless_group_is_ordered_by_many_tasks(spark, block):
     rows = skewed(spark, 90_000, "t", 5).dropna()
-    natural = F.lit(0) if stuck else F.floor(F.col("t") / 1000)
+    natural = F.expr(block)
     with settings(spark, FIXED_TASKS):
         blocked = ordered.distinct_in_blocks(rows.union(rows), ["key"], ["t"], natural)
         linked = ordered.with_next(blocked, ["key"], ["t"], F.col("block"), ["t"])
