@@ -128,8 +128,10 @@ def _load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute one month of the fact table."""
-    events, catalog = (stage_feed(spark, args.input, feed) for feed in (LOG_FEED, SONG_FEED))
-    backfill_month(Lake(spark, args.lake), events, catalog, args.year, args.month)
+    files = [f"{args.input}/{LOG_FEED.pattern}", *args.also]
+    events = stage(read_records(spark, files, LOG_FEED), LOG_FEED)
+    lake, catalog = Lake(spark, args.lake), stage_feed(spark, args.input, SONG_FEED)
+    backfill_month(lake, events, catalog, args.year, args.month, allow_fewer=args.allow_fewer)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -244,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(_backfill, "input", "lake")
     sub.add_argument("year", type=int)
     sub.add_argument("month", type=int, choices=range(1, 13), metavar="month")
+    sub.add_argument("--also", nargs="+", default=[], help="loaded log files outside the input")
+    sub.add_argument("--allow-fewer", action="store_true", help="even if the month loses facts")
 
     add(_compact, "lake").add_argument("--rows-per-file", type=int, default=1_000_000)
     add(_erase_closed, "input", "lake")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimlake.model.tables import DIM_USERS, FACT_SONGPLAYS
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.selection import distinct_rows, require_keys
+from dimlake.plans.suppression import record_erased
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 from dimlake.workspace import Scratch, run_together
@@ -28,11 +29,13 @@ def erase_users(
 ) -> dict[str, dict[str, int]]:
     """Rewrite the tables without the rows of ``users``, so that no file of theirs holds one.
 
-    Partitions without such a row are left untouched, and anonymous rows stay. Returns the number of
-    deleted rows by table name and partition.
+    Partitions without such a row are left untouched, and anonymous rows stay. The bare ids are kept
+    in a table of their own, so that later refreshes and fact loads leave these users out. Returns
+    the number of deleted rows by table name and partition.
     """
     with Scratch(lake.spark) as scratch:
         ids = scratch.materialize(distinct_rows(users, F.col("user_id").cast("bigint")))
+        record_erased(lake, ids)
         removed = run_together(lake.spark, *(partial(_erase, lake, table, ids) for table in tables))
     for folder in lake.leftovers():
         logger.warning("%s was left by a stopped job and may hold rows of erased users", folder)

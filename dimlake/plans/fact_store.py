@@ -1,6 +1,6 @@
 """The stored fact table, and the play ids that must stay unique across all writes to it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.functions.times import time_literal
+from dimlake.model.facts import with_play_ids
 from dimlake.model.tables import FACT_SONGPLAYS, month_partition
 from dimlake.operators.keys import with_unique_key
+from dimlake.plans.suppression import without_erased
 from dimlake.sources.lake import Lake, UnfinishedTable
 from dimlake.sources.layout import Table, arrange
 
@@ -19,7 +21,7 @@ class FactStore:
 
     Ids are assigned inside the task that first writes the row, so a retried task cannot hand one
     out twice. Each write starts above the highest id so far, which is noted beside the table to
-    spare later loads a scan for it.
+    spare later loads a scan for it. Plays of erased users are left out.
     """
 
     def __init__(self, lake: Lake, table: Table = FACT_SONGPLAYS):
@@ -44,9 +46,13 @@ class FactStore:
             & (F.col("start_time") < time_literal(end))
         )
 
-    def overwrite(self, facts: DataFrame) -> None:
-        """Replace the whole table by fact rows that have no id yet."""
-        self.lake.write(self.table, self._arranged_with_ids(facts, 1), arranged=True)
+    def overwrite(self, facts: DataFrame, *, repeatable_ids: bool = False) -> None:
+        """Replace the whole table by fact rows that have no id yet; see :func:`with_play_ids`."""
+        if repeatable_ids:
+            numbered = with_play_ids(without_erased(self.lake, facts), repeatable=True)
+            self.lake.write(self.table, numbered)
+        else:
+            self.lake.write(self.table, self._arranged_with_ids(facts, 1), arranged=True)
 
     def append_once(self, facts: DataFrame, name: str) -> None:
         """Add fact rows that have no id yet, unless a load called ``name`` was added before."""
@@ -60,19 +66,31 @@ class FactStore:
         )
 
     def replace_months(
-        self, partitions: Sequence[str], facts: DataFrame, kept: DataFrame | None = None
+        self,
+        partitions: Sequence[str],
+        facts: DataFrame,
+        kept: DataFrame | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Replace partitions by ``facts``, which get new ids, and ``kept``, which have theirs."""
+        """Replace partitions by ``facts``, which get new ids, and ``kept``, which have theirs.
+
+        Args:
+            check: Sees the new rows before they take effect, and can refuse them by raising.
+        """
         first = self._next_id()
-        rows = with_unique_key(facts, "songplay_id", first)
+        rows = with_unique_key(without_erased(self.lake, facts), "songplay_id", first)
         if kept is not None:
             rows = rows.unionByName(kept)
-        self.lake.replace_partitions(
-            self.table, partitions, rows, on_staged=partial(self._note_next_id, first)
-        )
+
+        def on_staged(staged: DataFrame) -> None:
+            if check:
+                check(staged)
+            self._note_next_id(first, staged)
+
+        self.lake.replace_partitions(self.table, partitions, rows, on_staged=on_staged)
 
     def _arranged_with_ids(self, facts: DataFrame, first: int) -> DataFrame:
-        in_time_order = arrange(facts, self.table, order=["start_time"])
+        in_time_order = arrange(without_erased(self.lake, facts), self.table, order=["start_time"])
         return with_unique_key(in_time_order, "songplay_id", first)
 
     def _next_id(self) -> int:

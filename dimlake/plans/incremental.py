@@ -1,16 +1,26 @@
-"""Keeping the stored facts current between full refreshes."""
+"""Keeping the stored facts current between full refreshes.
+
+If the lake has a time dimension, these jobs add their plays' seconds to it first, so that no reader
+finds a fact without its time row.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimlake.model.dimensions import dim_time
 from dimlake.model.facts import fact_rows
-from dimlake.model.tables import FACT_SONGPLAYS, month_partition
+from dimlake.model.tables import DIM_TIME, FACT_SONGPLAYS, month_partition
 from dimlake.plans.fact_store import FactStore
 from dimlake.sources.lake import Lake
+from dimlake.workspace import Scratch
 
 DELIVERED_FACTS = FACT_SONGPLAYS.extended("delivery int")
 
 
+class ShrinkingBackfill(RuntimeError):
+    """A recomputed month has fewer facts than the stored one, so its input may be incomplete."""
+
+
 def load_delivery(lake: Lake, events: DataFrame, catalog: DataFrame, delivery: int) -> bool:
     """Add the plays of one numbered log delivery to the fact table, exactly once.
 
@@ -21,18 +31,48 @@ def load_delivery(lake: Lake, events: DataFrame, catalog: DataFrame, delivery: i
     lake.recover(DELIVERED_FACTS)
     if lake.has_change(DELIVERED_FACTS, name):
         return False
+    if lake.exists(DIM_TIME):
+        add_seconds(lake, events)
     facts = fact_rows(events, catalog).withColumn("delivery", F.lit(delivery).cast("int"))
     FactStore(lake, DELIVERED_FACTS).append_once(facts, name)
     return True
 
 
 def backfill_month(
-    lake: Lake, events: DataFrame, catalog: DataFrame, year: int, month: int
+    lake: Lake,
+    events: DataFrame,
+    catalog: DataFrame,
+    year: int,
+    month: int,
+    *,
+    allow_fewer: bool = False,
 ) -> None:
     """Recompute one month of the fact table from ``events``; no other month's files are touched.
 
-    ``events`` must hold all of that month's plays, however late they landed. The month's facts get
-    new ids, above all others in the table.
+    ``events`` must hold all of that month's plays, however and whenever they were loaded. The month
+    ends up as a refresh would write it: with new ids, and without columns such as ``delivery``.
+
+    Raises:
+        ShrinkingBackfill: Unless ``allow_fewer`` is set. The stored facts are then unchanged.
     """
+    partitions = [month_partition(year, month)]
+
+    def refuse_fewer(recomputed: DataFrame) -> None:
+        before, after = lake.read_partitions(FACT_SONGPLAYS, partitions).count(), recomputed.count()
+        if after < before:
+            raise ShrinkingBackfill(f"{year}-{month:02d} would go from {before} facts to {after}")
+
     in_month = events.where((F.year("ts") == year) & (F.month("ts") == month))
-    FactStore(lake).replace_months([month_partition(year, month)], fact_rows(in_month, catalog))
+    if lake.exists(DIM_TIME):
+        add_seconds(lake, in_month)
+    check = None if allow_fewer else refuse_fewer
+    FactStore(lake).replace_months(partitions, fact_rows(in_month, catalog), check=check)
+
+
+def add_seconds(lake: Lake, events: DataFrame) -> None:
+    """Add those seconds of the plays that the time dimension lacks; a repeat adds nothing."""
+    lake.recover(DIM_TIME)
+    with Scratch(lake.spark) as scratch:
+        seconds = scratch.materialize(dim_time(events))
+        known = lake.read_partitions(DIM_TIME, DIM_TIME.partitions_of(seconds))
+        lake.write(DIM_TIME, seconds.join(known, "start_time", "anti"), "append")

@@ -13,9 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from dimlake.model import dimensions
-from dimlake.model.facts import fact_rows, with_play_ids
+from dimlake.model.facts import fact_rows
 from dimlake.model.tables import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
 from dimlake.plans.fact_store import FactStore
+from dimlake.plans.suppression import without_erased
 from dimlake.quality.keys import KeyCheck, check_key, matched_plays
 from dimlake.sources.feeds import LOG_FEED, SONG_FEED, Feed
 from dimlake.sources.json_lines import stage_feed
@@ -98,9 +99,10 @@ class Refresh:
 
     def write_activity_tables(self, events: DataFrame, catalog: DataFrame) -> None:
         """Check and write the user and time dimensions, and then the facts that refer to them."""
+        users = without_erased(self.lake, dimensions.dim_users(events))
         run_together(
             self._spark,
-            lambda: self._write_dimension(DIM_USERS, dimensions.dim_users(events)),
+            lambda: self._write_dimension(DIM_USERS, users),
             lambda: self._write_dimension(DIM_TIME, dimensions.dim_time(events)),
         )
         self._write_facts(fact_rows(events, catalog))
@@ -113,10 +115,7 @@ class Refresh:
         self._on_written(table)
 
     def _write_facts(self, facts: DataFrame) -> None:
-        if self._repeatable_ids:
-            self.lake.write(FACT_SONGPLAYS, with_play_ids(facts, repeatable=True))
-        else:
-            FactStore(self.lake).overwrite(facts)
+        FactStore(self.lake).overwrite(facts, repeatable_ids=self._repeatable_ids)
         self._on_written(FACT_SONGPLAYS)
 
         stored = self.lake.read(FACT_SONGPLAYS)

@@ -30,19 +30,19 @@ def rematch_plays(lake: Lake, late_catalog: DataFrame) -> list[str]:
     rows keep their ids. Only months with such a play are rewritten, so a repeat changes nothing.
     Returns those months' partitions.
     """
-    store = FactStore(lake, REPAIRABLE_FACTS)
     lake.recover(REPAIRABLE_FACTS)
     waiting = F.col("matched_in").eqNullSafe("none")
     new_keys = keyed_catalog(late_catalog).select(*MATCH_KEY)
     months = REPAIRABLE_FACTS.partitions_of(
-        lookup_join(store.read().where(waiting), new_keys, MATCH_KEY, "semi")
+        lookup_join(lake.read(REPAIRABLE_FACTS).where(waiting), new_keys, MATCH_KEY, "semi")
     )
     if months:
-        stored = lake.read_partitions(REPAIRABLE_FACTS, months)
+        table = lake.as_stored(REPAIRABLE_FACTS, months)
+        stored = lake.read_partitions(table, months)
         retried = match_catalog(stored.where(waiting).drop("song_id", "artist_id"), late_catalog)
         repaired = _labelled(retried.where("matched"), "late").drop("songplay_id")
         kept = stored.where(~waiting).unionByName(retried.where(~F.col("matched")).drop("matched"))
-        store.replace_months(months, repaired, kept)
+        FactStore(lake, table).replace_months(months, repaired, kept)
     return months
 
 

@@ -19,6 +19,7 @@ from dimlake.sources.feeds import Feed, stage
 from dimlake.workspace import materialize
 
 _UNPARSED = "_unparsed"
+_BYTE_ORDER_MARK = "\ufeff"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -100,21 +101,26 @@ def read_numbered_lines(spark: SparkSession, input_root: str, feed: Feed) -> Dat
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Drop blank lines, and add the raw fields of each ``line_text`` and a ``malformed`` flag."""
+    """Drop blank lines, and add the raw fields of each ``line_text`` and a ``malformed`` flag.
+
+    This agrees with the file reader wherever a line holds at most one record. Of several objects on
+    a line both see the first; an array of objects is malformed here, but the reader takes it apart.
+    """
     # from_json rewrites bare numbers (1700000000000.0 becomes 1.7E12), which the file reader does
     # not. Quoting them first keeps their text, so that both ways stage the same values.
     names = "|".join(re.escape(field.source) for field in feed.fields)
     bare_number = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
     record = F.from_json(
-        F.regexp_replace("line_text", bare_number, '$1"$2"'),
+        F.regexp_replace(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)), bare_number, '$1"$2"'),
         feed.json_schema.add(_UNPARSED, StringType()),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED},
     )
     parsed = lines.where(F.col("line_text").rlike(r"[^ \t]")).withColumn("_record", record)
+    unparsed = F.col("_record").isNull() | F.col("_record")[_UNPARSED].isNotNull()
     return parsed.select(
         *lines.columns,
         *(F.col("_record")[field.source].alias(field.raw_name) for field in feed.fields),
-        (F.col("_record").isNull() | F.col("_record")[_UNPARSED].isNotNull()).alias("malformed"),
+        (unparsed | ~F.is_valid_utf8("line_text")).alias("malformed"),
     )
 
 

@@ -1,7 +1,7 @@
 """A folder of plain Parquet tables, and changes to them that survive a stop.
 
-Whole tables are written by Spark's own writer. A partial change, an append or a replacement of
-partitions, cannot be done in one step, so it takes three:
+A whole table is replaced by Spark's own writer, and counts as unfinished until that has ended. A
+partial change, an append or a replacement of partitions, takes three steps:
 
 1. its rows are written under ``_staging/``;
 2. a note under ``_pending/<table>/`` records it, which is the moment it takes effect;
@@ -28,6 +28,7 @@ from dimlake.workspace import new_folder
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
+_REPLACING = "_REPLACING"
 _SPARK_WORK_FOLDERS = ("_temporary", ".spark-staging-")
 
 
@@ -100,7 +101,8 @@ class Lake:
 
     def partitions(self, table: Table) -> list[str]:
         """The table's partition folders; an unpartitioned table has the one folder ""."""
-        return self._partition_folders(table, self.path(table))
+        bases = [self.path(table), *map(self._staged_rows, self._pending(table).values())]
+        return sorted({folder for base in bases for folder in self._partition_folders(table, base)})
 
     def data_files(self, table: Table, partition: str = "") -> list[str]:
         """Names of the data files in one partition folder."""
@@ -109,7 +111,8 @@ class Lake:
     def leftovers(self) -> list[str]:
         """Work folders of stopped runs, which hold copies of rows until someone deletes them.
 
-        The rows of a pending change are still needed, and are not listed.
+        Ask only while no job is writing, because a running job's folders look the same. The rows of
+        a pending change are still needed, and are not listed.
         """
         notes, staging = f"{self.root}/_pending", f"{self.root}/_staging"
         needed = {
@@ -145,14 +148,17 @@ class Lake:
             self.recover(table)
         elif mode == "ignore" and self.files.exists(self.path(table)):
             return
-        if mode == "append":
-            self._open_for_change(table)
         rows = self._storable(table, rows)
         if not arranged:
             rows = arrange(rows, table, files=files)
-        writer = _writer(rows, table).option("partitionOverwriteMode", "static")
-        writer.mode(mode).parquet(self.path(table))
-        self._mark_complete(table)
+
+        if mode == "append":
+            self._commit(table, rows, f"append-{uuid.uuid4().hex}")
+        elif mode == "overwrite":
+            self._overwrite_table(table, rows)
+        else:
+            _writer(rows, table).mode(mode).parquet(self.path(table))
+            self._mark_complete(table)
         logger.info("wrote %s, partitioned by %s", self.path(table), list(table.partition_by))
 
     def has_change(self, table: Table, name: str) -> bool:
@@ -225,6 +231,14 @@ class Lake:
             logger.warning("finishing the interrupted change %s of %s", name, table.name)
             self._apply(table, name, change)
 
+    def _overwrite_table(self, table: Table, rows: DataFrame) -> None:
+        # Spark deletes the old files one by one, and their own marker may be the last to go.
+        self.files.write_text(f"{self._notes(table)}/{_REPLACING}")
+        writer = _writer(rows, table).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path(table))
+        self._mark_complete(table)
+        self.files.move(f"{self._notes(table)}/{_REPLACING}", f"{self.path(table)}/_REPLACED")
+
     def _storable(self, table: Table, rows: DataFrame) -> DataFrame:
         declared = rows.select(*table.names)
         return protect_folder_names(declared, table, self.files.allows_unicode_names())
@@ -235,7 +249,8 @@ class Lake:
         self._mark_complete(table)
 
     def _refuse_remains(self, table: Table) -> None:
-        if self.files.exists(self.path(table)) and not self._is_complete(table):
+        traces = self.path(table), f"{self._notes(table)}/{_REPLACING}"
+        if any(map(self.files.exists, traces)) and not self._is_complete(table):
             raise UnfinishedTable(self.path(table))
 
     def _commit(
@@ -263,8 +278,9 @@ class Lake:
             replaces = sorted({*replaces, *self._partition_folders(table, staged_rows)})
         folder = staging.path.rpartition("/")[2]
         change = _Change(folder, table.columns, table.rows_per_file, replaces, files)
-        self.files.write_text(f"{staging.path}/note", json.dumps(asdict(change)))
-        self.files.move(f"{staging.path}/note", f"{self._notes(table)}/{name}")
+        note = f"{self._staged_rows(change)}/_NOTE"
+        self.files.write_text(note, json.dumps(asdict(change)))
+        self.files.move(note, f"{self._notes(table)}/{name}")
         self._apply(table, name, change)
         staging.remove()
 
@@ -330,13 +346,17 @@ class Lake:
         }
 
     def _staged_rows(self, change: _Change) -> str:
-        return f"{self.root}/_staging/{change.folder}/rows"
+        folder = f"{self.root}/_staging/{change.folder}/rows"
+        if not self.files.exists(folder):
+            raise FileNotFoundError(f"{folder} was deleted before its rows reached their table")
+        return folder
 
     def _is_complete(self, table: Table) -> bool:
-        return self.files.exists(f"{self.path(table)}/{_COMPLETE}")
+        replacing = self.files.exists(f"{self._notes(table)}/{_REPLACING}")
+        return not replacing and self.files.exists(f"{self.path(table)}/{_COMPLETE}")
 
     def _mark_complete(self, table: Table) -> None:
-        if not self._is_complete(table):
+        if not self.files.exists(f"{self.path(table)}/{_COMPLETE}"):
             self.files.write_text(f"{self.path(table)}/{_COMPLETE}")
 
 

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -29,10 +30,12 @@ class StreamJob(ABC):
                 through what has arrived and then ends.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = f"{self.lake.root}/_streams/{self.name}"
+        series = f"{self.name}-{self._series_id(checkpoint)}"
         return (
             self.prepare(events)
-            .writeStream.option("checkpointLocation", f"{self.lake.root}/_streams/{self.name}")
-            .foreachBatch(lambda rows, number: self.apply(rows, f"{self.name}-{number}"))
+            .writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda rows, number: self.apply(rows, f"{series}-{number}"))
             .trigger(**trigger)
             .start()
         )
@@ -52,3 +55,10 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as stored so far."""
+
+    def _series_id(self, checkpoint: str) -> str:
+        """A new checkpoint counts from 0 again, and its batches must not pass for stored ones."""
+        file = f"{checkpoint}/_SERIES"
+        if not self.lake.files.exists(file):
+            self.lake.files.write_text(file, uuid.uuid4().hex)
+        return self.lake.files.read_text(file)

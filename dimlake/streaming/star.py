@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.model.dimensions import USER_PROFILE, dim_time, latest_profiles
+from dimlake.model.dimensions import USER_PROFILE, latest_profiles
 from dimlake.model.facts import fact_rows
 from dimlake.model.plays import filter_plays
-from dimlake.model.tables import DIM_TIME, DIM_USERS, FACT_SONGPLAYS
-from dimlake.operators.joins import without_keys
+from dimlake.model.tables import DIM_USERS, FACT_SONGPLAYS
 from dimlake.plans.fact_store import FactStore
+from dimlake.plans.incremental import add_seconds
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 from dimlake.sources.snapshots import Snapshots
@@ -41,13 +41,8 @@ class LogToLake(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         with Scratch(self.lake.spark) as scratch:
             plays = scratch.materialize(rows)
-            months = DIM_TIME.partitions_of(
-                plays.select(F.year("ts").alias("year"), F.month("ts").alias("month"))
-            )
-            known = self.lake.read_partitions(DIM_TIME, months).select("start_time")
-            new_seconds = without_keys(dim_time(plays), known)
             # Seconds go first, so that no reader finds a fact without its time row.
-            self.lake.append_once(DIM_TIME, new_seconds, batch)
+            add_seconds(self.lake, plays)
             FactStore(self.lake).append_once(fact_rows(plays, self._catalog), batch)
 
     def read(self) -> DataFrame:

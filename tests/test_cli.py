@@ -1,7 +1,7 @@
 import pytest
 
 from dimlake.cli import CATALOG_STREAMS, EVENT_STREAMS, LAKE_REPORTS, main
-from dimlake.model.tables import DIM_SONGS, FACT_SONGPLAYS
+from dimlake.model.tables import DIM_SONGS, DIM_USERS, FACT_SONGPLAYS
 from tests.sample_feeds import JANUARY, write_feeds
 from tests.support import bag, data_files, values, write_lines
 
@@ -33,9 +33,22 @@ def test_a_lake_is_built_and_maintained(feeds, lake, tmp_path):
     assert len(data_files(lake.path(FACT_SONGPLAYS))) == 2
     assert len(set(values(lake.read(FACT_SONGPLAYS), "songplay_id"))) == 7
 
-    main(["backfill", feeds, lake.root, "2019", "1"])
+    main(["backfill", feeds, lake.root, "2019", "1", "--also", f"{tmp_path}/new.json"])
     main(["erase-closed", feeds, lake.root])
-    assert listeners() == {(2,): 3, (None,): 1}
+    assert listeners() == {(2,): 5, (None,): 1}
+
+
+def test_no_later_job_brings_an_erased_user_back(feeds, lake):
+    main(["refresh", feeds, lake.root])
+    for command, *arguments in [
+        ["erase-closed"],
+        ["backfill", "2018", "12"],
+        ["load-delivery", "1", f"{feeds}/log_data/2018/12/events.json"],
+        ["refresh", "--repeatable-ids"],
+    ]:
+        main([command, feeds, lake.root, *arguments])
+        assert set(values(lake.read(FACT_SONGPLAYS), "user_id")) == {2, None}
+        assert set(values(lake.read(DIM_USERS), "user_id")) == {2, 4}
 
 
 @pytest.mark.parametrize("job", [*CATALOG_STREAMS, *EVENT_STREAMS])

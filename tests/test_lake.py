@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dimlake.filesystem import FileSystem
@@ -97,6 +98,31 @@ def test_a_half_written_table_is_refused(lake, numbers):
     assert bag(lake.read(PARTED)) == Counter(NEW)
 
 
+def test_a_table_is_refused_from_the_moment_its_old_files_may_go(lake, numbers):
+    lake.write(PARTED, numbers(OLD))
+    with stopping_at(DataFrameWriter, "parquet"):
+        lake.write(PARTED, numbers(NEW))
+    with pytest.raises(UnfinishedTable):
+        lake.read_partitions(PARTED, ["part=1"])
+
+
+def test_an_append_does_not_adopt_the_tasks_of_a_killed_run(lake, numbers):
+    lake.write(FLAT, numbers(OLD))
+    numbers(NEW).write.parquet(f"{lake.path(FLAT)}/_temporary/0/task_1_0001_m_000000")
+    lake.write(FLAT, numbers(NEW), "append")
+    assert bag(lake.read(FLAT)) == Counter(OLD + NEW)
+
+
+def test_a_change_whose_rows_vanished_does_not_count_as_done(lake, numbers, tmp_path):
+    def take_away(staged):
+        Path(lake.leftovers()[0]).rename(tmp_path / "elsewhere")
+
+    with pytest.raises(FileNotFoundError):
+        lake.append_once(PARTED, numbers(NEW), "load", on_staged=take_away)
+    lake.append_once(PARTED, numbers(NEW), "load")
+    assert bag(lake.read(PARTED)) == Counter(NEW)
+
+
 @pytest.mark.parametrize("move", [1, 2, 3, 4])
 def test_an_append_is_all_or_nothing_wherever_it_stops(lake, numbers, move):
     lake.write(PARTED, numbers(OLD))

@@ -5,15 +5,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from dimlake.filesystem import FileSystem
-from dimlake.model.dimensions import dim_users
+from dimlake.model.dimensions import dim_time, dim_users
 from dimlake.model.facts import fact_rows
-from dimlake.model.tables import DIM_USERS, FACT_SONGPLAYS
+from dimlake.model.tables import DIM_TIME, DIM_USERS, FACT_SONGPLAYS
 from dimlake.plans.compaction import compact, compaction_report
 from dimlake.plans.erasure import closed_accounts, erase_users
 from dimlake.plans.fact_store import FactStore
-from dimlake.plans.incremental import DELIVERED_FACTS, backfill_month, load_delivery
+from dimlake.plans.incremental import (
+    DELIVERED_FACTS,
+    ShrinkingBackfill,
+    backfill_month,
+    load_delivery,
+)
 from dimlake.plans.merges import CURRENT_SONGS, CURRENT_USERS, merge_songs, upsert_users
 from dimlake.plans.rematch import REPAIRABLE_FACTS, rematch_plays, store_repairable_facts
+from dimlake.plans.suppression import ERASED_USERS
 from dimlake.sources.snapshots import Snapshots
 from tests.support import (
     at,
@@ -86,6 +92,38 @@ def test_a_backfill_replaces_only_its_month(spark, lake, catalog):
     assert has_unique_ids(lake)
 
 
+def test_a_backfill_from_incomplete_input_is_refused(spark, lake, catalog):
+    load_delivery(lake, staged_events(spark, [play("2024-12-05")]), catalog, 1)
+    with pytest.raises(ShrinkingBackfill):
+        backfill_month(lake, staged_events(spark, []), catalog, 2024, 12)
+    assert lake.read(FACT_SONGPLAYS).count() == 1
+    backfill_month(lake, staged_events(spark, []), catalog, 2024, 12, allow_fewer=True)
+    assert lake.read(FACT_SONGPLAYS).count() == 0
+
+
+def test_loads_and_backfills_extend_the_time_dimension(spark, lake, catalog):
+    plays = [play("2024-11-05"), play("2024-12-05"), play("2024-12-06")]
+    lake.write(DIM_TIME, dim_time(staged_events(spark, plays[:1])))
+    load_delivery(lake, staged_events(spark, plays[:2]), catalog, 1)
+    assert lake.read(DIM_TIME).count() == 2
+    backfill_month(lake, staged_events(spark, plays), catalog, 2024, 12)
+    assert sorted(values(lake.read(DIM_TIME), "start_time")) == [row["ts"] for row in plays]
+
+
+def test_a_period_includes_a_month_that_only_a_stopped_load_has(spark, lake, catalog):
+    with stopping_at(FileSystem, "move", 2):
+        load_delivery(lake, staged_events(spark, [play("2024-12-05")]), catalog, 1)
+    assert FactStore(lake).read_period(date(2024, 11, 1), date(2025, 1, 1)).count() == 1
+
+
+def test_rematching_keeps_the_columns_of_other_loads(spark, lake, catalog):
+    events = staged_events(spark, [play("2024-12-05", song="Late")])
+    store_repairable_facts(lake, events, catalog)
+    load_delivery(lake, events, catalog, 7)
+    rematch_plays(lake, staged_catalog(spark, [song(title="Late")]))
+    assert bag(lake.read(DELIVERED_FACTS), "delivery") == {(7,): 1, (None,): 1}
+
+
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0, 1]])
 def test_user_merges_depend_on_neither_order_nor_repeats(spark, lake, order):
     deliveries = [
@@ -174,7 +212,8 @@ def test_erasure_leaves_no_trace_in_any_file(spark, lake, catalog, either_join):
         "dim_users": {"": 1},
         "fact_songplays": {DECEMBER: 1, "year=2025/month=1": 1},
     }
-    for file in data_files(lake.root):
+    assert values(lake.read(ERASED_USERS), "user_id") == [1]
+    for file in data_files(lake.root).keys() - data_files(lake.path(ERASED_USERS)).keys():
         assert 1 not in pq.ParquetFile(file).read()["user_id"].to_pylist()
     assert bag(lake.read(DELIVERED_FACTS), "user_id", "delivery") == Counter([(2, 7), (None, 7)])
     assert month_files(lake, NOVEMBER) == untouched

@@ -82,6 +82,15 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, lake, tmp_path):
     assert bag(job.read(), "n_plays", "n_late") == {(2, 1): 1}
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_repeats(spark, lake, tmp_path):
+    job, event = HourlyPlays(lake), {"page": "NextSong", "ts": epoch_ms(MIDNIGHT)}
+    for root in (tmp_path / "first", tmp_path / "second"):
+        write_lines(root / "log_data/2024/12/events.json", [event])
+        job.catch_up(stream_log_files(spark, str(root)))
+        os.rename(f"{lake.root}/_streams", root / "retired")
+    assert values(job.read(), "n_plays") == [2]
+
+
 def test_users_follow_event_time_not_arrival(lake, replay):
     users = replay(
         LiveUsers(lake),
