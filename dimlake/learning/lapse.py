@@ -30,12 +30,16 @@ def predict_lapsed_users(events: DataFrame, cutoff: date, days: int = 28) -> Dat
     """For each listener of the ``days`` before ``cutoff``, the ``risk`` of a silence as long.
 
     A logistic regression is trained on the same question asked ``days`` earlier, whose answer is
-    known by the cutoff. Later events fill in ``lapsed``, the true outcome, and nothing else.
+    known by the cutoff; if the log is too short for that, on a half or a quarter as long a silence.
+    Later events fill in ``lapsed``, the true outcome, and nothing else.
     """
-    rehearsal = cutoff - timedelta(days=days)
-    activity = materialize(_activity(events, [rehearsal, cutoff], days))
+    rehearsals = {cutoff - timedelta(days=max(days // part, 1)) for part in (1, 2, 4)}
     features = _features(days)
-    described = activity.withColumns({**features, "label": F.col("later_plays") == 0})
+    described = materialize(_activity(events, cutoff, sorted(rehearsals), days)).withColumns(
+        {**features, "label": F.col("later_plays") == 0}
+    )
+    outcomes = dict(described.groupBy("as_of").agg(F.count_distinct("label")).collect())
+    rehearsal = min(rehearsals, key=lambda as_of: (outcomes.get(as_of) != 2, as_of))
     scored = with_learned_probability(
         described.where(F.col("as_of") == cutoff),
         described.where(F.col("as_of") == rehearsal),
@@ -51,7 +55,7 @@ def predict_lapsed_users(events: DataFrame, cutoff: date, days: int = 28) -> Dat
     )
 
 
-def _activity(events: DataFrame, dates: list[date], days: int) -> DataFrame:
+def _activity(events: DataFrame, cutoff: date, rehearsals: list[date], days: int) -> DataFrame:
     """What each user did around each ``as_of`` date, if they played in the ``days`` before it."""
     counts = {name: F.col("page").isin(*pages) for name, pages in _SIGNALS.items()}
     counts["paid_plays"] = counts["plays"] & is_paid()
@@ -62,8 +66,9 @@ def _activity(events: DataFrame, dates: list[date], days: int) -> DataFrame:
     )
     age, played = F.datediff("as_of", "day"), F.col("plays") > 0
     recent = age.between(1, days)
+    may_be_seen = (F.col("day") < cutoff) | (F.col("as_of") == cutoff)
     return (
-        daily.withColumn("as_of", F.explode(F.lit(dates)))
+        daily.withColumn("as_of", F.explode(F.lit([*rehearsals, cutoff])))
         .groupBy("user_id", "as_of")
         .agg(
             *(sum_where(recent, name).alias(name) for name in counts),
@@ -71,7 +76,7 @@ def _activity(events: DataFrame, dates: list[date], days: int) -> DataFrame:
             F.count_if(played & age.between(1, days // 2)).alias("latest_days"),
             F.count_if(played & age.between(days + 1, 2 * days)).alias("earlier_days"),
             F.min(F.when(played & recent, age)).alias("idle_days"),
-            sum_where(age.between(1 - days, 0), "plays").alias("later_plays"),
+            sum_where(age.between(1 - days, 0) & may_be_seen, "plays").alias("later_plays"),
         )
         .where(F.col("plays") > 0)
     )

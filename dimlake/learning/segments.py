@@ -35,6 +35,9 @@ def listener_segments(events: DataFrame, segments: int = 4, attempts: int = 3) -
     points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(shares)
     fits = (partial(KMeans(k=segments, seed=n, tol=1e-3).fit, points) for n in range(attempts))
     model = min(run_together(events.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    if len(model.clusterCenters()) < segments:
+        # Among few distinct habits, the usual two steps of seeding can overlook the rare ones.
+        model = KMeans(k=segments, seed=0, tol=1e-3, initSteps=4 * segments).fit(points)
 
     typical = [centre.dot(range(len(DAY_PARTS))) for centre in model.clusterCenters()]
     in_order = sorted(range(len(typical)), key=typical.__getitem__)

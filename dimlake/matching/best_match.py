@@ -26,7 +26,8 @@ def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int =
 
     Nearly every match key has a few recordings, which travel to its plays in one array. A key with
     more than ``shortlist`` sends its first ones by id, and a sorted sweep adds the two that lie
-    nearest to each length. So ``shortlist`` changes the cost, not the result.
+    nearest to each length. So ``shortlist`` changes only the cost, unless a length is so absurdly
+    large that different durations are equally far from it in floating point.
     """
     records = require_keys(keyed_catalog(catalog), "song_id").select(
         *MATCH_KEY, finite_or_null(F.col("duration")).alias("length"), "song_id", "artist_id"

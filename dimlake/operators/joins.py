@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.selection import has_keys, require_keys
+from dimlake.operators.sizing import fits_broadcast, not_broadcast
 from dimlake.workspace import shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
@@ -15,12 +16,6 @@ _FILTERING_JOINS = ("semi", "anti")
 _PIECES_PER_TASK = 8
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -92,7 +87,8 @@ class RepeatedLookup:
             self._hot = _HotKeys(self._rows, self._keys)
             salted = self._hot.split(self._rows, "_salt")
             self._placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-        return self._placed.join(self._hot.copied(lookup, "_salt"), keys).drop("_salt")
+        copies = not_broadcast(self._hot.copied(lookup, "_salt"))
+        return self._placed.join(copies, keys).drop("_salt")
 
 
 def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
@@ -115,7 +111,7 @@ def _salted_join(
         side.withColumn("_hash", F.xxhash64(*keys, "_salt"))
         for side in (hot.split(rows, "_salt", spread_by), hot.copied(lookup, "_salt"))
     )
-    return salted.join(copies, ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
+    return salted.join(not_broadcast(copies), ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
 class _HotKeys:

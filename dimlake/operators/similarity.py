@@ -1,7 +1,7 @@
 """Finding near values and near texts without comparing everything that shares a key."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from dimlake.functions.numbers import quotient
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.ordered import with_last_seen, with_range_blocks
+from dimlake.operators.selection import union_all
 from dimlake.workspace import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 5
 
+# From this many targets with one signature, cutting them again is cheaper than measuring each.
+_CROWD = 100
+
 
 def with_nearest(
     probes: DataFrame, points: DataFrame, keys: Sequence[str], axis: str, value: str
@@ -47,6 +51,9 @@ def edit_distance_join(
     between moved by at most two places. Rows are joined on a hash of these three, for each possible
     damage, and only the pairs that meet are measured. None is missed, and a text's length does not
     change the number of its hashes.
+
+    Where many targets share a hash, as a long series with one prefix does, the same is done again
+    with only the two segments in which they differ.
     """
     if not 0 <= max_distance <= MAX_EDITS:
         raise ValueError(f"max_distance must be between 0 and {MAX_EDITS}")
@@ -60,39 +67,60 @@ def edit_distance_join(
         for growth in moves
         if abs(shift) + abs(growth - shift) <= max_distance
     ]
-    index = materialize(_with_signatures(targets, target_text, as_stored))
-    met = lookup_join(
-        _with_signatures(probes, probe_text, as_edited),
-        index,
-        ["_signature", *keys],
-        "inner",
-        many_matches=True,
-    )
+    signature = ["_signature", *keys]
+    asking = probes.withColumns({"_signature": F.lit(0), "_rest": F.col(probe_text)})
+    listed = targets.withColumns({"_signature": F.lit(0), "_rest": F.col(target_text)})
+    meetings = []
+    while True:
+        asking = _with_signatures(asking, as_edited)
+        listed = materialize(_with_signatures(listed, as_stored))
+        crowds = _crowds(listed, signature)
+        sparse = listed if crowds is None else lookup_join(listed, crowds, signature, "anti")
+        sides = asking.drop("_rest"), sparse.drop("_rest")
+        meetings.append(lookup_join(*sides, signature, "inner", many_matches=True))
+        if crowds is None:
+            break
+        asking = materialize(lookup_join(asking, crowds, signature, "semi").distinct())
+        listed = lookup_join(listed, crowds, signature, "semi")
+
+    met = union_all(meetings)
     measured = met.withColumn("distance", F.levenshtein(probe_text, target_text, max_distance))
     return measured.where(F.col("distance") >= 0).drop("_signature").distinct()
 
 
-def _with_signatures(rows: DataFrame, text: str, cases: Sequence[tuple[int, ...]]) -> DataFrame:
-    """One row per case: two damaged segments, the shift between them, and the change in length."""
+def _crowds(listed: DataFrame, signature: Sequence[str]) -> DataFrame | None:
+    """The signatures of many targets that could still differ by more than the edits allowed."""
+    sizes = listed.where(F.length("_rest") > MAX_EDITS).groupBy(*signature).count()
+    crowds = sizes.where(F.col("count") > _CROWD).select(*signature)
+    return None if crowds.isEmpty() else materialize(crowds)
+
+
+def _with_signatures(rows: DataFrame, cases: Sequence[tuple[int, ...]]) -> DataFrame:
+    """For each case, hash the intact part of ``_rest`` into ``_signature`` and keep what remains.
+
+    A case names two damaged segments, the shift of those between them, and the change in length.
+    """
     listed = F.expr("array(" + ", ".join(f"struct{case}" for case in cases) + ")")
     first, second, shift, growth = map(F.col, ("_first", "_second", "_shift", "_growth"))
     target_length = F.col("_length") - growth
 
-    def piece(start: Column, end: Column, moved_by: Column) -> Column:
-        begin, stop = (quotient(target_length * cut, _SEGMENTS).cast("int") for cut in (start, end))
-        return F.substr(text, begin + moved_by + 1, stop - begin)
-
-    signature = F.xxhash64(
-        target_length,
-        first,
-        second,
-        piece(F.lit(0), first, F.lit(0)),
-        piece(first + 1, second, shift),
-        piece(second + 1, F.lit(_SEGMENTS), growth),
-    )
+    def start_of(segment: Column) -> Column:
+        return quotient(target_length * segment, _SEGMENTS).cast("int")
+
+    tail = start_of(second + 1) + growth
+    middle = [F.least(start_of(segment) + shift, tail) for segment in (first + 1, second)]
+    cuts = [F.lit(0), start_of(first), *middle, tail, F.col("_length")]
+    pieces = [F.substr("_rest", start + 1, end - start) for start, end in pairwise(cuts)]
+    intact, damaged = pieces[::2], pieces[1::2]
     return (
-        rows.withColumn("_length", F.length(text))
+        rows.withColumn("_length", F.length("_rest"))
         .select("*", F.inline(listed).alias("_first", "_second", "_shift", "_growth"))
         .where(target_length >= 0)
-        .select(*rows.columns, signature.alias("_signature"))
+        .withColumns(
+            {
+                "_signature": F.xxhash64("_signature", target_length, first, second, *intact),
+                "_rest": F.concat(*damaged),
+            }
+        )
+        .select(*rows.columns)
     )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimlake.operators.joins import fits_broadcast
 from dimlake.operators.selection import union_all
+from dimlake.operators.sizing import fits_broadcast
 from dimlake.workspace import shuffle_tasks
 
 ROWS_PER_FILE = 20_000_000

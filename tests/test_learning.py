@@ -131,6 +131,23 @@ def test_lapse_periods_include_their_start_but_not_their_end(spark):
     assert sorted(bag(users, "user_id", "recent_plays", "lapsed")) == [(1, 2, True), (2, 1, False)]
 
 
+def test_lapse_risk_is_learned_from_a_short_log_too(spark):
+    gone = [play("2025-01-10", user) for user in range(20)]
+    loyal = [play(at("2025-01-10", n * 86_400), user) for user in range(20, 40) for n in range(40)]
+    users = predict_lapsed_users(staged_events(spark, gone + loyal), CUTOFF).toPandas()
+    assert area_under_roc(users.risk, users.lapsed) == 1
+
+
+def test_a_rare_habit_still_gets_the_fourth_segment(spark):
+    habits = [[0]] * 40 + [[18]] * 40 + [[0] * 19 + [6]] * 20 + [[0] * 99 + [6]]
+    plays = [
+        play(at("2025-01-01", 3600 * hour), user)
+        for user, hours in enumerate(habits)
+        for hour in hours
+    ]
+    assert set(values(listener_segments(staged_events(spark, plays)), "segment")) == {0, 1, 2, 3}
+
+
 def test_segments_explain_most_of_the_variance(sample):
     users = listener_segments(sample.events).toPandas()
     shares = users[list(DAY_PARTS)]

@@ -13,6 +13,7 @@ from dimlake.operators.adhoc import run_sql
 from dimlake.operators.cleaning import blanks_to_null, trim_strings
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.keys import with_sequential_key
+from dimlake.workspace import materialize
 from tests.support import NO_BROADCAST, UNUSUAL_SESSION, bag, frame, physical_plan, settings, values
 
 FIXED_TASKS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -85,6 +86,13 @@ def test_a_lookup_is_held_in_memory_only_if_it_passes_the_size_check(spark, limi
         assert joined.count() == 500
 
 
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark):
+    lookup = materialize(spark.range(300_000).withColumn("title", F.lit("la " * 400)))
+    rows = spark.range(10_000_000)
+    assert "BroadcastHashJoin" in physical_plan(rows.join(lookup, "id", "left"))
+    assert "BroadcastHashJoin" not in physical_plan(lookup_join(rows, lookup, ["id"]))
+
+
 def test_lookup_join_refuses_joins_that_splitting_would_break(spark):
     with pytest.raises(ValueError):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

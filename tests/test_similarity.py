@@ -47,6 +47,17 @@ def test_edit_distance_join_finds_every_near_pair(spark, either_join, limit):
     assert bag(near, "k", "p", "t", "distance") == expected
 
 
+def test_a_series_with_a_common_frame_is_cut_again_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("dimlake.operators.similarity._CROWD", 2)
+    chance = random.Random(0)
+    frames = ["Live at the hall {}", "{} (remastered twice)", "Take {} of many", "{}"]
+    targets = {f.format("".join(chance.choices(LETTERS, k=5))) for f in frames for _ in range(25)}
+    probes = {mistyped(chance, text, n % 4) for text in sorted(targets) for n in range(1, 7)}
+    expected = Counter((p, t) for p in probes for t in targets if levenshtein(p, t) <= 2)
+    sides = frame(spark, "p string", zip(probes)), frame(spark, "t string", zip(targets))
+    assert bag(edit_distance_join(*sides, [], "p", "t"), "p", "t") == expected
+
+
 def test_edit_distance_join_reads_long_texts_to_their_end(spark):
     stem = "la " * 700
     probes = frame(spark, "p string", [(stem + "xy",), (stem + "xyz",)])
