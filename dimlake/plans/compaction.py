@@ -34,7 +34,7 @@ class FileCount:
 
 
 def compact(lake: Lake, table: Table, rows_per_file: int = 1_000_000) -> list[FileCount]:
-    """Rewrite each fragmented partition into few files of at most ``rows_per_file`` rows.
+    """Rewrite each partition, where needed, into few files of at most ``rows_per_file`` rows.
 
     The new files are in key order and cover separate key ranges, and a partition has at most twice
     as many as it must. Rows are unchanged, also in columns that ``table`` does not declare. A stop
@@ -42,17 +42,24 @@ def compact(lake: Lake, table: Table, rows_per_file: int = 1_000_000) -> list[Fi
     """
     lake.recover(table)
     files = {folder: len(lake.data_files(table, folder)) for folder in lake.partitions(table)}
-    sizes = table.partition_sizes(lake.read(table))
-    fragmented = [
-        partition
-        for partition, size in sizes.items()
-        if files[partition] > _TOLERATED_SURPLUS * _target_files(size, rows_per_file)
-    ]
-    if fragmented:
-        stored = replace(lake.as_stored(table, fragmented), rows_per_file=rows_per_file)
-        targets = {p: _target_files(sizes[p], rows_per_file) for p in fragmented}
-        rows = lake.read_partitions(stored, fragmented)
-        lake.replace_partitions(stored, fragmented, rows, files=targets)
+    sizes = (
+        lake.read(table)
+        .select(table.partition_folder().alias("partition"), F.input_file_name().alias("file"))
+        .groupBy("partition", "file")
+        .count()
+        .groupBy("partition")
+        .agg(F.sum("count"), F.max("count"))
+    )
+    targets = {}
+    for partition, rows, largest_file in sizes.collect():
+        target = _target_files(rows, rows_per_file)
+        if largest_file > rows_per_file or files[partition] > _TOLERATED_SURPLUS * target:
+            targets[partition] = target
+
+    if targets:
+        chosen = sorted(targets)
+        stored = replace(lake.as_stored(table, chosen), rows_per_file=rows_per_file)
+        lake.replace_partitions(stored, chosen, lake.read_partitions(stored, chosen), files=targets)
     return [
         FileCount(partition, before, len(lake.data_files(table, partition)))
         for partition, before in files.items()

@@ -199,6 +199,12 @@ def test_compaction_keeps_every_row_and_column_even_across_a_stop(spark, lake, c
     assert data_files(lake.root) == compacted
 
 
+def test_compaction_splits_a_file_that_is_over_the_limit(spark, lake, catalog):
+    load_delivery(lake, staged_events(spark, [play("2024-12-05")] * 250), catalog, 1)
+    (count,) = compact(lake, FACT_SONGPLAYS, rows_per_file=100)
+    assert count.files_before == 1 and 3 <= count.files_after <= 6
+
+
 def test_erasure_leaves_no_trace_in_any_file(spark, lake, catalog, either_join):
     plays = [play("2024-11-05", 2), play("2024-12-05"), play("2025-01-05")]
     plays.append(play("2024-12-06", None))
