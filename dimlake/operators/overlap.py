@@ -54,9 +54,10 @@ def most_overlapping(
     members = lookup_join(members, items, ["item"], "inner")
 
     meetings = _narrow_meetings(members.where(F.col("width").isNull()))
-    if widest == flagged:
+    if len(widest) == len(flagged):
         partners = _complete_partners(meetings, min_shared)
     else:
+        # There are further wide groups, so the count of two items that are both in one is open.
         is_open = F.col("a_in_wide") & F.col("b_in_wide")
         meetings = materialize(meetings.where(is_open | (F.col("shared") >= min_shared)))
         partners = _complete_partners(meetings.where(~is_open), min_shared).unionByName(

@@ -15,7 +15,7 @@ from dimlake.workspace import materialize
 MAX_EDITS = 2
 _SEGMENTS = 5
 
-# From this many targets with one signature, cutting them again is cheaper than measuring each.
+# Cutting a probe once more costs about as much as measuring it against this many targets.
 _CROWD = 100
 
 
@@ -76,22 +76,30 @@ def edit_distance_join(
         listed = materialize(_with_signatures(listed, as_stored))
         crowds = _crowds(listed, signature)
         sparse = listed if crowds is None else lookup_join(listed, crowds, signature, "anti")
-        sides = asking.drop("_rest"), sparse.drop("_rest")
-        meetings.append(lookup_join(*sides, signature, "inner", many_matches=True))
+        sparse = sparse.withColumnRenamed("_rest", "_other_rest")
+        meetings.append(lookup_join(asking, sparse, signature, "inner", many_matches=True))
         if crowds is None:
             break
         asking = materialize(lookup_join(asking, crowds, signature, "semi").distinct())
         listed = lookup_join(listed, crowds, signature, "semi")
 
-    met = union_all(meetings)
-    measured = met.withColumn("distance", F.levenshtein(probe_text, target_text, max_distance))
-    return measured.where(F.col("distance") >= 0).drop("_signature").distinct()
+    # The damaged segments are much cheaper to compare than the whole texts, and rule out most.
+    close = union_all(meetings).where(F.levenshtein("_rest", "_other_rest", max_distance) >= 0)
+    return (
+        close.drop("_signature", "_rest", "_other_rest")
+        .withColumn("distance", F.levenshtein(probe_text, target_text, max_distance))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
 
 
 def _crowds(listed: DataFrame, signature: Sequence[str]) -> DataFrame | None:
-    """The signatures of many targets that could still differ by more than the edits allowed."""
-    sizes = listed.where(F.length("_rest") > MAX_EDITS).groupBy(*signature).count()
-    crowds = sizes.where(F.col("count") > _CROWD).select(*signature)
+    """The signatures of so many targets that cutting them again is cheaper than measuring each."""
+    sizes = listed.groupBy(*signature, F.length("_rest").alias("_length")).count()
+    length = F.col("_length")
+    # Each cut leaves 2/5 of the text and up to four times the rows, so long texts must pay more.
+    worth_cutting = (length > MAX_EDITS) & (F.col("count") > _CROWD * (length / _SEGMENTS) ** 1.5)
+    crowds = sizes.where(worth_cutting).select(*signature)
     return None if crowds.isEmpty() else materialize(crowds)
 
 

@@ -1,6 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
-from dimlake.cli import CATALOG_STREAMS, EVENT_STREAMS, LAKE_REPORTS, main
+from dimlake.cli import CATALOG_STREAMS, EVENT_STREAMS, LAKE_REPORTS, archive_queries, main
 from dimlake.model.tables import DIM_SONGS, DIM_USERS, FACT_SONGPLAYS
 from tests.sample_feeds import JANUARY, write_feeds
 from tests.support import bag, data_files, values, write_lines
@@ -76,3 +79,9 @@ def test_results_are_shown_or_stored(spark, feeds, refreshed, odd_archive, tmp_p
 
     main(["query", odd_archive, "upgrade_funnel", "--output", f"{tmp_path}/funnel"])
     assert spark.read.parquet(f"{tmp_path}/funnel").count() == 4
+
+
+def test_the_documentation_lists_every_query_and_stream():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)`", page, re.MULTILINE)
+    assert sorted(listed) == sorted([*archive_queries(), *CATALOG_STREAMS, *EVENT_STREAMS])
