@@ -33,6 +33,9 @@ class FileSystem:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(("_", ".")) == hidden)
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

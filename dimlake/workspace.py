@@ -6,10 +6,10 @@ lineage, lets each reader prune columns, and tells the optimizer its true size.
 """
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,20 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.filesystem import OwnFolder
 
-_choosing_folder = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may leave it unset."""
     context = spark.sparkContext
-    with _choosing_folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="dimlake-"))
-            folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _folder_for_one_machine()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -44,13 +40,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep it until the application ends."""
-    spark = frame.sparkSession
+def lasting_path(spark: SparkSession) -> str:
+    """An unused, fully qualified path that is removed when the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), "step")
-    stored = _write_and_read(frame, folder.path)
+    folder.make_folder(folder.path)
     folder.remove_at_exit()
-    return stored
+    return folder.qualified(f"{folder.path}/rows")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and keep it until the application ends."""
+    return _write_and_read(frame, lasting_path(frame.sparkSession))
 
 
 class Scratch:
@@ -70,7 +70,11 @@ class Scratch:
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Compute a frame now and keep it until the block ends."""
-        return _write_and_read(frame, f"{self._folder.path}/{uuid.uuid4().hex}")
+        return _write_and_read(frame, self.new_path())
+
+    def new_path(self) -> str:
+        """An unused, fully qualified path that is removed when the block ends."""
+        return self._folder.qualified(f"{self._folder.path}/{uuid.uuid4().hex}")
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -83,6 +87,11 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [job.result() for job in running]
 
 
+@cache
+def _folder_for_one_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='dimlake-')}"
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
