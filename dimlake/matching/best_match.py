@@ -17,6 +17,11 @@ from dimlake.operators.selection import (
 from dimlake.operators.similarity import with_nearest
 from dimlake.workspace import materialize
 
+# A bound on the relative error of a difference of doubles, and a width in seconds that covers it
+# for all lengths that a song can really have.
+_ROUNDING = 2.0**-50
+_FINEST_CELL = 2.0**-30
+
 
 def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int = 32) -> DataFrame:
     """One fact row per play, with the matching catalog song whose duration is nearest its length.
@@ -24,10 +29,9 @@ def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int =
     An unknown difference ranks last, and ties go to the smallest song and artist id.
     ``n_candidates`` counts the distinct songs that the play could have meant.
 
-    Nearly every match key has a few recordings, which travel to its plays in one array. A key with
-    more than ``shortlist`` sends its first ones by id, and a sorted sweep adds the two that lie
-    nearest to each length. So ``shortlist`` changes only the cost, unless a length is so absurdly
-    large that different durations are equally far from it in floating point.
+    Nearly every match key has a few recordings, which travel to its plays in one array. For a key
+    with more than ``shortlist``, a sorted sweep finds the best recording for each played length.
+    Both ways give the same song, so ``shortlist`` changes only the cost.
     """
     records = require_keys(keyed_catalog(catalog), "song_id").select(
         *MATCH_KEY, finite_or_null(F.col("duration")).alias("length"), "song_id", "artist_id"
@@ -50,7 +54,7 @@ def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int =
     if not crowded.isEmpty():
         nearest = _nearest_recordings(plays, recordings, crowded)
         offered = lookup_join(offered, nearest, [*MATCH_KEY, "length"], spread_by="ts").withColumn(
-            "options", F.concat("options", F.array_compact(F.array("below", "above")))
+            "options", F.concat("options", F.array_compact(F.array("nearest")))
         )
 
     chosen = offered.withColumn("best", F.array_min(F.transform("options", _rank))).withColumns(
@@ -60,14 +64,39 @@ def best_match_songplays(events: DataFrame, catalog: DataFrame, shortlist: int =
 
 
 def _nearest_recordings(plays: DataFrame, recordings: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each length played under the given match keys, the recordings ``below`` and ``above``."""
+    """For each length played under the given match keys, the ``nearest`` recording.
+
+    Differences are rounded, so durations next to the one just below or above can tie with it. They
+    lie within the rounding error of it, and so in its own or a neighbouring cell of that width.
+    """
 
     def under_keys(rows: DataFrame) -> DataFrame:
         return lookup_join(require_keys(rows, "length"), keys, MATCH_KEY, "semi")
 
     lengths = under_keys(distinct_rows(plays, *MATCH_KEY, "length"))
-    nearest = with_nearest(lengths, under_keys(recordings), MATCH_KEY, "length", "recording")
-    return materialize(nearest)
+    timed = materialize(under_keys(recordings))
+    neighbour = F.explode(F.array_compact(F.array("below.length", "above.length")))
+    error = F.abs(F.col("neighbour") * _ROUNDING - F.col("length") * _ROUNDING)
+    probes = materialize(
+        with_nearest(lengths, timed, MATCH_KEY, "length", "recording")
+        .select(*MATCH_KEY, "length", neighbour.alias("neighbour"))
+        .withColumn("width", F.pow(2, F.ceil(F.log2(F.greatest(error, F.lit(_FINEST_CELL))))))
+    )
+
+    def cell(duration: str) -> Column:
+        return F.rint(F.col(duration) / F.col("width"))
+
+    widths = distinct_rows(probes, *MATCH_KEY, "width")
+    filed = lookup_join(timed.select(*MATCH_KEY, "recording"), widths, MATCH_KEY, "inner")
+    around = F.explode(F.array(*(cell("neighbour") + step for step in (-1, 0, 1))))
+    close = lookup_join(
+        probes.withColumn("cell", around),
+        materialize(filed.withColumn("cell", cell("recording.length"))),
+        [*MATCH_KEY, "width", "cell"],
+        "inner",
+    )
+    best = F.min_by("recording", _rank(F.col("recording"))).alias("nearest")
+    return materialize(close.groupBy(*MATCH_KEY, "length").agg(best))
 
 
 def _rank(recording: Column) -> Column:

@@ -10,7 +10,18 @@ from dimlake.crosscheck import duckdb_sql
 from dimlake.matching.best_match import best_match_songplays
 from dimlake.operators.overlap import most_overlapping
 from dimlake.operators.similarity import edit_distance_join, with_nearest
-from tests.support import UNUSUAL_SESSION, assert_same_table, bag, frame, run_duckdb, settings
+from tests.support import (
+    UNUSUAL_SESSION,
+    assert_same_table,
+    bag,
+    frame,
+    play,
+    run_duckdb,
+    settings,
+    song,
+    staged_catalog,
+    staged_events,
+)
 
 LETTERS = "abß🌙"
 
@@ -86,6 +97,18 @@ def test_best_match_is_the_same_when_keys_have_too_many_recordings_to_list(spark
     )
 
 
+@pytest.mark.parametrize("shortlist", [32, 1000])
+def test_durations_that_tie_only_by_rounding_go_to_the_smallest_id(spark, shortlist):
+    far = [song(f"A{n:02d}", duration=1e6 + n) for n in range(33)]
+    near = [song(f"B{n + 1}", duration=n * 1e-15) for n in range(3)]
+    lengths = {200.0: "B1", 2e-15: "B3", 1e6 + 32: "A32", 1e30: "A00", float("inf"): "A00"}
+    plays = [play("2025-01-01", user, length=length) for user, length in enumerate(lengths)]
+    found = best_match_songplays(
+        staged_events(spark, plays), staged_catalog(spark, far + near), shortlist
+    )
+    assert bag(found, "user_id", "song_id") == Counter(enumerate(lengths.values()))
+
+
 @pytest.mark.parametrize(
     ("n_wide", "min_shared", "narrow"),
     [(0, 2, 256), (1, 2, 8), (3, 2, 8), (3, 1, 8), (6, 3, 8), (70, 2, 4)],
