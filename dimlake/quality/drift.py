@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimlake.functions.numbers import sum_where
@@ -39,29 +39,40 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def volume_anomalies(events: DataFrame, weeks: int = 4, tolerance: float = 1.5) -> DataFrame:
-    """Each day's events beside the median of the same weekday in the ``weeks`` around it.
+def volume_anomalies(
+    events: DataFrame, weeks: int = 4, tolerance: float = 1.5, longest_outage: int = 366
+) -> DataFrame:
+    """Each day's events beside the median of that weekday's active days in the ``weeks`` around it.
 
-    ``finding`` is "drop" or "spike" where the two differ by more than the factor ``tolerance``. A
-    day without any event is listed if there are such weekdays on both sides of it; a day with fewer
-    than three to compare with is not judged.
+    Every day with an event is listed, and every empty day between two of them. ``finding`` is
+    "drop" or "spike" where a day is off the median by more than the factor ``tolerance``. It is
+    null for a usual day, and for one with fewer than two others to compare with.
+
+    Args:
+        longest_outage: More empty days in a row are no outage, but the distance from a wrong clock
+            to the real log, and are not listed.
     """
     days = require_keys(events, "ts").groupBy(day_of(F.col("ts")).alias("day")).count()
+    # The calendar bounds this window, however large the log is.
+    gap = F.datediff(F.lead("day").over(Window.orderBy("day")), "day") - 1
+    days = days.withColumn("gap", F.when(gap <= longest_outage, gap).otherwise(0))
+
     distance, actual, usual = F.col("distance"), F.col("n_events"), F.col("usual_events")
+    weekly = F.sequence(F.lit(-7 * weeks), F.lit(7 * weeks), F.lit(7))
+    compares = F.array_contains(weekly, distance)
     compared = (
-        days.withColumn("distance", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
-        .groupBy(F.date_add("day", 7 * distance).alias("event_date"))
+        days.withColumn("distance", F.explode(F.array_union(weekly, F.sequence(F.lit(0), "gap"))))
+        .groupBy(F.date_add("day", distance).alias("event_date"))
         .agg(
             sum_where(distance == 0, "count").alias("n_events"),
-            F.median(F.when(distance != 0, F.col("count"))).alias("usual_events"),
-            F.count_if(distance != 0).alias("peers"),
-            (F.min(distance) * F.max(distance) <= 0).alias("within_log"),
+            F.median(F.when(compares, F.col("count"))).alias("usual_events"),
+            F.count_if(compares & (distance != 0)).alias("peers"),
+            F.bool_or(distance.between(0, F.col("gap"))).alias("in_log"),
         )
     )
     finding = F.when(actual * tolerance < usual, "drop").when(actual > usual * tolerance, "spike")
-    return compared.where(F.col("within_log") & (F.col("peers") >= 3)).select(
-        "event_date", actual, usual, finding.alias("finding")
-    )
+    judged = F.when(F.col("peers") >= 2, finding).alias("finding")
+    return compared.where("in_log").select("event_date", actual, usual, judged)
 
 
 def table_changes(old: Mapping[Table, DataFrame], new: Mapping[Table, DataFrame]) -> DataFrame:

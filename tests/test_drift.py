@@ -22,13 +22,29 @@ def test_outages_and_floods_stand_out_but_busy_weekends_do_not(spark):
     volumes = {day: 30 if day % 7 == 3 else 10 for day in range(56)} | {15: 0, 23: 30}
     events = [play(at("2025-01-01", day * 86_400)) for day, n in volumes.items() for _ in range(n)]
     days = volume_anomalies(staged_events(spark, [*events, play("1970-01-01"), play(None)]))
-    assert days.count() == 56
+    assert days.count() == 57
     assert set(bag(days.dropna())) == {
         (date(2025, 1, 16), 0, 10, "drop"),
         (date(2025, 1, 24), 30, 10, "spike"),
     }
 
 
+def test_a_short_log_shows_a_flood_and_an_outage_in_its_last_week(spark):
+    volumes = dict.fromkeys(range(21), 4) | {8: 200, 18: 0}
+    events = [play(at("2025-01-01", day * 86_400)) for day, n in volumes.items() for _ in range(n)]
+    days = volume_anomalies(staged_events(spark, events))
+    assert days.count() == 21
+    assert set(bag(days.dropna())) == {
+        (date(2025, 1, 9), 200, 4, "spike"),
+        (date(2025, 1, 19), 0, 4, "drop"),
+    }
+
+
+def test_days_with_nothing_to_compare_are_listed_but_not_judged(spark):
+    days = volume_anomalies(staged_events(spark, [play("2025-01-01"), play("2025-01-03")]))
+    assert bag(days, "n_events", "finding") == {(1, None): 2, (0, None): 1}
+
+
 def test_a_key_changes_with_any_of_its_rows(spark):
     table = Table("notes", "id int, text string", key=("id",))
     old = frame(spark, table.columns, [(1, None), (2, "a"), (3, "a"), (4, "gone")])
