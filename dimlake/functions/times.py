@@ -17,6 +17,7 @@ DAY = 86_400
 # Epoch milliseconds that, cut toward zero to whole seconds, lie in the years 1 to 9999.
 _EARLIEST_MS = -62_135_596_800_999
 _LATEST_MS = 253_402_300_799_999
+_LARGEST_LONG = 2**63 - 1
 
 
 def time_literal(moment: date | datetime) -> Column:
@@ -44,10 +45,12 @@ def epoch_ms_to_time(text: Column) -> Column:
 
     Null if the text is no integer, or the time lies outside the years 1 to 9999.
     """
-    milliseconds = lenient_cast(text, "bigint")
-    # Spark parses anew for each use. Short text cannot be out of range, so it is parsed only once.
-    in_range = (F.octet_length(text) <= 14) | milliseconds.between(_EARLIEST_MS, _LATEST_MS)
-    return F.when(in_range, from_epoch_seconds(quotient(milliseconds, 1000)))
+    # Spark would parse the text anew for each comparison. Moving the value to either end of the
+    # 64-bit range and back uses it once, and gives null exactly where it is out of bounds.
+    up, down = _LARGEST_LONG - _LATEST_MS, _LARGEST_LONG + 1 + _EARLIEST_MS
+    not_too_late = F.try_add(lenient_cast(text, "bigint"), F.lit(up)) - up
+    milliseconds = F.try_subtract(not_too_late, F.lit(down)) + down
+    return from_epoch_seconds(quotient(milliseconds, 1000))
 
 
 def slot_number(time: Column, seconds: int) -> Column:

@@ -74,10 +74,9 @@ def _narrow_meetings(members: DataFrame) -> DataFrame:
     return (
         members.repartition(shuffle_tasks(members.sparkSession), "group")
         .groupBy("group")
-        .agg(F.collect_list(F.struct(*fields)).alias("members"))
-        .withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode("members"))
-        .where(F.col("a.item") < F.col("b.item"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members"))
+        .select("members", F.posexplode("members").alias("n_smaller", "b"))
+        .select(F.explode(F.slice("members", 1, F.col("n_smaller"))).alias("a"), "b")
         .groupBy(*(F.col(end)[field].alias(f"{end}_{field}") for end in "ab" for field in fields))
         .count()
         .withColumn("shared", F.col("count") + (F.col("a_flag") & F.col("b_flag")).cast("int"))
