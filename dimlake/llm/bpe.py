@@ -7,7 +7,7 @@ scan is sent the rows of the table for its own words, and joins them back by pos
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -23,21 +23,25 @@ from tokenizers import Tokenizer
 from dimlake.llm.batches import slices
 from dimlake.llm.columns import Carried, or_empty
 from dimlake.llm.inbox import TASK, Inbox
+from dimlake.llm.runs import cut_into_runs, put_together
 from dimlake.workspace import lasting_path, shuffle_tasks
 
 # A word takes the white space before it, and ends before white space or where its opening letters
 # meet punctuation. No token spans such a cut, in any version of Unicode.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s\p{P}])|\S++)|\s++"
 
-_WORDS_AT_ONCE = 500_000
+_WORDS_PER_RUN = 64
+_IDS_PER_RUN = 16
+_TASKS_PER_MASK = 64
 _BYTES_TO_ENCODE_AT_ONCE = 64 << 10
 
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A byte-level BPE tokenizer, as the JSON text that the ``tokenizers`` library saves."""
+    """A tokenizer as the ``tokenizers`` library saves it, and the least type that fits its ids."""
 
     definition: str
+    id_type: np.dtype
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteBpe":
@@ -58,10 +62,15 @@ class ByteBpe:
             or not all(map(_stays_in_one_word, settings["added_tokens"]))
         ):
             raise ValueError(f"{path} does not encode each word on its own")
-        return cls(json.dumps({**settings, "truncation": None, "padding": None}))
+        ids = [*model["vocab"].values(), *(token["id"] for token in settings["added_tokens"])]
+        plain = {**settings, "truncation": None, "padding": None}
+        return cls(json.dumps(plain), np.min_scalar_type(max(ids)))
 
     def tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
+        """A tokenizer without a word cache, which distinct words never hit and nothing frees."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.model._resize_cache(0)
+        return tokenizer
 
     def pieces(self) -> pa.Table:
         """Each ``id`` with the bytes of its ``piece``."""
@@ -86,32 +95,26 @@ def encode(docs: DataFrame, bpe: ByteBpe, keep_text: bool = True) -> DataFrame:
     Args:
         keep_text: Pass False to leave ``text`` out of the result, which saves copying it.
     """
-    spark = docs.sparkSession
     carried = Carried(docs)
     words = F.regexp_extract_all(or_empty(carried["text"]), F.lit(_WORD), 0)
     if not keep_text:
         carried = carried.without("text")
-    split = carried.frame.select(
-        *carried.columns, F.spark_partition_id().alias(TASK), words.alias("words")
-    )
 
-    # A word comes once from each task, however frequent it is, and so has a bounded list of tasks.
-    asked = split.select(TASK, F.explode("words").alias("word")).distinct()
-    by_word = asked.repartition(shuffle_tasks(spark), "word").groupBy("word")
-    distinct = by_word.agg(F.collect_list(TASK).alias("tasks"))
-    table = distinct.mapInArrow(partial(_encode_distinct, bpe), _with(distinct, "ids array<int>"))
+    table = _word_table(carried.frame.select(_task(), F.explode(words).alias("word")), bpe)
     answers = table.select(F.explode("tasks").alias(TASK), "word", "ids")
-    inbox = Inbox.send(answers, lasting_path(spark))
+    answers = answers.repartition(TASK).sortWithinPartitions(TASK, "word")
+    inbox = Inbox.store(answers, lasting_path(docs.sparkSession))
 
-    schema = _with(split.select(*carried.columns), "ids array<int>")
-    return carried.restore(split.mapInArrow(partial(_join_back, inbox, bpe), schema), "ids")
+    runs = cut_into_runs(carried.frame, carried.columns, words, _WORDS_PER_RUN).select("*", _task())
+    schema = _with(carried.frame.select(*carried.columns), "ids array<int>")
+    return carried.restore(runs.mapInArrow(partial(_join_back, inbox, bpe), schema), "ids")
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, keep_ids: bool = True) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, with special tokens written out.
 
-    Each id is joined to its piece. The vocabulary is broadcast, so the pieces of a row stay together
-    and in order, and are put together without a shuffle.
+    Each id is joined to its piece. The vocabulary, whose size is fixed, is broadcast, so the pieces
+    of a row stay in order and are put together without a shuffle.
 
     Null or empty lists give the empty text. Null and unknown ids give nothing, and bytes that are
     not UTF-8 give U+FFFD. Repeated rows stay, and an empty table stays empty. Other columns pass
@@ -121,18 +124,41 @@ def decode(encoded: DataFrame, bpe: ByteBpe, keep_ids: bool = True) -> DataFrame
         keep_ids: Pass False to leave ``ids`` out of the result.
     """
     carried = Carried(encoded)
-    ids = F.posexplode_outer(carried["ids"]).alias("position", "id")
+    ids = carried["ids"]
     if not keep_ids:
         carried = carried.without("ids")
-    pieces = encoded.sparkSession.createDataFrame(bpe.pieces())
-    joined = carried.frame.select(*carried.columns, ids).join(F.broadcast(pieces), "id", "left")
 
-    # Only the first piece of a row bears its columns, which also marks where the row starts.
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    row = F.when(is_first, F.array(F.struct(*carried.columns, "position")))
+    # One join for each place in a run costs far less than a row for each id.
+    pieces = F.broadcast(encoded.sparkSession.createDataFrame(bpe.pieces()))
+    runs = cut_into_runs(carried.frame, carried.columns, ids, _IDS_PER_RUN)
+    names = [f"piece{place}" for place in range(_IDS_PER_RUN)]
+    for place, name in enumerate(names):
+        runs = runs.withColumn("id", F.col("run")[place]).join(pieces.toDF("id", name), "id", "left")
+
+    spelled = runs.select("head", F.concat(*(F.coalesce(name, F.lit(b"")) for name in names)))
     schema = _with(carried.frame.select(*carried.columns), "decoded string")
-    texts = joined.select(row.alias("row"), "piece").mapInArrow(_put_together, schema)
-    return carried.restore(texts, "decoded")
+    return carried.restore(spelled.mapInArrow(_as_texts, schema), "decoded")
+
+
+def _task() -> Column:
+    return F.spark_partition_id().alias(TASK)
+
+
+def _word_table(words: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Each distinct ``word``, the ``tasks`` that hold it, and its packed ``ids``.
+
+    Tasks are gathered as bit masks, which Spark combines before the shuffle. Even the most frequent
+    word so comes once from each task.
+    """
+    bit = F.col(TASK) % _TASKS_PER_MASK
+    masks = words.groupBy("word", (F.col(TASK) - bit).alias("first")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask")
+    )
+    bits = F.filter(F.lit(list(range(_TASKS_PER_MASK))), lambda i: F.getbit("mask", i) == 1)
+    tasks = F.flatten(F.collect_list(F.transform(bits, lambda i: F.col("first") + i)))
+    by_word = masks.repartition(shuffle_tasks(words.sparkSession), "word").groupBy("word")
+    distinct = by_word.agg(tasks.alias("tasks"))
+    return distinct.mapInArrow(partial(_encode_distinct, bpe), _with(distinct, "ids binary"))
 
 
 def _stays_in_one_word(token: dict) -> bool:
@@ -144,65 +170,56 @@ def _with(frame: DataFrame, column: str) -> StructType:
     return StructType([*frame.schema, *StructType.fromDDL(column)])
 
 
-def _ids_of(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+def _word_encoder(bpe: ByteBpe) -> Callable[[pa.Array], pa.Array]:
+    """A function from words to their packed ids, which loads the tokenizer when first called."""
+    tokenizer = cache(bpe.tokenizer)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        # The batch methods would start a thread for each of the machine's cores in every task.
+        found = (tokenizer().encode(word, add_special_tokens=False) for word in words.to_pylist())
+        return pa.array([np.array(word.ids, bpe.id_type).tobytes() for word in found], pa.binary())
+
+    return encode_words
 
 
 def _encode_distinct(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = cache(bpe.tokenizer)
+    encode_words = _word_encoder(bpe)
     for part in slices(batches, "word", _BYTES_TO_ENCODE_AT_ONCE):
-        yield part.append_column("ids", _ids_of(part["word"], tokenizer()))
+        yield part.append_column("ids", encode_words(part["word"]))
 
 
 def _join_back(
     inbox: Inbox, bpe: ByteBpe, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hash-join the word at each position to this task's rows of the word table."""
+    encode_words = _word_encoder(bpe)
 
     @cache
     def word_table(task: int) -> tuple[pa.Array, pa.Array]:
         rows = inbox.read(task)
         return rows["word"].combine_chunks(), rows["ids"].combine_chunks()
 
-    tokenizer = cache(bpe.tokenizer)
-    for part in slices(batches, "words", _WORDS_AT_ONCE):
-        known, known_ids = word_table(part[TASK][0].as_py())
-        words = part["words"].flatten()
+    def joined(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+        known, ids = word_table(batch[TASK][0].as_py())
+        words = batch["run"].flatten()
         places = pc.index_in(words, known)
-        if places.null_count:
+        if places.null_count > words.null_count:
             # The input was split differently this time, so some words were sent to other tasks.
-            missing = words.filter(places.is_null()).unique()
-            missing_ids = _ids_of(missing, tokenizer()).cast(known_ids.type)
-            known_ids = pa.concat_arrays([known_ids, missing_ids])
+            missing = words.filter(places.is_null()).drop_null().unique()
+            ids = pa.concat_arrays([ids, encode_words(missing)])
             places = pc.index_in(words, pa.concat_arrays([known, missing]))
+        by_run = pa.ListArray.from_arrays(batch["run"].offsets, ids.take(places).fill_null(b""))
+        return batch["head"], pc.binary_join(by_run, b"")
+
+    def unpacked(rows: list[bytes]) -> pa.Array:
+        ids = [np.frombuffer(packed, bpe.id_type).astype(np.int32) for packed in rows]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    return put_together(map(joined, batches), "ids", unpacked)
+
+
+def _as_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(rows: list[bytes]) -> pa.Array:
+        return pa.array([text.decode(errors="replace") for text in rows], pa.string())
 
-        by_word = known_ids.take(places)
-        first_words = part["words"].offsets.to_numpy()
-        offsets = by_word.offsets.take(first_words - first_words[0])
-        ids = pa.ListArray.from_arrays(offsets, by_word.values)
-        yield part.append_column("ids", ids).drop_columns([TASK, "words"])
-
-
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate each row's pieces, which may run on over many batches."""
-    open_row, open_text = None, bytearray()
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["piece"].fill_null(b""))
-        run_on, *texts = pc.binary_join(runs, b"").to_pylist()
-        open_text += run_on
-        if texts:
-            rows = batch["row"].flatten()
-            if open_row is not None:
-                rows, texts = pa.concat_arrays([open_row, rows]), [open_text, *texts]
-            yield _finished(rows[:-1], texts[:-1])
-            open_row, open_text = rows[-1:], bytearray(texts[-1])
-    if open_row is not None:
-        yield _finished(open_row, [open_text])
-
-
-def _finished(rows: pa.StructArray, texts: list[bytes]) -> pa.RecordBatch:
-    decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-    batch = pa.RecordBatch.from_struct_array(rows)
-    return batch.append_column("decoded", decoded).drop_columns("position")
+    return put_together((batch.columns for batch in batches), "decoded", texts)
