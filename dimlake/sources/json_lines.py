@@ -1,32 +1,38 @@
 """Reading JSON Lines files under a declared schema.
 
-Nothing is inferred. A blank line gives no row and a malformed line gives one row of nulls. Field
-names are case-sensitive; unknown fields are ignored, and values that are not strings become their
-JSON text. A path or pattern that matches nothing is an error.
+Nothing is inferred. A blank line gives no row, and a line that is not exactly one JSON object gives
+one row of nulls. Field names are case-sensitive; unknown fields are ignored, and values that are
+not strings become their JSON text. A path or pattern that matches nothing is an error.
+
+Spark's JSON reader would accept junk after an object, and :func:`parse_lines` is several times
+slower. So a quick look at the text first finds the files with such a line, and only they take the
+slower way. Both give the same values.
 """
 
 import re
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from dimlake.filesystem import FileSystem
 from dimlake.operators.joins import lookup_join
 from dimlake.sources.feeds import Feed, stage
+from dimlake.sources.text_files import FileSet, relative_path
 from dimlake.workspace import materialize
 
 _UNPARSED = "_unparsed"
 _BYTE_ORDER_MARK = "\ufeff"
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_DEEPEST_EXACT_NESTING = 4
+
+# With more files that need it, all files are parsed the slower way.
+_MOST_FILES_TO_NAME = 1000
 
 
 def read_json(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """Read the files named by a path, a pattern or a list of either."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).json(paths, mode="PERMISSIVE").select(*schema.names)
+    return _records(FileSet(spark, paths), schema).drop("_path")
 
 
 def read_records(spark: SparkSession, paths: str | Sequence[str], feed: Feed) -> DataFrame:
@@ -46,6 +52,25 @@ def stage_feed(
     return stage(scan_feed(spark, input_root, feed), feed, keep_blanks=keep_blanks)
 
 
+def stage_files(
+    spark: SparkSession,
+    input_root: str,
+    feed: Feed,
+    paths: Sequence[str] = (),
+    *,
+    keep_blanks: bool = False,
+) -> DataFrame:
+    """Staged records, each with its ``file_path`` as seen from ``input_root``.
+
+    Args:
+        paths: Read these paths or patterns in place of the feed's own pattern.
+    """
+    records = _records(FileSet(spark, paths or f"{input_root}/{feed.pattern}"), feed.json_schema)
+    raw = records.toDF(*feed.raw_names, "_path")
+    raw = raw.withColumn("file_path", relative_path(spark, input_root, F.col("_path")))
+    return stage(raw, feed, carry=["file_path"], keep_blanks=keep_blanks)
+
+
 def stage_json(
     spark: SparkSession, paths: str | Sequence[str], feed: Feed, view: str | None = None
 ) -> DataFrame:
@@ -62,13 +87,9 @@ def scan_recursively(
 
     ``file_path`` says where each record came from, relative to ``root``.
     """
-    records = spark.read.schema(feed.json_schema).json(
-        f"{root}/{folder}", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
-    )
-    return records.select(
-        _relative_path(spark, root, F.col("_metadata.file_path")).alias("file_path"),
-        *(F.col(field.source).alias(field.raw_name) for field in feed.fields),
-    )
+    records = _records(FileSet(spark, f"{root}/{folder}/**/*.{extension}"), feed.json_schema)
+    file_path = relative_path(spark, root, F.col("_path")).alias("file_path")
+    return records.toDF(*feed.raw_names, "_path").select(file_path, *feed.raw_names)
 
 
 def read_numbered_lines(spark: SparkSession, input_root: str, feed: Feed) -> DataFrame:
@@ -77,57 +98,84 @@ def read_numbered_lines(spark: SparkSession, input_root: str, feed: Feed) -> Dat
     A large file is still read in parallel: its splits are numbered on their own, and then shifted
     by the line counts of the splits before them.
     """
-    lines = materialize(
-        spark.read.text(f"{input_root}/{feed.pattern}").select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = lines.groupBy("uri", "split").agg(
+    lines = FileSet(spark, f"{input_root}/{feed.pattern}").lines().drop("_modified")
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    splits = lines.groupBy("_path", "_split").agg(
         F.count("*").alias("size"), F.min("serial").alias("start")
     )
-    lines_before = F.sum("size").over(Window.partitionBy("uri").orderBy("split")) - F.col("size")
+    lines_before = F.sum("size").over(Window.partitionBy("_path").orderBy("_split")) - F.col("size")
     shifts = splits.select(
-        "uri",
-        "split",
-        _relative_path(spark, input_root, F.col("uri")).alias("file_path"),
+        "_path",
+        "_split",
+        relative_path(spark, input_root, F.col("_path")).alias("file_path"),
         (lines_before - F.col("start") + 1).alias("shift"),
     )
-    return lookup_join(lines, materialize(shifts), ["uri", "split"], "inner").select(
+    return lookup_join(lines, materialize(shifts), ["_path", "_split"], "inner").select(
         "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Drop blank lines, and add the raw fields of each ``line_text`` and a ``malformed`` flag.
+    """Drop blank lines, and add the raw fields of each ``line_text`` and a ``malformed`` flag."""
+    record = F.col("_record")
+    return _with_record(lines, feed.json_schema).select(
+        *lines.columns,
+        *(record[field.source].alias(field.raw_name) for field in feed.fields),
+        (record.isNull() | record[_UNPARSED].isNotNull()).alias("malformed"),
+    )
 
-    This agrees with the file reader wherever a line holds at most one record. Of several objects on
-    a line both see the first; an array of objects is malformed here, but the reader takes it apart.
-    """
-    # from_json rewrites bare numbers (1700000000000.0 becomes 1.7E12), which the file reader does
-    # not. Quoting them first keeps their text, so that both ways stage the same values.
-    names = "|".join(re.escape(field.source) for field in feed.fields)
-    bare_number = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    record = F.from_json(
-        F.regexp_replace(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)), bare_number, '$1"$2"'),
-        feed.json_schema.add(_UNPARSED, StringType()),
+
+def _records(files: FileSet, schema: StructType) -> DataFrame:
+    """The schema's fields and the ``_path`` of each record."""
+    lines, line = files.lines(), _line()
+    record = _parsed(line, schema)
+    misread = F.when(~_is_one_value(line), record.isNotNull() & record[_UNPARSED].isNull())
+    found = lines.where(misread).select("_path").distinct().take(_MOST_FILES_TO_NAME + 1)
+
+    quickly = files.scan("json", schema, mode="PERMISSIVE").select(*schema.names, "_path")
+    if not found:
+        return quickly
+    listed = F.col("_path").isin([path for (path,) in found])
+    needs_care = listed if len(found) <= _MOST_FILES_TO_NAME else F.lit(True)
+    carefully = _with_record(lines.where(needs_care), schema).select("_record.*", "_path")
+    return quickly.where(~needs_care).union(carefully.drop(_UNPARSED))
+
+
+def _with_record(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The non-blank lines, each with a ``_record`` that has no values if the line is malformed."""
+    text, line = F.col("line_text"), _line()
+    record = _parsed(_with_values_quoted(line, schema), schema)
+    whole = F.when(F.is_valid_utf8(line) & _is_one_value(line), record)
+    # As a generator, the parser runs once for each line, however many filters use its fields.
+    filled = lines.where((text >= "!") | text.rlike(r"[^ \t]"))
+    return filled.withColumn("_record", F.explode(F.array(whole)))
+
+
+def _line() -> Column:
+    text = F.col("line_text")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _parsed(line: Column, schema: StructType) -> Column:
+    return F.from_json(
+        line,
+        StructType([*schema, StructField(_UNPARSED, StringType())]),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED},
     )
-    parsed = lines.where(F.col("line_text").rlike(r"[^ \t]")).withColumn("_record", record)
-    unparsed = F.col("_record").isNull() | F.col("_record")[_UNPARSED].isNotNull()
-    return parsed.select(
-        *lines.columns,
-        *(F.col("_record")[field.source].alias(field.raw_name) for field in feed.fields),
-        (unparsed | ~F.is_valid_utf8("line_text")).alias("malformed"),
-    )
 
 
-def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
-    """A file's percent-encoded URI as a plain path under ``root``."""
-    qualified = FileSystem(spark, root).qualified(root)
-    root_path = urlsplit(qualified, allow_fragments=False).path.rstrip("/")
-    path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root_path) + 2))
+def _is_one_value(line: Column) -> Column:
+    """False if anything follows the line's first value; flat objects pass at a glance."""
+    is_flat = F.octet_length(F.substring_index(line, "}", 1)) + 1 >= F.octet_length(line)
+    is_flat &= ~line.contains("[")
+    return is_flat | F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))).eqNullSafe(2)
+
+
+def _with_values_quoted(line: Column, schema: StructType) -> Column:
+    """Quote the fractions and nested values of text fields, which ``from_json`` would respell."""
+    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    nested = "(?!)"
+    for _ in range(_DEEPEST_EXACT_NESTING):
+        nested = rf"""[{{\[](?:"[^"'\\]*+"|[^"'\\{{}}\[\]\t]++|{nested})*+[}}\]]"""
+    value = rf"\s*+({_FRACTION}|{nested})(?=\s*+[,}}])"
+    return F.regexp_replace(line, rf':(?={value})(?<="(?:{names})"\s{{0,9}}:)\s*+\1', ":'$1'")

@@ -1,42 +1,80 @@
 """Streams of staged events, each with the time ``landed_at`` at which it arrived."""
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dimlake.archive import record_columns
+from dimlake.filesystem import FileSystem
 from dimlake.functions.times import from_epoch_seconds
+from dimlake.sources import text_files
 from dimlake.sources.feeds import LOG_FEED, stage
+from dimlake.sources.json_lines import parse_lines
+from dimlake.workspace import shared_folder
+
+logger = logging.getLogger(__name__)
 
 # By default, Spark passes over files that are a week older than the newest one that it has seen.
-_KEEP_OLD_FILES = "36500d"
+KEEP_OLD_FILES = "36500d"
 
 
 def stream_log_files(
-    spark: SparkSession, input_root: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    input_root: str,
+    files_per_batch: int | None = None,
+    *,
+    copies: str | None = None,
+    max_file_age: str = KEEP_OLD_FILES,
 ) -> DataFrame:
-    """The log feed's JSON Lines files as they arrive; a file lands when it was last modified."""
-    records = (
-        _reader(spark, files_per_batch)
-        .schema(LOG_FEED.json_schema)
-        .json(f"{input_root}/{LOG_FEED.pattern}", mode="PERMISSIVE")
-    )
-    modified = F.col("_metadata.file_modification_time")
-    raw = records.select(
-        *(F.col(field.source).alias(field.raw_name) for field in LOG_FEED.fields),
-        from_epoch_seconds(F.unix_seconds(modified)).alias("landed_at"),
+    """The log feed's JSON Lines files as they arrive, with each event's ``file_path``.
+
+    A file lands when it was last modified. Files with names that Spark refuses are looked for when
+    this function is called, and land then; see :mod:`dimlake.sources.text_files`.
+
+    Args:
+        copies: The folder for copies of such files. It must be the same when a job resumes,
+            and lies under ``spark.checkpoint.dir`` by default.
+        max_file_age: Spark remembers the names of all files that are at most this much older than
+            the newest, such as "30d", and ignores the rest. Set it to bound that memory.
+    """
+    refused = text_files.list_files(spark, f"{input_root}/{LOG_FEED.pattern}").refused
+    if copies is None:
+        if refused and not spark.conf.get("spark.checkpoint.dir", None):
+            logger.warning("without a lasting folder for copies, a restart rereads %s", refused[0])
+        root = FileSystem(spark, input_root).qualified(input_root)
+        copies = f"{shared_folder(spark)}/copies-{hashlib.sha256(root.encode()).hexdigest()}"
+    text_files.copy_under_plain_names(spark, refused, copies)
+
+    def lines_in(pattern: str) -> DataFrame:
+        reader = _reader(spark, files_per_batch, max_file_age).schema(text_files.LINE)
+        files = reader.text(pattern, recursiveFileLookup=True, pathGlobFilter="*.json")
+        return text_files.with_origin(files.where(~F.col("_metadata.file_name").contains(":")))
+
+    # As patterns, the folders need not exist yet.
+    file_path = text_files.relative_path(spark, input_root, F.col("_path"))
+    own = lines_in(f"{input_root}/{{{LOG_FEED.folder}}}").where(~file_path.rlike(text_files.REFUSED))
+    lines = own.union(lines_in(f"{copies}/*")).withColumns(
+        {"file_path": file_path, "landed_at": from_epoch_seconds(F.unix_seconds("_modified"))}
     )
-    return stage(raw, LOG_FEED, carry=["landed_at"])
+    records = parse_lines(lines.where(LOG_FEED.covers(F.col("file_path"))), LOG_FEED)
+    return stage(records, LOG_FEED, carry=["landed_at", "file_path"])
 
 
 def stream_log_records(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    *,
+    max_file_age: str = KEEP_OLD_FILES,
 ) -> DataFrame:
     """Parquet files of raw log records with ``landed_at``, as they arrive in a folder."""
-    raw = _reader(spark, files_per_batch).schema(record_columns(LOG_FEED)).parquet(folder)
-    return stage(raw, LOG_FEED, carry=["landed_at"])
+    reader = _reader(spark, files_per_batch, max_file_age).schema(record_columns(LOG_FEED))
+    return stage(reader.parquet(folder), LOG_FEED, carry=["landed_at"])
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _KEEP_OLD_FILES)
+def _reader(spark: SparkSession, files_per_batch: int | None, max_age: str) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", max_age)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
