@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from dimlake.analytics.measures import n_plays
 from dimlake.functions.times import HOUR, slot_number, time_literal
 from dimlake.operators.communities import find_communities
-from dimlake.operators.graph import both_ways
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.keys import with_sequential_key
 from dimlake.operators.ordered import distinct_in_blocks, with_next
 from dimlake.operators.selection import require_keys, top_per_key
 from dimlake.workspace import materialize, run_together
 
+_EVERYONE = "everyone"
+_FAINT_TASTE = 1e-6
+_RANKS_PER_RUN = 1000
+
 
 def artist_links(facts: DataFrame) -> DataFrame:
     """Undirected edges between artists, weighted by the sessions that play them back to back."""
@@ -59,59 +62,58 @@ def artist_communities(facts: DataFrame, artists: DataFrame, resolution: float =
 
 
 def recommend_artists(
-    facts: DataFrame, cutoff: date, size: int = 10, neighbours: int = 30
+    facts: DataFrame, cutoff: date, size: int = 10, resolution: float = 1.25
 ) -> DataFrame:
     """For each listener before ``cutoff``, the ``size`` best artists that they had not played.
 
-    This is an item-based nearest-neighbour model: every artist that a user plays votes for the
-    ``neighbours`` most often played next to it, with more weight the more it is played.
-    Popularity breaks ties and fills up short lists. No user is scored against the whole catalog.
+    Scenes, learned from all links between artists, are the model's factors. An artist's score is
+    the user's taste for its scene times its share of that scene's listeners. Overall popularity
+    counts as one more scene, for which everyone has a faint taste. The best unheard artists are so
+    at the top of each scene's chart, and are found exactly without scoring the whole catalog.
     """
     training = require_keys(facts, "user_id", "artist_id").where(
         F.col("start_time") < time_literal(cutoff)
     )
-    heard, related = run_together(
+    heard, scenes = run_together(
         facts.sparkSession,
         lambda: materialize(training.groupBy("user_id", "artist_id").agg(n_plays())),
-        lambda: materialize(_nearest_artists(artist_links(training), neighbours)),
-    )
-    votes = lookup_join(heard, related, ["artist_id"], "inner").select(
-        "user_id",
-        F.col("target").alias("artist_id"),
-        (F.log1p("n_plays") * F.col("share")).alias("vote"),
+        lambda: find_communities(artist_links(training), resolution).toDF("artist_id", "scene"),
     )
-    # Decimal sums are the same in any order, so ties break the same way on every run.
+    charts = F.array_compact(F.array(F.concat(F.lit("scene "), "scene"), F.lit(_EVERYONE)))
+    heard = lookup_join(heard, scenes, ["artist_id"]).withColumn("chart", F.explode(charts))
+    heard = materialize(heard)
+
+    tastes = heard.groupBy("user_id", "chart").agg(F.count("*").alias("n_heard"))
+    taste = F.when(F.col("chart") == _EVERYONE, _FAINT_TASTE).otherwise(F.col("n_heard"))
+    offered = lookup_join(_top_ranks(tastes, size), _charts(heard), ["chart", "rank"], "inner")
     scores = (
-        votes.unionByName(_popular_choices(heard, size))
-        .unionByName(heard, allowMissingColumns=True)
+        offered.select("user_id", "artist_id", (taste * F.col("share")).alias("score"))
+        .unionByName(heard.select("user_id", "artist_id", "n_plays"), allowMissingColumns=True)
         .groupBy("user_id", "artist_id")
-        .agg(
-            F.sum(F.col("vote").cast("decimal(18, 15)")).cast("double").alias("score"),
-            F.count("n_plays").alias("played"),
-        )
+        .agg(F.max("score").alias("score"), F.count("n_plays").alias("played"))
         .where(F.col("played") == 0)
     )
     best = top_per_key(scores, ["user_id"], [F.desc("score"), "artist_id"], size)
     return best.select("user_id", "position", "artist_id", "score")
 
 
-def _nearest_artists(links: DataFrame, neighbours: int) -> DataFrame:
-    """Each artist's strongest links, as shares of all that artist's links."""
-    links = both_ways(materialize(links)).withColumnRenamed("source", "artist_id")
-    totals = links.groupBy("artist_id").agg(F.sum("weight").alias("total"))
-    strongest = top_per_key(links, ["artist_id"], [F.desc("weight"), "target"], neighbours)
-    return strongest.join(totals, "artist_id").select(
-        "artist_id", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
+def _charts(heard: DataFrame) -> DataFrame:
+    """The artists of each ``chart``, with their ``rank`` from 0 and ``share`` of its listeners."""
+    listeners = heard.groupBy("chart", "artist_id").count()
+    order = [F.asc("chart"), F.desc("count"), F.asc("artist_id")]
+    placed = with_sequential_key(listeners, "place", order)
+    totals = placed.groupBy("chart").agg(F.min("place").alias("top"), F.sum("count").alias("all"))
+    rank, share = F.col("place") - F.col("top"), F.col("count") / F.col("all")
+    ranked = lookup_join(placed, materialize(totals), ["chart"])
+    return materialize(ranked.select("chart", rank.alias("rank"), "artist_id", share.alias("share")))
 
 
-def _popular_choices(heard: DataFrame, size: int) -> DataFrame:
-    """Faint votes for the most popular artists: per user, enough to hold ``size`` new ones."""
-    listeners = heard.groupBy("artist_id").count()
-    popular_first = [F.desc("count"), F.asc("artist_id")]
-    chart = materialize(with_sequential_key(listeners, "rank", popular_first))
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank")
-    wanted = heard.groupBy("user_id").count().select("user_id", ranks)
-    return lookup_join(wanted, chart, ["rank"], "inner").select(
-        "user_id", "artist_id", (1e-4 / F.col("rank")).alias("vote")
-    )
+def _top_ranks(tastes: DataFrame, size: int) -> DataFrame:
+    """For each user and chart, as many ranks as are sure to hold ``size`` unheard artists.
+
+    They are dealt out in short runs, so an account that has heard everything burdens no one task.
+    """
+    first, last = F.col("first"), F.col("n_heard") + size - 1
+    runs = tastes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_RUN))))
+    ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_RUN - 1, last)))
+    return materialize(runs.repartition("user_id", "first")).withColumn("rank", ranks)

@@ -1,5 +1,6 @@
 """Fitting a binary classifier and scoring with it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -8,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 
 def with_learned_probability(
     rows: DataFrame, training: DataFrame, features: Sequence[str], estimator: Estimator, name: str
@@ -15,10 +18,11 @@ def with_learned_probability(
     """Learn the boolean ``label`` of ``training``, and add its probability to ``rows``.
 
     Features must be finite and not null. Where training has only one outcome, or no rows, there is
-    nothing to tell apart, and every row gets the smoothed base rate.
+    nothing to tell apart, so every row gets the smoothed base rate and a warning is logged.
     """
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, size):
+        logger.warning("%s is a constant: %d of %d training rows are true", name, positives, size)
         return rows.withColumn(name, F.lit((positives + 1) / (size + 2)))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

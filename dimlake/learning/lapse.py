@@ -26,20 +26,23 @@ _SIGNALS = {
 }
 
 
-def predict_lapsed_users(events: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
+def predict_lapsed_users(
+    events: DataFrame, cutoff: date, days: int = 28, training_days: int | None = None
+) -> DataFrame:
     """For each listener of the ``days`` before ``cutoff``, the ``risk`` of a silence as long.
 
     A logistic regression is trained on the same question asked ``days`` earlier, whose answer is
-    known by the cutoff; if the log is too short for that, on a half or a quarter as long a silence.
-    Later events fill in ``lapsed``, the true outcome, and nothing else.
+    known by the cutoff. Later events fill in ``lapsed``, the true outcome, and nothing else.
+
+    Args:
+        training_days: Learn from a shorter silence, if the log does not reach back far enough.
+            ``risk`` is then the chance of that shorter silence, and good only for ranking.
     """
-    rehearsals = {cutoff - timedelta(days=max(days // part, 1)) for part in (1, 2, 4)}
+    rehearsal = cutoff - timedelta(days=training_days or days)
     features = _features(days)
-    described = materialize(_activity(events, cutoff, sorted(rehearsals), days)).withColumns(
+    described = materialize(_activity(events, cutoff, rehearsal, days)).withColumns(
         {**features, "label": F.col("later_plays") == 0}
     )
-    outcomes = dict(described.groupBy("as_of").agg(F.count_distinct("label")).collect())
-    rehearsal = min(rehearsals, key=lambda as_of: (outcomes.get(as_of) != 2, as_of))
     scored = with_learned_probability(
         described.where(F.col("as_of") == cutoff),
         described.where(F.col("as_of") == rehearsal),
@@ -55,7 +58,7 @@ def predict_lapsed_users(events: DataFrame, cutoff: date, days: int = 28) -> Dat
     )
 
 
-def _activity(events: DataFrame, cutoff: date, rehearsals: list[date], days: int) -> DataFrame:
+def _activity(events: DataFrame, cutoff: date, rehearsal: date, days: int) -> DataFrame:
     """What each user did around each ``as_of`` date, if they played in the ``days`` before it."""
     counts = {name: F.col("page").isin(*pages) for name, pages in _SIGNALS.items()}
     counts["paid_plays"] = counts["plays"] & is_paid()
@@ -68,7 +71,7 @@ def _activity(events: DataFrame, cutoff: date, rehearsals: list[date], days: int
     recent = age.between(1, days)
     may_be_seen = (F.col("day") < cutoff) | (F.col("as_of") == cutoff)
     return (
-        daily.withColumn("as_of", F.explode(F.lit([*rehearsals, cutoff])))
+        daily.withColumn("as_of", F.explode(F.lit([rehearsal, cutoff])))
         .groupBy("user_id", "as_of")
         .agg(
             *(sum_where(recent, name).alias(name) for name in counts),

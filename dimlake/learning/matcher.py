@@ -11,7 +11,7 @@ from dimlake.functions.text import clean_text, normalize_case
 from dimlake.functions.times import time_literal
 from dimlake.learning.classifier import with_learned_probability
 from dimlake.operators.joins import lookup_join
-from dimlake.operators.selection import require_keys
+from dimlake.operators.selection import distinct_rows, require_keys
 from dimlake.workspace import materialize, shuffle_tasks
 
 # An edition or a guest, as in "Title (Live)", "Title - Radio Edit" and "Artist feat. Other".
@@ -26,7 +26,7 @@ def learned_song_matcher(reviews: DataFrame, catalog: DataFrame, cutoff: date) -
     """Train on the verdicts given before ``cutoff``, and score every other proposed match.
 
     A random forest weighs how far names, titles and lengths are apart. Where a song's records
-    disagree, it is compared with both extremes of each field, and the smaller difference counts.
+    disagree, it is compared with each of them, and the smallest difference counts.
     """
     decided = F.when(F.col("reviewed_at") < time_literal(cutoff), F.col("is_match"))
     logged = reviews.select(
@@ -46,9 +46,8 @@ def learned_song_matcher(reviews: DataFrame, catalog: DataFrame, cutoff: date) -
     # Edit distances cost far more than their bytes suggest, so the pairs are spread over all tasks.
     tasks = shuffle_tasks(reviews.sparkSession)
     compared = materialize(
-        lookup_join(logged, _song_variants(catalog), ["song_key"])
-        .repartition(tasks, "review_id")
-        .select(*logged.columns, F.inline_outer("variants"))
+        lookup_join(logged, _song_variants(catalog), ["song_key"], many_matches=True)
+        .repartition(tasks, "review_id", "listed_artist", "listed_title", "duration")
         .groupBy("review_id", "song_id", "label")
         .agg(*(F.min(value).cast("double").alias(name) for name, value in differences.items()))
         .fillna(_UNKNOWN, list(differences))
@@ -74,18 +73,14 @@ def learned_song_matcher(reviews: DataFrame, catalog: DataFrame, cutoff: date) -
 
 
 def _song_variants(catalog: DataFrame) -> DataFrame:
-    """One row per song, however many records it has, so that a review never meets many."""
+    """The distinct records of each song, in the fields that are compared."""
     fields = {
         "listed_artist": _comparable("artist_name"),
         "listed_title": _comparable("title"),
         "duration": _positive("duration"),
     }
-    extremes = (
-        F.struct(*(extreme(value).alias(name) for name, value in fields.items()))
-        for extreme in (F.min, F.max)
-    )
-    songs = require_keys(catalog, "song_id").groupBy(F.col("song_id").alias("song_key"))
-    return materialize(songs.agg(F.array_distinct(F.array(*extremes)).alias("variants")))
+    songs = require_keys(catalog, "song_id").withColumns({"song_key": F.col("song_id"), **fields})
+    return materialize(distinct_rows(songs, "song_key", *fields))
 
 
 def _comparable(name: str) -> Column:

@@ -1,10 +1,14 @@
 """Community detection by modularity, after the Louvain method (Blondel et al., 2008).
 
 All nodes choose their best neighbouring community at once, as one join and two aggregations. When
-few still want to move, each community becomes a node of a smaller graph and the same is done there.
-The number of communities is found, not given, and the result is the same on every run.
+that no longer raises modularity, each community becomes a node of a smaller graph and the same is
+done there, until none merge. The number of communities is found, not given, and the result is the
+same on every run.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,35 +18,33 @@ from dimlake.workspace import Scratch, materialize
 
 # Each sweep, a changing fifth of the nodes stays put, or neighbours could chase each other forever.
 _RESTING_SHARE = 0.2
-_SETTLED_SHARE = 0.03
 
 
-def find_communities(
-    edges: DataFrame, resolution: float = 1.0, levels: int = 2, max_sweeps: int = 12
-) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``community``, which is labelled by some node's value.
 
     Args:
         edges: Undirected edges, each given once, as ``source``, ``target`` and integer ``weight``.
         resolution: Higher values give more and smaller communities.
-        levels: How often to run, each time on the communities of the time before.
-        max_sweeps: The most sweeps per level; a level ends earlier once its nodes have settled.
+        min_gain: The least rise in modularity for which a level takes another sweep.
     """
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.materialize(both_ways(edges))
-        assigned = found = _settle(links, resolution, max_sweeps, scratch)
-        for _ in range(levels - 1):
+        assigned = found = _settle(links, resolution, min_gain, scratch)
+        while found.select(F.count_distinct("community") < F.count("*")).first()[0]:
             links = scratch.materialize(_contract(links, found))
-            found = _settle(links, resolution, max_sweeps, scratch)
-            assigned = _relabel(assigned, "community", found)
+            found = _settle(links, resolution, min_gain, scratch)
+            assigned = scratch.materialize(_relabel(assigned, "community", found))
         return materialize(assigned.select("node", "community"))
 
 
-def _settle(links: DataFrame, resolution: float, max_sweeps: int, scratch: Scratch) -> DataFrame:
+def _settle(links: DataFrame, resolution: float, min_gain: float, scratch: Scratch) -> DataFrame:
     """Starting with every node on its own, move nodes for as long as that raises modularity."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     state = scratch.materialize(degrees.withColumn("community", F.col("node")))
-    size, total = state.agg(F.count("*"), F.sum("degree")).first()
+    total = state.agg(F.sum("degree")).first()[0]
+    if not total:
+        return state.select("node", "community")
 
     # A loop without weight makes each node's own community one of its choices.
     outward = links.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
@@ -50,12 +52,18 @@ def _settle(links: DataFrame, resolution: float, max_sweeps: int, scratch: Scrat
     ties = scratch.materialize(
         lookup_join(outward, state.drop("community"), ["node"]).unionByName(loops)
     )
+    best, best_score = state, -math.inf
     with RepeatedLookup(ties, ["target"]) as neighbours:
-        for sweep in range(max_sweeps if size else 0):
-            state = scratch.materialize(_sweep(neighbours, state, resolution / total, sweep))
-            if state.where("restless").count() <= _SETTLED_SHARE * size:
-                break
-    return state.select("node", "community")
+        for sweep in count():
+            # A sweep also scores the state that it started from: modularity, up to a constant.
+            moved = scratch.materialize(_sweep(neighbours, state, resolution / total, sweep))
+            loss, restless = moved.agg(F.sum("loss"), F.bool_or("restless")).first()
+            gain = -float(loss) / total - best_score
+            if gain > 0:
+                best, best_score = state, -float(loss) / total
+            if gain < min_gain or not restless:
+                return best.select("node", "community")
+            state = moved
 
 
 def _sweep(neighbours: RepeatedLookup, state: DataFrame, penalty: float, sweep: int) -> DataFrame:
@@ -73,7 +81,7 @@ def _sweep(neighbours: RepeatedLookup, state: DataFrame, penalty: float, sweep:
     )
     others = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
     loss = penalty * F.col("degree") * others - F.col("pull")
-    choice = F.struct(loss, ~F.col("own"), "community", "single")
+    choice = F.struct(loss.alias("loss"), ~F.col("own"), "community", "single")
     chosen = (
         lookup_join(choices, volumes, ["community"])
         .groupBy("node", "degree")
@@ -85,7 +93,9 @@ def _sweep(neighbours: RepeatedLookup, state: DataFrame, penalty: float, sweep:
     waits = F.col("best.single") & F.col("now.single") & (best > now)
     rests = F.pmod(F.xxhash64("node", F.lit(sweep)), 1000) < 1000 * _RESTING_SHARE
     community = F.when(waits | rests, now).otherwise(best).alias("community")
-    return chosen.select("node", "degree", community, (best != now).alias("restless"))
+    # As a decimal, the loss adds up to the same sum in any order.
+    exact_loss = F.col("now.loss").cast("decimal(28, 6)").alias("loss")
+    return chosen.select("node", "degree", community, exact_loss, (best != now).alias("restless"))
 
 
 def _contract(links: DataFrame, found: DataFrame) -> DataFrame:

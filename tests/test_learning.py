@@ -18,7 +18,18 @@ from dimlake.learning.lapse import predict_lapsed_users
 from dimlake.learning.matcher import learned_song_matcher
 from dimlake.learning.queries import CUTOFF
 from dimlake.learning.segments import DAY_PARTS, listener_segments
-from tests.support import UNUSUAL_SESSION, at, bag, play, settings, staged_events, values
+from tests.support import (
+    UNUSUAL_SESSION,
+    at,
+    bag,
+    frame,
+    play,
+    settings,
+    song,
+    staged_catalog,
+    staged_events,
+    values,
+)
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +117,10 @@ def test_similar_songs_come_from_the_same_playlists(spark):
         play(at("2025-01-01", n), session_id=n // 10, artist=f"Band {n // 10 % 3}", song=title)
         for n, title in enumerate(chance.choices("abcdef", k=600))
     ]
+    plays.append(play("2025-01-01", artist="Loner"))
     embeddings = song_embeddings(staged_events(spark, plays), dimensions=16)
+    assert embeddings.count() == 19
+    assert bag(embeddings.where("n_moves = 0"), "artist_key", F.size("vector")) == {("LONER", 16): 1}
     assert values(similar_songs(embeddings, "band 1", "a", 5), "artist_key") == ["BAND 1"] * 5
     with pytest.raises(KeyError):
         similar_songs(embeddings, "band 1", "unheard of")
@@ -131,11 +145,14 @@ def test_lapse_periods_include_their_start_but_not_their_end(spark):
     assert sorted(bag(users, "user_id", "recent_plays", "lapsed")) == [(1, 2, True), (2, 1, False)]
 
 
-def test_lapse_risk_is_learned_from_a_short_log_too(spark):
+def test_a_short_log_needs_a_shorter_silence_to_learn_from(spark, caplog):
     gone = [play("2025-01-10", user) for user in range(20)]
     loyal = [play(at("2025-01-10", n * 86_400), user) for user in range(20, 40) for n in range(40)]
-    users = predict_lapsed_users(staged_events(spark, gone + loyal), CUTOFF).toPandas()
+    events = staged_events(spark, gone + loyal)
+    users = predict_lapsed_users(events, CUTOFF, training_days=14).toPandas()
     assert area_under_roc(users.risk, users.lapsed) == 1
+    assert set(values(predict_lapsed_users(events, CUTOFF), "risk")) == {0.5}
+    assert "risk is a constant" in caplog.text
 
 
 def test_a_rare_habit_still_gets_the_fourth_segment(spark):
@@ -175,6 +192,19 @@ def test_the_matcher_agrees_with_verdicts_that_it_never_saw(sample):
     assert bag(learned_song_matcher(flipped, sample.catalog, CUTOFF)) == bag(scored)
 
 
+def test_the_matcher_compares_a_review_with_every_record_of_its_song(spark):
+    records = {"Alpha": 300, "Middle": 200, "Zulu": 100}
+    catalog = [song("S1", title=title, duration=length) for title, length in records.items()]
+    catalog.append(song("S2", title="Plain", duration=200))
+    past = at("2025-01-01")
+    reviews = [(n, "Band", "Plain", "200", "S2", True, past) for n in range(20)]
+    reviews += [(n, "Band", "Other", "300", "S2", False, past) for n in range(20, 40)]
+    reviews += [(40, "Band", "Middle", "200", "S1", None, None)]
+    columns = "review_id long, artist string, song string, length string, song_id string"
+    given = frame(spark, f"{columns}, is_match boolean, reviewed_at timestamp_ntz", reviews)
+    assert learned_song_matcher(given, staged_catalog(spark, catalog), CUTOFF).first().predicted
+
+
 def test_the_matcher_scores_each_open_review_once(spark, odd_archive, either_join):
     trained_on = (F.col("reviewed_at") < time_literal(CUTOFF)) & F.col("is_match").isNotNull()
     expected = Archive(spark, odd_archive).reviews.where(~trained_on.eqNullSafe(True))
