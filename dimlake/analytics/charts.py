@@ -107,9 +107,12 @@ def catalog_reach_by_decade(facts: DataFrame, songs: DataFrame) -> DataFrame:
     """Per release decade: songs, how many were never played, and the plays of the others."""
     year = F.max("year").cast("int")
     decades = songs.groupBy("song_id").agg((year - F.pmod(year, 10)).alias("decade"))
-    played = lookup_join(require_keys(facts, "song_id"), decades, ["song_id"], "inner")
+    tallies = require_keys(facts, "song_id").groupBy("song_id", "user_id").agg(n_plays())
+    played = lookup_join(materialize(tallies), decades, ["song_id"], "inner")
     demand = played.groupBy(F.col("decade").alias("played_decade")).agg(
-        F.count_distinct("song_id").alias("n_played"), n_plays(), n_listeners()
+        F.count_distinct("song_id").alias("n_played"),
+        F.sum("n_plays").alias("n_plays"),
+        n_listeners(),
     )
     supply = decades.groupBy("decade").agg(F.count("*").alias("n_songs"))
     reach = supply.join(demand, F.col("decade").eqNullSafe(F.col("played_decade")), "left")

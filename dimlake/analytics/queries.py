@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimlake.analytics import charts, estimates, listeners, sessions, usage
+from dimlake.analytics import charts, estimates, listeners, sessions, subscribers, usage
 from dimlake.analytics.measures import n_plays
 from dimlake.archive import Archive
 from dimlake.plans.fact_store import FactStore
@@ -81,6 +81,11 @@ def upgrade_funnel(spark: SparkSession, archive_dir: str) -> DataFrame:
     return listeners.upgrade_funnel(Archive(spark, archive_dir).events)
 
 
+def subscriber_movements(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each day's free and paying users, with the joins, upgrades, downgrades and closings."""
+    return subscribers.subscriber_movements(Archive(spark, archive_dir).events)
+
+
 def listening_streaks(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each listener's longest run of listening days, and longest break."""
     return listeners.listening_streaks(Archive(spark, archive_dir).events)

@@ -15,6 +15,7 @@ from dimlake.functions.times import (
 )
 from dimlake.model.plays import filter_plays
 from dimlake.operators.joins import lookup_join
+from dimlake.workspace import materialize
 
 # Kinds of device that user agents name, in order of precedence.
 DEVICES = ("phone", "tablet", "desktop", "speaker", "car")
@@ -53,13 +54,13 @@ def plays_cube(facts: DataFrame, users: DataFrame) -> DataFrame:
     """
     attributes = ["month_start", "level", "gender"]
     genders = users.groupBy("user_id").agg(F.min("gender").alias("gender"))
-    sliced = lookup_join(facts, genders, ["user_id"]).withColumn(
-        "month_start", month_start(F.col("start_time"))
-    )
+    month = month_start(F.col("start_time")).alias("month_start")
+    tallies = materialize(facts.groupBy("user_id", "song_id", month, "level").agg(n_plays()))
+    sliced = lookup_join(tallies, materialize(genders), ["user_id"])
     # Reducing to each cell's users and songs first spares the cube 24 copies of every fact.
     members = sliced.groupingSets(
         [[*attributes, "user_id"], [*attributes, "song_id"]], *attributes, "user_id", "song_id"
-    ).agg(F.when(F.grouping("song_id") == 1, F.count("*")).alias("plays"))
+    ).agg(F.when(F.grouping("song_id") == 1, F.sum("n_plays")).alias("plays"))
     cells = members.cube(*attributes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("plays").alias("n_plays"),

@@ -6,12 +6,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimlake.analytics import charts, estimates, listeners, sessions, usage
+from dimlake.functions.times import time_literal
 from dimlake.learning.artists import artist_communities
 from dimlake.model.tables import (
+    CATALOG_RECORDS,
     DIM_ARTISTS,
     DIM_SONGS,
     DIM_TIME,
@@ -20,20 +23,21 @@ from dimlake.model.tables import (
     FACT_SONGPLAYS,
     STAR_TABLES,
 )
+from dimlake.model.wide import WIDE_PLAYS, wide_plays
 from dimlake.operators.selection import union_all
-from dimlake.plans import refresh
+from dimlake.plans import refresh, upkeep
 from dimlake.plans.compaction import compact
-from dimlake.plans.erasure import closed_accounts, erase_users
-from dimlake.plans.incremental import backfill_month, load_delivery
+from dimlake.plans.merges import merge_songs, upsert_users
 from dimlake.quality.drift import table_changes
 from dimlake.quality.inventory import feed_files, lake_summary
 from dimlake.quality.quarantine import quarantine
-from dimlake.sources.feeds import FEEDS, LOG_FEED, SONG_FEED, stage
-from dimlake.sources.json_lines import read_numbered_lines, read_records, stage_feed
+from dimlake.sources.feeds import FEEDS, LOG_FEED, SONG_FEED
+from dimlake.sources.json_lines import read_numbered_lines, stage_feed, stage_files
 from dimlake.sources.lake import Lake
+from dimlake.sources.layout import ROWS_PER_FILE
 from dimlake.streaming.attribution import AdvertUpgrades
 from dimlake.streaming.dedupe import DISTINCT_PLAYS, DedupePlays
-from dimlake.streaming.sources import stream_log_files
+from dimlake.streaming.sources import KEEP_OLD_FILES, stream_log_files
 from dimlake.streaming.spells import ListeningSpells
 from dimlake.streaming.star import LiveUsers, LogToLake
 from dimlake.streaming.tallies import DailyTopSongs, HourlyPlays
@@ -114,24 +118,45 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.lake,
         repeatable_ids=args.repeatable_ids,
         keep_blanks=args.keep_blanks,
+        rows_per_file=args.rows_per_file,
         songs_table=replace(DIM_SONGS, partition_by=("year",)) if args.songs_by_year else DIM_SONGS,
     )
 
 
 def _load_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the plays in some log files to the fact table, exactly once."""
-    events = stage(read_records(spark, args.files, LOG_FEED), LOG_FEED)
-    catalog = stage_feed(spark, args.input, SONG_FEED)
-    loaded = load_delivery(Lake(spark, args.lake), events, catalog, args.number)
+    """Add log files to the facts, users and time, exactly once."""
+    loaded = upkeep.load_delivery(Lake(spark, args.lake), args.input, args.number, args.files)
     logger.info("delivery %d %s", args.number, "loaded" if loaded else "was loaded before")
 
 
+def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new catalog files to the songs and artists, and rematch the plays that found no song."""
+    months = upkeep.load_late_catalog(Lake(spark, args.lake), args.input)
+    logger.info("plays were repaired in %d months", len(months))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute one month of the fact table."""
-    files = [f"{args.input}/{LOG_FEED.pattern}", *args.also]
-    events = stage(read_records(spark, files, LOG_FEED), LOG_FEED)
-    lake, catalog = Lake(spark, args.lake), stage_feed(spark, args.input, SONG_FEED)
-    backfill_month(lake, events, catalog, args.year, args.month, allow_fewer=args.allow_fewer)
+    lake, options = Lake(spark, args.lake), {"also": args.also, "allow_fewer": args.allow_fewer}
+    upkeep.backfill_month(lake, args.input, args.year, args.month, **options)
+
+
+def _merge_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge log files into current_users, which has one row per user."""
+    upsert_users(Lake(spark, args.lake), stage_files(spark, args.input, LOG_FEED, args.files))
+
+
+def _merge_songs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge catalog files into current_songs, which has one row per song."""
+    records = stage_files(spark, args.input, SONG_FEED, args.files)
+    merge_songs(Lake(spark, args.lake), records.withColumn("landed_at", time_literal(args.landed)))
+
+
+def _export_wide(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Flatten the stored star schema into the table wide_plays."""
+    lake = Lake(spark, args.lake)
+    star = map(lake.read, (FACT_SONGPLAYS, DIM_SONGS, DIM_ARTISTS, DIM_USERS))
+    lake.write(WIDE_PLAYS, wide_plays(*star))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,20 +168,21 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _erase_closed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the users who closed their accounts from the user dimension and the facts."""
-    closed = closed_accounts(stage_feed(spark, args.input, LOG_FEED))
-    for table, counts in erase_users(Lake(spark, args.lake), closed).items():
+    """Delete the users who closed their accounts from every table."""
+    for table, counts in upkeep.erase_closed_accounts(Lake(spark, args.lake), args.input).items():
         logger.info("%s: %d rows deleted", table, sum(counts.values()))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from arriving log files."""
     lake = Lake(spark, args.lake)
-    if args.job in CATALOG_STREAMS:
+    if args.job == LogToLake.name and lake.exists(CATALOG_RECORDS):
+        job = LogToLake(lake)
+    elif args.job in CATALOG_STREAMS:
         job = CATALOG_STREAMS[args.job](lake, materialize(stage_feed(spark, args.input, SONG_FEED)))
     else:
         job = EVENT_STREAMS[args.job](lake)
-    events = stream_log_files(spark, args.input, args.files_per_batch)
+    events = stream_log_files(spark, args.input, args.files_per_batch, max_file_age=args.max_age)
     job.start(events, args.every).awaitTermination()
 
 
@@ -238,10 +264,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--repeatable-ids", action="store_true", help="number plays in time order")
     sub.add_argument("--keep-blanks", action="store_true", help="do not turn blank text into null")
     sub.add_argument("--songs-by-year", action="store_true", help="no folder for each artist")
+    sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
 
     sub = add(_load_delivery, "input", "lake")
     sub.add_argument("number", type=int, help="the delivery's number; each is loaded only once")
-    sub.add_argument("files", nargs="+", help="paths or patterns of the delivery's log files")
+    sub.add_argument("files", nargs="*", help="its paths or patterns; by default all new log files")
+
+    add(_load_catalog, "input", "lake")
+    add(_merge_users, "input", "lake").add_argument("files", nargs="*", help="by default all")
+    sub = add(_merge_songs, "input", "lake")
+    sub.add_argument("landed", type=datetime.fromisoformat, help="when the files arrived, in UTC")
+    sub.add_argument("files", nargs="*", help="by default all")
+    add(_export_wide, "lake")
 
     sub = add(_backfill, "input", "lake")
     sub.add_argument("year", type=int)
@@ -256,6 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=[*CATALOG_STREAMS, *EVENT_STREAMS])
     sub.add_argument("--every", help='keep running at an interval such as "10 minutes"')
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--max-age", default=KEEP_OLD_FILES, help='forget older files, such as "30d"')
 
     add(_quarantine, "input", "target", shows=True)
     add(_files, "input", shows=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.model.plays import match_plays
+from dimlake.model.plays import MATCH_KEY, match_plays
 from dimlake.operators.keys import with_sequential_key, with_unique_key
 from dimlake.operators.selection import ascending
 
@@ -39,6 +39,22 @@ def fact_rows(events: DataFrame, catalog: DataFrame, carry: Sequence[str] = ())
     return as_facts(match_plays(events, catalog), carry)
 
 
+def repairable_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows with ``matched_in`` "early", or else "none" and the match key for a later try."""
+    return with_match_label(as_facts(match_plays(events, catalog), ["matched", *MATCH_KEY]), "early")
+
+
+def with_match_label(facts: DataFrame, label: str) -> DataFrame:
+    """Turn the ``matched`` flag into ``matched_in``, and keep only the match keys still needed."""
+    matched = F.col("matched")
+    return facts.withColumns(
+        {
+            "matched_in": F.when(matched, label).otherwise("none"),
+            **{key: F.when(~matched, F.col(key)) for key in MATCH_KEY},
+        }
+    ).drop("matched")
+
+
 def with_play_ids(facts: DataFrame, *, repeatable: bool = False) -> DataFrame:
     """Put ``songplay_id`` in front of fact rows.
 

@@ -38,6 +38,19 @@ FACT_SONGPLAYS = Table(
     partition_by=("year", "month"),
 )
 
+# As jobs store them, two tables have further columns that let later jobs update them.
+SEEN_USERS = DIM_USERS.extended("last_seen timestamp_ntz")
+REPAIRABLE_FACTS = FACT_SONGPLAYS.extended("matched_in string, artist_key string, title_key string")
+
+# The staged catalog, against which later plays are matched.
+CATALOG_RECORDS = Table(
+    "catalog_records",
+    "song_id string, title string, year smallint, duration double, artist_id string, "
+    "artist_name string, artist_location string, artist_latitude double, artist_longitude double, "
+    "file_path string",
+    key=("song_id",),
+)
+
 DIMENSIONS = (DIM_SONGS, DIM_ARTISTS, DIM_USERS, DIM_TIME)
 STAR_TABLES = (*DIMENSIONS, FACT_SONGPLAYS)
 

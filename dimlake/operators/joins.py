@@ -1,13 +1,14 @@
 """Equi-joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.selection import has_keys, require_keys
 from dimlake.operators.sizing import fits_broadcast, not_broadcast
-from dimlake.workspace import shuffle_tasks
+from dimlake.workspace import materialize, run_together, shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
 _FILTERING_JOINS = ("semi", "anti")
@@ -59,6 +60,16 @@ def lookup_join(
     return _salted_join(rows, lookup, keys, how, spread_by)
 
 
+def lookup_each(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """Left-join several lookups in turn, each on its first column, computing everything once."""
+    spread_by = rows.columns[0]
+    for lookup in run_together(rows.sparkSession, *(partial(materialize, x) for x in lookups)):
+        # A shuffled join first samples its rows for hot keys, which must not rerun earlier joins.
+        rows = rows if fits_broadcast(lookup) else materialize(rows)
+        rows = lookup_join(rows, lookup, lookup.columns[:1], spread_by=spread_by)
+    return rows
+
+
 class RepeatedLookup:
     """The inner :func:`lookup_join` of the same rows to a new lookup in each iteration.
 
@@ -91,6 +102,21 @@ class RepeatedLookup:
         return self._placed.join(copies, keys).drop("_salt")
 
 
+def split_by_keys(
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their keys with a batch, and the rest, without a shuffle.
+
+    If the batch is too large to broadcast, all rows may. Null keys are equal.
+    """
+    marks = batch.select(F.xxhash64(*keys).alias("_mark"))
+    if not fits_broadcast(batch.select(*keys)):
+        return rows, rows.limit(0)
+    is_marked = F.xxhash64(*keys) == F.col("_mark")
+    met, others = (rows.join(F.broadcast(marks), is_marked, how) for how in ("semi", "anti"))
+    return met, others
+
+
 def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an aggregation that equal no row of ``keys`` in its columns; nulls are equal.
 

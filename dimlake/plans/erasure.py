@@ -29,9 +29,9 @@ def erase_users(
 ) -> dict[str, dict[str, int]]:
     """Rewrite the tables without the rows of ``users``, so that no file of theirs holds one.
 
-    Partitions without such a row are left untouched, and anonymous rows stay. The bare ids are kept
-    in a table of their own, so that later refreshes and fact loads leave these users out. Returns
-    the number of deleted rows by table name and partition.
+    Partitions without such a row are left untouched, and anonymous rows stay. Digests of the ids
+    are kept, so that later refreshes, loads and streams leave these users out. Returns the number
+    of deleted rows by table name and partition.
     """
     with Scratch(lake.spark) as scratch:
         ids = scratch.materialize(distinct_rows(users, F.col("user_id").cast("bigint")))

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dimlake.functions.times import time_literal
 from dimlake.model.facts import with_play_ids
 from dimlake.model.tables import FACT_SONGPLAYS, month_partition
 from dimlake.operators.keys import with_unique_key
 from dimlake.plans.suppression import without_erased
-from dimlake.sources.lake import Lake, UnfinishedTable
+from dimlake.sources.lake import Lake, UnfinishedTable, empty_frame
 from dimlake.sources.layout import Table, arrange
 
+_WHOLE_TABLE = "whole-table"
+_FILE_LIST = StructType([StructField("file_path", StringType())])
+
 
 class FactStore:
     """Writes fact rows to a lake, giving each new one a ``songplay_id``.
@@ -22,12 +25,16 @@ class FactStore:
     Ids are assigned inside the task that first writes the row, so a retried task cannot hand one
     out twice. Each write starts above the highest id so far, which is noted beside the table to
     spare later loads a scan for it. Plays of erased users are left out.
+
+    A write can name the log files that it loads. The list counts from the moment at which its facts
+    do, so that no stop can leave a file loaded but unlisted, or listed but not loaded.
     """
 
     def __init__(self, lake: Lake, table: Table = FACT_SONGPLAYS):
         self.lake = lake
         self.table = table
         self._note = f"{lake.path(table)}/_NEXT_ID"
+        self._file_lists = f"{lake.path(table)}/_loaded"
 
     def read(self) -> DataFrame:
         return self.lake.read(self.table)
@@ -46,24 +53,35 @@ class FactStore:
             & (F.col("start_time") < time_literal(end))
         )
 
-    def overwrite(self, facts: DataFrame, *, repeatable_ids: bool = False) -> None:
+    def loaded_files(self) -> DataFrame:
+        """The ``file_path`` of each log file whose plays the table holds."""
+        spark, in_effect = self.lake.spark, {_WHOLE_TABLE, *self.lake.changes(self.table)}
+        names = in_effect.intersection(self.lake.files.names(self._file_lists))
+        if not names:
+            return empty_frame(spark, _FILE_LIST)
+        return spark.read.schema(_FILE_LIST).json([f"{self._file_lists}/{name}" for name in names])
+
+    def overwrite(
+        self, facts: DataFrame, *, repeatable_ids: bool = False, files: DataFrame | None = None
+    ) -> None:
         """Replace the whole table by fact rows that have no id yet; see :func:`with_play_ids`."""
         if repeatable_ids:
             numbered = with_play_ids(without_erased(self.lake, facts), repeatable=True)
             self.lake.write(self.table, numbered)
         else:
             self.lake.write(self.table, self._arranged_with_ids(facts, 1), arranged=True)
+        self._list_files(files, _WHOLE_TABLE)
 
-    def append_once(self, facts: DataFrame, name: str) -> None:
+    def append_once(self, facts: DataFrame, name: str, files: DataFrame | None = None) -> None:
         """Add fact rows that have no id yet, unless a load called ``name`` was added before."""
         first = self._next_id()
-        self.lake.append_once(
-            self.table,
-            self._arranged_with_ids(facts, first),
-            name,
-            arranged=True,
-            on_staged=partial(self._note_next_id, first),
-        )
+
+        def on_staged(staged: DataFrame) -> None:
+            self._note_next_id(first, staged)
+            self._list_files(files, name)
+
+        rows = self._arranged_with_ids(facts, first)
+        self.lake.append_once(self.table, rows, name, arranged=True, on_staged=on_staged)
 
     def replace_months(
         self,
@@ -93,6 +111,11 @@ class FactStore:
         in_time_order = arrange(without_erased(self.lake, facts), self.table, order=["start_time"])
         return with_unique_key(in_time_order, "songplay_id", first)
 
+    def _list_files(self, files: DataFrame | None, name: str) -> None:
+        if files is not None:
+            paths = files.select("file_path").distinct()
+            paths.write.mode("overwrite").json(f"{self._file_lists}/{name}")
+
     def _next_id(self) -> int:
         if not self.lake.exists(self.table):
             return 1

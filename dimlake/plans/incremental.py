@@ -1,20 +1,33 @@
 """Keeping the stored facts current between full refreshes.
 
-If the lake has a time dimension, these jobs add their plays' seconds to it first, so that no reader
-finds a fact without its time row.
+If the lake has user and time dimensions, these jobs update them first, so that no reader finds a
+fact without its user or time row.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.model.dimensions import dim_time
-from dimlake.model.facts import fact_rows
-from dimlake.model.tables import DIM_TIME, FACT_SONGPLAYS, month_partition
+from dimlake.functions.times import time_literal
+from dimlake.model.dimensions import USER_PROFILE, dim_time, latest_profiles
+from dimlake.model.facts import repairable_facts
+from dimlake.model.tables import DIM_TIME, REPAIRABLE_FACTS, SEEN_USERS, month_partition
+from dimlake.operators.joins import lookup_join, split_by_keys
 from dimlake.plans.fact_store import FactStore
+from dimlake.plans.suppression import without_erased
 from dimlake.sources.lake import Lake
-from dimlake.workspace import Scratch
+from dimlake.workspace import Scratch, run_together
+
+DELIVERED_FACTS = REPAIRABLE_FACTS.extended("delivery int")
 
-DELIVERED_FACTS = FACT_SONGPLAYS.extended("delivery int")
+# The columns of staged events that the star schema is made from.
+STAR_COLUMNS = (
+    *("page", "ts", "artist", "song", "user_id", "session_id", "location", "user_agent"),
+    *USER_PROFILE,
+    "file_path",
+)
 
 
 class ShrinkingBackfill(RuntimeError):
@@ -24,17 +37,37 @@ class ShrinkingBackfill(RuntimeError):
 def load_delivery(lake: Lake, events: DataFrame, catalog: DataFrame, delivery: int) -> bool:
     """Add the plays of one numbered log delivery to the fact table, exactly once.
 
-    Only this delivery is read. Late plays go to the month in which they started, and stored rows
-    are never rewritten. Returns False, having added nothing, if the delivery was loaded before.
+    Only this delivery is read; see :func:`add_events`. Returns False, having added nothing, if the
+    delivery was loaded before.
     """
-    name = f"delivery-{delivery}"
-    lake.recover(DELIVERED_FACTS)
-    if lake.has_change(DELIVERED_FACTS, name):
+    return add_events(lake, events, catalog, f"delivery-{delivery}", delivery)
+
+
+def add_events(
+    lake: Lake, events: DataFrame, catalog: DataFrame, name: str, delivery: int | None = None
+) -> bool:
+    """Add staged events to the star schema, unless a load called ``name`` was added before.
+
+    Late plays go to the month in which they started, and stored facts are never rewritten. If the
+    events have a ``file_path``, those of files that any job has loaded before are left out.
+    """
+    store = FactStore(lake, DELIVERED_FACTS)
+    lake.recover(store.table)
+    if lake.has_change(store.table, name):
         return False
-    if lake.exists(DIM_TIME):
-        add_seconds(lake, events)
-    facts = fact_rows(events, catalog).withColumn("delivery", F.lit(delivery).cast("int"))
-    FactStore(lake, DELIVERED_FACTS).append_once(facts, name)
+
+    events = events.select(*(column for column in STAR_COLUMNS if column in events.columns))
+    updates = {DIM_TIME: add_seconds, SEEN_USERS: update_users}
+    updates = [update for table, update in updates.items() if lake.exists(table)]
+    with Scratch(lake.spark) as scratch:
+        files = None
+        if "file_path" in events.columns:
+            new = lookup_join(events, store.loaded_files(), ["file_path"], "anti")
+            events = files = scratch.materialize(new)
+        if updates:
+            run_together(lake.spark, *(partial(update, lake, events) for update in updates))
+        facts = repairable_facts(events, catalog).withColumn("delivery", F.lit(delivery).cast("int"))
+        store.append_once(facts, name, files)
     return True
 
 
@@ -55,18 +88,24 @@ def backfill_month(
     Raises:
         ShrinkingBackfill: Unless ``allow_fewer`` is set. The stored facts are then unchanged.
     """
-    partitions = [month_partition(year, month)]
+    store, partitions = FactStore(lake, REPAIRABLE_FACTS), [month_partition(year, month)]
 
     def refuse_fewer(recomputed: DataFrame) -> None:
-        before, after = lake.read_partitions(FACT_SONGPLAYS, partitions).count(), recomputed.count()
+        before, after = lake.read_partitions(store.table, partitions).count(), recomputed.count()
         if after < before:
             raise ShrinkingBackfill(f"{year}-{month:02d} would go from {before} facts to {after}")
 
-    in_month = events.where((F.year("ts") == year) & (F.month("ts") == month))
+    in_month = events_of_month(events, year, month)
     if lake.exists(DIM_TIME):
         add_seconds(lake, in_month)
+    if lake.exists(SEEN_USERS):
+        update_users(lake, in_month)
     check = None if allow_fewer else refuse_fewer
-    FactStore(lake).replace_months(partitions, fact_rows(in_month, catalog), check=check)
+    store.replace_months(partitions, repairable_facts(in_month, catalog), check=check)
+
+
+def events_of_month(events: DataFrame, year: int, month: int) -> DataFrame:
+    return events.where((F.year("ts") == year) & (F.month("ts") == month))
 
 
 def add_seconds(lake: Lake, events: DataFrame) -> None:
@@ -76,3 +115,17 @@ def add_seconds(lake: Lake, events: DataFrame) -> None:
         seconds = scratch.materialize(dim_time(events))
         known = lake.read_partitions(DIM_TIME, DIM_TIME.partitions_of(seconds))
         lake.write(DIM_TIME, seconds.join(known, "start_time", "anti"), "append")
+
+
+def update_users(lake: Lake, events: DataFrame) -> None:
+    """Let events compete with the stored users, so that late and repeated ones change nothing."""
+    lake.recover(SEEN_USERS)
+    # Users stored without the time of their profile give way to any event.
+    seen = F.coalesce("last_seen", time_literal(date.min))
+    stored = lake.read(SEEN_USERS).withColumn("last_seen", seen)
+    with Scratch(lake.spark) as scratch:
+        new = without_erased(lake, latest_profiles(events)).withColumnRenamed("ts", "last_seen")
+        new = scratch.materialize(new)
+        met, others = split_by_keys(stored, new, ["user_id"])
+        merged = latest_profiles(met.unionByName(new), "last_seen")
+        lake.replace_partitions(SEEN_USERS, [""], merged.unionByName(others))

@@ -14,9 +14,10 @@ from dimlake.functions.times import time_literal
 from dimlake.model.dimensions import SONG_ATTRIBUTES, USER_PROFILE, identified_songs
 from dimlake.model.tables import DIM_SONGS, DIM_USERS
 from dimlake.operators.selection import require_keys, sort_key
+from dimlake.plans.suppression import without_erased
+from dimlake.sources.buckets import N_BUCKETS, Buckets
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
-from dimlake.sources.snapshots import Snapshots
 
 CURRENT_USERS = Table(
     "current_users",
@@ -30,22 +31,22 @@ CURRENT_SONGS = Table(
 )
 
 
-def upsert_users(lake: Lake, events: DataFrame) -> None:
+def upsert_users(lake: Lake, events: DataFrame, n_buckets: int = N_BUCKETS) -> None:
     """Merge staged events into ``CURRENT_USERS``; a late event never overwrites a newer profile.
 
     The profile comes from the event with the greatest time, then the greatest position in its
     session, then the smallest profile values.
     """
-    incoming = require_keys(events, "user_id", "ts").withColumns(
+    incoming = require_keys(without_erased(lake, events), "user_id", "ts").withColumns(
         {"first_seen": F.col("ts"), "last_seen": F.col("ts"), "last_item": F.col("item_in_session")}
     )
     preference = sort_key(
         _newest_first("last_seen"), -F.col("last_item").cast("bigint"), *map(F.col, USER_PROFILE)
     )
-    _merge(lake, CURRENT_USERS, incoming, preference, earliest="first_seen")
+    _merge(lake, CURRENT_USERS, incoming, preference, "first_seen", n_buckets)
 
 
-def merge_songs(lake: Lake, catalog: DataFrame) -> None:
+def merge_songs(lake: Lake, catalog: DataFrame, n_buckets: int = N_BUCKETS) -> None:
     """Merge staged records with ``landed_at`` into ``CURRENT_SONGS``; the latest delivery wins.
 
     Records that landed together are ranked by their smallest values. No song is ever deleted.
@@ -54,22 +55,21 @@ def merge_songs(lake: Lake, catalog: DataFrame) -> None:
         {"first_landed_at": F.col("landed_at"), "last_landed_at": F.col("landed_at")}
     )
     preference = sort_key(_newest_first("last_landed_at"), *map(F.col, SONG_ATTRIBUTES))
-    _merge(lake, CURRENT_SONGS, incoming, preference, earliest="first_landed_at")
+    _merge(lake, CURRENT_SONGS, incoming, preference, "first_landed_at", n_buckets)
 
 
 def _merge(
-    lake: Lake, table: Table, incoming: DataFrame, preference: Column, earliest: str
+    lake: Lake, table: Table, incoming: DataFrame, preference: Column, earliest: str, n_buckets: int
 ) -> None:
     """Store each key's preferred row, with the smallest ``earliest`` of all its rows."""
-    snapshots = Snapshots(lake, table)
     values = [name for name in table.names if name not in (*table.key, earliest)]
-    merged = (
-        snapshots.read()
-        .unionByName(incoming.select(*table.names))
-        .groupBy(*table.key)
-        .agg(F.min_by(F.struct(*values), preference).alias("best"), F.min(earliest).alias(earliest))
-    )
-    snapshots.write(merged.select(*table.key, "best.*", earliest))
+    best = F.min_by(F.struct(*values), preference).alias("best")
+
+    def preferred(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*table.key).agg(best, F.min(earliest).alias(earliest))
+        return merged.select(*table.key, "best.*", earliest)
+
+    Buckets(lake, table, n_buckets).merge(incoming.select(*table.names), preferred)
 
 
 def _newest_first(time: str) -> Column:

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from dimlake.analytics.usage import plays_by_day_and_level
 from dimlake.archive import Archive
 from dimlake.functions.times import day_of
-from dimlake.model.facts import fact_rows
+from dimlake.model.facts import fact_rows, repairable_facts
 from dimlake.model.plays import MATCH_KEY
-from dimlake.model.tables import DIM_ARTISTS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
+from dimlake.model.tables import DIM_ARTISTS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, REPAIRABLE_FACTS
+from dimlake.model.wide import WIDE_PLAYS, wide_plays
 from dimlake.plans import incremental
 from dimlake.plans.erasure import closed_accounts, erase_users
 from dimlake.plans.fact_store import FactStore
 from dimlake.plans.merges import CURRENT_SONGS, CURRENT_USERS, merge_songs, upsert_users
-from dimlake.plans.rematch import REPAIRABLE_FACTS, rematch_plays, store_repairable_facts
+from dimlake.plans.rematch import rematch_plays
 from dimlake.quality.inventory import rows_by_month
+from dimlake.sources.buckets import Buckets
 from dimlake.sources.lake import lake_at
-from dimlake.sources.snapshots import Snapshots
 from dimlake.workspace import materialize, run_together
 
 DELIVERY_CUTS = (date(2025, 1, 1), date(2025, 2, 1))
@@ -48,6 +49,15 @@ def export_artist_dimension(
     return lake.read(DIM_ARTISTS)
 
 
+def export_wide_plays(
+    spark: SparkSession, archive_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Write the plays with their song, artist, user and time attributes, and read them back."""
+    archive, store = Archive(spark, archive_dir), FactStore(lake_at(spark, output_root), WIDE_PLAYS)
+    store.overwrite(wide_plays(archive.facts, archive.songs, archive.artists, archive.users))
+    return store.read()
+
+
 def recent_plays_read(
     spark: SparkSession,
     archive_dir: str,
@@ -67,7 +77,7 @@ def upsert_dim_users(
     lake = lake_at(spark)
     for delivery in Archive(spark, archive_dir).deliveries(cuts):
         upsert_users(lake, delivery.events)
-    return Snapshots(lake, CURRENT_USERS).read().drop("last_item")
+    return Buckets(lake, CURRENT_USERS).read().drop("last_item")
 
 
 def merge_catalog_deliveries(
@@ -77,7 +87,7 @@ def merge_catalog_deliveries(
     lake = lake_at(spark)
     for delivery in Archive(spark, archive_dir).deliveries(cuts):
         merge_songs(lake, delivery.catalog)
-    return Snapshots(lake, CURRENT_SONGS).read()
+    return Buckets(lake, CURRENT_SONGS).read()
 
 
 def rematch_late_catalog(
@@ -86,7 +96,8 @@ def rematch_late_catalog(
     """Facts stored against the catalog as it was, then repaired with its later records."""
     lake = lake_at(spark)
     early = Archive(spark, archive_dir, before=late_from).catalog
-    store_repairable_facts(lake, Archive(spark, archive_dir).events, early)
+    facts = repairable_facts(Archive(spark, archive_dir).events, early)
+    FactStore(lake, REPAIRABLE_FACTS).overwrite(facts)
     rematch_plays(lake, Archive(spark, archive_dir, since=late_from).catalog)
     return lake.read(REPAIRABLE_FACTS).drop(*MATCH_KEY)
 

@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.model.tables import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
-from dimlake.operators.joins import lookup_join
+from dimlake.model.tables import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    DIM_TIME,
+    DIM_USERS,
+    DIMENSIONS,
+    FACT_SONGPLAYS,
+)
+from dimlake.operators.joins import lookup_each, lookup_join
 from dimlake.sources.lake import Lake
 
 
@@ -43,3 +50,14 @@ def with_current_level(lake: Lake, facts: DataFrame) -> DataFrame:
     )
     joined = lookup_join(facts, users, ["user_id"]).fillna(0, ["n_user_rows"])
     return joined.select(*facts.columns, "n_user_rows", "current_level")
+
+
+def plays_with_reference_counts(lake: Lake) -> DataFrame:
+    """Each fact with the number of rows that its song, artist, user and second have stored."""
+    facts = lake.read(FACT_SONGPLAYS)
+    names = ["n_song_rows", "n_artist_rows", "n_user_rows", "n_time_rows"]
+    counts = [
+        lake.read(table).groupBy(*table.key).agg(F.count("*").alias(name))
+        for table, name in zip(DIMENSIONS, names)
+    ]
+    return lookup_each(facts, counts).fillna(0, names).select(*facts.columns, *names)

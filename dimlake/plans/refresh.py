@@ -1,32 +1,44 @@
 """The full refresh: from both JSON feeds to five checked Parquet tables.
 
 Each feed is parsed once, and its staged columns are kept for the tables that need them. Every table
-is replaced whole, so a refresh that stopped is simply run again. Until then, the table that it was
-writing counts as unfinished and :meth:`Lake.read` refuses it. Findings are logged and returned;
-they never stop the job.
+is replaced whole, so a refresh that stopped is simply run again. Until then, :meth:`Lake.read`
+refuses all its tables. Findings are logged and returned; they never stop the job.
+
+The lake also keeps the staged catalog and the names of the loaded files, so that the jobs of
+:mod:`dimlake.plans.upkeep` can go on from here.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from dimlake.model import dimensions
-from dimlake.model.facts import fact_rows
-from dimlake.model.tables import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS
+from dimlake.model.facts import repairable_facts
+from dimlake.model.tables import (
+    CATALOG_RECORDS,
+    DIM_ARTISTS,
+    DIM_SONGS,
+    DIM_TIME,
+    FACT_SONGPLAYS,
+    REPAIRABLE_FACTS,
+    SEEN_USERS,
+)
 from dimlake.plans.fact_store import FactStore
+from dimlake.plans.incremental import STAR_COLUMNS
 from dimlake.plans.suppression import without_erased
 from dimlake.quality.keys import KeyCheck, check_key, matched_plays
 from dimlake.sources.feeds import LOG_FEED, SONG_FEED, Feed
-from dimlake.sources.json_lines import stage_feed
+from dimlake.sources.json_lines import stage_files
 from dimlake.sources.lake import Lake
-from dimlake.sources.layout import Table
-from dimlake.workspace import Scratch, materialize, run_together
+from dimlake.sources.layout import ROWS_PER_FILE, Table
+from dimlake.workspace import Scratch, run_together
 
 logger = logging.getLogger(__name__)
 
-_UNUSED_LOG_COLUMNS = ("auth", "item_in_session", "length", "method", "registration", "status")
+_CATALOG_TABLES = (CATALOG_RECORDS, DIM_SONGS, DIM_ARTISTS)
+_ACTIVITY_TABLES = (SEEN_USERS, DIM_TIME, FACT_SONGPLAYS)
 
 
 @dataclass
@@ -47,6 +59,7 @@ class Refresh:
         keep_blanks: Leave blank text as it is, in place of null.
         songs_table: The song dimension's layout. The default has a folder for each year and
             artist; a catalog with very many artists is better partitioned by year alone.
+        rows_per_file: The most rows in a file; a larger table or partition gets several.
         on_written: Called with each table as soon as it is complete.
     """
 
@@ -59,6 +72,7 @@ class Refresh:
         repeatable_ids: bool = False,
         keep_blanks: bool = False,
         songs_table: Table = DIM_SONGS,
+        rows_per_file: int = ROWS_PER_FILE,
         on_written: Callable[[Table], None] = lambda table: None,
     ):
         self.lake = Lake(spark, output_root)
@@ -68,6 +82,7 @@ class Refresh:
         self._repeatable_ids = repeatable_ids
         self._keep_blanks = keep_blanks
         self._songs_table = songs_table
+        self._rows_per_file = rows_per_file
         self._on_written = on_written
         self._scratch = Scratch(spark)
 
@@ -79,7 +94,7 @@ class Refresh:
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's staged records, parsed anew by each action."""
-        return stage_feed(self._spark, self._input_root, feed, keep_blanks=self._keep_blanks)
+        return stage_files(self._spark, self._input_root, feed, keep_blanks=self._keep_blanks)
 
     def stage_catalog(self) -> DataFrame:
         """Parse the song feed, for both the catalog job and the log job to read."""
@@ -87,35 +102,44 @@ class Refresh:
 
     def stage_events(self) -> DataFrame:
         """Parse the log feed, keeping the columns that the star schema needs."""
-        return self._scratch.materialize(self.staged(LOG_FEED).drop(*_UNUSED_LOG_COLUMNS))
+        return self._scratch.materialize(self.staged(LOG_FEED).select(*STAR_COLUMNS))
 
     def write_catalog_tables(self, catalog: DataFrame) -> None:
         """Check and write the song and artist dimensions."""
         run_together(
             self._spark,
+            lambda: self.lake.write(CATALOG_RECORDS, catalog, arranged=True),
             lambda: self._write_dimension(self._songs_table, dimensions.dim_songs(catalog)),
             lambda: self._write_dimension(DIM_ARTISTS, dimensions.dim_artists(catalog)),
         )
 
     def write_activity_tables(self, events: DataFrame, catalog: DataFrame) -> None:
         """Check and write the user and time dimensions, and then the facts that refer to them."""
-        users = without_erased(self.lake, dimensions.dim_users(events))
+        users = dimensions.latest_profiles(events).withColumnRenamed("ts", "last_seen")
+        users = without_erased(self.lake, users)
         run_together(
             self._spark,
-            lambda: self._write_dimension(DIM_USERS, users),
+            lambda: self._write_dimension(SEEN_USERS, users),
             lambda: self._write_dimension(DIM_TIME, dimensions.dim_time(events)),
         )
-        self._write_facts(fact_rows(events, catalog))
+        self._write_facts(events, catalog)
+
+    def _sized(self, table: Table) -> Table:
+        return replace(table, rows_per_file=self._rows_per_file)
 
     def _write_dimension(self, table: Table, rows: DataFrame) -> None:
         rows = self._scratch.materialize(rows)
         self.report.key_checks[table.name], _ = run_together(
-            self._spark, lambda: check_key(table, rows), lambda: self.lake.write(table, rows)
+            self._spark,
+            lambda: check_key(table, rows),
+            lambda: self.lake.write(self._sized(table), rows),
         )
         self._on_written(table)
 
-    def _write_facts(self, facts: DataFrame) -> None:
-        FactStore(self.lake).overwrite(facts, repeatable_ids=self._repeatable_ids)
+    def _write_facts(self, events: DataFrame, catalog: DataFrame) -> None:
+        store = FactStore(self.lake, self._sized(REPAIRABLE_FACTS))
+        facts = repairable_facts(events, catalog)
+        store.overwrite(facts, repeatable_ids=self._repeatable_ids, files=events)
         self._on_written(FACT_SONGPLAYS)
 
         stored = self.lake.read(FACT_SONGPLAYS)
@@ -134,11 +158,12 @@ def refresh_lake(
     """Rebuild all five tables from both feeds; see :class:`Refresh` for the options."""
     with Refresh(spark, input_root, output_root, **options) as run:
         catalog, events = run_together(spark, run.stage_catalog, run.stage_events)
-        run_together(
-            spark,
-            lambda: run.write_catalog_tables(catalog),
-            lambda: run.write_activity_tables(events, catalog),
-        )
+        with run.lake.refreshing([*_CATALOG_TABLES, *_ACTIVITY_TABLES]):
+            run_together(
+                spark,
+                lambda: run.write_catalog_tables(catalog),
+                lambda: run.write_activity_tables(events, catalog),
+            )
     return run.report
 
 
@@ -150,9 +175,10 @@ def load_song_feed(
     Also returns the staged catalog, which :func:`load_log_feed` can then use without parsing again.
     """
     with Refresh(spark, input_root, output_root, **options) as run:
-        catalog = materialize(run.staged(SONG_FEED))
-        run.write_catalog_tables(catalog)
-    return run.report, catalog
+        catalog = run.stage_catalog()
+        with run.lake.refreshing(_CATALOG_TABLES):
+            run.write_catalog_tables(catalog)
+    return run.report, run.lake.read(CATALOG_RECORDS)
 
 
 def load_log_feed(
@@ -167,6 +193,8 @@ def load_log_feed(
     Plays are matched against the staged ``catalog``, or else against the song feed's files.
     """
     with Refresh(spark, input_root, output_root, **options) as run:
-        catalog = run.stage_catalog() if catalog is None else catalog
-        run.write_activity_tables(run.stage_events(), catalog)
+        staged_catalog = run.stage_catalog if catalog is None else lambda: catalog
+        events, songs = run_together(spark, run.stage_events, staged_catalog)
+        with run.lake.refreshing(_ACTIVITY_TABLES):
+            run.write_activity_tables(events, songs)
     return run.report

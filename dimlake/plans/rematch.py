@@ -1,27 +1,19 @@
 """Repairing plays that were stored before their song reached the catalog.
 
-Unmatched facts keep their match key in the fact table itself. A repair therefore needs neither the
-log nor a second table that could fall out of step with the first.
+Every job stores unmatched facts with their match key. A repair therefore needs neither the log
+nor a second table that could fall out of step with the first.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.model.facts import as_facts
-from dimlake.model.plays import MATCH_KEY, keyed_catalog, match_catalog, match_plays
-from dimlake.model.tables import FACT_SONGPLAYS
+from dimlake.model.facts import with_match_label
+from dimlake.model.plays import MATCH_KEY, keyed_catalog, match_catalog
+from dimlake.model.tables import REPAIRABLE_FACTS
 from dimlake.operators.joins import lookup_join
 from dimlake.plans.fact_store import FactStore
 from dimlake.sources.lake import Lake
 
-REPAIRABLE_FACTS = FACT_SONGPLAYS.extended("matched_in string, artist_key string, title_key string")
-
-
-def store_repairable_facts(lake: Lake, events: DataFrame, catalog: DataFrame) -> None:
-    """Write the fact table with ``matched_in`` set to "early", or to "none" for want of a match."""
-    facts = as_facts(match_plays(events, catalog), ["matched", *MATCH_KEY])
-    FactStore(lake, REPAIRABLE_FACTS).overwrite(_labelled(facts, "early"))
-
 
 def rematch_plays(lake: Lake, late_catalog: DataFrame) -> list[str]:
     """Look up the stored unmatched plays in newly arrived, staged catalog records.
@@ -40,18 +32,7 @@ def rematch_plays(lake: Lake, late_catalog: DataFrame) -> list[str]:
         table = lake.as_stored(REPAIRABLE_FACTS, months)
         stored = lake.read_partitions(table, months)
         retried = match_catalog(stored.where(waiting).drop("song_id", "artist_id"), late_catalog)
-        repaired = _labelled(retried.where("matched"), "late").drop("songplay_id")
+        repaired = with_match_label(retried.where("matched"), "late").drop("songplay_id")
         kept = stored.where(~waiting).unionByName(retried.where(~F.col("matched")).drop("matched"))
         FactStore(lake, table).replace_months(months, repaired, kept)
     return months
-
-
-def _labelled(facts: DataFrame, label: str) -> DataFrame:
-    """Turn the ``matched`` flag into ``matched_in``, and keep only the match keys still needed."""
-    matched = F.col("matched")
-    return facts.withColumns(
-        {
-            "matched_in": F.when(matched, label).otherwise("none"),
-            **{key: F.when(~matched, F.col(key)) for key in MATCH_KEY},
-        }
-    ).drop("matched")

@@ -1,22 +1,32 @@
-"""Keeping erased users out of the lake, although the feeds still hold their events."""
+"""Keeping erased users out of the lake, although the feeds still hold their events.
+
+The lake keeps only a digest of each erased id. Anyone who knows an id can test for it, as a later
+load must, but no file names the user.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimlake.operators.joins import lookup_join
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 
-ERASED_USERS = Table("erased_users", "user_id bigint", key=("user_id",))
+ERASED_USERS = Table("erased_users", "user_digest binary", key=("user_digest",))
 
 
 def record_erased(lake: Lake, users: DataFrame) -> None:
     """Add the ``user_id`` values to those that no later load may bring back."""
     lake.recover(ERASED_USERS)
-    lake.write(ERASED_USERS, without_erased(lake, users), "append")
+    lake.write(ERASED_USERS, _with_digest(without_erased(lake, users)), "append")
 
 
 def without_erased(lake: Lake, rows: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` has never been erased from this lake."""
     if not lake.exists(ERASED_USERS):
         return rows
-    return lookup_join(rows, lake.read(ERASED_USERS), ["user_id"], "anti").select(*rows.columns)
+    remaining = lookup_join(_with_digest(rows), lake.read(ERASED_USERS), ["user_digest"], "anti")
+    return remaining.select(*rows.columns)
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("user_digest", F.unhex(F.sha2(F.col("user_id").cast("string"), 256)))

@@ -9,12 +9,17 @@ partial change, an append or a replacement of partitions, takes three steps:
 
 A stop before step 2 leaves the table as it was. After step 2, :meth:`Lake.read` shows the change in
 full, and the next writer finishes step 3. A table takes one writer at a time.
+
+Step 3 moves appended files in. Replaced partitions are written again from the staged rows, because
+old files are only ever removed by Spark's overwrite, and a stop during it must lose nothing.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,6 +34,8 @@ logger = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
 _REPLACING = "_REPLACING"
+_REFRESHING = "_REFRESHING"
+_PARALLEL_MOVES = 16
 _SPARK_WORK_FOLDERS = ("_temporary", ".spark-staging-")
 
 
@@ -57,6 +64,7 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
+        self._refreshing: set[str] = set()
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -71,6 +79,7 @@ class Lake:
         Raises:
             UnfinishedTable: Rather than pass off part of a table as the whole.
         """
+        self._refuse_stopped_refresh(table)
         pending = self._pending(table)
         if self._is_complete(table) or (pending and self.files.exists(self.path(table))):
             rows = self._scan(table, self.path(table))
@@ -93,6 +102,7 @@ class Lake:
         if self._pending(table):
             return self.read(table).where(table.partition_folder().isin(list(partitions)))
         self._refuse_remains(table)
+        self._refuse_stopped_refresh(table)
         folders = [f"{self.path(table)}/{partition}" for partition in partitions]
         folders = [folder for folder in folders if self.files.exists(folder)]
         if not folders:
@@ -161,6 +171,26 @@ class Lake:
             self._mark_complete(table)
         logger.info("wrote %s, partitioned by %s", self.path(table), list(table.partition_by))
 
+    @contextmanager
+    def refreshing(self, tables: Sequence[Table]) -> Iterator[None]:
+        """Close tables to everyone else until the block, which replaces them all, has ended well.
+
+        After a stop they stay closed, so nobody joins a new table to an old one.
+        """
+        for table in tables:
+            self.files.write_text(f"{self._notes(table)}/{_REFRESHING}")
+        self._refreshing = {table.name for table in tables}
+        try:
+            yield
+        finally:
+            self._refreshing = set()
+        for table in tables:
+            self.files.move(f"{self._notes(table)}/{_REFRESHING}", f"{self.path(table)}/_REFRESHED")
+
+    def changes(self, table: Table) -> set[str]:
+        """The names of the changes that have taken effect since the table was written whole."""
+        return {*self.files.names(f"{self.path(table)}/_applied"), *self._pending(table)}
+
     def has_change(self, table: Table, name: str) -> bool:
         """Whether a change of this name has taken effect since the table was last written whole."""
         applied = self.files.exists(f"{self.path(table)}/_applied/{name}")
@@ -245,9 +275,15 @@ class Lake:
 
     def _open_for_change(self, table: Table) -> None:
         """Start an empty table if there is none, but never build on the remains of one."""
+        self._refuse_stopped_refresh(table)
         self._refuse_remains(table)
         self._mark_complete(table)
 
+    def _refuse_stopped_refresh(self, table: Table) -> None:
+        is_closed = self.files.exists(f"{self._notes(table)}/{_REFRESHING}")
+        if is_closed and table.name not in self._refreshing:
+            raise UnfinishedTable(self.root)
+
     def _refuse_remains(self, table: Table) -> None:
         traces = self.path(table), f"{self._notes(table)}/{_REPLACING}"
         if any(map(self.files.exists, traces)) and not self._is_complete(table):
@@ -295,10 +331,14 @@ class Lake:
         self.files.move(f"{self._notes(table)}/{name}", f"{self.path(table)}/_applied/{name}")
 
     def _move_files_in(self, table: Table, staged: str) -> None:
-        for partition in self._partition_folders(table, staged):
-            for file in self.files.names(f"{staged}/{partition}"):
-                relative = f"{partition}/{file}"
-                self.files.move(f"{staged}/{relative}", f"{self.path(table)}/{relative}")
+        def move(file: str) -> None:
+            self.files.move(f"{staged}/{file}", f"{self.path(table)}/{file}")
+
+        folders = self._partition_folders(table, staged)
+        files = [f"{at}/{name}" for at in folders for name in self.files.names(f"{staged}/{at}")]
+        # On an object store, each move is a copy that the store makes while we wait.
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move, files))
 
     def _overwrite_partitions(self, table: Table, change: _Change) -> None:
         staged = self._staged_rows(change)

@@ -1,5 +1,6 @@
 """What a stored table looks like, and how its rows are dealt out to files."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -13,6 +14,8 @@ from dimlake.operators.selection import union_all
 from dimlake.operators.sizing import fits_broadcast
 from dimlake.workspace import shuffle_tasks
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 20_000_000
 
 # The folder name under which Spark stores a null partition value.
@@ -52,6 +55,12 @@ class Table:
         schema = self.schema
         return [name for name in self.partition_by if schema[name].dataType.typeName() == "string"]
 
+    @property
+    def has_many_partitions(self) -> bool:
+        """Whether there is a folder for each text or each day."""
+        kinds = {self.schema[name].dataType.typeName() for name in self.partition_by}
+        return bool(kinds & {"string", "date"})
+
     def extended(self, columns: str) -> "Table":
         """The same table with further columns, given as DDL."""
         return replace(self, columns=f"{self.columns}, {columns}")
@@ -94,8 +103,8 @@ def arrange(
 
     if files is not None:
         dealt = rows.repartitionByRange(files, *columns)
-    elif table.text_partitions and fits_broadcast(rows):
-        # By size this is work for one task, but with a folder for each text, files are the cost.
+    elif table.has_many_partitions and fits_broadcast(rows):
+        # By size this is work for one task, but with so many folders, files are the cost.
         dealt = rows.repartition(shuffle_tasks(rows.sparkSession), *table.partition_by)
     else:
         dealt = rows.hint("rebalance", *table.partition_by)
@@ -135,7 +144,13 @@ def protect_folder_names(rows: DataFrame, table: Table, allow_unicode: bool) ->
         )
         if not allow_unicode:
             unfit |= F.octet_length(text) > F.length(text)
-        if not rows.where(unfit).isEmpty():
+        n_unfit, example = rows.where(unfit).agg(F.count("*"), F.min(name)).first()
+        if n_unfit:
+            logger.warning(
+                "%d rows of %s are filed under a digest, because their %s cannot name a folder "
+                "here; other readers find it in %s. An example: %.80r",
+                *(n_unfit, table.name, name, exact_column(name), example),
+            )
             rows = rows.withColumns(
                 {
                     name: F.when(unfit, F.sha2(text, 256)).otherwise(text),

@@ -21,15 +21,16 @@ class AdvertUpgrades(TalliedJob):
     period = "hour_start"
     tallies = Table(
         "adverts_and_upgrades",
-        "week date, hour_start timestamp_ntz, user_id bigint, ts timestamp_ntz, is_advert boolean",
+        "day date, hour_start timestamp_ntz, user_id bigint, ts timestamp_ntz, is_advert boolean",
         key=("hour_start",),
-        partition_by=("week",),
+        partition_by=("day",),
     )
     result = Table(
         "advert_upgrades",
         "user_id bigint, upgraded_at timestamp_ntz, n_adverts bigint, "
-        "last_advert_at timestamp_ntz, hour_start timestamp_ntz",
+        "last_advert_at timestamp_ntz, hour_start timestamp_ntz, day date",
         key=("user_id", "upgraded_at"),
+        partition_by=("day",),
     )
 
     def __init__(self, lake: Lake, lookback: int = 1800):

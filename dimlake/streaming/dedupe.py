@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.functions.times import DAY, week_start
+from dimlake.functions.times import DAY, day_of
 from dimlake.model.plays import filter_plays
-from dimlake.operators.joins import without_keys
+from dimlake.operators.joins import split_by_keys, without_keys
 from dimlake.quality.deliveries import landed_later_than
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
@@ -20,7 +20,7 @@ _COLUMNS = (
     "song string"
 )
 DISTINCT_PLAYS = Table(
-    "distinct_plays", f"{_COLUMNS}, week date", key=("ts",), partition_by=("week",)
+    "distinct_plays", f"{_COLUMNS}, day date", key=("ts",), partition_by=("day",)
 )
 TOO_LATE_PLAYS = Table("too_late_plays", f"{_COLUMNS}, landed_at timestamp_ntz", key=("ts",))
 
@@ -29,7 +29,7 @@ class DedupePlays(StreamJob):
     """Writes each distinct play once, and sets aside those that land too long after their time.
 
     Copies of a play share its time, so a batch is compared only with the stored plays of its own
-    period, and the lateness limit bounds that period. Unlike a watermark, this depends on each
+    days, and the lateness limit bounds those days. Unlike a watermark, this depends on each
     play alone: one clock that runs years ahead can neither expire other plays nor slip in twice.
 
     Args:
@@ -52,15 +52,16 @@ class DedupePlays(StreamJob):
             run_together(
                 self.lake.spark,
                 lambda: self.lake.append_once(TOO_LATE_PLAYS, plays.where(too_late), batch),
-                lambda: self._append_new(plays.where(~too_late), batch),
+                lambda: self._append_new(plays.where(~too_late), batch, scratch),
             )
 
     def read(self) -> DataFrame:
         return self.lake.read(DISTINCT_PLAYS).select(*IDENTITY)
 
-    def _append_new(self, plays: DataFrame, batch: str) -> None:
+    def _append_new(self, plays: DataFrame, batch: str, scratch: Scratch) -> None:
         self.lake.recover(DISTINCT_PLAYS)
-        plays = plays.select(*IDENTITY, week_start(F.col("ts")).alias("week"))
+        plays = plays.select(*IDENTITY, day_of(F.col("ts")).alias("day"))
         stored = self.lake.read_partitions(DISTINCT_PLAYS, DISTINCT_PLAYS.partitions_of(plays))
-        new = without_keys(plays.distinct(), stored.select(*IDENTITY))
-        self.lake.append_once(DISTINCT_PLAYS, new, batch)
+        twins, _ = split_by_keys(stored, plays, ["ts", "session_id"])
+        new = without_keys(plays.distinct(), twins.select(*IDENTITY))
+        self.lake.append_once(DISTINCT_PLAYS, scratch.materialize(new), batch)

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dimlake.plans.suppression import without_erased
 from dimlake.sources.lake import Lake
 
 
@@ -14,7 +15,7 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished batch to :meth:`apply` again under the same number, so
     every job makes that call safe to repeat. The stream's progress is kept in the lake, beside the
-    tables that it belongs to.
+    tables that it belongs to. No job stores rows of users who were erased from the lake.
     """
 
     name: str
@@ -32,10 +33,16 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.lake.root}/_streams/{self.name}"
         series = f"{self.name}-{self._series_id(checkpoint)}"
+
+        def store(rows: DataFrame, number: int) -> None:
+            if "user_id" in rows.columns:
+                rows = without_erased(self.lake, rows)
+            self.apply(rows, f"{series}-{number}")
+
         return (
             self.prepare(events)
             .writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda rows, number: self.apply(rows, f"{series}-{number}"))
+            .foreachBatch(store)
             .trigger(**trigger)
             .start()
         )

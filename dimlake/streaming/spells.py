@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimlake.analytics.measures import n_plays
-from dimlake.functions.times import seconds_between, slot_number, week_start
+from dimlake.functions.times import day_of, seconds_between, slot_number
 from dimlake.model.plays import filter_plays
+from dimlake.operators.joins import split_by_keys
 from dimlake.operators.selection import require_keys
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
@@ -15,9 +16,9 @@ from dimlake.workspace import Scratch
 SPELLS = Table(
     "listening_spells",
     "user_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, n_plays bigint, "
-    "first_week date, last_week date",
+    "first_day date, last_day date",
     key=("user_id", "spell_start"),
-    partition_by=("first_week", "last_week"),
+    partition_by=("first_day", "last_day"),
 )
 
 
@@ -25,11 +26,11 @@ class ListeningSpells(StreamJob):
     """Keeps each user's spells, open ones included; a late play may extend one or join two.
 
     Session windows in the stream would need a watermark, and so lose late plays. Here new plays are
-    merged with the stored spells. These are partitioned by their first and last week, so a batch
-    finds all it can touch, however long, by folder name, and leaves the other weeks alone.
+    merged with the stored spells. These are partitioned by their first and last day, so a batch
+    finds all it can touch, however long, by folder name, and leaves the other days alone.
 
     Args:
-        gap: The longest silence within a spell, in seconds and under a week.
+        gap: The longest silence within a spell, in seconds.
     """
 
     name = "listening_spells"
@@ -47,10 +48,12 @@ class ListeningSpells(StreamJob):
             pieces = scratch.materialize(spell_pieces(rows, self._gap))
             nearby = self._partitions_near(pieces)
             stored = self.lake.read_partitions(SPELLS, nearby).select(*pieces.columns)
-            spells = merge_spells(stored.unionByName(pieces), self._gap).withColumns(
+            met, others = split_by_keys(stored, pieces, ["user_id"])
+            merged = merge_spells(met.unionByName(pieces), self._gap)
+            spells = merged.unionByName(others).withColumns(
                 {
-                    "first_week": week_start(F.col("spell_start")),
-                    "last_week": week_start(F.col("spell_end")),
+                    "first_day": day_of(F.col("spell_start")),
+                    "last_day": day_of(F.col("spell_end")),
                 }
             )
             self.lake.replace_partitions(SPELLS, nearby, spells, name=batch)
@@ -60,17 +63,13 @@ class ListeningSpells(StreamJob):
 
     def _partitions_near(self, pieces: DataFrame) -> list[str]:
         gap = F.lit(self._gap).cast("interval second")
-        reach = F.sequence(
-            week_start(F.col("spell_start") - gap),
-            week_start(F.col("spell_end") + gap),
-            F.expr("INTERVAL 7 DAYS"),
-        )
+        reach = F.sequence(day_of(F.col("spell_start") - gap), day_of(F.col("spell_end") + gap))
         found = pieces.select(F.explode(reach.cast("array<string>"))).distinct()
-        weeks = [week for (week,) in found.collect()]
+        days = [day for (day,) in found.collect()]
 
         def is_near(partition: str) -> bool:
             first, last = (part.partition("=")[2] for part in partition.split("/"))
-            return any(first <= week <= last for week in weeks)
+            return any(first <= day <= last for day in days)
 
         return list(filter(is_near, self.lake.partitions(SPELLS)))
 

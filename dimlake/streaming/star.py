@@ -1,49 +1,46 @@
 """Streaming the log into the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.model.dimensions import USER_PROFILE, latest_profiles
-from dimlake.model.facts import fact_rows
-from dimlake.model.plays import filter_plays
-from dimlake.model.tables import DIM_USERS, FACT_SONGPLAYS
-from dimlake.plans.fact_store import FactStore
-from dimlake.plans.incremental import add_seconds
-from dimlake.sources.lake import Lake
+from dimlake.model.tables import CATALOG_RECORDS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, SEEN_USERS
+from dimlake.plans.incremental import STAR_COLUMNS, add_events
+from dimlake.sources.buckets import N_BUCKETS, Buckets
+from dimlake.sources.lake import Lake, empty_frame
 from dimlake.sources.layout import Table
-from dimlake.sources.snapshots import Snapshots
 from dimlake.streaming.job import StreamJob
-from dimlake.workspace import Scratch
 
 LIVE_USERS = Table("live_users", f"{DIM_USERS.columns}, last_seen timestamp_ntz", key=("user_id",))
 
 
 class LogToLake(StreamJob):
-    """Adds each play to the fact table, and each new second to the time dimension.
+    """Adds each play to the fact table, and keeps the user and time dimensions current.
 
-    No play is dropped for lateness; it goes to the month in which it started. The job adds all
-    that its stream delivers, so do not give it files that a refresh has already loaded.
+    No play is dropped for lateness; it goes to the month in which it started. Files that a refresh
+    or a delivery has loaded are passed over.
 
     Args:
-        catalog: The staged catalog. Every batch reads it, so pass a stored or materialized one.
+        catalog: The staged catalog, stored or materialized; by default, the one in the lake.
     """
 
     name = "log_to_lake"
 
-    def __init__(self, lake: Lake, catalog: DataFrame):
+    def __init__(self, lake: Lake, catalog: DataFrame | None = None):
         super().__init__(lake)
         self._catalog = catalog
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        listener = ["user_id", "level", "session_id", "location", "user_agent"]
-        return filter_plays(events).select("page", "ts", "artist", "song", *listener)
+        return events.select(*(name for name in STAR_COLUMNS if name in events.columns))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with Scratch(self.lake.spark) as scratch:
-            plays = scratch.materialize(rows)
-            # Seconds go first, so that no reader finds a fact without its time row.
-            add_seconds(self.lake, plays)
-            FactStore(self.lake).append_once(fact_rows(plays, self._catalog), batch)
+        lake = self.lake
+        for table in (DIM_TIME, SEEN_USERS):
+            lake.write(table, empty_frame(lake.spark, table.schema), "ignore", arranged=True)
+        catalog = lake.read(CATALOG_RECORDS) if self._catalog is None else self._catalog
+        add_events(lake, rows, catalog, batch)
 
     def read(self) -> DataFrame:
         return self.lake.read(FACT_SONGPLAYS)
@@ -53,20 +50,20 @@ class LiveUsers(StreamJob):
     """Keeps the user dimension current, with ``last_seen``.
 
     Stored rows compete with new events under the dimension's own rule, so a late event changes
-    nothing, and neither does a repeated batch.
+    nothing, and neither does a repeated batch. A batch touches only the buckets of its users.
     """
 
     name = "live_users"
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, n_buckets: int = N_BUCKETS):
         super().__init__(lake)
-        self._users = Snapshots(lake, LIVE_USERS)
+        self._users = Buckets(lake, LIVE_USERS, n_buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select("user_id", *USER_PROFILE, F.col("ts").alias("last_seen"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._users.write(latest_profiles(self.read().unionByName(rows), "last_seen"))
+        self._users.merge(rows, partial(latest_profiles, time="last_seen"))
 
     def read(self) -> DataFrame:
         return self._users.read()

@@ -2,7 +2,8 @@
 
 Without a lateness limit, a streaming aggregation would keep every listener of every hour in
 executor state for good. These jobs keep that memory in the lake instead: each batch appends its own
-partial counts, and only the periods that it touches are summed up again.
+partial counts, and only the periods that it touches are summed up again. Partial counts are
+filed by day, so other days are neither read nor rewritten.
 """
 
 from abc import abstractmethod
@@ -12,29 +13,27 @@ from pyspark.sql import functions as F
 
 from dimlake.analytics.charts import daily_song_plays, top_songs
 from dimlake.analytics.measures import n_listeners, n_plays
-from dimlake.functions.times import DAY, hour_start, week_start
+from dimlake.functions.times import DAY, day_of, hour_start, month_start
 from dimlake.model.plays import MATCH_KEY, filter_plays, keyed_plays, match_catalog
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.selection import distinct_rows
 from dimlake.quality.deliveries import landed_later_than
 from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
-from dimlake.sources.snapshots import Snapshots
 from dimlake.streaming.job import StreamJob
 from dimlake.workspace import Scratch, run_together
 
 
 class TalliedJob(StreamJob):
-    """A small ``result`` table per ``period``, derived from ``tallies`` partitioned by week."""
+    """A ``result`` per ``period``, derived from ``tallies`` that are partitioned by ``day``.
+
+    The result is partitioned by ``day`` too, or by ``month`` if a period has only a few rows.
+    """
 
     period: str
     tallies: Table
     result: Table
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake)
-        self._results = Snapshots(lake, self.result)
-
     @abstractmethod
     def tally(self, rows: DataFrame) -> DataFrame:
         """One batch's partial counts."""
@@ -44,22 +43,28 @@ class TalliedJob(StreamJob):
         """The result rows of some periods, from all their partial counts."""
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with Scratch(self.lake.spark) as scratch:
-            week = week_start(F.col(self.period))
-            new = scratch.materialize(self.tally(rows).withColumn("week", week))
-            _, touched = run_together(
-                self.lake.spark,
-                lambda: self.lake.append_once(self.tallies, new, batch),
-                lambda: scratch.materialize(distinct_rows(new, "week", self.period)),
+        lake, period = self.lake, F.col(self.period)
+        folders = {"day": day_of(period), "month": month_start(period)}
+        lake.recover(self.result)
+        with Scratch(lake.spark) as scratch:
+            new = scratch.materialize(self.tally(rows).withColumns(folders))
+            _, periods, days, replaced = run_together(
+                lake.spark,
+                lambda: lake.append_once(self.tallies, new, batch),
+                lambda: scratch.materialize(distinct_rows(new, self.period)),
+                lambda: self.tallies.partitions_of(new),
+                lambda: self.result.partitions_of(new),
             )
-            weeks = self.lake.read_partitions(self.tallies, self.tallies.partitions_of(touched))
-            periods = touched.select(self.period)
-            recounted = self.summarize(lookup_join(weeks, periods, [self.period], "semi"))
-            unchanged = lookup_join(self._results.read(), periods, [self.period], "anti")
-            self._results.write(unchanged.unionByName(recounted.select(*self.result.names)))
+            tallies = lake.read_partitions(self.tallies, days)
+            recounted = self.summarize(lookup_join(tallies, periods, [self.period], "semi"))
+            stored = lake.read_partitions(self.result, replaced)
+            unchanged = lookup_join(stored, periods, [self.period], "anti")
+            result = unchanged.unionByName(recounted.withColumns(folders).select(*stored.columns))
+            lake.replace_partitions(self.result, replaced, result)
 
     def read(self) -> DataFrame:
-        return self._results.read()
+        stored = self.lake.read_partitions(self.result, self.lake.partitions(self.result))
+        return stored.drop(*self.result.partition_by)
 
 
 class HourlyPlays(TalliedJob):
@@ -69,15 +74,17 @@ class HourlyPlays(TalliedJob):
     period = "hour_start"
     tallies = Table(
         "hourly_play_tallies",
-        "week date, hour_start timestamp_ntz, level string, user_id bigint, n_plays bigint, "
+        "day date, hour_start timestamp_ntz, level string, user_id bigint, n_plays bigint, "
         "n_late bigint",
         key=("hour_start",),
-        partition_by=("week",),
+        partition_by=("day",),
     )
     result = Table(
         "hourly_plays",
-        "hour_start timestamp_ntz, level string, n_plays bigint, n_listeners bigint, n_late bigint",
+        "month date, hour_start timestamp_ntz, level string, n_plays bigint, n_listeners bigint, "
+        "n_late bigint",
         key=("hour_start", "level"),
+        partition_by=("month",),
     )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -110,14 +117,15 @@ class DailyTopSongs(TalliedJob):
     period = "play_date"
     tallies = Table(
         "daily_song_tallies",
-        "week date, play_date date, song_id string, n_plays bigint",
+        "day date, play_date date, song_id string, n_plays bigint",
         key=("play_date",),
-        partition_by=("week",),
+        partition_by=("day",),
     )
     result = Table(
         "daily_top_songs",
-        "play_date date, position int, song_id string, n_plays bigint",
+        "month date, play_date date, position int, song_id string, n_plays bigint",
         key=("play_date", "position"),
+        partition_by=("month",),
     )
 
     def __init__(self, lake: Lake, catalog: DataFrame, size: int = 10):

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -50,11 +51,10 @@ def settings(spark, values):
 @contextmanager
 def stopping_at(owner, method, call=1):
     """Expect the block to be stopped by the n-th call of a method, before it does anything."""
-    original, calls = getattr(owner, method), []
+    original, calls = getattr(owner, method), count(1)
 
     def stopping(*args, **kwargs):
-        calls.append(args)
-        if len(calls) == call:
+        if next(calls) == call:
             raise Stop("stopped on purpose")
         return original(*args, **kwargs)
 

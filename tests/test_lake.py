@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from dimlake.filesystem import FileSystem
 from dimlake.model.tables import DIM_SONGS
 from dimlake.sources import lake as lake_module
-from dimlake.sources.lake import UnfinishedTable
+from dimlake.sources.buckets import Buckets
+from dimlake.sources.lake import Lake, UnfinishedTable
 from dimlake.sources.layout import NULL_FOLDER, Table
-from dimlake.sources.snapshots import Snapshots
 from dimlake.workspace import Scratch, materialize, shared_folder
 from tests.support import UNUSUAL_SESSION, bag, data_files, frame, settings, stopping_at
 
@@ -170,26 +170,35 @@ def test_a_pending_change_is_not_replayed_over_a_newer_table(lake, numbers):
     assert bag(lake.read(PARTED)) == Counter(NEW)
 
 
-def test_the_previous_snapshot_outlives_a_failed_write(lake, numbers):
-    snapshots = Snapshots(lake, FLAT)
-    for row in OLD:
-        snapshots.write(snapshots.read().union(numbers([row])))
+def test_a_merged_table_outlives_a_failed_merge(lake, numbers):
+    table = Buckets(lake, FLAT)
+    table.merge(numbers(OLD), lambda rows: rows.distinct())
     with pytest.raises(Exception, match="full"):
-        snapshots.write(failing_while_written(numbers(NEW)))
+        table.merge(numbers(NEW), failing_while_written)
     with stopping_at(FileSystem, "write_text"):
-        snapshots.write(numbers(NEW))
-    assert bag(snapshots.read()) == Counter(OLD)
-    snapshots.write(numbers(NEW))
-    assert bag(snapshots.read()) == Counter(NEW)
-
-
-def test_a_run_removes_only_the_old_snapshots_that_it_wrote_itself(lake, numbers):
-    Snapshots(lake, FLAT).write(numbers(OLD))
-    later_run = Snapshots(lake, FLAT, keep=1)
-    earlier = later_run.current()
-    for _ in range(3):
-        later_run.write(numbers(NEW))
-    assert later_run.superseded() == [earlier]
+        table.merge(numbers(NEW), lambda rows: rows.distinct())
+    assert bag(table.read()) == Counter(OLD)
+    table.merge(numbers(OLD + NEW), lambda rows: rows.distinct())
+    assert bag(table.read()) == Counter(OLD + NEW)
+
+
+def test_a_merge_rewrites_only_its_buckets_and_leaves_no_copy_behind(lake, numbers, either_join):
+    rows = [(n, 0) for n in range(40)]
+    Buckets(lake, FLAT, n_buckets=4).merge(numbers(rows), lambda rows: rows.distinct())
+    before = data_files(lake.root)
+    Buckets(lake, FLAT, n_buckets=9).merge(numbers(rows[:1]), lambda rows: rows.distinct())
+    after = data_files(lake.root)
+    assert (len(before), len(after), len(before.items() & after.items())) == (4, 4, 3)
+    assert bag(Buckets(lake, FLAT).read()) == Counter(rows)
+
+
+def test_tables_that_are_refreshed_together_are_closed_to_others_meanwhile(spark, lake, numbers):
+    with lake.refreshing([FLAT]):
+        lake.write(FLAT, numbers(OLD))
+        assert lake.read(FLAT).count() == len(OLD)
+        with pytest.raises(UnfinishedTable):
+            Lake(spark, lake.root).append_once(FLAT, numbers(NEW), "load")
+    assert bag(Lake(spark, lake.root).read(FLAT)) == Counter(OLD)
 
 
 def test_intermediate_results_lie_in_the_shared_folder_and_scratch_is_removed(spark):

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 from datetime import date
 
@@ -6,8 +7,8 @@ import pytest
 
 from dimlake.filesystem import FileSystem
 from dimlake.model.dimensions import dim_time, dim_users
-from dimlake.model.facts import fact_rows
-from dimlake.model.tables import DIM_TIME, DIM_USERS, FACT_SONGPLAYS
+from dimlake.model.facts import fact_rows, repairable_facts
+from dimlake.model.tables import DIM_TIME, DIM_USERS, FACT_SONGPLAYS, REPAIRABLE_FACTS
 from dimlake.plans.compaction import compact, compaction_report
 from dimlake.plans.erasure import closed_accounts, erase_users
 from dimlake.plans.fact_store import FactStore
@@ -18,9 +19,9 @@ from dimlake.plans.incremental import (
     load_delivery,
 )
 from dimlake.plans.merges import CURRENT_SONGS, CURRENT_USERS, merge_songs, upsert_users
-from dimlake.plans.rematch import REPAIRABLE_FACTS, rematch_plays, store_repairable_facts
+from dimlake.plans.rematch import rematch_plays
 from dimlake.plans.suppression import ERASED_USERS
-from dimlake.sources.snapshots import Snapshots
+from dimlake.sources.buckets import Buckets
 from tests.support import (
     at,
     bag,
@@ -45,6 +46,10 @@ def month_files(lake, partition):
     return data_files(f"{lake.path(FACT_SONGPLAYS)}/{partition}")
 
 
+def store_repairable_facts(lake, events, catalog):
+    FactStore(lake, REPAIRABLE_FACTS).overwrite(repairable_facts(events, catalog))
+
+
 def has_unique_ids(lake):
     ids = values(lake.read(FACT_SONGPLAYS), "songplay_id")
     return None not in ids and len(ids) == len(set(ids))
@@ -121,7 +126,7 @@ def test_rematching_keeps_the_columns_of_other_loads(spark, lake, catalog):
     store_repairable_facts(lake, events, catalog)
     load_delivery(lake, events, catalog, 7)
     rematch_plays(lake, staged_catalog(spark, [song(title="Late")]))
-    assert bag(lake.read(DELIVERED_FACTS), "delivery") == {(7,): 1, (None,): 1}
+    assert bag(lake.read(DELIVERED_FACTS), "delivery", "song_id") == {(7, "S1"): 1, (None, "S1"): 1}
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0, 1]])
@@ -133,7 +138,7 @@ def test_user_merges_depend_on_neither_order_nor_repeats(spark, lake, order):
     ]
     for number in order:
         upsert_users(lake, staged_events(spark, deliveries[number]))
-    users, seen = Snapshots(lake, CURRENT_USERS).read(), ["first_seen", "last_seen"]
+    users, seen = Buckets(lake, CURRENT_USERS).read(), ["first_seen", "last_seen"]
     assert sorted(users.select("user_id", "level", "gender", *seen).collect()) == [
         (1, "paid", None, at("2024-11-01"), at("2024-12-05")),
         (2, "free", None, at("2024-11-02"), at("2024-11-02")),
@@ -149,7 +154,7 @@ def test_the_latest_catalog_delivery_wins_in_any_order(spark, lake, order):
     ]
     for number in order:
         merge_songs(lake, staged_catalog(spark, deliveries[number]))
-    songs = Snapshots(lake, CURRENT_SONGS).read()
+    songs = Buckets(lake, CURRENT_SONGS).read()
     assert bag(songs) == {("S1", "Z", "A1", "Band", None, None, old, new): 1}
 
 
@@ -218,7 +223,7 @@ def test_erasure_leaves_no_trace_in_any_file(spark, lake, catalog, either_join):
         "dim_users": {"": 1},
         "fact_songplays": {DECEMBER: 1, "year=2025/month=1": 1},
     }
-    assert values(lake.read(ERASED_USERS), "user_id") == [1]
+    assert values(lake.read(ERASED_USERS), "user_digest") == [hashlib.sha256(b"1").digest()]
     for file in data_files(lake.root).keys() - data_files(lake.path(ERASED_USERS)).keys():
         assert 1 not in pq.ParquetFile(file).read()["user_id"].to_pylist()
     assert bag(lake.read(DELIVERED_FACTS), "user_id", "delivery") == Counter([(2, 7), (None, 7)])

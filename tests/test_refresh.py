@@ -10,13 +10,15 @@ from dimlake.model.tables import (
     DIM_TIME,
     DIM_USERS,
     FACT_SONGPLAYS,
+    REPAIRABLE_FACTS,
+    SEEN_USERS,
     STAR_TABLES,
 )
 from dimlake.plans import reads
 from dimlake.plans.fact_store import FactStore
 from dimlake.plans.refresh import load_log_feed, load_song_feed, refresh_lake
 from dimlake.quality.inventory import lake_summary
-from dimlake.sources.lake import Lake
+from dimlake.sources.lake import Lake, UnfinishedTable
 from tests.sample_feeds import write_feeds
 from tests.support import UNUSUAL_SESSION, at, bag, data_files, settings, stopping_at, write_lines
 
@@ -91,7 +93,9 @@ def test_summary_measures_the_stored_tables(built):
     }
 
 
-@pytest.mark.parametrize("table", STAR_TABLES, ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "table", [DIM_SONGS, DIM_ARTISTS, SEEN_USERS, DIM_TIME, REPAIRABLE_FACTS], ids=lambda t: t.name
+)
 def test_each_partition_is_one_file_in_key_order(built, table):
     files = data_files(built.lake.path(table))
     assert len(files) == len(built.lake.partitions(table))
@@ -124,6 +128,9 @@ def test_a_rerun_after_a_stop_leaves_nothing_of_the_older_lake(spark, built, lak
     fewer, fresh = write_feeds(tmp_path / "in", december=False), Lake(spark, f"{tmp_path}/fresh")
     with stopping_at(FactStore, "overwrite"):
         refresh_lake(spark, fewer, lake.root)
+    for table in STAR_TABLES:
+        with pytest.raises(UnfinishedTable):
+            lake.read(table)
     refresh_lake(spark, fewer, lake.root)
     refresh_lake(spark, fewer, fresh.root)
     assert contents(lake) == contents(fresh)

@@ -146,7 +146,7 @@ def test_a_late_play_joins_two_spells_across_weeks(lake, replay):
 def test_a_spell_of_weeks_is_found_from_its_middle_and_other_weeks_stay(lake, replay):
     job, endless = ListeningSpells(lake), range(0, 3 * WEEK, 1800)
     replay(job, [*(play(t(second)) for second in endless), play(t(-5 * WEEK))])
-    untouched = data_files(f"{lake.path(SPELLS)}/first_week=2024-11-25")
+    untouched = data_files(f"{lake.path(SPELLS)}/first_day=2024-11-25")
     spells = replay(job, [play(t(1.5 * WEEK))])
     assert sorted(values(spells, "n_plays")) == [1, len(endless) + 1]
     assert untouched and untouched.items() <= data_files(lake.root).items()
@@ -166,3 +166,25 @@ def test_adverts_count_whichever_event_lands_first(lake, replay):
         [upgrade(1801), *adverts(0)],
     )
     assert bag(credited) == Counter([(1, t(0), 2, t(0)), (1, t(1801), 1, t(1)), (2, t(0), 0, None)])
+
+
+@pytest.mark.parametrize(
+    "kind", [LiveUsers, HourlyPlays, DailyTopSongs, DedupePlays, ListeningSpells, AdvertUpgrades]
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_rest_of_the_history(spark, lake, replay, kind):
+    def visit(week, user):
+        return [play(t(week * WEEK), user, page=page) for page in ("NextSong", "ConfirmUpgrade")]
+
+    catalog = [staged_catalog(spark, [song()])] if kind is DailyTopSongs else []
+    job = kind(lake, *catalog)
+    before = bag(replay(job, [*visit(-10, 2), *visit(-20, 3)]))
+    history = {file: file.read_bytes() for file in data_files(lake.root)}
+    for file in history:
+        file.write_text("damaged on purpose, so that reading this file fails")
+    damaged = data_files(lake.root)
+
+    replay(job, visit(0, 1))
+    assert damaged.items() < data_files(lake.root).items()
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert (before.total(), (bag(job.read()) - before).total()) == (2, 1)
