@@ -51,7 +51,7 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOLS = r"[#*$%&|<>]+"
 _NOISE = r"[#*$%&|<>!?~^=]{2,}"
-_SENTENCE_MARK = "[.!?…。！？؟।]"
+_SENTENCE_END = r"""[.!?…؟।]["'\p{Pe}\p{Pf}\p{Pi}]*+(?:\s|$)|[。！？]"""
 _MENU_SEPARATORS = "[|»›•·]"
 _WORDS_PER_MENU_ITEM = 3
 _WINDOW = 5
@@ -62,8 +62,7 @@ class QualityRules:
     """The limits for lines and for whole documents.
 
     Attributes:
-        short_line: A line of up to this many characters must end like a sentence, and goes if it
-            holds a boilerplate phrase. A longer one only needs a sentence mark somewhere.
+        short_line: Only a line of up to this many characters goes for holding a boilerplate phrase.
         max_noise_share: The share of a line that runs of symbols, like ``###`` or ``!!``, may take.
         max_lost_share: The share of its characters that a document may lose with its lines.
         min_words: The fewest words that a document may have.
@@ -115,7 +114,12 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first of ``RULES`` that a line fails; null if it passes or is blank."""
+    """The first of ``RULES`` that a line fails; null if it passes or is blank.
+
+    * navigation: it is a link label, or a menu of short items between separators.
+    * boilerplate: it is short, and holds a phrase of a legal notice or banner.
+    * punctuation: no sentence ends in it, or runs of symbols take up too much of it.
+    """
     length = F.length(line)
     is_short = length <= rules.short_line
 
@@ -124,8 +128,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_label = is_short & line.rlike(rf"(?iU)^\W*+{_any_of(rules.navigation_labels)}\W*+$")
     is_notice = is_short & line.rlike(rf"(?iU)\b{_any_of(rules.boilerplate_phrases)}\b")
 
-    ends_sentence = line.rlike(rf"""{_SENTENCE_MARK}[\s"'\p{{Pe}}\p{{Pf}}\p{{Pi}}]*+$""")
-    is_prose = F.when(is_short, ends_sentence).otherwise(line.rlike(_SENTENCE_MARK))
+    is_prose = line.rlike(_SENTENCE_END)
     is_noisy = _matched_chars(line, _NOISE) > rules.max_noise_share * length
     return (
         F.when(~line.rlike(WORD), None)

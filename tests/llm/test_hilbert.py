@@ -41,8 +41,9 @@ def test_nulls_ties_and_repeats_are_spread_evenly(spark):
     rows += [(i, "aé"[i % 2] * i, float(i), date(2024, 1, 1 + i % 28), "y") for i in range(38)]
     rows += [(99, "z" * 100_000, float("inf"), None, "z")]
     given = frame(spark, "doc_id long, name string, size double, day date, rank string", rows)
+    clashing = given.withColumn("shard", F.lit("old"))
     with settings(spark, UNUSUAL_SESSION):
-        sharded = hilbert_shards(given.withColumn("shard", F.lit("old")), ["name", "size", "day"], 8)
+        sharded = hilbert_shards(clashing, ["name", "size", "day"], 8)
         assert_even_runs(sharded.collect(), 8)
         assert bag(sharded, *given.columns) == Counter(rows)
 

@@ -25,7 +25,9 @@ LINES = {
     "Read more...": "navigation",
     "© 2020 Someone. All Rights Reserved.": "boilerplate",
     "TOUS DROITS RÉSERVÉS.": "boilerplate",
+    "A short sentence. And a tail": None,
     "A heading": "punctuation",
+    "www.example.com": "punctuation",
     prose(30, 3).rstrip("."): "punctuation",
     "BUY!! NOW!! CHEAP!!": "punctuation",
     "one### two$$$ three.": "punctuation",
@@ -95,6 +97,7 @@ def test_the_query_follows_brute_force_and_the_labels_in_one_scan(spark, corpus_
     found = by_id(result)
     for doc in stored_rows(corpus_dir, "documents"):
         assert found[doc["doc_id"]][1:7] == base_statistics(doc["text"])
-    labels = [row for row in stored_rows(corpus_dir, "labels") if not found[row["doc_id"]].base_failed]
+    labels = stored_rows(corpus_dir, "labels")
+    labels = [row for row in labels if not found[row["doc_id"]].base_failed]
     assert sum(found[row["doc_id"]].kept == row["quality"] for row in labels) > 0.97 * len(labels)
     assert not re.search("Exchange|Python", physical_plan(result.where("kept")))

@@ -94,7 +94,8 @@ def test_crowded_buckets_lose_no_link_in_tiny_blocks(spark):
 
 def test_covering_tiles_let_all_but_core_pairs_meet_and_stay_small(spark):
     rows = [(0, node, max(node, 299), 1.0, [0]) for node in range(330)]
-    members = frame(spark, "home long, node long, label long, weight double, signature array<long>", rows)
+    columns = "home long, node long, label long, weight double, signature array<long>"
+    members = frame(spark, columns, rows)
     tiled = tiles.covering_tiles(members, tiles.block_plan(members, block_size=10))
     groups = [row[-1] for row in tiled.groupBy("low", "high").agg(F.collect_list("node")).collect()]
     met = {pair for group in groups for pair in combinations(sorted(group), 2)}

@@ -20,7 +20,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         30: f"{texts[0]}\nAll rights reserved.",
         40: f"Indeed {texts[1]}",
     }
-    rows = [(doc, text, None, "a" if doc == 12 else None, None) for doc, text in (texts | planted).items()]
+    rows = [(i, text, None, "a" if i == 12 else None, None) for i, text in (texts | planted).items()]
     docs = frame(spark, DOCUMENTS, rows + rows[:1])
     docs = docs.withColumns({name: F.lit(name) for name in ("kept", "size", "copies")})
 
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert ids["exact_dedup"] == [*texts, 40]
     assert ids["near_dedup"] == [*texts]
     assert ids["mix_sources"] == ids["tokenize"] == sorted([*range(12)] * 3 + [12])
-    assert bag(results["near_dedup"], "text", "n_chars") == Counter((t, len(t)) for t in texts.values())
+    distinct = bag(results["near_dedup"], "text", "n_chars")
+    assert distinct == Counter((text, len(text)) for text in texts.values())
     assert set(bag(docs, "doc_id", "decoded_sha256")) == {(d, sha256(t)) for d, t in texts.items()}
 
 

@@ -118,7 +118,7 @@ def test_held_out_documents_never_reach_training(spark, corpus_dir, sample):
 
 def test_the_query_is_accurate_on_both_classes_of_held_out_documents(spark, data_dir):
     found = by_id(quality_scores(spark, str(data_dir / "sf0.1")))
-    tested = [row for row in stored_rows(data_dir / "sf0.1", "labels") if found[row["doc_id"]].held_out]
+    labels = {row["doc_id"]: row["quality"] for row in stored_rows(data_dir / "sf0.1", "labels")}
     for label in (0, 1):
-        hits = [found[row["doc_id"]].predicted == label for row in tested if row["quality"] == label]
-        assert np.mean(hits) > 0.93
+        tested = [row for doc, row in found.items() if row.held_out and labels.get(doc) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.93

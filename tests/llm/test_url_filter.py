@@ -84,7 +84,8 @@ def test_the_query_equals_brute_force_without_a_shuffle(spark, corpus_dir):
             for rule in SITE_RULES
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
-        by_terms = "block" if n_terms(url, terms.strict) or n_terms(url, terms.soft) > 1 else "allow"
+        is_suspect = n_terms(url, terms.strict) or n_terms(url, terms.soft) > 1
+        by_terms = "block" if is_suspect else "allow"
         ruling = max(fitting, key=lambda rule: len(rule[0]), default=(None, by_terms))
         assert found[page["page_id"]][1:5] == (host, path, *ruling)
     assert "Exchange" not in physical_plan(result)
