@@ -18,6 +18,9 @@ _SEGMENTS = 5
 # Cutting a probe once more costs about as much as measuring it against this many targets.
 _CROWD = 100
 
+# A start or end that all texts of a crowd share is worth removing from this many characters on.
+_LONG_FRAME = 16
+
 
 def with_nearest(
     probes: DataFrame, points: DataFrame, keys: Sequence[str], axis: str, value: str
@@ -53,7 +56,7 @@ def edit_distance_join(
     change the number of its hashes.
 
     Where many targets share a hash, as a long series with one prefix does, the same is done again
-    with only the two segments in which they differ.
+    with only the two segments in which they differ, less any long start or end that they all share.
     """
     if not 0 <= max_distance <= MAX_EDITS:
         raise ValueError(f"max_distance must be between 0 and {MAX_EDITS}")
@@ -80,27 +83,81 @@ def edit_distance_join(
         meetings.append(lookup_join(asking, sparse, signature, "inner", many_matches=True))
         if crowds is None:
             break
-        asking = materialize(lookup_join(asking, crowds, signature, "semi").distinct())
-        listed = lookup_join(listed, crowds, signature, "semi")
+        asking = _without_frame(lookup_join(asking, crowds, signature, "inner"), max_distance)
+        asking = materialize(asking.distinct())
+        listed = _without_frame(lookup_join(listed, crowds, signature, "inner"), 0)
 
     # The damaged segments are much cheaper to compare than the whole texts, and rule out most.
     close = union_all(meetings).where(F.levenshtein("_rest", "_other_rest", max_distance) >= 0)
     return (
         close.drop("_signature", "_rest", "_other_rest")
-        .withColumn("distance", F.levenshtein(probe_text, target_text, max_distance))
+        .withColumn("distance", _distance(F.col(probe_text), F.col(target_text), max_distance))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
+def _distance(one: Column, other: Column, limit: int) -> Column:
+    """A generator of the edit distance, or of -1 above ``limit``.
+
+    Spark's own takes quadratic time even with a limit, so it is given only what follows the texts'
+    common start.
+    """
+    shorter = F.least(F.length(one), F.length(other))
+
+    def extended(size: Column, power: Column) -> Column:
+        longer = size + F.pow(2, power).cast("int")
+        is_shared = (longer <= shorter) & other.startswith(F.left(one, longer))
+        return F.when(is_shared, longer).otherwise(size)
+
+    def measured(shared: Column) -> Column:
+        return F.levenshtein(F.substr(one, shared + 1), F.substr(other, shared + 1), limit)
+
+    powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(4))
+    return F.explode(F.transform(F.array(F.aggregate(powers, F.lit(0), extended)), measured))
+
+
 def _crowds(listed: DataFrame, signature: Sequence[str]) -> DataFrame | None:
-    """The signatures of so many targets that cutting them again is cheaper than measuring each."""
-    sizes = listed.groupBy(*signature, F.length("_rest").alias("_length")).count()
-    length = F.col("_length")
+    """The signatures of so many targets that cutting them again is cheaper than measuring each.
+
+    ``_start`` and ``_end`` count the characters that can be removed from all their texts.
+    """
+    many = listed.groupBy(*signature).count().where(F.col("count") > _CROWD).drop("count")
+    if many.isEmpty():
+        return None
+
+    def shared(text: Column) -> Column:
+        ends = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        size = F.array_position(F.zip_with(*ends, lambda a, b: a.eqNullSafe(b)), False) - 1
+        return F.when(size >= _LONG_FRAME, size).otherwise(0).cast("int")
+
+    members = lookup_join(listed, materialize(many), signature, "semi")
+    crowds = members.groupBy(*signature).agg(
+        F.count("*").alias("_count"),
+        F.max(F.length("_rest")).alias("_length"),
+        shared(F.col("_rest")).alias("_start"),
+        shared(F.reverse("_rest")).alias("_end"),
+    )
     # Each cut leaves 2/5 of the text and up to four times the rows, so long texts must pay more.
-    worth_cutting = (length > MAX_EDITS) & (F.col("count") > _CROWD * (length / _SEGMENTS) ** 1.5)
-    crowds = sizes.where(worth_cutting).select(*signature)
-    return None if crowds.isEmpty() else materialize(crowds)
+    varying = F.col("_length") - F.col("_start") - F.col("_end")
+    price = _CROWD * (varying / _SEGMENTS) ** 1.5
+    worth_cutting = (varying > MAX_EDITS) & (F.col("_count") > price)
+    crowds = materialize(crowds.where(worth_cutting).drop("_count", "_length"))
+    return None if crowds.isEmpty() else crowds
+
+
+def _without_frame(rows: DataFrame, edits: int) -> DataFrame:
+    """Remove ``_start`` and ``_end`` characters, in each way that the edits can shift them."""
+    moves = range(-edits, edits + 1)
+    cases = (f"struct({a}, {b})" for a in moves for b in moves if abs(a) + abs(b) <= edits)
+    shifts = F.inline(F.expr(f"array({', '.join(cases)})")).alias("_start_by", "_end_by")
+    start, end = F.col("_start") + F.col("_start_by"), F.col("_end") + F.col("_end_by")
+    return (
+        rows.select("*", shifts)
+        .where("(_start > 0 OR _start_by = 0) AND (_end > 0 OR _end_by = 0)")
+        .withColumn("_rest", F.substr("_rest", start + 1, F.length("_rest") - start - end))
+        .drop("_start", "_end", "_start_by", "_end_by")
+    )
 
 
 def _with_signatures(rows: DataFrame, cases: Sequence[tuple[int, ...]]) -> DataFrame:

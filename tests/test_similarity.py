@@ -58,7 +58,11 @@ def test_edit_distance_join_finds_every_near_pair(spark, either_join, limit):
     assert bag(near, "k", "p", "t", "distance") == expected
 
 
-def test_a_series_with_a_common_frame_is_cut_again_and_loses_no_pair(spark, monkeypatch):
+@pytest.mark.parametrize("long_frame", [1, 16])
+def test_a_series_with_a_common_frame_is_cut_again_and_loses_no_pair(
+    spark, monkeypatch, long_frame
+):
+    monkeypatch.setattr("dimlake.operators.similarity._LONG_FRAME", long_frame)
     monkeypatch.setattr("dimlake.operators.similarity._CROWD", 2)
     chance = random.Random(0)
     frames = ["Live at the hall {}", "{} (remastered twice)", "Take {} of many", "{}"]
