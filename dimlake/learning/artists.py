@@ -105,7 +105,8 @@ def _charts(heard: DataFrame) -> DataFrame:
     totals = placed.groupBy("chart").agg(F.min("place").alias("top"), F.sum("count").alias("all"))
     rank, share = F.col("place") - F.col("top"), F.col("count") / F.col("all")
     ranked = lookup_join(placed, materialize(totals), ["chart"])
-    return materialize(ranked.select("chart", rank.alias("rank"), "artist_id", share.alias("share")))
+    ranked = ranked.withColumns({"rank": rank, "share": share})
+    return materialize(ranked.select("chart", "rank", "artist_id", "share"))
 
 
 def _top_ranks(tastes: DataFrame, size: int) -> DataFrame:

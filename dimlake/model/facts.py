@@ -41,7 +41,8 @@ def fact_rows(events: DataFrame, catalog: DataFrame, carry: Sequence[str] = ())
 
 def repairable_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows with ``matched_in`` "early", or else "none" and the match key for a later try."""
-    return with_match_label(as_facts(match_plays(events, catalog), ["matched", *MATCH_KEY]), "early")
+    facts = as_facts(match_plays(events, catalog), ["matched", *MATCH_KEY])
+    return with_match_label(facts, "early")
 
 
 def with_match_label(facts: DataFrame, label: str) -> DataFrame:

@@ -20,7 +20,9 @@ from dimlake.workspace import Scratch, materialize
 _RESTING_SHARE = 0.2
 
 
-def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3
+) -> DataFrame:
     """Each ``node`` with its ``community``, which is labelled by some node's value.
 
     Args:

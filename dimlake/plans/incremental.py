@@ -66,8 +66,8 @@ def add_events(
             events = files = scratch.materialize(new)
         if updates:
             run_together(lake.spark, *(partial(update, lake, events) for update in updates))
-        facts = repairable_facts(events, catalog).withColumn("delivery", F.lit(delivery).cast("int"))
-        store.append_once(facts, name, files)
+        facts = repairable_facts(events, catalog)
+        store.append_once(facts.withColumn("delivery", F.lit(delivery).cast("int")), name, files)
     return True
 
 

@@ -77,11 +77,12 @@ def load_late_catalog(lake: Lake, input_root: str) -> list[str]:
         late = scratch.materialize(lookup_join(arrived, loaded, ["file_path"], "anti"))
         if late.isEmpty():
             return []
+        artists = dim_artists(known.unionByName(late))
         months, _, _ = run_together(
             lake.spark,
             lambda: rematch_plays(lake, late),
             lambda: _add_songs(lake, late, scratch),
-            lambda: lake.replace_partitions(DIM_ARTISTS, [""], dim_artists(known.unionByName(late))),
+            lambda: lake.replace_partitions(DIM_ARTISTS, [""], artists),
         )
         lake.write(CATALOG_RECORDS, late, "append", arranged=True)
     return months

@@ -105,14 +105,15 @@ def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
 
 
 def list_files(spark: SparkSession, pattern: str) -> Listing:
-    """List with Arrow, which hides no name. For a store that it cannot reach, warn and list none."""
+    """List with Arrow, which hides no name. If it cannot reach the store, warn and list none."""
     wildcard = _WILDCARD.search(pattern)
     cut = pattern.rfind("/", 0, wildcard.start() if wildcard else None) + 1
     folder = FileSystem(spark, pattern[:cut] or ".").qualified(pattern[:cut] or ".").rstrip("/")
     try:
         store, base = fs.FileSystem.from_uri(_arrow_uri(folder))
         selector = fs.FileSelector(base, allow_not_found=True, recursive="/" in pattern[cut:])
-        names = [file.path[len(base) + 1 :] for file in store.get_file_info(selector) if file.is_file]
+        files = (file for file in store.get_file_info(selector) if file.is_file)
+        names = [file.path[len(base) + 1 :] for file in files]
     except (pa.ArrowException, OSError) as error:
         logger.warning("files in %s named _* or .* cannot be looked for: %s", folder, error)
         names = []

@@ -54,9 +54,10 @@ def stream_log_files(
         return text_files.with_origin(files.where(~F.col("_metadata.file_name").contains(":")))
 
     # As patterns, the folders need not exist yet.
+    own, copied = lines_in(f"{input_root}/{{{LOG_FEED.folder}}}"), lines_in(f"{copies}/*")
     file_path = text_files.relative_path(spark, input_root, F.col("_path"))
-    own = lines_in(f"{input_root}/{{{LOG_FEED.folder}}}").where(~file_path.rlike(text_files.REFUSED))
-    lines = own.union(lines_in(f"{copies}/*")).withColumns(
+    lines = own.where(~file_path.rlike(text_files.REFUSED)).union(copied)
+    lines = lines.withColumns(
         {"file_path": file_path, "landed_at": from_epoch_seconds(F.unix_seconds("_modified"))}
     )
     records = parse_lines(lines.where(LOG_FEED.covers(F.col("file_path"))), LOG_FEED)

@@ -29,8 +29,6 @@ UNUSUAL_SESSION = {
     "spark.sql.files.maxPartitionBytes": "32k",
 }
 
-ARCHIVE_TABLES = ("log_data", "song_data", "log_lines", "song_lines", "match_reviews")
-
 
 class Stop(Exception):
     """Stands in for a job being killed."""
@@ -131,8 +129,8 @@ def physical_plan(rows):
 
 def run_duckdb(archive_dir, statement):
     with duckdb.connect() as database:
-        for table in ARCHIVE_TABLES:
-            database.sql(f"CREATE VIEW {table} AS FROM '{archive_dir}/{table}.parquet'")
+        for table in Path(archive_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

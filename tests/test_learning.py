@@ -120,7 +120,8 @@ def test_similar_songs_come_from_the_same_playlists(spark):
     plays.append(play("2025-01-01", artist="Loner"))
     embeddings = song_embeddings(staged_events(spark, plays), dimensions=16)
     assert embeddings.count() == 19
-    assert bag(embeddings.where("n_moves = 0"), "artist_key", F.size("vector")) == {("LONER", 16): 1}
+    unmoved = embeddings.where("n_moves = 0")
+    assert bag(unmoved, "artist_key", F.size("vector")) == {("LONER", 16): 1}
     assert values(similar_songs(embeddings, "band 1", "a", 5), "artist_key") == ["BAND 1"] * 5
     with pytest.raises(KeyError):
         similar_songs(embeddings, "band 1", "unheard of")

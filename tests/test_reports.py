@@ -151,7 +151,7 @@ def test_wide_plays_take_all_of_a_dimensions_values_from_its_smallest_row(spark,
     catalog = staged_catalog(spark, records)
     dimensions = dim_songs(catalog), dim_artists(catalog), dim_users(events)
     wide = wide_plays(fact_rows(events, catalog), *dimensions)
-    columns = ["title", "release_year", "duration", "artist_name", "gender", "current_level", "week"]
+    columns = "title release_year duration artist_name gender current_level week".split()
     assert bag(wide, *columns) == {("A", None, 2.0, "Band", "F", None, 1): 2, (*[None] * 6, 2): 1}
 
 

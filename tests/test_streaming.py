@@ -171,7 +171,7 @@ def test_adverts_count_whichever_event_lands_first(lake, replay):
 @pytest.mark.parametrize(
     "kind", [LiveUsers, HourlyPlays, DailyTopSongs, DedupePlays, ListeningSpells, AdvertUpgrades]
 )
-def test_a_small_batch_neither_reads_nor_rewrites_the_rest_of_the_history(spark, lake, replay, kind):
+def test_a_small_batch_neither_reads_nor_rewrites_other_history(spark, lake, replay, kind):
     def visit(week, user):
         return [play(t(week * WEEK), user, page=page) for page in ("NextSong", "ConfirmUpgrade")]
 
