@@ -1,11 +1,46 @@
-"""Arrow helpers for code that runs inside tasks."""
+"""Helpers that keep the memory of Arrow-based tasks small."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python in batches of 4 MB within the block, unless the session sets a limit.
+
+    Each task holds several copies of a batch outside the heap, and the default batch has 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None):
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_LIMIT)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow``, after which a worker hands back its memory instead of idling with it."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

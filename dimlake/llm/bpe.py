@@ -7,7 +7,7 @@ scan is sent the rows of the table for its own words, and joins them back by pos
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from dimlake.llm.batches import slices
+from dimlake.llm.batches import Batches, map_batches, slices
 from dimlake.llm.columns import Carried, or_empty
 from dimlake.llm.inbox import TASK, Inbox
 from dimlake.llm.runs import cut_into_runs, put_together
@@ -107,7 +107,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, keep_text: bool = True) -> DataFrame:
 
     runs = cut_into_runs(carried.frame, carried.columns, words, _WORDS_PER_RUN).select("*", _task())
     schema = _with(carried.frame.select(*carried.columns), "ids array<int>")
-    return carried.restore(runs.mapInArrow(partial(_join_back, inbox, bpe), schema), "ids")
+    return carried.restore(map_batches(runs, partial(_join_back, inbox, bpe), schema), "ids")
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, keep_ids: bool = True) -> DataFrame:
@@ -137,7 +137,7 @@ def decode(encoded: DataFrame, bpe: ByteBpe, keep_ids: bool = True) -> DataFrame
 
     spelled = runs.select("head", F.concat(*(F.coalesce(name, F.lit(b"")) for name in names)))
     schema = _with(carried.frame.select(*carried.columns), "decoded string")
-    return carried.restore(spelled.mapInArrow(_as_texts, schema), "decoded")
+    return carried.restore(map_batches(spelled, _as_texts, schema), "decoded")
 
 
 def _task() -> Column:
@@ -158,7 +158,7 @@ def _word_table(words: DataFrame, bpe: ByteBpe) -> DataFrame:
     tasks = F.flatten(F.collect_list(F.transform(bits, lambda i: F.col("first") + i)))
     by_word = masks.repartition(shuffle_tasks(words.sparkSession), "word").groupBy("word")
     distinct = by_word.agg(tasks.alias("tasks"))
-    return distinct.mapInArrow(partial(_encode_distinct, bpe), _with(distinct, "ids binary"))
+    return map_batches(distinct, partial(_encode_distinct, bpe), _with(distinct, "ids binary"))
 
 
 def _stays_in_one_word(token: dict) -> bool:
@@ -182,15 +182,13 @@ def _word_encoder(bpe: ByteBpe) -> Callable[[pa.Array], pa.Array]:
     return encode_words
 
 
-def _encode_distinct(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_distinct(bpe: ByteBpe, batches: Batches) -> Batches:
     encode_words = _word_encoder(bpe)
     for part in slices(batches, "word", _BYTES_TO_ENCODE_AT_ONCE):
         yield part.append_column("ids", encode_words(part["word"]))
 
 
-def _join_back(
-    inbox: Inbox, bpe: ByteBpe, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _join_back(inbox: Inbox, bpe: ByteBpe, batches: Batches) -> Batches:
     """Hash-join the word at each position to this task's rows of the word table."""
     encode_words = _word_encoder(bpe)
 
@@ -218,7 +216,7 @@ def _join_back(
     return put_together(map(joined, batches), "ids", unpacked)
 
 
-def _as_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_texts(batches: Batches) -> Batches:
     def texts(rows: list[bytes]) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in rows], pa.string())
 

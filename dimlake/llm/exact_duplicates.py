@@ -11,7 +11,6 @@ fundamental big data problems" (2013):
 """
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimlake.llm import golomb
-from dimlake.llm.batches import slices
+from dimlake.llm.batches import Batches, map_batches, slices, small_batches
 from dimlake.llm.columns import Carried, or_empty
 from dimlake.llm.inbox import TASK, Inbox
 from dimlake.operators.joins import lookup_join
@@ -73,15 +72,15 @@ def find_exact_duplicates(
         *carried.columns, F.length(text).alias("length"), text.cast("binary").alias("bytes")
     )
 
-    with Scratch(spark) as scratch:
-        messages = rows.select("bytes").mapInArrow(exchange.send, _MESSAGE)
+    with Scratch(spark) as scratch, small_batches(spark):
+        messages = map_batches(rows.select("bytes"), exchange.send, _MESSAGE)
         sent = Inbox.store(messages, scratch.new_path())
         by_owner = spark.read.schema(_MESSAGE).parquet(sent.folder)
         by_owner = by_owner.repartition(exchange.n_owners, "owner").groupBy("owner")
         replies = Inbox.send(by_owner.applyInArrow(_answer, _REPLY), scratch.new_path())
 
         schema = StructType([*rows.drop("bytes").schema, *StructType.fromDDL(_SCREENED)])
-        screened = rows.mapInArrow(partial(exchange.screen, sent, replies), schema)
+        screened = map_batches(rows, partial(exchange.screen, sent, replies), schema)
         screened = materialize(with_unique_key(screened, "row"))
 
     verdicts = _verified(screened.withColumn("id", carried["doc_id"]))
@@ -96,7 +95,7 @@ class _Exchange:
     bits: int
     n_owners: int
 
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(self, batches: Batches) -> Batches:
         """One message for each owner. A fingerprint goes twice at most, however often it occurs."""
         found = [self._prints(self._texts(part)) for part in slices(batches, "bytes", _SLICE_BYTES)]
         if not found:
@@ -109,9 +108,7 @@ class _Exchange:
         tasks = [TaskContext.get().partitionId()] * len(codes)
         yield pa.record_batch({TASK: tasks, "owner": owners, "code": codes})
 
-    def screen(
-        self, sent: Inbox, replies: Inbox, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def screen(self, sent: Inbox, replies: Inbox, batches: Batches) -> Batches:
         """The rows with their digests, and with their bytes unless an owner has cleared them."""
         task = TaskContext.get().partitionId()
         bitmaps = {reply["owner"]: reply["bitmap"] for reply in replies.read(task).to_pylist()}

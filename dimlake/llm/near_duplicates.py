@@ -11,7 +11,6 @@
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.llm import tiles
-from dimlake.llm.batches import as_lists, slices
+from dimlake.llm.batches import Batches, as_lists, map_batches, slices, small_batches
 from dimlake.llm.columns import Carried, or_empty
 from dimlake.llm.inbox import TASK, Inbox
 from dimlake.llm.minhash import MinHash
@@ -58,7 +57,7 @@ def find_near_duplicates(
     keyed = carried.frame.withColumn("key", F.unhex(F.sha2(text, 256)))
     texts = keyed.select(doc_id.cast("long").alias("id"), "key", text.alias("text"))
 
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         nodes = scratch.materialize(_distinct_texts(texts, minhash))
         labelled = _Search(nodes, texts.drop("id"), minhash, block_size, scratch).run()
         names = labelled.groupBy("label").agg(F.min("id").alias("name"))
@@ -77,14 +76,15 @@ def _distinct_texts(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """A ``node`` for each ``key``, with its least ``id``, a task that holds it, and its sketch."""
     sketch = {"n_shingles": "long", "signature": "array<long>", "buckets": "array<long>"}
     columns = {"id": "long", "key": "binary", TASK: "long", **sketch}
-    sketched = texts.mapInArrow(partial(_sketch, minhash), ", ".join(map(" ".join, columns.items())))
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    sketched = map_batches(texts, partial(_sketch, minhash), schema)
     distinct = sketched.groupBy("key").agg(
         F.min("id").alias("id"), F.min(TASK).alias(TASK), *(F.first(x).alias(x) for x in sketch)
     )
     return with_unique_key(distinct, "node")
 
 
-def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(minhash: MinHash, batches: Batches) -> Batches:
     for part in slices(batches, "text", _SLICE_BYTES):
         sets = minhash.shingle_sets(part["text"])
         minima = minhash.minima(sets)
@@ -164,7 +164,7 @@ class _Search:
 def _fetch(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``text`` for the wanted keys, picked out by the tasks that first read them."""
     inbox = Inbox.send(wanted, scratch.new_path())
-    found = scratch.materialize(texts.mapInArrow(partial(_pick, inbox), "node long, text string"))
+    found = scratch.materialize(map_batches(texts, partial(_pick, inbox), "node long, text string"))
     if found.count() == wanted.count():
         return found
     # The input was split differently this time, so the keys have to be joined.
@@ -172,7 +172,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(joined.select("node", "text").dropDuplicates(["node"]))
 
 
-def _pick(inbox: Inbox, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pick(inbox: Inbox, batches: Batches) -> Batches:
     wanted = inbox.read(TaskContext.get().partitionId())
     for batch in batches:
         places = pc.index_in(wanted["key"], batch["key"])
