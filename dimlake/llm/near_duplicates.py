@@ -6,7 +6,8 @@
    full sets confirm the rest, and the links are merged into components. Even a huge group of near
    copies comes together in a few such passes, at a cost in proportion to its size.
 4. A last pass compares all that still shares a bucket without sharing a component, so no bucket is
-   capped and no candidate dropped. Its work grows with the product of the unconnected parts of a
+   capped and no candidate dropped. Crowds first lose the texts that have too many shingles of their
+   own to be linked. The work for the rest grows with the product of the unconnected parts of a
    neighbourhood, but is cut into tiles that any number of executors can share.
 """
 
@@ -104,7 +105,12 @@ class _Search:
     """Merges the labels of the candidates until no bucket can hold a further link."""
 
     def __init__(
-        self, nodes: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int, scratch: Scratch
+        self,
+        nodes: DataFrame,
+        texts: DataFrame,
+        minhash: MinHash,
+        block_size: int,
+        scratch: Scratch,
     ):
         self._minhash = minhash
         self._block_size = block_size
@@ -139,8 +145,12 @@ class _Search:
             plan = store(tiles.block_plan(members, self._block_size))
 
             n_loose, n_blocks = F.col("n_loose"), F.col("n_loose") + F.col("n_core")
-            work = plan.where(n_loose > _FEW_BLOCKS).agg(F.sum(n_loose * n_blocks)).first()[0]
+            crowded = plan.where(n_loose > _FEW_BLOCKS)
+            work = crowded.agg(F.sum(n_loose * n_blocks)).first()[0]
             if not work or work > work_before / 2:
+                if work:
+                    members = store(self._without_loners(members, crowded))
+                    plan = store(tiles.block_plan(members, self._block_size))
                 self._merge(tiles.covering_tiles(members, plan))
                 break
             work_before = work
@@ -148,11 +158,19 @@ class _Search:
 
     def _in_mixed_buckets(self, entries: DataFrame, label: str) -> DataFrame:
         """The entries of buckets with several labels; the least is the bucket's ``home``."""
-        buckets = entries.groupBy("bucket").agg(F.min(label).alias("home"), F.max(label).alias("top"))
+        extremes = F.min(label).alias("home"), F.max(label).alias("top")
+        buckets = entries.groupBy("bucket").agg(*extremes)
         mixed = self._scratch.materialize(buckets.where(F.col("home") < F.col("top")).drop("top"))
         entries = entries.select("node", "bucket")
         return self._scratch.materialize(lookup_join(entries, mixed, ["bucket"], "inner"))
 
+    def _without_loners(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Thin out the crowded neighbourhoods, whose members often share just one long passage."""
+        inside, outside = (lookup_join(members, crowded, ["home"], how) for how in ("semi", "anti"))
+        texts = inside.select("node", "label").distinct().join(self._texts, "node")
+        linkable = tiles.linkable_nodes(texts, self._minhash, self._scratch)
+        return outside.unionByName(inside.join(linkable, "node", "semi"))
+
     def _merge(self, tiled: DataFrame) -> None:
         links = tiles.confirmed_links(tiled, self._texts, self._minhash)
         moves = connected_components(links).toDF("label", "merged")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dimlake.llm.batches import as_matrix, slices
+from dimlake.llm.batches import Batches, as_matrix, map_batches, slices
 from dimlake.llm.minhash import MinHash
 from dimlake.operators.joins import lookup_join
 from dimlake.workspace import Scratch, shuffle_tasks
@@ -36,12 +36,12 @@ def single_blocks(members: DataFrame, block_size: int, seed: int, scratch: Scrat
 
 
 def block_plan(members: DataFrame, block_size: int) -> DataFrame:
-    """Each ``home`` with its heaviest label as ``core``, and its blocks: ``n_core``, ``n_loose``."""
+    """Each ``home`` with its heaviest label as ``core``, and ``n_core`` and ``n_loose`` blocks."""
     parts = members.groupBy("home", "label").agg(F.sum("weight").alias("weight"))
     homes = parts.groupBy("home").agg(
         F.max(F.struct("weight", "label")).alias("core"), F.sum("weight").alias("weight")
     )
-    return homes.select(
+    return homes.where(F.col("weight") > F.col("core.weight")).select(
         "home",
         F.col("core.label").alias("core"),
         F.ceil(F.col("core.weight") / block_size).alias("n_core"),
@@ -60,6 +60,27 @@ def covering_tiles(members: DataFrame, plan: DataFrame) -> DataFrame:
     return _as_tiles(planned.select("*", block.alias("block"), others.alias("other")))
 
 
+def linkable_nodes(texts: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
+    """The nodes that share enough shingles with all other labels together to be linked to any one.
+
+    This is exact, and its cost is in proportion to the texts, not to their pairs.
+    """
+
+    def shingled(batches: Batches) -> Batches:
+        for part in slices(batches, "text", _SLICE_BYTES):
+            sets = [found.view(np.int64) for found in minhash.shingle_sets(part["text"])]
+            yield part.select(["node", "label"]).append_column("shingles", pa.array(sets))
+
+    sets = map_batches(texts, shingled, "node long, label long, shingles array<long>")
+    held = scratch.materialize(sets).select(
+        "node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    holders = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
+    shared = lookup_join(held, scratch.materialize(holders.where("several")), ["shingle"], "semi")
+    counted = shared.groupBy("node", "size").count()
+    return counted.where(F.col("count") >= F.floor(F.col("size") * minhash.threshold))
+
+
 def confirmed_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links from ``source`` to ``target`` between labels that hold truly similar texts.
 
@@ -123,7 +144,8 @@ class _Tile:
     def _partners(self, row: int) -> np.ndarray:
         """The later rows, not yet connected to this one, whose estimate does not rule them out."""
         later = slice(row + 1, None)
-        apart = (self._labels[later] != self._labels[row]) & (self._sides[later] != self._sides[row])
+        apart = self._labels[later] != self._labels[row]
+        apart &= self._sides[later] != self._sides[row]
         others = np.flatnonzero(apart) + row + 1
         estimates = self._minhash.estimate(self._signatures[row], self._signatures[others])
         return others[estimates >= self._minhash.least_estimate]

@@ -12,8 +12,9 @@ from dimlake.llm import tiles
 from dimlake.llm.minhash import MinHash
 from dimlake.llm.near_duplicates import find_near_duplicates
 from dimlake.llm.queries import near_duplicate_groups
+from dimlake.workspace import Scratch
 from tests.llm.support import by_id, documents, prose, random_words, stored_rows, words_of
-from tests.support import UNUSUAL_SESSION, bag, frame, settings
+from tests.support import UNUSUAL_SESSION, bag, frame, settings, values
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -103,6 +104,16 @@ def test_covering_tiles_let_all_but_core_pairs_meet_and_stay_small(spark):
     assert max(map(len, groups)) < 40 and len(groups) <= 3 * 33
 
 
+def test_texts_that_share_only_a_passage_are_never_paired(spark):
+    passage = prose(70, 0)
+    rows = [(node, node, f"{passage} {prose(30, node)}") for node in range(1, 50)]
+    rows += [(50, 50, f"{rows[0][2]} again"), (51, 2, rows[1][2]), (52, 52, passage)]
+    with Scratch(spark) as scratch:
+        texts = frame(spark, "node long, label long, text string", rows)
+        linkable = tiles.linkable_nodes(texts, MinHash(), scratch)
+        assert sorted(values(linkable, "node")) == [1, 50, 52]
+
+
 def test_texts_are_found_again_if_the_input_is_split_anew(spark, misdirected_inboxes):
     words = random_words(40_000, 1)
     other_end = " ".join(words[:30_000] + random_words(10_000, 2))

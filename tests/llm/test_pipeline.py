@@ -13,14 +13,14 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     texts = {doc: prose(100, doc) for doc in range(12)} | {12: prose(30_000, 12)}
-    planted = {
+    planted = texts | {
         20: None,
         21: "",
         22: "Home | Shop | Help\n" * 9,
         30: f"{texts[0]}\nAll rights reserved.",
         40: f"Indeed {texts[1]}",
     }
-    rows = [(i, text, None, "a" if i == 12 else None, None) for i, text in (texts | planted).items()]
+    rows = [(i, text, None, "a" if i == 12 else None, None) for i, text in planted.items()]
     docs = frame(spark, DOCUMENTS, rows + rows[:1])
     docs = docs.withColumns({name: F.lit(name) for name in ("kept", "size", "copies")})
 
