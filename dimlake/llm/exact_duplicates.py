@@ -43,9 +43,9 @@ _SCREENED = "text_sha256 string, is_suspect boolean, suspect binary"
 def find_exact_duplicates(
     docs: DataFrame, ignore: str = WHITE_SPACE, spare_bits: int = 10, keep_text: bool = True
 ) -> DataFrame:
-    """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to rows of ``doc_id``, ``text``.
+    """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to each document.
 
-    Of equal texts, the row with the most code points stays, then that with the smallest id.
+    Of equal texts, that with the most code points stays, then that with the smallest ``doc_id``.
     ``text_sha256`` is the digest of the text without the ignored characters.
 
     A null text equals the empty one, and long texts are compared whole. A null id loses a tie.

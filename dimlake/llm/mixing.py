@@ -108,7 +108,8 @@ def sample_to_targets(docs: DataFrame, targets: DataFrame, seed: int = 0) -> Dat
     )
 
     with Scratch(docs.sparkSession) as scratch:
-        draws = keyed.groupBy("group", "draw").agg(F.sum(_at_least_zero(carried["size"])).alias("n"))
+        drawn_size = F.sum(_at_least_zero(carried["size"]))
+        draws = keyed.groupBy("group", "draw").agg(drawn_size.alias("n"))
         summed = with_totals_before(draws, ["draw"], scratch, ["group"], before=F.col("n"))
         last_draws = (
             lookup_join(summed, plan.select("group", "rest"), ["group"], "inner")
