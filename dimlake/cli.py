@@ -31,6 +31,7 @@ from dimlake.plans.merges import merge_songs, upsert_users
 from dimlake.quality.drift import table_changes
 from dimlake.quality.inventory import feed_files, lake_summary
 from dimlake.quality.quarantine import quarantine
+from dimlake.session import SETTINGS
 from dimlake.sources.feeds import FEEDS, LOG_FEED, SONG_FEED
 from dimlake.sources.json_lines import read_numbered_lines, stage_feed, stage_files
 from dimlake.sources.lake import Lake
@@ -97,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dimlake").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false", **dict(args.conf)}
+    settings = {**SETTINGS, **dict(args.conf)}
     spark = SparkSession.builder.appName("dimlake").config(map=settings).getOrCreate()
 
     result = args.command(spark, args)

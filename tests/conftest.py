@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dimlake.session import SETTINGS
 from dimlake.sources.lake import Lake
 from tests.odd_archive import write_archive
 from tests.support import NO_BROADCAST, settings
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
