@@ -133,7 +133,8 @@ def decode(encoded: DataFrame, bpe: ByteBpe, keep_ids: bool = True) -> DataFrame
     runs = cut_into_runs(carried.frame, carried.columns, ids, _IDS_PER_RUN)
     names = [f"piece{place}" for place in range(_IDS_PER_RUN)]
     for place, name in enumerate(names):
-        runs = runs.withColumn("id", F.col("run")[place]).join(pieces.toDF("id", name), "id", "left")
+        runs = runs.withColumn("id", F.get("run", place))
+        runs = runs.join(pieces.toDF("id", name), "id", "left")
 
     spelled = runs.select("head", F.concat(*(F.coalesce(name, F.lit(b"")) for name in names)))
     schema = _with(carried.frame.select(*carried.columns), "decoded string")
@@ -199,14 +200,16 @@ def _join_back(inbox: Inbox, bpe: ByteBpe, batches: Batches) -> Batches:
 
     def joined(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
         known, ids = word_table(batch[TASK][0].as_py())
-        words = batch["run"].flatten()
-        places = pc.index_in(words, known)
-        if places.null_count > words.null_count:
+        words = batch["run"].flatten().dictionary_encode()
+        # The batch has fewer distinct words than the table, so it is the side that gets hashed.
+        places = pc.index_in(known, words.dictionary)
+        rows = np.full(len(words.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(missing := np.flatnonzero(rows < 0)):
             # The input was split differently this time, so some words were sent to other tasks.
-            missing = words.filter(places.is_null()).drop_null().unique()
-            ids = pa.concat_arrays([ids, encode_words(missing)])
-            places = pc.index_in(words, pa.concat_arrays([known, missing]))
-        by_run = pa.ListArray.from_arrays(batch["run"].offsets, ids.take(places).fill_null(b""))
+            rows[missing] = len(ids) + np.arange(len(missing))
+            ids = pa.concat_arrays([ids, encode_words(words.dictionary.take(missing))])
+        by_run = pa.ListArray.from_arrays(batch["run"].offsets, ids.take(rows).take(words.indices))
         return batch["head"], pc.binary_join(by_run, b"")
 
     def unpacked(rows: list[bytes]) -> pa.Array:

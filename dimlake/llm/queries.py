@@ -160,7 +160,7 @@ def tokenized(
     encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer, keep_text=False).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         "ids",
     )
     decoded = bpe.decode(encoded, tokenizer, keep_ids)

@@ -12,26 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.llm.columns import let
-
 
 def cut_into_runs(rows: DataFrame, columns: Sequence[str], items: Column, length: int) -> DataFrame:
-    """One or more rows for each row: a ``run`` of its items, filled up with nulls, and a ``head``.
+    """One or more rows for each row: a ``run`` of up to ``length`` of its items, and a ``head``.
 
     The head of a row's first run lists one struct of its ``columns``. All other heads are empty.
+    Whole-stage code generation reads a row in place for all its runs. If it is off, or there are
+    over a hundred columns, the row is copied for each, which is slow for very long ones.
     """
-
-    def cut(array: Column) -> Column:
-        def run(start: Column) -> Column:
-            head = F.when(start == 0, F.array(F.struct(*columns, start.alias("position"))))
-            taken = F.array(*(F.get(array, start + place) for place in range(length)))
-            return F.struct(head.otherwise(F.array()).alias("head"), taken.alias("run"))
-
-        last = F.greatest(F.array_size(array) - 1, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last, F.lit(length)), run)
-
-    # Columns that were selected beside the generator would be copied for every run.
-    return rows.select(F.inline(let(items, cut)))
+    last = F.greatest(F.array_size("items") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(length)))
+    runs = rows.select(*columns, items.alias("items")).withColumn("position", starts)
+    head = F.when(F.col("position") == 0, F.array(F.struct(*columns, "position")))
+    run = F.slice("items", F.col("position") + 1, length)
+    return runs.select(head.otherwise(F.array()).alias("head"), run.alias("run"))
 
 
 def put_together(
