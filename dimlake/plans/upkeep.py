@@ -57,9 +57,10 @@ def load_delivery(lake: Lake, input_root: str, delivery: int, files: Sequence[st
     """Add a numbered delivery to the facts, users and time; False if it was loaded before.
 
     Args:
-        files: Its paths or patterns. By default, all log files are read, and the new ones loaded.
+        files: Its paths or patterns. By default, all log files that the lake does not hold yet.
     """
-    events = stage_files(lake.spark, input_root, LOG_FEED, files)
+    loaded = FactStore(lake).loaded_files()
+    events = stage_files(lake.spark, input_root, LOG_FEED, files, known=loaded)
     return incremental.load_delivery(lake, events, lake.read(CATALOG_RECORDS), delivery)
 
 
@@ -71,9 +72,9 @@ def load_late_catalog(lake: Lake, input_root: str) -> list[str]:
     """
     lake.recover(CATALOG_RECORDS)
     known = lake.read(CATALOG_RECORDS)
-    arrived = stage_files(lake.spark, input_root, SONG_FEED).select(*known.columns)
     with Scratch(lake.spark) as scratch:
         loaded = scratch.materialize(known.select("file_path").distinct())
+        arrived = stage_files(lake.spark, input_root, SONG_FEED, known=loaded).select(known.columns)
         late = scratch.materialize(lookup_join(arrived, loaded, ["file_path"], "anti"))
         if late.isEmpty():
             return []

@@ -9,6 +9,7 @@ slower. So a quick look at the text first finds the files with such a line, and
 slower way. Both give the same values.
 """
 
+import posixpath
 import re
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dimlake.operators.joins import lookup_join
 from dimlake.sources.feeds import Feed, stage
-from dimlake.sources.text_files import FileSet, relative_path
+from dimlake.sources.text_files import FileSet, absolute_path, relative_path
 from dimlake.workspace import materialize
 
 _UNPARSED = "_unparsed"
@@ -58,15 +59,21 @@ def stage_files(
     feed: Feed,
     paths: Sequence[str] = (),
     *,
+    known: DataFrame | None = None,
     keep_blanks: bool = False,
 ) -> DataFrame:
     """Staged records, each with its ``file_path`` as seen from ``input_root``.
 
     Args:
         paths: Read these paths or patterns in place of the feed's own pattern.
+        known: The ``file_path`` of files that need not be read. This only saves work; some of
+            their records may still be returned.
     """
-    records = _records(FileSet(spark, paths or f"{input_root}/{feed.pattern}"), feed.json_schema)
-    raw = records.toDF(*feed.raw_names, "_path")
+    root = absolute_path(spark, input_root)
+    # One name for each file, which is no more than Spark's own listing holds.
+    skip = () if known is None else {posixpath.join(root, path) for (path,) in known.collect()}
+    files = FileSet(spark, paths or f"{input_root}/{feed.pattern}", skip)
+    raw = _records(files, feed.json_schema).toDF(*feed.raw_names, "_path")
     raw = raw.withColumn("file_path", relative_path(spark, input_root, F.col("_path")))
     return stage(raw, feed, carry=["file_path"], keep_blanks=keep_blanks)
 

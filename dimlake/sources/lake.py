@@ -187,6 +187,12 @@ class Lake:
         for table in tables:
             self.files.move(f"{self._notes(table)}/{_REFRESHING}", f"{self.path(table)}/_REFRESHED")
 
+    def create_if_missing(self, table: Table) -> None:
+        """Start an empty table if there is none, but never build on the remains of one."""
+        self._refuse_stopped_refresh(table)
+        self._refuse_remains(table)
+        self._mark_complete(table)
+
     def changes(self, table: Table) -> set[str]:
         """The names of the changes that have taken effect since the table was written whole."""
         return {*self.files.names(f"{self.path(table)}/_applied"), *self._pending(table)}
@@ -273,12 +279,6 @@ class Lake:
         declared = rows.select(*table.names)
         return protect_folder_names(declared, table, self.files.allows_unicode_names())
 
-    def _open_for_change(self, table: Table) -> None:
-        """Start an empty table if there is none, but never build on the remains of one."""
-        self._refuse_stopped_refresh(table)
-        self._refuse_remains(table)
-        self._mark_complete(table)
-
     def _refuse_stopped_refresh(self, table: Table) -> None:
         is_closed = self.files.exists(f"{self._notes(table)}/{_REFRESHING}")
         if is_closed and table.name not in self._refreshing:
@@ -300,7 +300,7 @@ class Lake:
     ) -> None:
         if not name[:1].isalnum() or "/" in name or ":" in name:
             raise ValueError(f"{name!r} cannot name a change, because it cannot name a file")
-        self._open_for_change(table)
+        self.create_if_missing(table)
         staging = OwnFolder(self.spark, f"{self.root}/_staging", table.name)
         staged_rows = f"{staging.path}/rows"
         try:

@@ -10,7 +10,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -52,10 +52,16 @@ class FileSet:
 
     Beside Hadoop's wildcards, a pattern may end in ``**/name`` to match at any depth. One that
     matches nothing is an error, except for that form.
+
+    Args:
+        skip: Absolute paths that need not be read. They still are if Arrow cannot list the store.
     """
 
-    def __init__(self, spark: SparkSession, patterns: str | Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, patterns: str | Sequence[str], skip: Container[str] = ()
+    ):
         self.spark = spark
+        self._skip = skip
         self._loads = list(map(self._load, [patterns] if isinstance(patterns, str) else patterns))
 
     def scan(self, file_format: str, schema: StructType | str, **options) -> DataFrame:
@@ -69,11 +75,15 @@ class FileSet:
         """Each ``line_text``, with the columns of :func:`with_origin`."""
         return self.scan("text", LINE)
 
+    def _wanted(self, files: list[str]) -> list[str]:
+        return [file for file in files if _without_scheme(file) not in self._skip]
+
     def _load(self, pattern: str) -> dict:
         found = list_files(self.spark, pattern)
-        if found.refused:
-            copies = copy_under_plain_names(self.spark, found.refused, lasting_path(self.spark))
-            return {"path": [_WILDCARD.sub(r"\\\g<0>", path) for path in found.plain + copies]}
+        plain, refused = self._wanted(found.plain), self._wanted(found.refused)
+        if found.refused or len(plain) < len(found.plain):
+            copies = copy_under_plain_names(self.spark, refused, lasting_path(self.spark))
+            return {"path": [_WILDCARD.sub(r"\\\g<0>", path) for path in plain + copies]}
         folder, any_depth, name = pattern.rpartition("/**/")
         if any_depth:
             return {"path": folder, "recursiveFileLookup": True, "pathGlobFilter": name}
@@ -98,9 +108,14 @@ def with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the top of its store, as in the column ``_path``."""
+    return _without_scheme(FileSystem(spark, path).qualified(path))
+
+
 def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
     """An absolute path as seen from ``root``; one outside it stays as it is."""
-    prefix = re.sub(_SCHEME_AND_HOST, "", FileSystem(spark, root).qualified(root)).rstrip("/") + "/"
+    prefix = absolute_path(spark, root).rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
@@ -140,13 +155,17 @@ def copy_under_plain_names(spark: SparkSession, files: Sequence[str], folder: st
                 store.move(draft, target)
 
     mirror = f"{FileSystem(spark, folder).qualified(folder)}/{_MIRROR}"
-    copies = [mirror + _plain_path(re.sub(_SCHEME_AND_HOST, "", file)) for file in files]
+    copies = [mirror + _plain_path(_without_scheme(file)) for file in files]
     if files:
         uris = {"source": list(map(_arrow_uri, files)), "target": list(map(_arrow_uri, copies))}
         spark.createDataFrame(pa.table(uris)).foreachPartition(copy)
     return copies
 
 
+def _without_scheme(path: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", path)
+
+
 def _plain_path(path: str) -> str:
     return quote(path).replace("~", "%7E").replace("%", "~").replace("/", "/~")
 

@@ -9,7 +9,7 @@ from dimlake.model.dimensions import USER_PROFILE, latest_profiles
 from dimlake.model.tables import CATALOG_RECORDS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, SEEN_USERS
 from dimlake.plans.incremental import STAR_COLUMNS, add_events
 from dimlake.sources.buckets import N_BUCKETS, Buckets
-from dimlake.sources.lake import Lake, empty_frame
+from dimlake.sources.lake import Lake
 from dimlake.sources.layout import Table
 from dimlake.streaming.job import StreamJob
 
@@ -38,7 +38,7 @@ class LogToLake(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         lake = self.lake
         for table in (DIM_TIME, SEEN_USERS):
-            lake.write(table, empty_frame(lake.spark, table.schema), "ignore", arranged=True)
+            lake.create_if_missing(table)
         catalog = lake.read(CATALOG_RECORDS) if self._catalog is None else self._catalog
         add_events(lake, rows, catalog, batch)
 
