@@ -24,9 +24,10 @@ def hilbert_shards(
     whatever its type or skew. Rows are sorted by the curve index of their cell and cut into runs
     whose row counts are at most one apart. A crowded cell is split between tasks and shards.
 
-    Nulls fall into a dimension's first cell. Ties are ordered by ``key``, nulls first, and repeated
-    rows get neighbouring places. With fewer rows than shards, some shards stay empty. Other columns
-    pass through, except that the results replace columns of the same name.
+    Nulls fall into a dimension's first cell, and empty and long texts sort like any others. Ties
+    are ordered by ``key``, nulls first, and repeated rows get neighbouring places. With fewer rows
+    than shards, some shards stay empty, as does an empty table. Other columns pass through, except
+    that the results replace columns of the same name.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

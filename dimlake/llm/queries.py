@@ -1,7 +1,8 @@
 """The corpus operators, each applied to a whole table of a corpus folder.
 
 The folder holds ``documents.parquet``, ``labels.parquet`` and ``pages.parquet``. Each query returns
-one row for each document or page, with digests in place of bulky values.
+one row for each document or page, with digests in place of bulky values. A null text counts as
+empty; each operator says what becomes of other odd rows.
 """
 
 import os
