@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from dimlake.operators.selection import has_keys, require_keys
 from dimlake.operators.sizing import fits_broadcast, not_broadcast
@@ -16,6 +17,13 @@ _FILTERING_JOINS = ("semi", "anti")
 # Pieces of a hot key are hashed to tasks and can collide, so they are cut smaller than a task.
 _PIECES_PER_TASK = 8
 
+# JSON's default time formats would drop the microseconds.
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def lookup_join(
     rows: DataFrame,
@@ -140,6 +148,15 @@ def _salted_join(
     return salted.join(not_broadcast(copies), ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
+def _as_constant(few: DataFrame) -> DataFrame | None:
+    """A few rows as one literal in the plan, which needs no Python on executors; None if empty."""
+    rows = [text for (text,) in few.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
+    if not rows:
+        return None
+    constant = F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(few.schema), _EXACT_TIMES)
+    return few.sparkSession.range(1, numPartitions=1).select(F.inline(constant))
+
+
 class _HotKeys:
     """The keys that hold over half a task's share of a frame, and how many pieces each needs.
 
@@ -154,10 +171,9 @@ class _HotKeys:
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
         pieces = F.least(F.ceil(share * _PIECES_PER_TASK * shuffle_tasks(spark)), F.col("_rows"))
         hot = counts.select(*keys, F.when(has_keys(*keys), pieces).cast("int").alias("_pieces"))
-        found = hot.where(F.col("_pieces") > _PIECES_PER_TASK / 2).toArrow()
 
         self._keys = keys
-        self._table = spark.createDataFrame(found, hot.schema) if found.num_rows else None
+        self._table = _as_constant(hot.where(F.col("_pieces") > _PIECES_PER_TASK / 2))
 
     def __bool__(self) -> bool:
         return self._table is not None

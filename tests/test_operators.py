@@ -75,6 +75,23 @@ def test_lookup_join_spreads_hot_and_missing_keys_over_the_tasks(spark):
         assert largest_task_share(lookup_join(unique, hot, ["key"], many_matches=True)) < 1 / 4
 
 
+def test_a_hot_key_is_recognised_whatever_its_types(spark):
+    parts = {
+        "text": r"""concat('"ß\\\n', key)""",
+        "bytes": "unhex(concat('ff', sha(string(key))))",
+        "instant": "timestamp_micros(1730622600000000 + key)",
+        "time": "timestamp_ntz'2024-03-10 02:30:00' + key * interval 1 microsecond",
+        "ratio": "key / 7d",
+        "large": "key + 4611686018427387904",
+    }
+    keys = [F.expr(part).alias(name) for name, part in parts.items()]
+    with settings(spark, {**FIXED_TASKS, "spark.sql.session.timeZone": "America/Los_Angeles"}):
+        hot, unique = skewed(spark, 90_000, "a", 5), spark.range(90_000).toDF("key")
+        joined = lookup_join(hot.select("a", *keys), unique.select(*keys), list(parts), "inner")
+        assert joined.count() == 80_000
+        assert largest_task_share(joined) < 1 / 4
+
+
 @pytest.mark.parametrize(
     ("limit", "strategy"), [("10m", "BroadcastHashJoin"), ("200k", "SortMergeJoin")]
 )
