@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, which include ``doc_id``, ``text`` and ``source``.
 Null texts count as empty, long texts are handled whole, and an empty table stays empty. Extra
-columns keep their values, even if an operator has a result of the same name.
+columns keep their values, even if an operator has a result of the same name. Where a name repeats,
+its first column counts and the others are extra.
 """
 
 from collections.abc import Callable
@@ -88,5 +89,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    names = [x if x in _DOCUMENT_COLUMNS else f"_extra{i}" for i, x in enumerate(docs.columns)]
+    own = {docs.columns.index(name): name for name in _DOCUMENT_COLUMNS if name in docs.columns}
+    names = [own.get(place, f"_extra{place}") for place in range(len(docs.columns))]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
