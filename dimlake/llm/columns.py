@@ -68,3 +68,9 @@ class Carried:
         pairs = zip(self.columns, self._names)
         own = [F.col(column).alias(name) for column, name in pairs if name.lower() not in replaced]
         return frame.select(*own, *results)
+
+
+def only(frame: DataFrame, *names: str) -> DataFrame:
+    """The first column of each name, even if others repeat the name or differ only in case."""
+    carried = Carried(frame)
+    return carried.frame.select(*(carried[name].alias(name) for name in names))

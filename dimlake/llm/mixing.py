@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.llm.columns import Carried, or_empty, words
+from dimlake.llm.columns import Carried, only, or_empty, words
 from dimlake.llm.totals import with_totals_before
 from dimlake.operators.joins import lookup_join
 from dimlake.workspace import Scratch, materialize
@@ -36,7 +36,8 @@ def with_size_and_quality(docs: DataFrame) -> DataFrame:
 
 def source_sizes(docs: DataFrame) -> DataFrame:
     """Each ``source`` with its ``source_size``, the sum of ``size``; null or negative is 0."""
-    return docs.groupBy("source").agg(F.sum(_at_least_zero(F.col("size"))).alias("source_size"))
+    sizes = only(docs, "source", "size")
+    return sizes.groupBy("source").agg(F.sum(_at_least_zero(F.col("size"))).alias("source_size"))
 
 
 def with_cycled_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:

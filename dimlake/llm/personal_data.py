@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimlake.llm.columns import only
 from dimlake.llm.mentions import KINDS, is_known, mentions
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.keys import with_unique_key
@@ -54,6 +55,7 @@ def find_personal_data(
     Args:
         seeds: Further identifiers known to be personal, in a column ``value``.
     """
+    docs = only(docs, "doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         found = docs.select("doc_id", mentions(F.col("text")).alias("mentions"))
         found = scratch.materialize(with_unique_key(found, "row"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimlake.llm.batches import slices
 from dimlake.llm.byte_network import ByteNetwork, train
-from dimlake.llm.columns import Carried, or_empty
+from dimlake.llm.columns import Carried, only, or_empty
 
 _SLICE_BYTES = 1 << 20
 
@@ -33,6 +33,7 @@ def fit_quality_model(
     counts once, with its lowest label and its longest text. Without labelled rows, the model gives
     every text 0.5. Other columns are ignored.
     """
+    docs, labels = only(docs, "doc_id", "text"), only(labels, "doc_id", "label")
     label = F.col("label").cast("double")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
     texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))

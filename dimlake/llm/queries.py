@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimlake.llm import bpe, mixing
-from dimlake.llm.columns import or_empty
+from dimlake.llm.columns import only, or_empty
 from dimlake.llm.exact_duplicates import find_exact_duplicates
 from dimlake.llm.hilbert import hilbert_shards
 from dimlake.llm.line_cleaning import clean_documents
@@ -88,7 +88,10 @@ def line_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's learned quality. A fixed quarter of the ids is held out from training."""
+    """Each document's learned quality. A fixed quarter of the ids is held out from training.
+
+    A row without an id is scored too; it teaches nothing, and its ``held_out`` is null.
+    """
     docs = read_table(spark, corpus_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, corpus_dir, "labels").where(~held_out)
@@ -158,7 +161,7 @@ def tokenized(
     """Encode and decode documents. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     tokenizer = bpe.ByteBpe.from_file(folder / TOKENIZER_FILE)
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer, keep_text=False).select(
+    encoded = bpe.encode(only(docs, "doc_id", "text"), tokenizer, keep_text=False).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimlake.filesystem import FileSystem
 from dimlake.llm.batches import slices
-from dimlake.llm.columns import or_empty
+from dimlake.llm.columns import only, or_empty
 from dimlake.llm.inbox import open_store
 from dimlake.llm.warc_format import dictionary_frame, record_bytes
 from dimlake.operators.joins import lookup_join
@@ -78,7 +78,7 @@ def _record_id(page_id: str) -> Column:
 
 def _records(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     payload = or_empty("html").cast("binary")
-    rows = pages.select(
+    rows = only(pages, "page_id", "url", "html").select(
         "page_id",
         "url",
         payload.alias("payload"),

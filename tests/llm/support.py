@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from dimlake.crosscheck import duckdb_sql
 from dimlake.workspace import materialize
@@ -13,6 +14,11 @@ from tests.support import frame
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "te", "vo", "zü", "bé", "do", "fi"]
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+# Names that the operators give to their results and working columns.
+CLASHING = ("kept", "size", "copies", "key", "id", "ids", "row", "task", "label", "rank", "_extra5")
+
 
 def documents(spark, rows, partitions=3):
     """Stored ``doc_id`` and ``text``, from pairs or from texts that are then numbered from 0."""
@@ -20,6 +26,27 @@ def documents(spark, rows, partitions=3):
     return materialize(frame(spark, "doc_id long, text string", pairs).repartition(partitions))
 
 
+def with_clashing_columns(rows):
+    """Add the ``CLASHING`` columns, each holding its own name."""
+    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+
+
+def odd_documents():
+    """Rows with a null in each column, empty and long texts, a tie, and a repeated row and id."""
+    texts = [
+        (1, prose(40, 1)),
+        (1, prose(40, 1)),
+        (2, prose(40, 1)),
+        (3, prose(40, 3)),
+        (3, prose(40, 4)),
+        (None, prose(40, 5)),
+        (6, None),
+        (7, ""),
+        (8, prose(30_000, 8)),
+    ]
+    return [(doc, text, None, "web" if doc == 8 else None, None) for doc, text in texts]
+
+
 def random_words(count, seed):
     draw = random.Random(seed)
     return ["".join(draw.choices(_SYLLABLES, k=4)) for _ in range(count)]

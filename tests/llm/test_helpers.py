@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimlake.llm.batches import slices
-from dimlake.llm.columns import Carried, scan
+from dimlake.llm.columns import Carried, only, scan
 from dimlake.llm.inbox import Inbox
 from dimlake.llm.totals import with_totals_before
 from dimlake.workspace import Scratch
@@ -44,6 +44,11 @@ def test_carried_columns_survive_awkward_names(spark):
         carried["text"]
 
 
+def test_the_first_column_of_an_exact_name_is_the_one_that_counts(spark):
+    rows = spark.range(1).select(*map(F.lit, range(4))).toDF("TEXT", "text", "text", "doc_id")
+    assert only(rows, "doc_id", "text").first().asDict() == {"doc_id": 3, "text": 1}
+
+
 def test_slices_keep_every_row_and_never_cut_one():
     texts = ["ab", None, "x" * 50, "", "cd", "ef", "gh"]
     parts = [part["t"].to_pylist() for part in slices([pa.record_batch({"t": texts})], "t", 4)]

@@ -5,10 +5,23 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimlake.workspace import materialize
-from tests.llm.support import prose, sha256
+from tests.llm.support import (
+    CLASHING,
+    DOCUMENTS,
+    odd_documents,
+    prose,
+    sha256,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, values
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+IDS_LEFT_OF_ODD_DOCUMENTS = {
+    "quality_rules": [1, 1, 2, 3, 3, None, 8],
+    "exact_dedup": [1, 3, 3, None, 6, 8],
+    "near_dedup": [1, 1, 3, 3, None, 6, 7, 8],
+    "mix_sources": [1, 1, 2, 3, 3, None, 6, 7] * 3 + [8],
+    "tokenize": [1, 1, 2, 3, 3, None, 6, 7, 8],
+}
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -40,6 +53,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert set(bag(docs, "doc_id", "decoded_sha256")) == {(d, sha256(t)) for d, t in texts.items()}
 
 
+@pytest.mark.parametrize("name", IDS_LEFT_OF_ODD_DOCUMENTS)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, name):
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, odd_documents()))
+    docs = materialize(docs).select("*", F.lit(0).alias("TEXT"), F.lit(0).alias("source"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    rows = result.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(IDS_LEFT_OF_ODD_DOCUMENTS[name])
+    if name != "tokenize":
+        assert result.dtypes == docs.dtypes
+        assert {row[5:] for row in rows} == {(*CLASHING, 0, 0)}
+
+
 @pytest.mark.parametrize("texts", [[], [prose(20, 1), None, prose(20, 1)]], ids=["empty", "copies"])
 def test_the_whole_run(spark, tmp_path, texts):
     rows = [(doc, text, "en", "web", 0) for doc, text in enumerate(texts)]
