@@ -45,6 +45,16 @@ class Chunks:
         symbols = sliding_window_view(padded, CHUNK)[starts[owner] + offset]
         return cls(symbols, owner, filled / np.bincount(owner, filled)[owner])
 
+    def draw(self, texts: np.ndarray, most: int, random: np.random.Generator) -> "Chunks":
+        """The chunks of some texts. One with more than ``most`` gives that many, from all over."""
+        starts, ends = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
+        counts = ends - starts
+        places = [np.arange(n) if n <= most else random.choice(n, most, False) for n in counts]
+        owner = np.repeat(np.arange(len(texts)), np.minimum(counts, most))
+        rows = starts[owner] + np.concatenate(places)
+        share = self.share[rows]
+        return Chunks(self.symbols[rows], owner, share / np.bincount(owner, share)[owner])
+
     def mean_by_text(self, features: np.ndarray) -> np.ndarray:
         firsts = np.flatnonzero(np.diff(self.text, prepend=-1))
         return np.add.reduceat(features * self.share[:, None], firsts)
@@ -80,15 +90,14 @@ class ByteNetwork:
         pooled = np.concatenate([block.max(axis=0) for block in self._responses(chunks)])
         return self._probability(chunks.mean_by_text(self._hidden(pooled)))
 
-    def gradient(self, texts: Sequence[bytes], labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the mean log loss."""
-        chunks = Chunks.of(texts)
+    def gradient(self, chunks: Chunks, labels: np.ndarray) -> "ByteNetwork":
+        """The gradient of the mean log loss over the chunks' texts."""
         found = [(block.max(axis=0), block.argmax(axis=0)) for block in self._responses(chunks)]
         pooled, peaks = map(np.concatenate, zip(*found))
         hidden = self._hidden(pooled)
         features = chunks.mean_by_text(hidden)
 
-        d_logit = (self._probability(features) - labels) / len(texts)
+        d_logit = (self._probability(features) - labels) / len(labels)
         d_hidden = np.outer(d_logit[chunks.text] * chunks.share, self.output) * (1 - hidden**2)
         d_pooled = d_hidden @ self.hidden.T
         # Only the window at which a filter peaks has any bearing on the loss.
@@ -132,19 +141,24 @@ def train(
     labels: Sequence[int],
     steps: int,
     seed: int = 0,
+    chunks_per_step: int = 64,
     batch_size: int = 16,
     rate: float = 0.01,
 ) -> ByteNetwork:
-    """Fit a network by Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
+    """Fit a network by Adam (Kingma and Ba, 2015), at a rate that falls to zero.
+
+    A step draws ``batch_size`` texts, and up to ``chunks_per_step`` chunks from anywhere in each.
+    Their mean stands in for that of the whole text, so a step's cost is bounded for any length.
+    """
     network, random = ByteNetwork.untrained(seed), np.random.default_rng(seed)
     if not texts:
         return network
-    labels = np.asarray(labels, float)
+    chunks, labels = Chunks.of(texts), np.asarray(labels, float)
     weights = vars(network)
     mean, square = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.choice(len(texts), min(batch_size, len(texts)), replace=False)
-        gradient = network.gradient([texts[i] for i in batch], labels[batch])
+        gradient = network.gradient(chunks.draw(batch, chunks_per_step, random), labels[batch])
         size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name, slope in vars(gradient).items():
             mean[name] += 0.1 * (slope - mean[name])

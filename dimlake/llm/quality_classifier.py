@@ -22,12 +22,14 @@ def fit_quality_model(
     max_rows: int = 6000,
     max_bytes: int = 32 << 20,
     steps: int = 500,
+    chunks_per_step: int = 64,
     seed: int = 0,
 ) -> ByteNetwork:
     """Train on the ``text`` of documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The sample is drawn by a hash of the id, so reruns agree. It holds whole texts, at most
-    ``max_rows`` of them and ``max_bytes`` in all, and is all that leaves the executors.
+    ``max_rows`` of them and ``max_bytes`` in all, and is all that leaves the executors. Each of the
+    ``steps`` draws a few texts, and up to ``chunks_per_step`` chunks from anywhere in each.
 
     Null ids and other labels teach nothing, and a null text counts as empty. An id that repeats
     counts once, with its lowest label and its longest text. Without labelled rows, the model gives
@@ -48,7 +50,8 @@ def fit_quality_model(
     wanted = docs.sparkSession.createDataFrame(drawn, labelled.schema).select("doc_id", "size")
     sample = texts.join(F.broadcast(wanted), ["doc_id", "size"], "semi")
     by_id = dict(sample.groupBy("doc_id").agg(F.min("text")).collect())
-    return train([by_id[row.doc_id] for row in drawn], [row.label for row in drawn], steps, seed)
+    examples = [by_id[row.doc_id] for row in drawn]
+    return train(examples, [row.label for row in drawn], steps, seed, chunks_per_step)
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -> DataFrame:

@@ -49,6 +49,24 @@ def test_chunks_overlap_and_cover_the_whole_text(length):
     assert chunks.share[chunks.text == 1].sum() == pytest.approx(1)
 
 
+def test_steps_draw_few_chunks_each_and_reach_all_of_a_long_text():
+    random = np.random.default_rng(0)
+    chunks, seen = Chunks.of([b"short", random.bytes(20_000), b"left out"]), set()
+    for _ in range(200):
+        drawn = chunks.draw(np.array([1, 0]), 8, random)
+        assert drawn.text.tolist() == [0] * 8 + [1]
+        assert np.bincount(drawn.text, drawn.share) == pytest.approx(1)
+        seen.update(map(bytes, drawn.symbols))
+    assert seen == set(map(bytes, chunks.symbols[chunks.text < 2]))
+
+
+def test_training_learns_from_what_lies_deep_in_very_long_texts():
+    opening = prose(10_000, 0)
+    texts = [(opening + make(10_000, 1) * 50).encode() for make in (junk, prose)]
+    bad, good = train(texts, [0, 1], steps=100).predict(texts)
+    assert bad < 0.1 and good > 0.9
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     network = ByteNetwork.untrained(1)
@@ -58,7 +76,7 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(np.abs(1 - labels - network.predict(texts))).mean()
 
-    for name, slope in vars(network.gradient(texts, labels)).items():
+    for name, slope in vars(network.gradient(Chunks.of(texts), labels)).items():
         weights, step = getattr(network, name), 1e-3 * slope / np.linalg.norm(slope)
         weights += step
         higher = loss()
