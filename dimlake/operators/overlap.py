@@ -8,6 +8,8 @@ cut short:
 * Other wide groups never become pair rows. Items are hashed into blocks, and each pair of blocks is
   a small sparse matrix product, from which only each item's best partners come out.
 * In narrow groups, which give each row a bounded number of partners, meetings are counted directly.
+
+Items are numbered in their own order first, so pairs carry integers and ties break as by name.
 """
 
 import math
@@ -18,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimlake.operators.joins import lookup_join
+from dimlake.operators.joins import lookup_each, lookup_join
+from dimlake.operators.keys import with_sequential_key
 from dimlake.operators.selection import distinct_rows, require_keys, top_per_key
 from dimlake.workspace import materialize, shuffle_tasks
 
@@ -51,7 +54,8 @@ def most_overlapping(
         F.bool_or(in_wide).alias("in_wide"),
     )
     items = materialize(items.where(F.col("size") >= min_shared))
-    members = lookup_join(members, items, ["item"], "inner")
+    items = materialize(with_sequential_key(items, "number", [F.col("item")]))
+    members = lookup_join(members, items, ["item"], "inner").withColumn("item", F.col("number"))
 
     meetings = _narrow_meetings(members.where(F.col("width").isNull()))
     if len(widest) == len(flagged):
@@ -64,7 +68,10 @@ def most_overlapping(
             _wide_partners(members.where(in_wide), meetings.where(is_open), k, min_shared)
         )
     best = top_per_key(partners, ["item"], [F.desc("jaccard"), "other"], k)
-    return best.select("item", "position", "other", "shared", "jaccard")
+    names = [items.select("number", "item").toDF(end, f"{end}_name") for end in ("item", "other")]
+    return lookup_each(best, names).selectExpr(
+        "item_name AS item", "position", "other_name AS other", "shared", "jaccard"
+    )
 
 
 def _narrow_meetings(members: DataFrame) -> DataFrame:
@@ -125,14 +132,13 @@ def _wide_partners(members: DataFrame, meetings: DataFrame, k: int, min_shared:
         F.inline(F.array(*ends)), F.to_json(F.array("a_item", "b_item")).alias("link"), "count"
     )
 
-    kind = members.schema["item"].dataType.simpleString()
     return (
         from_groups.unionByName(from_meetings)
         .repartition(shuffle_tasks(members.sparkSession), "cell")
         .groupBy("cell")
         .applyInPandas(
             _cell_product(k, min_shared, _PRODUCTS_PER_STEP),
-            f"item {kind}, other {kind}, shared bigint, jaccard double",
+            "item bigint, other bigint, shared bigint, jaccard double",
         )
     )
 
