@@ -97,7 +97,8 @@ def _cell(points: DataFrame, axis: str, bits: int) -> Column:
         # At most 2 ** bits rows. As text, values of any type return to Spark unchanged.
         bounds = sorted(cells.agg(F.min(axis).cast("string").alias("lowest")).collect())
     if not bounds:
-        return F.lit(0)
+        # Always 0. Spark would inline a literal into each level of the curve, at exponential cost.
+        return F.least(F.spark_partition_id(), F.lit(0))
 
     lowest = F.lit([row.lowest for row in bounds]).cast(ArrayType(points.schema[axis].dataType))
     found = F.aggregate(
