@@ -28,7 +28,7 @@ from dimlake.llm.columns import Carried, or_empty
 from dimlake.llm.inbox import TASK, Inbox
 from dimlake.operators.joins import lookup_join
 from dimlake.operators.keys import with_unique_key
-from dimlake.workspace import Scratch, materialize, shuffle_tasks
+from dimlake.workspace import Scratch, materialize, tasks_for
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -62,7 +62,8 @@ def find_exact_duplicates(
     exchange = _Exchange(
         ignored=ignore.encode("ascii"),
         bits=min(max(n_rows.bit_length() + spare_bits, 1), 62),
-        n_owners=max(shuffle_tasks(spark), n_rows // _ROWS_PER_OWNER),
+        # Every partition writes to every owner, so there must be no more owners than needed.
+        n_owners=tasks_for(spark, n_rows, _ROWS_PER_OWNER),
     )
     carried = Carried(docs)
     text = or_empty(carried["text"])
@@ -77,7 +78,8 @@ def find_exact_duplicates(
         sent = Inbox.store(messages, scratch.new_path())
         by_owner = spark.read.schema(_MESSAGE).parquet(sent.folder)
         by_owner = by_owner.repartition(exchange.n_owners, "owner").groupBy("owner")
-        replies = Inbox.send(by_owner.applyInArrow(_answer, _REPLY), scratch.new_path())
+        answers = by_owner.applyInArrow(_answer, _REPLY).repartition(exchange.n_owners, TASK)
+        replies = Inbox.store(answers, scratch.new_path())
 
         schema = StructType([*rows.drop("bytes").schema, *StructType.fromDDL(_SCREENED)])
         screened = map_batches(rows, partial(exchange.screen, sent, replies), schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimlake.llm import exact_duplicates, golomb
 from dimlake.llm.exact_duplicates import find_exact_duplicates
+from dimlake.llm.inbox import Inbox
 from dimlake.llm.queries import exact_duplicate_groups
 from tests.llm.support import by_id, documents, prose, sha256, stated_result, words_of
 from tests.support import UNUSUAL_SESSION, assert_same_table, bag, settings
@@ -80,3 +81,18 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_equals_its_statement(spark, corpus_dir):
     expected = stated_result(corpus_dir, "documents", "exact_duplicate_groups")
     assert_same_table(exact_duplicate_groups(spark, corpus_dir), expected)
+
+
+def test_messages_do_not_multiply_with_the_shuffle_tasks(spark, monkeypatch):
+    store, owners = Inbox.store, []
+
+    def counting(rows, folder):
+        inbox = store(rows, folder)
+        owners.append(spark.read.parquet(folder).select("owner").distinct().count())
+        return inbox
+
+    monkeypatch.setattr(Inbox, "store", counting)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}):
+        assert_like_brute_force(spark, [f"text {i % 900}" for i in range(1000)])
+    assert max(owners) <= cores
