@@ -145,7 +145,9 @@ def _salted_join(
         side.withColumn("_hash", F.xxhash64(*keys, "_salt"))
         for side in (hot.split(rows, "_salt", spread_by), hot.copied(lookup, "_salt"))
     )
-    return salted.join(not_broadcast(copies), ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
+    # An inner join could broadcast the rows too, and Spark's estimate ignores any explode in them.
+    copies = copies.hint("merge") if how == "inner" else not_broadcast(copies)
+    return salted.join(copies, ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
 def _as_constant(few: DataFrame) -> DataFrame | None:

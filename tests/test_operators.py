@@ -103,6 +103,15 @@ def test_a_lookup_is_held_in_memory_only_if_it_passes_the_size_check(spark, limi
         assert joined.count() == 500
 
 
+def test_exploded_rows_are_not_broadcast_in_place_of_a_large_lookup(spark):
+    rows = spark.range(10).select("id", F.explode(F.sequence(F.lit(1), F.lit(999))).alias("key"))
+    lookup = spark.range(100_000).select(F.col("id").cast("int").alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = lookup_join(rows, lookup, ["key"], "inner")
+        assert "SortMergeJoin" in physical_plan(joined)
+        assert joined.count() == 9990
+
+
 def test_a_lookup_that_only_looks_small_is_not_broadcast(spark):
     lookup = materialize(spark.range(300_000).withColumn("title", F.lit("la " * 400)))
     rows = spark.range(10_000_000)
