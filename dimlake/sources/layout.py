@@ -18,6 +18,10 @@ logger = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 20_000_000
 
+# What one task writes of a table with a folder for each text.
+_FOLDERS_PER_TASK = 500
+_ROWS_PER_TASK = 2_000_000
+
 # The folder name under which Spark stores a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_FOLDER_NAME = 255
@@ -103,6 +107,8 @@ def arrange(
 
     if files is not None:
         dealt = rows.repartitionByRange(files, *columns)
+    elif table.text_partitions:
+        dealt = _dealt_by_folder(rows, table)
     elif table.has_many_partitions and fits_broadcast(rows):
         # By size this is work for one task, but with so many folders, files are the cost.
         dealt = rows.repartition(shuffle_tasks(rows.sparkSession), *table.partition_by)
@@ -158,3 +164,21 @@ def protect_folder_names(rows: DataFrame, table: Table, allow_unicode: bool) ->
                 }
             )
     return rows
+
+
+def _dealt_by_folder(rows: DataFrame, table: Table) -> DataFrame:
+    """Give each task a bounded number of folders and of rows; only a large folder is split.
+
+    Opening a file costs far more than the few rows in it, so bytes are no measure of this work.
+    """
+    folder, count = F.xxhash64(*table.partition_by), F.col("count")
+    sizes = rows.groupBy(folder.alias("folder")).count()
+    split = F.when(count > _ROWS_PER_TASK, F.struct("folder", F.ceil(count / _ROWS_PER_TASK)))
+    n_folders, n_rows, large = sizes.agg(F.count("*"), F.sum(count), F.collect_list(split)).first()
+    needed = math.ceil(max(n_folders / _FOLDERS_PER_TASK, (n_rows or 0) / _ROWS_PER_TASK))
+    tasks = max(shuffle_tasks(rows.sparkSession), needed)
+    if not large:
+        return rows.repartition(tasks, *table.partition_by)
+    pieces = F.create_map(*(F.lit(value).cast("long") for entry in large for value in entry))
+    piece = F.pmod(F.xxhash64(*rows.columns), F.try_element_at(pieces, folder))
+    return rows.repartition(tasks, *table.partition_by, piece)
