@@ -331,14 +331,20 @@ class Lake:
         self.files.move(f"{self._notes(table)}/{name}", f"{self.path(table)}/_applied/{name}")
 
     def _move_files_in(self, table: Table, staged: str) -> None:
-        def move(file: str) -> None:
-            self.files.move(f"{staged}/{file}", f"{self.path(table)}/{file}")
+        def entries(folder: str) -> list[str]:
+            """A new partition moves as a whole, and files move singly into one that exists."""
+            if not self.files.exists(f"{self.path(table)}/{folder}"):
+                return [folder]
+            return [f"{folder}/{name}" for name in self.files.names(f"{staged}/{folder}")]
+
+        def move(entry: str) -> None:
+            self.files.move(f"{staged}/{entry}", f"{self.path(table)}/{entry}")
 
         folders = self._partition_folders(table, staged)
-        files = [f"{at}/{name}" for at in folders for name in self.files.names(f"{staged}/{at}")]
+        moving = [entry for folder in folders for entry in entries(folder)]
         # On an object store, each move is a copy that the store makes while we wait.
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, files))
+            list(pool.map(move, moving))
 
     def _overwrite_partitions(self, table: Table, change: _Change) -> None:
         staged = self._staged_rows(change)

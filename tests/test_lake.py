@@ -215,3 +215,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_append_moves_a_new_partition_in_at_once(spark, lake, numbers, monkeypatch):
+    table, added = replace(PARTED, rows_per_file=1), [(5, 2), (6, 3), (7, 3), (8, 3)]
+    lake.write(table, numbers(OLD))
+    move, targets = FileSystem.move, []
+
+    def noting(self, source, target):
+        targets.append(target)
+        move(self, source, target)
+
+    monkeypatch.setattr(FileSystem, "move", noting)
+    lake.write(table, numbers(added), "append")
+    assert [target for target in targets if "part=3" in target] == [f"{lake.path(table)}/part=3"]
+    assert bag(lake.read(table)) == Counter(OLD + added)
