@@ -222,3 +222,12 @@ def test_sql_leaves_its_input_cached(spark):
     run_sql(cached, "SELECT * FROM stage")
     assert cached.storageLevel.useMemory
     cached.unpersist()
+
+
+def test_ordered_blocks_get_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_ROWS_PER_TASK", 1000)
+    rows = spark.range(40_000).select((F.col("id") % 8000).alias("key"), F.col("id").alias("t"))
+    blocked = ordered.distinct_in_blocks(rows, ["key"], ["t"], F.floor(F.col("t") / 20_000))
+    sizes = Counter(values(blocked, F.spark_partition_id()))
+    assert sizes.total() == 40_000
+    assert max(sizes.values()) < 2000
