@@ -7,6 +7,7 @@ from dimlake.functions.numbers import quotient, sum_where
 from dimlake.functions.text import normalize_case
 from dimlake.functions.times import DAY, day_of, epoch_seconds
 from dimlake.model.plays import MATCH_KEY, is_play, keyed_catalog
+from dimlake.operators.grouping import aggregate_small_groups
 from dimlake.operators.ordered import with_next, with_running_total
 from dimlake.operators.selection import distinct_rows, require_keys
 from dimlake.sources.feeds import LOG_FEED
@@ -18,8 +19,11 @@ _BLOCK = 65_536
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Collapse staged events that are equal in every field; the log has no id to go by."""
-    return events.groupBy(*LOG_FEED.staged_names).agg(
-        F.count("*").alias("n_copies"), F.min("landed_at").alias("first_landed_at")
+    return aggregate_small_groups(
+        events,
+        LOG_FEED.staged_names,
+        F.count("*").alias("n_copies"),
+        F.min("landed_at").alias("first_landed_at"),
     )
 
 
