@@ -1,10 +1,14 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from dimlake.model.tables import DIM_SONGS
+from dimlake.plans.fact_store import FactStore
+from dimlake.plans.refresh import refresh_lake
 from dimlake.sources import layout
 from dimlake.sources.layout import Table, arrange
-from tests.support import bag
+from tests.support import NO_BROADCAST, bag, data_files, settings, stopping_at, write_lines
 
 NAMED = Table("named", "id long, name string", key=("id",), partition_by=("name",))
 
@@ -24,3 +28,27 @@ def test_only_a_large_folder_is_split_among_tasks(spark, monkeypatch):
     assert files.total() == 20_000
     assert max(files.values()) < 5000
     assert sum(name is not None for _, name in files) == 10
+
+
+@pytest.fixture
+def many_artists(tmp_path):
+    """An input root with one play, and a song by each of 64 artists."""
+    root = tmp_path / "input"
+    songs = [{"song_id": f"S{n}", "artist_name": f"Band {n}", "year": 2000} for n in range(64)]
+    write_lines(root / "song_data/A/A/A/songs.json", songs)
+    write_lines(root / "log_data/2024/11/log.json", [{"page": "NextSong", "ts": 1730500000000}])
+    return str(root)
+
+
+def song_writers(lake):
+    """How many files of the song dimension each task wrote."""
+    return Counter(file.name.split("-")[1] for file in data_files(lake.path(DIM_SONGS)))
+
+
+def test_a_refresh_after_a_stop_writes_songs_with_many_tasks(spark, lake, many_artists):
+    with settings(spark, NO_BROADCAST):
+        with stopping_at(FactStore, "overwrite"):
+            refresh_lake(spark, many_artists, lake.root)
+        refresh_lake(spark, many_artists, lake.root)
+    assert song_writers(lake).total() == lake.read(DIM_SONGS).count() == 64
+    assert max(song_writers(lake).values()) < 20
