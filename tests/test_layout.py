@@ -52,3 +52,10 @@ def test_a_refresh_after_a_stop_writes_songs_with_many_tasks(spark, lake, many_a
         refresh_lake(spark, many_artists, lake.root)
     assert song_writers(lake).total() == lake.read(DIM_SONGS).count() == 64
     assert max(song_writers(lake).values()) < 20
+
+
+def test_a_refresh_takes_more_tasks_for_more_artists(spark, lake, many_artists, monkeypatch):
+    monkeypatch.setattr(layout, "_FOLDERS_PER_TASK", 2)
+    refresh_lake(spark, many_artists, lake.root)
+    assert song_writers(lake).total() == 64
+    assert len(song_writers(lake)) > 16
