@@ -88,7 +88,7 @@ def test_messages_do_not_multiply_with_the_shuffle_tasks(spark, monkeypatch):
 
     def counting(rows, folder):
         inbox = store(rows, folder)
-        owners.append(spark.read.parquet(folder).select("owner").distinct().count())
+        owners.append(rows.sparkSession.read.parquet(folder).select("owner").distinct().count())
         return inbox
 
     monkeypatch.setattr(Inbox, "store", counting)
