@@ -1,6 +1,6 @@
 """A folder of plain Parquet tables, and changes to them that survive a stop.
 
-A whole table is replaced by Spark's own writer, and counts as unfinished until that has ended. A
+A whole table is replaced by Spark's overwrite, and counts as unfinished until its rows are in. A
 partial change, an append or a replacement of partitions, takes three steps:
 
 1. its rows are written under ``_staging/``;
@@ -28,11 +28,13 @@ from pyspark.sql.types import StringType, StructType
 
 from dimlake.filesystem import FileSystem, OwnFolder
 from dimlake.sources.layout import Table, arrange, arrange_each, exact_column, protect_folder_names
+from dimlake.sources.small_files import suits_small_files, write_small_files
 from dimlake.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
+_MARKS_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _REPLACING = "_REPLACING"
 _REFRESHING = "_REFRESHING"
 _PARALLEL_MOVES = 16
@@ -164,8 +166,11 @@ class Lake:
 
         if mode == "append":
             self._commit(table, rows, f"append-{uuid.uuid4().hex}")
+        elif mode == "overwrite" and not arranged and suits_small_files(rows, table, self.root):
+            self._overwrite_with_small_files(table, rows)
         elif mode == "overwrite":
-            self._overwrite_table(table, rows)
+            with self._replacing(table):
+                _overwriter(rows, table).parquet(self.path(table))
         else:
             _writer(rows, table).mode(mode).parquet(self.path(table))
             self._mark_complete(table)
@@ -267,14 +272,27 @@ class Lake:
             logger.warning("finishing the interrupted change %s of %s", name, table.name)
             self._apply(table, name, change)
 
-    def _overwrite_table(self, table: Table, rows: DataFrame) -> None:
+    @contextmanager
+    def _replacing(self, table: Table) -> Iterator[None]:
         # Spark deletes the old files one by one, and their own marker may be the last to go.
         self.files.write_text(f"{self._notes(table)}/{_REPLACING}")
-        writer = _writer(rows, table).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
+        yield
         self._mark_complete(table)
         self.files.move(f"{self._notes(table)}/{_REPLACING}", f"{self.path(table)}/_REPLACED")
 
+    def _overwrite_with_small_files(self, table: Table, rows: DataFrame) -> None:
+        """Stage all files, have Spark empty the table, and move the top folders in."""
+        staging = OwnFolder(self.spark, f"{self.root}/_staging", table.name)
+        try:
+            write_small_files(rows, table, staging.path)
+            with self._replacing(table):
+                nothing = _overwriter(empty_frame(self.spark, table.schema), table)
+                nothing.option(_MARKS_COMPLETE, False).parquet(self.path(table))
+                for name in self.files.names(staging.path):
+                    self.files.move(f"{staging.path}/{name}", f"{self.path(table)}/{name}")
+        finally:
+            staging.remove()
+
     def _storable(self, table: Table, rows: DataFrame) -> DataFrame:
         declared = rows.select(*table.names)
         return protect_folder_names(declared, table, self.files.allows_unicode_names())
@@ -420,3 +438,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
     writer = rows.write.option("maxRecordsPerFile", table.rows_per_file)
     return writer.partitionBy(*table.partition_by)
+
+
+def _overwriter(rows: DataFrame, table: Table) -> DataFrameWriter:
+    return _writer(rows, table).option("partitionOverwriteMode", "static").mode("overwrite")

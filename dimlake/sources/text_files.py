@@ -41,10 +41,14 @@ _MIRROR = "renamed-for-spark"
 
 @dataclass(frozen=True)
 class Listing:
-    """The files that match a pattern, as qualified paths: those that Spark reads, and the rest."""
+    """The files that match a pattern, as qualified paths: those that Spark reads, and the rest.
+
+    If there are ``folders``, the pattern's last part picks exactly the same files out of them.
+    """
 
     plain: list[str]
     refused: list[str]
+    folders: list[str]
 
 
 class FileSet:
@@ -87,6 +91,10 @@ class FileSet:
         folder, any_depth, name = pattern.rpartition("/**/")
         if any_depth:
             return {"path": folder, "recursiveFileLookup": True, "pathGlobFilter": name}
+        if found.folders:
+            # Given the pattern, Spark would start a task for each file, only to look it up again.
+            folders = [_WILDCARD.sub(r"\\\g<0>", folder) for folder in found.folders]
+            return {"path": folders, "pathGlobFilter": posixpath.basename(pattern)}
         return {"path": pattern}
 
 
@@ -133,8 +141,10 @@ def list_files(spark: SparkSession, pattern: str) -> Listing:
         logger.warning("files in %s named _* or .* cannot be looked for: %s", folder, error)
         names = []
 
-    found = Listing([], [])
-    for name in sorted(filter(_as_regex(pattern[cut:]).fullmatch, names)):
+    matches = sorted(filter(_as_regex(pattern[cut:]).fullmatch, names))
+    parents = _parent_folders(pattern[cut:], matches, names)
+    found = Listing([], [], [f"{folder}/{parent}" for parent in parents])
+    for name in matches:
         refused = re.search(REFUSED, name)
         (found.refused if refused else found.plain).append(f"{folder}/{name}")
     return found
@@ -162,6 +172,24 @@ def copy_under_plain_names(spark: SparkSession, files: Sequence[str], folder: st
     return copies
 
 
+def _parent_folders(pattern: str, matches: Sequence[str], names: Sequence[str]) -> list[str]:
+    """The folders of the matches, or none if Spark might find other ``names`` by way of them.
+
+    It would take a subfolder for a partition or a stream's log, and it reads the files in a folder
+    whose own name matches.
+    """
+    if "/" not in pattern or re.search(r"[\[{\\]|\*\*", pattern):
+        return []
+    depth, regex = pattern.count("/") + 1, _as_regex(pattern)
+    for name in names:
+        *top, rest = name.split("/", depth)
+        if len(top) == depth and (
+            regex.fullmatch("/".join(top)) or re.search("[=:]|^_", f"{top[-1]}/{rest}")
+        ):
+            return []
+    return sorted(set(map(posixpath.dirname, matches)))
+
+
 def _without_scheme(path: str) -> str:
     return re.sub(_SCHEME_AND_HOST, "", path)
 
