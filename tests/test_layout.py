@@ -59,3 +59,10 @@ def test_a_refresh_takes_more_tasks_for_more_artists(spark, lake, many_artists,
     refresh_lake(spark, many_artists, lake.root)
     assert song_writers(lake).total() == 64
     assert len(song_writers(lake)) > 16
+
+
+def test_a_refresh_makes_nothing_but_the_data_file_in_a_song_folder(spark, lake, many_artists):
+    refresh_lake(spark, many_artists, lake.root)
+    files = data_files(lake.path(DIM_SONGS))
+    assert len(files) == 64
+    assert all(list(file.parent.iterdir()) == [file] for file in files)
