Stop maintain_lake rereading what the lake already holds

Symptom: maintain_lake parsed loaded log files again in its stream, opened every stored song file to add late songs, and copied the facts twice to count their references.
Evidence: On ten times sf0.1 the stream parsed 297,959 lines to keep 94,321 events, the song scan took 760 tasks for 18,767 rows, and each copy wrote 301,351 facts.
Fix: The stream passes over loaded files, late songs are compared with the stored catalog records unless an earlier load stopped midway, and hot keys are sampled from the stored facts in place of copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2011 -> 2146 s, shuffle 1.92 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 11.40 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9979 -> 7504 s, shuffle 16.89 -> 16.09 GB, spill 0.00 -> 0.00 GB, read 76.38 -> 69.25 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 1 GB of input CPU 2265 -> 1528 s, shuffle 1.92 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 11.40 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -33,6 +33,7 @@ def lookup_join(
     *,
     many_matches: bool = False,
     spread_by: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on key columns of equal name and type; null keys never match.
 
@@ -45,6 +46,7 @@ def lookup_join(
         how: "left", "inner", "semi" or "anti".
         many_matches: Set it if one key can also hold much of ``lookup``, to split that side too.
         spread_by: A column that varies among the rows of a key; by default the first other one.
+        sample_from: Sampled in place of ``rows``; it has their keys and is cheaper to read.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"unsupported join type: {how}")
@@ -56,25 +58,34 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     lookup = require_keys(lookup, *keys)
+    sampled = rows if sample_from is None else sample_from
     if how in _FILTERING_JOINS:
         lookup = lookup.select(*keys).distinct()
     elif many_matches and (crowded := _HotKeys(lookup, keys)):
         parts = crowded.split(lookup, "_part").withColumn("_found", F.lit(True))
         copies = crowded.copied(rows, "_part", flag="_is_copy")
-        joined = _salted_join(copies, parts, [*keys, "_part"], how, spread_by)
+        sampled = crowded.copied(sampled, "_part")
+        joined = _salted_join(copies, parts, [*keys, "_part"], how, spread_by, sampled)
         # A key that crowds the lookup has matches, so a copy that met an empty part is no miss.
         real = joined.where(F.col("_found") | ~F.col("_is_copy"))
         return real.drop("_part", "_is_copy", "_found")
-    return _salted_join(rows, lookup, keys, how, spread_by)
+    return _salted_join(rows, lookup, keys, how, spread_by, sampled)
 
 
-def lookup_each(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
-    """Left-join several lookups in turn, each on its first column, computing everything once."""
-    spread_by = rows.columns[0]
+def lookup_each(
+    rows: DataFrame, lookups: Sequence[DataFrame], *, stored: bool = False
+) -> DataFrame:
+    """Left-join several lookups in turn, each on its first column, computing everything once.
+
+    Args:
+        stored: The rows come straight from a table that has all the key columns. Hot keys are then
+            looked for there, which spares a copy of the rows before each shuffled join.
+    """
+    options = {"spread_by": rows.columns[0], "sample_from": rows if stored else None}
     for lookup in run_together(rows.sparkSession, *(partial(materialize, x) for x in lookups)):
         # A shuffled join first samples its rows for hot keys, which must not rerun earlier joins.
-        rows = rows if fits_broadcast(lookup) else materialize(rows)
-        rows = lookup_join(rows, lookup, lookup.columns[:1], spread_by=spread_by)
+        rows = rows if stored or fits_broadcast(lookup) else materialize(rows)
+        rows = lookup_join(rows, lookup, lookup.columns[:1], **options)
     return rows
 
 
@@ -137,9 +148,14 @@ def without_keys(aggregated: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: str | None,
+    sampled: DataFrame,
 ) -> DataFrame:
-    hot = _HotKeys(rows, keys)
+    hot = _HotKeys(sampled, keys)
     # With a hash as the first join column, the sorts compare numbers rather than similar texts.
     salted, copies = (
         side.withColumn("_hash", F.xxhash64(*keys, "_salt"))

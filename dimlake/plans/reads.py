@@ -60,4 +60,4 @@ def plays_with_reference_counts(lake: Lake) -> DataFrame:
         lake.read(table).groupBy(*table.key).agg(F.count("*").alias(name))
         for table, name in zip(DIMENSIONS, names)
     ]
-    return lookup_each(facts, counts).fillna(0, names).select(*facts.columns, *names)
+    return lookup_each(facts, counts, stored=True).fillna(0, names).select(*facts.columns, *names)

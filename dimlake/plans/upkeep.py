@@ -49,7 +49,8 @@ USER_TABLES = (
 
 def stream_new_files(lake: Lake, input_root: str, files_per_batch: int | None = None) -> None:
     """Stream the log files that have arrived into the facts, users and time, and then end."""
-    events = stream_log_files(lake.spark, input_root, files_per_batch)
+    loaded = FactStore(lake).loaded_files()
+    events = stream_log_files(lake.spark, input_root, files_per_batch, known=loaded)
     LogToLake(lake).catch_up(events)
 
 
@@ -82,7 +83,7 @@ def load_late_catalog(lake: Lake, input_root: str) -> list[str]:
         months, _, _ = run_together(
             lake.spark,
             lambda: rematch_plays(lake, late),
-            lambda: _add_songs(lake, late, scratch),
+            lambda: _add_songs(lake, late, known, scratch),
             lambda: lake.replace_partitions(DIM_ARTISTS, [""], artists),
         )
         lake.write(CATALOG_RECORDS, late, "append", arranged=True)
@@ -126,10 +127,17 @@ def erase_closed_accounts(lake: Lake, input_root: str) -> dict[str, dict[str, in
     return erase_users(lake, closed, present)
 
 
-def _add_songs(lake: Lake, records: DataFrame, scratch: Scratch) -> None:
+def _add_songs(lake: Lake, records: DataFrame, known: DataFrame, scratch: Scratch) -> None:
+    """Add the songs of ``records`` that the dimension lacks.
+
+    The ``known`` records name its songs without opening a file for each artist. That holds unless
+    a job has stopped between adding songs and storing their records.
+    """
     table = _song_layout(lake)
     lake.recover(table)
-    new = scratch.materialize(without_keys(dim_songs(records), lake.read(table)))
+    in_step = len(lake.changes(table)) == len(lake.changes(CATALOG_RECORDS))
+    stored = dim_songs(known) if in_step else lake.read(table)
+    new = scratch.materialize(without_keys(dim_songs(records), stored))
     lake.write(table, new, "append")
 
 

@@ -26,6 +26,7 @@ def stream_log_files(
     input_root: str,
     files_per_batch: int | None = None,
     *,
+    known: DataFrame | None = None,
     copies: str | None = None,
     max_file_age: str = KEEP_OLD_FILES,
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def stream_log_files(
     this function is called, and land then; see :mod:`dimlake.sources.text_files`.
 
     Args:
+        known: The ``file_path`` of files to pass over without opening them.
         copies: The folder for copies of such files. It must be the same when a job resumes,
             and lies under ``spark.checkpoint.dir`` by default.
         max_file_age: Spark remembers the names of all files that are at most this much older than
@@ -60,6 +62,9 @@ def stream_log_files(
     lines = lines.withColumns(
         {"file_path": file_path, "landed_at": from_epoch_seconds(F.unix_seconds("_modified"))}
     )
+    if known is not None:
+        # One name for each file, as in Spark's own listing. Unlike a join, a filter skips files.
+        lines = lines.where(~F.col("file_path").isin([path for (path,) in known.collect()]))
     records = parse_lines(lines.where(LOG_FEED.covers(F.col("file_path"))), LOG_FEED)
     return stage(records, LOG_FEED, carry=["landed_at", "file_path"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimlake.operators import ordered, selection
 from dimlake.operators.adhoc import run_sql
 from dimlake.operators.cleaning import blanks_to_null, trim_strings
-from dimlake.operators.joins import lookup_join
+from dimlake.operators.joins import lookup_each, lookup_join
 from dimlake.operators.keys import with_sequential_key
 from dimlake.workspace import materialize
 from tests.support import NO_BROADCAST, UNUSUAL_SESSION, bag, frame, physical_plan, settings, values
@@ -75,6 +75,15 @@ def test_lookup_join_spreads_hot_and_missing_keys_over_the_tasks(spark):
         assert largest_task_share(lookup_join(unique, hot, ["key"], many_matches=True)) < 1 / 4
 
 
+def test_a_later_lookup_of_stored_rows_spreads_its_hot_key(spark):
+    rows = materialize(skewed(spark, 90_000, "a", 5).select("a", "key"))
+    lookups = [spark.range(90_000).toDF(name) for name in rows.columns]
+    with settings(spark, FIXED_TASKS):
+        joined = lookup_each(rows, lookups, stored=True)
+        assert joined.count() == 90_000
+        assert largest_task_share(joined) < 1 / 4
+
+
 def test_a_hot_key_is_recognised_whatever_its_types(spark):
     parts = {
         "text": r"""concat('"ß\\\n', key)""",

@@ -3,14 +3,25 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from dimlake.cli import main
-from dimlake.model.tables import DIMENSIONS, FACT_SONGPLAYS
+from dimlake.model.tables import DIM_SONGS, DIMENSIONS, FACT_SONGPLAYS
 from dimlake.plans import upkeep
 from dimlake.plans.reads import plays_with_reference_counts
 from dimlake.plans.refresh import refresh_lake
 from dimlake.sources.lake import Lake
-from tests.support import bag, data_files, epoch_ms, stopping_at, values, write_lines
+from dimlake.streaming.star import LogToLake
+from tests.support import (
+    NO_BROADCAST,
+    bag,
+    data_files,
+    epoch_ms,
+    settings,
+    stopping_at,
+    values,
+    write_lines,
+)
 
 LEAVER = 7
 
@@ -67,3 +78,57 @@ def test_the_jobs_keep_one_lake_in_step(spark, lake, tmp_path):
     maintained = [bag(lake.read(table)) for table in DIMENSIONS]
     refresh_lake(spark, root, lake.root)
     assert [bag(lake.read(table)) for table in DIMENSIONS] == maintained
+
+
+@pytest.fixture
+def feeds(spark, lake, tmp_path):
+    """The input root of a refreshed lake, with repeated, anonymous and unmatched plays."""
+    root = tmp_path / "in put"
+    plays = [*[event(1, "2024-12-01")] * 2, event(None, "2024-12-02", None)]
+    write_lines(root / "song_data/A/A/A/a.json", [record("S1", "Tune", "A1"), {"song_id": "S0"}])
+    write_lines(root / "log_data/2024/12/a b+%41.json", plays)
+    write_lines(root / "log_data/2024/12/_b.json", [event(2, "2024-12-03", "Late")])
+    refresh_lake(spark, str(root), lake.root)
+    return root
+
+
+def test_the_stream_does_not_parse_files_that_the_lake_holds(lake, feeds, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(LogToLake, "apply", lambda _, rows, __: parsed.extend(bag(rows, "user_id")))
+    write_lines(feeds / "log_data/2025/01/_b.json", [event(3, "2025-01-05")])
+    upkeep.stream_new_files(lake, str(feeds))
+    assert parsed == [(3,)]
+
+
+def test_late_songs_are_added_without_reading_the_stored_ones(lake, feeds):
+    stored = {file: file.read_bytes() for file in data_files(lake.path(DIM_SONGS))}
+    for file in stored:
+        file.write_text("damaged on purpose, so that reading this file fails")
+    again = [record("S1", "Tune", "A1"), {"song_id": "S0", "year": 0}]
+    new = [record("S1", None, "A1"), *[record("S2", "New", "A1")] * 2, record(None, "New", None)]
+    write_lines(feeds / "song_data/C/A/A/b.json", again + new)
+    upkeep.load_late_catalog(lake, str(feeds))
+
+    for file, content in stored.items():
+        file.write_bytes(content)
+    expected = [("S0", None), ("S1", "Tune"), ("S1", None), ("S2", "New")]
+    assert bag(lake.read(DIM_SONGS), "song_id", "title") == Counter(expected)
+
+
+def test_songs_of_a_stopped_catalog_load_are_not_added_twice(lake, feeds):
+    write_lines(feeds / "song_data/C/A/A/b.json", [record("S2", "New", "A1")])
+    with stopping_at(upkeep, "rematch_plays"):
+        upkeep.load_late_catalog(lake, str(feeds))
+    assert "S2" in values(lake.read(DIM_SONGS), "song_id")
+
+    write_lines(feeds / "song_data/C/A/A/c.json", [record("S3", "Newer", "A1")])
+    upkeep.load_late_catalog(lake, str(feeds))
+    assert sorted(values(lake.read(DIM_SONGS), "song_id")) == ["S0", "S1", "S2", "S3"]
+
+
+def test_references_are_counted_without_copying_the_facts(spark, lake, feeds):
+    with settings(spark, NO_BROADCAST):
+        facts = plays_with_reference_counts(lake)
+        counts = bag(facts, "user_id", *facts.columns[-4:])
+    assert counts == {(1, 1, 1, 1, 1): 2, (None, 0, 0, 0, 1): 1, (2, 0, 0, 1, 1): 1}
+    assert set(lake.read(FACT_SONGPLAYS).inputFiles()) <= set(facts.inputFiles())
