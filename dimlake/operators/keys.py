@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from dimlake.workspace import materialize
 
 
-def with_unique_key(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+def with_unique_key(rows: DataFrame, name: str, first: int = 1, *, fill: bool = False) -> DataFrame:
     """Put a unique, sparse 64-bit key of at least ``first`` in front, without a shuffle.
 
     Keys rise within each task. Which row gets which key can change when a task is retried, so add
     the key as the last step before a write, never ahead of a shuffle.
+
+    Args:
+        fill: The column is there already, with keys below ``first``, and only its nulls get one.
     """
-    return rows.select((F.monotonically_increasing_id() + first).alias(name), "*")
+    key = F.monotonically_increasing_id() + first
+    if fill:
+        return rows.withColumn(name, F.coalesce(name, key))
+    return rows.select(key.alias(name), "*")
 
 
 def with_sequential_key(

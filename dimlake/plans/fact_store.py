@@ -92,11 +92,15 @@ class FactStore:
     ) -> None:
         """Replace partitions by ``facts``, which get new ids, and ``kept``, which have theirs.
 
+        If ``facts`` has a ``songplay_id`` column, only its rows without one are new, and the others
+        are kept as well.
+
         Args:
             check: Sees the new rows before they take effect, and can refuse them by raising.
         """
-        first = self._next_id()
-        rows = with_unique_key(without_erased(self.lake, facts), "songplay_id", first)
+        first, has_ids = self._next_id(), "songplay_id" in facts.columns
+        rows = without_erased(self.lake, facts, F.isnull("songplay_id") if has_ids else None)
+        rows = with_unique_key(rows, "songplay_id", first, fill=has_ids)
         if kept is not None:
             rows = rows.unionByName(kept)
 

@@ -4,15 +4,18 @@ Every job stores unmatched facts with their match key. A repair therefore needs
 nor a second table that could fall out of step with the first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.model.facts import with_match_label
 from dimlake.model.plays import MATCH_KEY, keyed_catalog, match_catalog
 from dimlake.model.tables import REPAIRABLE_FACTS
 from dimlake.operators.joins import lookup_join
+from dimlake.operators.selection import distinct_rows
+from dimlake.operators.sizing import fits_broadcast
 from dimlake.plans.fact_store import FactStore
 from dimlake.sources.lake import Lake
+from dimlake.workspace import Scratch
 
 
 def rematch_plays(lake: Lake, late_catalog: DataFrame) -> list[str]:
@@ -23,16 +26,34 @@ def rematch_plays(lake: Lake, late_catalog: DataFrame) -> list[str]:
     Returns those months' partitions.
     """
     lake.recover(REPAIRABLE_FACTS)
-    waiting = F.col("matched_in").eqNullSafe("none")
-    new_keys = keyed_catalog(late_catalog).select(*MATCH_KEY)
-    months = REPAIRABLE_FACTS.partitions_of(
-        lookup_join(lake.read(REPAIRABLE_FACTS).where(waiting), new_keys, MATCH_KEY, "semi")
-    )
-    if months:
-        table = lake.as_stored(REPAIRABLE_FACTS, months)
-        stored = lake.read_partitions(table, months)
-        retried = match_catalog(stored.where(waiting).drop("song_id", "artist_id"), late_catalog)
-        repaired = with_match_label(retried.where("matched"), "late").drop("songplay_id")
-        kept = stored.where(~waiting).unionByName(retried.where(~F.col("matched")).drop("matched"))
-        FactStore(lake, table).replace_months(months, repaired, kept)
+    with Scratch(lake.spark) as scratch:
+        records = late_catalog.select("artist_name", "title", "song_id", "artist_id")
+        records = scratch.materialize(records)
+        months = _months_to_repair(lake, records)
+        if months:
+            table = lake.as_stored(REPAIRABLE_FACTS, months)
+            stored = lake.read_partitions(table, months)
+            retried = _retried(stored.where(_is_waiting()), records)
+            FactStore(lake, table).replace_months(months, retried, stored.where(~_is_waiting()))
     return months
+
+
+def _is_waiting() -> Column:
+    return F.col("matched_in").eqNullSafe("none")
+
+
+def _months_to_repair(lake: Lake, records: DataFrame) -> list[str]:
+    waiting = lake.read(REPAIRABLE_FACTS).where(_is_waiting())
+    new_keys = keyed_catalog(records).select(*MATCH_KEY)
+    if not fits_broadcast(new_keys):
+        waiting = distinct_rows(waiting, *REPAIRABLE_FACTS.partition_by, *MATCH_KEY)
+    # A shuffle gets one row of a key for each month, so the facts need no sampling for hot keys.
+    found = lookup_join(waiting, new_keys, MATCH_KEY, "semi", sample_from=waiting.limit(0))
+    return REPAIRABLE_FACTS.partitions_of(found)
+
+
+def _retried(waiting: DataFrame, records: DataFrame) -> DataFrame:
+    """Plays that now match as "late" rows without an id, and the others as they were."""
+    retried = match_catalog(waiting.drop("song_id", "artist_id"), records)
+    kept_id = F.when(~F.col("matched"), F.col("songplay_id"))
+    return with_match_label(retried.withColumn("songplay_id", kept_id), "late")

@@ -4,7 +4,7 @@ The lake keeps only a digest of each erased id. Anyone who knows an id can test
 load must, but no file names the user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimlake.operators.joins import lookup_join
@@ -20,11 +20,18 @@ def record_erased(lake: Lake, users: DataFrame) -> None:
     lake.write(ERASED_USERS, _with_digest(without_erased(lake, users)), "append")
 
 
-def without_erased(lake: Lake, rows: DataFrame) -> DataFrame:
-    """The rows whose ``user_id`` has never been erased from this lake."""
+def without_erased(lake: Lake, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    """The rows whose ``user_id`` has never been erased from this lake.
+
+    Args:
+        among: Look only at the rows that meet this condition, and let the others stay.
+    """
     if not lake.exists(ERASED_USERS):
         return rows
-    remaining = lookup_join(_with_digest(rows), lake.read(ERASED_USERS), ["user_digest"], "anti")
+    digested = _with_digest(rows)
+    if among is not None:
+        digested = digested.withColumn("user_digest", F.when(among, F.col("user_digest")))
+    remaining = lookup_join(digested, lake.read(ERASED_USERS), ["user_digest"], "anti")
     return remaining.select(*rows.columns)
 
 

@@ -20,12 +20,14 @@ from dimlake.plans.incremental import (
 )
 from dimlake.plans.merges import CURRENT_SONGS, CURRENT_USERS, merge_songs, upsert_users
 from dimlake.plans.rematch import rematch_plays
-from dimlake.plans.suppression import ERASED_USERS
+from dimlake.plans.suppression import ERASED_USERS, record_erased
 from dimlake.sources.buckets import Buckets
+from dimlake.sources.lake import Lake
 from tests.support import (
     at,
     bag,
     data_files,
+    physical_plan,
     play,
     song,
     staged_catalog,
@@ -180,6 +182,37 @@ def test_rematching_repairs_only_unmatched_plays(spark, lake, catalog, either_jo
     assert rematch_plays(lake, staged_catalog(spark, records)) == []
 
 
+def test_rematching_looks_each_waiting_play_up_once(spark, lake, catalog, either_join, monkeypatch):
+    plans, replace_partitions = [], Lake.replace_partitions
+
+    def recording(self, table, partitions, rows, **options):
+        plans.append(physical_plan(rows))
+        replace_partitions(self, table, partitions, rows, **options)
+
+    plays = [play("2024-12-05", song=title) for title in ("Tune", "Late", "Never", None)]
+    store_repairable_facts(lake, staged_events(spark, plays * 2), catalog)
+    monkeypatch.setattr(Lake, "replace_partitions", recording)
+    rematch_plays(lake, staged_catalog(spark, [song(title="Late"), song(title=None)] * 2))
+
+    (plan,) = plans
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "user_agent" in line]
+    assert (plan.count("Join ["), len(scans)) == (1, 2)
+    labels = Counter(values(lake.read(REPAIRABLE_FACTS), "matched_in"))
+    assert labels == {"early": 2, "late": 4, "none": 4}
+    assert has_unique_ids(lake)
+
+
+def test_rematching_gives_erased_users_no_new_rows(spark, lake, catalog, either_join):
+    plays = [play("2024-12-05", user, song=t) for user in (1, 2, None) for t in ("Late", "Never")]
+    events = staged_events(spark, plays)
+    store_repairable_facts(lake, events, catalog)
+    record_erased(lake, events.where("user_id = 1").select("user_id").distinct())
+    assert rematch_plays(lake, staged_catalog(spark, [])) == []
+    rematch_plays(lake, staged_catalog(spark, [song(title="Late")]))
+    expected = [(1, "none"), (2, "none"), (None, "none"), (2, "late"), (None, "late")]
+    assert bag(lake.read(REPAIRABLE_FACTS), "user_id", "matched_in") == Counter(expected)
+
+
 def test_compaction_keeps_every_row_and_column_even_across_a_stop(spark, lake, catalog):
     for delivery in range(8):
         plays = [play("2024-12-05", n) for n in range(35)] + [play("2024-11-05")]
